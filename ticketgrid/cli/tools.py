@@ -1,0 +1,73 @@
+"""Commands that look after stored readings, and one that runs any query of a data folder."""
+
+import inspect
+from argparse import Namespace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticketgrid.cli.arguments import LOAD_NAME, Commands, arg
+from ticketgrid.operators.logs import decode_keys
+from ticketgrid.plans import readings as jobs
+from ticketgrid.plans.results import JobResult
+from ticketgrid.queries import analysis, cleaning, collection, enrichment, readings, streams
+from ticketgrid.sources.tables import write_table
+from ticketgrid.streaming.consumers import reading_store
+
+commands = Commands()
+
+QUERIES = {
+    name: function
+    for module in (cleaning, enrichment, collection, readings, streams, analysis)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_STORE = arg("store", "the keyed store")
+_OUTPUT = arg("--output", "a Parquet table to overwrite with all rows; else the first are shown")
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        write_table(rows, output)
+    else:
+        rows.show(truncate=False)
+
+
+@commands.taking(arg("responses", "recorded rainfall answers"), arg("log", "the Parquet rain log"))
+def append_rain(spark: SparkSession, args: Namespace) -> JobResult:
+    """Append new and revised rainfall to the log."""
+    return jobs.append_new_rain(spark, args.responses, args.log)
+
+
+@commands.taking(
+    arg("rain_log", "daily rainfall"),
+    arg("air_log", "daily PM2.5"),
+    _STORE,
+    LOAD_NAME,
+    arg("--cache", "a table of keys and values for an empty store to start from"),
+)
+def upsert_logs(spark: SparkSession, args: Namespace) -> JobResult:
+    """Merge both logs into the keyed store, the last write winning."""
+    return jobs.upsert_logs(spark, args.rain_log, args.air_log, args.store, args.load, args.cache)
+
+
+@commands.taking(_STORE, _OUTPUT)
+def list_keys(spark: SparkSession, args: Namespace) -> None:
+    """List the keys of the keyed store, decoded, with their values."""
+    _deliver(decode_keys(reading_store(spark, args.store).read()), args.output)
+
+
+@commands.taking(_STORE)
+def compact_store(spark: SparkSession, args: Namespace) -> None:
+    """Write a snapshot of the keyed store to speed up reads. Stop its writers first."""
+    reading_store(spark, args.store).compact()
+
+
+@commands.taking(
+    arg("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="name"),
+    arg("data_dir", "a folder with one NAME.parquet per dataset"),
+    _OUTPUT,
+)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run any report, model or job on a data folder."""
+    _deliver(QUERIES[args.name](spark, args.data_dir), args.output)

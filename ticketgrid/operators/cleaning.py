@@ -35,11 +35,9 @@ NO_TAGS = "{}"
 
 
 def with_coordinates(tickets: DataFrame) -> DataFrame:
-    """Add ``lat`` and ``long`` from ``coords``, which has the longitude first; null if unreadable."""
-    pieces = F.split("coords", ",")
-    return tickets.withColumns(
-        {"lat": parse_decimal(F.get(pieces, 1)), "long": parse_decimal(F.get(pieces, 0))}
-    )
+    """Add ``lat`` and ``long``, null if unreadable. ``coords`` has the longitude first."""
+    point = {"lat": parse_decimal(F.get("_pieces", 1)), "long": parse_decimal(F.get("_pieces", 0))}
+    return tickets.withColumn("_pieces", F.split("coords", ",")).withColumns(point).drop("_pieces")
 
 
 def validate(
@@ -138,13 +136,10 @@ def coordinate_verdicts(tickets: DataFrame) -> DataFrame:
 
 
 def _parsed(tickets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    day = iso_date(F.substring("timestamp", 1, 10))
-    parsed = (
-        with_coordinates(tickets)
-        .withColumns({"date": day, "type_array": split_tags(F.col("type"))})
-        .withColumns({"year": F.year("date"), "week": F.weekofyear("date")})
-    )
-    return with_unknown_tags(parsed, vocabulary)
+    dated = computed_once(tickets, "date", iso_date(F.substring("timestamp", 1, 10)))
+    tagged = computed_once(dated, "type_array", split_tags(F.col("type")))
+    located = with_coordinates(with_unknown_tags(tagged, vocabulary))
+    return located.withColumns({"year": F.year("date"), "week": F.weekofyear("date")})
 
 
 def _checks(source_columns: list[str], rules: CleaningRules) -> dict[str, Column]:

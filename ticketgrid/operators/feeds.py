@@ -20,7 +20,15 @@ from ticketgrid.functions.grid import coordinate_text
 from ticketgrid.functions.json_text import is_object, parse_object
 from ticketgrid.functions.numbers import exact_mean
 from ticketgrid.operators.relational import computed_once, latest_per_key, union_all
-from ticketgrid.schemas import AIR_LOG, CELL, CELL_DAY, RAIN_LOG, Dataset
+from ticketgrid.schemas import (
+    AIR_LOG,
+    AIR_RESPONSES,
+    CELL,
+    CELL_DAY,
+    RAIN_LOG,
+    RAIN_RESPONSES,
+    Dataset,
+)
 
 # What the rainfall service sends for a day without data.
 NO_RAIN_DATA = -999.0
@@ -32,6 +40,7 @@ class Feed(ABC):
     name: str
     measure: str
     log: Dataset
+    responses: Dataset
     _document_field: str
 
     def requests(self, cells: DataFrame, period: Period = COLLECTION_PERIOD) -> DataFrame:
@@ -97,6 +106,7 @@ class RainFeed(Feed):
     name = "rain"
     measure = "precipitation_mm"
     log = RAIN_LOG
+    responses = RAIN_RESPONSES
     _document_field = "properties: struct<parameter: struct<PRECTOTCORR: map<string, double>>>"
 
     def entries(self, answers: DataFrame) -> DataFrame:
@@ -139,14 +149,15 @@ class AirFeed(Feed):
     name = "pm25"
     measure = "pm2_5"
     log = AIR_LOG
+    responses = AIR_RESPONSES
     _document_field = "hourly: struct<time: array<string>, pm2_5: array<double>>"
 
     def entries(self, answers: DataFrame) -> DataFrame:
         """Each answer once per ``position``, with its ``value`` and, if valid, ``local_time``."""
         pairs = F.posexplode_outer("series").alias("position", "pair")
-        hours = {"local_time": local_time(F.col("pair.key")), "value": F.col("pair.value")}
-        entries = self.parse(answers).select("*", pairs)
-        return entries.withColumns(hours).drop("body", "series", "pair")
+        entries = self.parse(answers).select("*", pairs).withColumn("value", F.col("pair.value"))
+        hours = computed_once(entries, "local_time", local_time(F.col("pair.key")))
+        return hours.drop("body", "series", "pair")
 
     def log_columns(self) -> dict[str, Column]:
         return {self.measure: F.col("value")}
@@ -206,17 +217,36 @@ def hourly_air(responses: DataFrame) -> DataFrame:
 
 
 def daily_air_series(responses: DataFrame) -> DataFrame:
-    """Daily mean PM2.5 over each hour's newest non-null value, with their number, ``n_hours``."""
+    """Daily mean PM2.5 over each hour's newest non-null value, with their number, ``n_hours``.
+
+    A day's hours are held side by side, so the shuffle carries a row per day and not per hour.
+    """
     value = F.col(AIR.measure)
-    newness = F.when(value.isNotNull(), F.struct("response_id", "position"))
+    hours = hourly_air(responses).withColumns(
+        {
+            "date": F.col("local_time").cast("date"),
+            "hour": F.hour("local_time"),
+            "minute": F.minute("local_time"),
+            "newness": F.when(value.isNotNull(), _newness(responses)),
+        }
+    )
+    newest = ", ".join(f"max_by(pm2_5, if(hour = {hour}, newness, NULL))" for hour in range(24))
     return (
-        hourly_air(responses)
-        .groupBy(*CELL, "local_time")
-        .agg(F.max_by(value, newness).alias(AIR.measure))
-        .groupBy(*CELL, F.col("local_time").cast("date").alias("date"))
+        hours.groupBy(*CELL_DAY, "minute")
+        .agg(F.expr(f"array({newest})").alias("newest"))
+        .select(*CELL_DAY, F.explode("newest").alias(AIR.measure))
+        .groupBy(*CELL_DAY)
         .agg(exact_mean(value).alias(AIR.measure), F.count(value).cast("int").alias("n_hours"))
     )
 
 
+def _newness(responses: DataFrame) -> Column:
+    """Orders hours by response, then position: as one number if the ids allow, to avoid a sort."""
+    first, last = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    if first is None or last - first >= 2**32:
+        return F.struct("response_id", "position")
+    return F.shiftleft(F.col("response_id") - first, 31) + F.col("position")
+
+
 def _by_cell(responses: DataFrame) -> DataFrame:
     return responses.withColumnsRenamed({"lat": "rounded_lat", "lon": "rounded_lon"})

@@ -68,6 +68,16 @@ def calendar_entries(year_pages: DataFrame) -> DataFrame:
     return entries.select("place", "year", day.alias("holiday_date"), "holiday_name")
 
 
+def missing_pages(pages: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Each place and year that gives no calendar, with the ``problem`` and its newest page."""
+    years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
+    wanted = pages.select("place").distinct().withColumn("year", years)
+    newest = read_year_pages(pages, first_year, last_year).drop("entries")
+    problem = F.when(F.isnull("page_id"), "never_fetched").otherwise(F.col("problem"))
+    judged = wanted.join(newest, ["place", "year"], "left").withColumn("problem", problem)
+    return judged.where(F.isnotnull("problem"))
+
+
 def _entry(cells: Column) -> Column:
     return F.struct(
         cell_text(cells[_DAY_CELL]).alias("day"), cell_text(cells[_NAME_CELL]).alias("holiday_name")

@@ -23,6 +23,16 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def build_side(rows: DataFrame, broadcast_limit: int = 250_000) -> DataFrame:
+    """Mark narrow rows as the side of a join to hash: broadcast if they count few, else shuffled.
+
+    This is for joins with documents, which compress so well that the planner, going by file sizes,
+    would take them for the small side.
+    """
+    stored = checkpoint(rows)
+    return stored.hint("broadcast" if stored.count() <= broadcast_limit else "shuffle_hash")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order` columns. Rows that tie on them must be equal.
 
@@ -34,7 +44,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         # Numbers taken one by one fit a hash aggregate, where a struct would force a sort.
         latest = grouped.agg(*[F.max_by(column, order[0]).alias(column) for column in others])
     else:
-        row = F.max_by(F.struct(*others), F.struct(*order))
+        row = F.max(F.struct(*order, *[column for column in others if column not in order]))
         latest = grouped.agg(row.alias("_row")).select(*keys, "_row.*")
     return latest.select(*rows.columns)
 

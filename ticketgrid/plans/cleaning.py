@@ -10,8 +10,10 @@ from ticketgrid.plans.results import JobResult, RowCounter, finished
 from ticketgrid.runtime import concurrently
 from ticketgrid.schemas import STAGED_TICKETS, TICKET_COLUMNS, TICKET_EXPORTS, TICKETS, Dataset
 from ticketgrid.sources.csv_files import write_csv
+from ticketgrid.sources.csv_records import is_large, large_file_records
+from ticketgrid.sources.files import is_parquet
 from ticketgrid.sources.loads import KeyedTable
-from ticketgrid.sources.tables import Source, is_parquet, read_table, require_columns, write_table
+from ticketgrid.sources.tables import Source, read_table, require_columns, write_table
 
 # What decides between two versions of a ticket, weightiest first.
 _VERSION = ["received_at", *cleaning.NEEDED_COLUMNS]
@@ -37,7 +39,7 @@ def clean_tickets(
 ) -> JobResult:
     """Overwrite `output` with the valid tickets as CSV, in nine columns or, if `wide`, in all."""
     counter = RowCounter()
-    raw = counter.watch("raw_rows", read_table(spark, tickets, TICKETS))
+    raw = counter.watch("raw_rows", read_table(spark, tickets, TICKETS, spread=True))
     valid = (cleaning.clean_wide if wide else cleaning.clean)(raw, vocabulary, rules)
     written = write_csv(counter.watch("clean_rows", valid), output, single_file=single_file)
     return finished("clean tickets", written, **counter.counts())
@@ -51,7 +53,7 @@ def quarantine_tickets(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> JobResult:
     """Overwrite the table at `output` with the tickets that cleaning drops, and why it does."""
-    rejected = cleaning.rejected(read_table(spark, tickets, TICKETS), vocabulary, rules)
+    rejected = cleaning.rejected(read_table(spark, tickets, TICKETS, spread=True), vocabulary, rules)
     return JobResult(write_table(rejected, output))
 
 
@@ -59,10 +61,13 @@ def read_export_records(spark: SparkSession, deliveries: Source) -> DataFrame:
     """The parsed records of delivered ticket files: a table of deliveries, or a folder of CSV."""
     if isinstance(deliveries, DataFrame) or is_parquet(spark, deliveries):
         files = exports.latest_deliveries(read_table(spark, deliveries, TICKET_EXPORTS))
-    else:
-        texts = spark.read.text(deliveries, wholetext=True)
-        files = texts.select("_metadata.file_name", F.col("value").alias("csv_text"))
-    return exports.parse_records(exports.split_records(files))
+        return exports.parse_records(exports.split_records(files))
+    texts = spark.read.text(deliveries, wholetext=True).where(~is_large())
+    records = exports.split_records(texts.selectExpr("_metadata.file_name", "value AS csv_text"))
+    large = large_file_records(spark, [deliveries])
+    if large is not None:
+        records = records.unionByName(large.where("NOT is_header").drop("is_header"))
+    return exports.parse_records(records)
 
 
 def ingest_exports(
@@ -112,7 +117,7 @@ def merge_tickets(
     The version received last is current. If it fails cleaning it stays in the table unseen, so
     that it deletes the ticket and an older version that arrives later cannot bring it back.
     """
-    raw = read_table(spark, tickets, TICKETS)
+    raw = read_table(spark, tickets, TICKETS, spread=True)
     require_columns(raw, ["ticket_id", "received_at"], TICKETS.name)
     versions = KeyedTable(spark, table, _VERSIONED_TICKETS, ["ticket_id"], _VERSION)
     versions.upsert(load_name, cleaning.validate(raw, vocabulary, rules))

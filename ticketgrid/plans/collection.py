@@ -110,7 +110,7 @@ def refresh_features(
     if is_complete(spark, features_path):
         return JobResult(read_written_csv(spark, [features_path], FEATURES))
     if not is_complete(spark, clean_path):
-        raw = read_table(spark, tickets, TICKETS)
+        raw = read_table(spark, tickets, TICKETS, spread=True)
         write_table(cleaning.clean(raw, vocabulary, rules), clean_path)
     clean = spark.read.schema(STAGED_TICKETS.ddl).parquet(clean_path)
     collected = collect_context(spark, clean, service, folder, period=period)

@@ -19,6 +19,7 @@ from ticketgrid.functions.dates import month_text
 from ticketgrid.operators import cleaning, enrichment
 from ticketgrid.operators.tags import Vocabulary
 from ticketgrid.plans.results import JobResult, RowCounter, finished
+from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import (
     AIR_LOG,
     FEATURES,
@@ -83,7 +84,7 @@ def build_features(
 ) -> JobResult:
     """Overwrite `output` with the features of raw tickets, cleaned and enriched in one plan."""
     counter = RowCounter()
-    raw = counter.watch("raw_rows", read_table(spark, tickets, TICKETS))
+    raw = counter.watch("raw_rows", read_table(spark, tickets, TICKETS, spread=True))
     clean = counter.watch("clean_rows", cleaning.clean(raw, vocabulary, rules))
     features = counter.watch("feature_rows", _features(spark, clean, context, options))
     written = write_csv(features, output, single_file=single_file)
@@ -132,15 +133,14 @@ def rebuild_month(
     first = date.fromisoformat(f"{month}-01")
     period = Period(first, first.replace(day=calendar.monthrange(first.year, first.month)[1]))
     clean = read_table(spark, tickets, STAGED_TICKETS)
-    features = enrichment.enrich_period(clean, *context.read(spark), period)
-    counter = RowCounter()
-    # A dynamic overwrite swaps the month in only once it is fully written.
-    _by_month(counter.watch("month_rows", features), "dynamic").parquet(table)
-    counts = counter.counts()
-    if counts["month_rows"] == 0:
-        # It also passes over a month that gets no rows, whose old ones must go all the same.
-        features.limit(0).write.parquet(f"{table}/month={month}", mode="overwrite")
-    return finished(f"rebuild {month}", _read_by_month(spark, table), **counts)
+    features = checkpoint(enrichment.enrich_period(clean, *context.read(spark), period))
+    # A dynamic overwrite swaps the month in only once it is fully written, but it passes over a
+    # month that gets no rows, whose old ones must go all the same.
+    if features.isEmpty():
+        features.write.parquet(f"{table}/month={first:%Y-%m}", mode="overwrite")
+    else:
+        _by_month(features, "dynamic").parquet(table)
+    return JobResult(_read_by_month(spark, table))
 
 
 def _features(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketgrid.config import CALENDAR_YEARS
 from ticketgrid.operators.holidays import calendar_entries, read_year_pages
 from ticketgrid.plans.results import JobResult, RowCounter, finished
-from ticketgrid.runtime import checkpoint, concurrently, spread
+from ticketgrid.runtime import checkpoint, concurrently
 from ticketgrid.schemas import HOLIDAY_PAGES
 from ticketgrid.sources.csv_files import write_csv
 from ticketgrid.sources.tables import Source, read_table, write_table
@@ -26,7 +26,7 @@ def build_calendar(
 
     Pages that failed or have no table give no holidays and go to the table at `failures`.
     """
-    fetched = spread(read_table(spark, pages, HOLIDAY_PAGES))
+    fetched = read_table(spark, pages, HOLIDAY_PAGES, spread=True)
     year_pages = checkpoint(read_year_pages(fetched, first_year, last_year))
     counter = RowCounter()
     failed = counter.watch("failed_pages", year_pages.where(F.isnotnull("problem")).drop("entries"))

@@ -7,7 +7,7 @@ from ticketgrid.operators import logs
 from ticketgrid.operators.context import air_readings, rain_readings
 from ticketgrid.operators.feeds import AIR, RAIN, rain_series
 from ticketgrid.plans.results import JobResult
-from ticketgrid.runtime import checkpoint, spread
+from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import AIR_LOG, RAIN_LOG, RAIN_RESPONSES, READING_CACHE
 from ticketgrid.sources.tables import Source, read_table, require_columns
 from ticketgrid.streaming.consumers import reading_store
@@ -21,7 +21,7 @@ def append_new_rain(spark: SparkSession, responses: Source, log_folder: str) ->
     """
     log = spark.read.parquet(log_folder)
     require_columns(log, list(RAIN_LOG.columns), RAIN_LOG.name)
-    series = rain_series(spread(read_table(spark, responses, RAIN_RESPONSES)))
+    series = rain_series(read_table(spark, responses, RAIN_RESPONSES, spread=True))
     unlogged = checkpoint(logs.unlogged_rain(series, log))
     if not unlogged.isEmpty():
         last_seq = log.agg(F.max("append_seq")).first()[0] or 0

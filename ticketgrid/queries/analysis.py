@@ -9,8 +9,8 @@ from ticketgrid.operators.cleaning import with_coordinates
 from ticketgrid.operators.enrichment import cell_day_panel
 from ticketgrid.operators.feeds import hourly_air
 from ticketgrid.queries import inputs
-from ticketgrid.queries.inputs import load
-from ticketgrid.runtime import scratch_path, spread
+from ticketgrid.queries.inputs import load, load_to_parse
+from ticketgrid.runtime import scratch_path
 from ticketgrid.schemas import (
     AIR_LOG,
     AIR_RESPONSES,
@@ -83,7 +83,7 @@ def approx_lookup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hourly_air_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each month's percentiles of hourly PM2.5, the peaks that daily means hide."""
-    return estimates.monthly_air_quantiles(hourly_air(spread(load(spark, data_dir, AIR_RESPONSES))))
+    return estimates.monthly_air_quantiles(hourly_air(load_to_parse(spark, data_dir, AIR_RESPONSES)))
 
 
 def approx_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:

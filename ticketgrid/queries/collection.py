@@ -6,15 +6,23 @@ The recorded responses of the data folder stand in for the services.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketgrid.config import CALENDAR_YEARS
 from ticketgrid.operators import cells, feeds
 from ticketgrid.operators.feeds import AIR, RAIN, Feed
-from ticketgrid.operators.holidays import first_table_rows
+from ticketgrid.operators.holidays import first_table_rows, missing_pages
 from ticketgrid.operators.relational import union_all
 from ticketgrid.plans import collection as jobs
 from ticketgrid.plans import fetching
 from ticketgrid.plans.holidays import build_calendar
-from ticketgrid.queries.inputs import allowed_tags, cell_topic, load, recorded
-from ticketgrid.runtime import scratch_path, spread
+from ticketgrid.queries.inputs import (
+    allowed_tags,
+    cell_topic,
+    load,
+    load_to_parse,
+    recorded,
+    table_path,
+)
+from ticketgrid.runtime import scratch_path
 from ticketgrid.schemas import (
     AIR_LOG,
     CELL,
@@ -84,8 +92,8 @@ def refresh_features_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame
     """Run every job in turn: clean the raw tickets, collect their weather, write the features."""
     return jobs.refresh_features(
         spark,
-        load(spark, data_dir, TICKETS),
-        load(spark, data_dir, HOLIDAYS),
+        table_path(data_dir, TICKETS),
+        table_path(data_dir, HOLIDAYS),
         recorded(spark, data_dir, RAIN, AIR),
         scratch_path(spark, "refresh"),
         allowed_tags(spark, data_dir),
@@ -125,9 +133,14 @@ def scrape_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_calendar(spark, pages, f"{folder}/holidays", f"{folder}/failed").rows
 
 
+def missing_calendar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places and years to fetch again, since without a page no week is a holiday week."""
+    return missing_pages(load(spark, data_dir, HOLIDAY_PAGES), *CALENDAR_YEARS)
+
+
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the first table of every stored page as rows of cell texts."""
-    rows = first_table_rows(spread(load(spark, data_dir, HOLIDAY_PAGES)))
+    rows = first_table_rows(load_to_parse(spark, data_dir, HOLIDAY_PAGES))
     return rows.select("page_id", "row_no", "cells")
 
 

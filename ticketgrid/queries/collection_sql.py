@@ -107,6 +107,18 @@ AIR_QUALITY_BACKFILL = f"""
     SELECT date, value AS pm2_5, rounded_lat, rounded_lon
     FROM {ANSWERED_AIR} JOIN {TICKET_CELLS} USING (rounded_lat, rounded_lon)"""
 
+MISSING_CALENDAR_PAGES = """
+    SELECT place, year, page_id, status,
+        CASE WHEN page_id IS NULL THEN 'never_fetched'
+             WHEN status IS NULL THEN 'no_answer'
+             WHEN status <> 200 THEN 'bad_status'
+             WHEN body IS NULL OR body NOT ILIKE '%<table%' THEN 'no_table'
+        END AS problem
+    FROM (SELECT DISTINCT place, unnest(range(2021, 2026))::INT AS year FROM holiday_pages)
+    LEFT JOIN (FROM holiday_pages QUALIFY page_id = max(page_id) OVER (PARTITION BY place, year))
+        USING (place, year)
+    WHERE problem IS NOT NULL"""
+
 # This knows only the five common entities; the tests check the others against Python's parser.
 HTML_TABLE_ROWS = r"""
     WITH pages AS (

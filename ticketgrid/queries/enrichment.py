@@ -20,7 +20,7 @@ from ticketgrid.sources.tables import write_table
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich the raw tickets in one plan, and write the training table as CSV."""
-    tickets, vocabulary = load(spark, data_dir, TICKETS), inputs.allowed_tags(spark, data_dir)
+    tickets, vocabulary = inputs.table_path(data_dir, TICKETS), inputs.allowed_tags(spark, data_dir)
     output = scratch_path(spark, "features")
     return jobs.build_features(spark, tickets, inputs.context(data_dir), output, vocabulary).rows
 

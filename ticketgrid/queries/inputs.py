@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketgrid.operators.enrichment import enrich
-from ticketgrid.operators.feeds import AIR, RAIN, Feed
+from ticketgrid.operators.feeds import Feed
 from ticketgrid.operators.tags import Vocabulary, inlined
 from ticketgrid.plans.features import Context
 from ticketgrid.schemas import (
     AIR_LOG,
-    AIR_RESPONSES,
     ALLOWED_TAGS,
     CELL_MESSAGES,
     HOLIDAYS,
     RAIN_LOG,
-    RAIN_RESPONSES,
     STAGED_TICKETS,
     Dataset,
 )
@@ -21,8 +19,6 @@ from ticketgrid.sources.services import RecordedService
 from ticketgrid.sources.tables import read_stream, read_table
 from ticketgrid.sources.topics import FolderTopic
 
-_RESPONSES = {RAIN: RAIN_RESPONSES, AIR: AIR_RESPONSES}
-
 
 def table_path(data_dir: str, dataset: Dataset) -> str:
     """Where a data folder keeps a dataset."""
@@ -34,6 +30,11 @@ def load(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     return read_table(spark, table_path(data_dir, dataset), dataset)
 
 
+def load_to_parse(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """A dataset as a table that keeps every core busy, for work that is costly per row."""
+    return read_table(spark, table_path(data_dir, dataset), dataset, spread=True)
+
+
 def stream(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """A dataset as a stream of its files."""
     return read_stream(spark, table_path(data_dir, dataset), dataset)
@@ -63,5 +64,5 @@ def recorded(
     spark: SparkSession, data_dir: str, *feeds: Feed, replay: bool = False
 ) -> RecordedService:
     """A service that answers the feeds from their recorded responses."""
-    responses = {feed.name: load(spark, data_dir, _RESPONSES[feed]) for feed in feeds}
+    responses = {feed.name: load(spark, data_dir, feed.responses) for feed in feeds}
     return RecordedService(responses, replay)

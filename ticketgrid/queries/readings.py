@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketgrid.operators import feeds, logs
 from ticketgrid.operators.relational import union_all
 from ticketgrid.plans import readings as jobs
-from ticketgrid.queries.inputs import load
-from ticketgrid.runtime import scratch_path, spread
+from ticketgrid.queries.inputs import load, load_to_parse, table_path
+from ticketgrid.runtime import scratch_path
 from ticketgrid.schemas import AIR_LOG, AIR_RESPONSES, RAIN_LOG, RAIN_RESPONSES, READING_CACHE
 from ticketgrid.sources.tables import write_table
 
@@ -14,7 +14,7 @@ from ticketgrid.sources.tables import write_table
 def feed_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the recorded answers that give no readings, and list them with the reason."""
     failed = union_all(
-        feeds.failed_answers(feed, spread(load(spark, data_dir, responses)))
+        feeds.failed_answers(feed, load_to_parse(spark, data_dir, responses))
         for feed, responses in [(feeds.RAIN, RAIN_RESPONSES), (feeds.AIR, AIR_RESPONSES)]
     )
     return write_table(failed, scratch_path(spark, "failed-answers")).drop("status", "body")
@@ -22,18 +22,18 @@ def feed_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_rain_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily rainfall from all recorded answers: newer values win, older ones fill gaps."""
-    series = feeds.rain_series(spread(load(spark, data_dir, RAIN_RESPONSES)))
+    series = feeds.rain_series(load_to_parse(spark, data_dir, RAIN_RESPONSES))
     return write_table(series, scratch_path(spark, "daily-rain"))
 
 
 def hourly_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the recorded PM2.5 answers into one row per hour."""
-    return feeds.hourly_air(spread(load(spark, data_dir, AIR_RESPONSES)))
+    return feeds.hourly_air(load_to_parse(spark, data_dir, AIR_RESPONSES))
 
 
 def rebuild_daily_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily mean PM2.5 from the newest value of each hour, with the hours it rests on."""
-    series = feeds.daily_air_series(spread(load(spark, data_dir, AIR_RESPONSES)))
+    series = feeds.daily_air_series(load_to_parse(spark, data_dir, AIR_RESPONSES))
     return write_table(series, scratch_path(spark, "daily-air"))
 
 
@@ -58,7 +58,7 @@ def append_new_rain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append new and revised rainfall to a working copy of the log, and list what was appended."""
     working_copy = scratch_path(spark, "rain-log")
     write_table(load(spark, data_dir, RAIN_LOG), working_copy)
-    return jobs.append_new_rain(spark, load(spark, data_dir, RAIN_RESPONSES), working_copy).rows
+    return jobs.append_new_rain(spark, table_path(data_dir, RAIN_RESPONSES), working_copy).rows
 
 
 def upsert_reading_cache(spark: SparkSession, data_dir: str) -> DataFrame:

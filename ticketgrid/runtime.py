@@ -19,6 +19,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows compress tenfold in a shuffle, so even a small partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A consumer's micro-batch alone compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # One answer body reaches 500 KB, so the default batch of 4,096 rows could reach 2 GB.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording a Python call site for each expression makes plans several times slower to build.
@@ -60,16 +64,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits than there are cores.
-
-    Documents compress so well that a single split can hold minutes of parsing. A scan that
-    already fills the cluster is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.schemas import Dataset, quoted
+from ticketgrid.sources.csv_records import is_large, large_file_records
 
 # Quotes are doubled and a backslash is ordinary text, as in RFC 4180.
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
@@ -17,6 +18,9 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A file whose records may span lines is read by a single task, so files are kept short.
+_RECORDS_PER_FILE = 1_000_000
+
 # With a null marker that no text equals, only a bare empty field is null and "" stays empty text.
 _KEEP_EMPTY_TEXT = {"nullValue": "\uffff\ufffe"}
 
@@ -36,8 +40,8 @@ def write_csv(
     which suits only results that one machine is going to read anyway.
     """
     flat = stringify_arrays(rows)
-    parts = flat.repartition(1) if single_file else flat
-    parts.write.options(**_WRITE_OPTIONS).csv(folder, mode=mode)
+    parts, per_file = (flat.repartition(1), 0) if single_file else (flat, _RECORDS_PER_FILE)
+    parts.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=per_file).csv(folder, mode=mode)
     kinds = dict(flat.dtypes)
     layout = Dataset(folder, kinds, free_text="string" in kinds.values())
     return read_written_csv(rows.sparkSession, [folder], layout)
@@ -59,14 +63,30 @@ def read_csv_as_text(
 def read_csv(spark: SparkSession, paths: list[str], dataset: Dataset) -> DataFrame:
     """Read CSV with the dataset's types, matching columns by their heading.
 
-    Unknown columns and arrays come as text. A value that doesn't fit its type is null. A file whose
-    header differs from the first file's stops the read, where it would otherwise shift columns.
+    Unknown columns and arrays come as text. A value that doesn't fit its type is null. A file with
+    another header than the first stops the read, where it would otherwise shift columns. A large
+    file is read by many tasks, even if its records may span lines.
     """
     names = {heading: name for name, heading in dataset.csv_headers.items()}
     headings = read_csv_as_text(spark, paths, multiline=dataset.free_text).columns
     kinds = {name: dataset.columns.get(names.get(name, name), "string") for name in headings}
     reader = spark.read.options(**_DIALECT, multiLine=dataset.free_text, enforceSchema=False)
-    return reader.csv(paths, schema=_flat_schema(kinds)).withColumnsRenamed(names)
+    rows = reader.csv(paths, schema=_flat_schema(kinds))
+    records = large_file_records(spark, paths) if dataset.free_text else None
+    if records is not None:
+        rows = rows.where(~is_large()).unionByName(_parse_below_header(records, kinds))
+    return rows.withColumnsRenamed(names)
+
+
+def _parse_below_header(records: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    def fields(columns: Mapping[str, str]) -> Column:
+        return F.from_csv("record", _flat_schema(columns), {"escape": _DIALECT["escape"]})
+
+    expected = F.struct(*[F.lit(name).alias(name) for name in kinds])
+    other_header = F.col("is_header") & (fields(dict.fromkeys(kinds, "string")) != expected)
+    complaint = F.concat("file_name", F.lit(" has another header than the first file"))
+    below_header = F.when(other_header, F.raise_error(complaint)).otherwise(~F.col("is_header"))
+    return records.where(below_header).select(F.inline(F.array(fields(kinds))))
 
 
 def _flat_schema(columns: Mapping[str, str]) -> str:

@@ -1,5 +1,8 @@
 """Questions about paths, answered by whichever file system Spark reaches them through."""
 
+import re
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -32,13 +35,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
-def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """The name of one file at or below a path or glob, passing over markers and checksums."""
+def is_parquet(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob is named as Parquet, or its first data file starts like Parquet."""
+    if pattern.endswith(".parquet"):
+        return True
     file_system, location = _locate(spark, pattern)
     for match in file_system.globStatus(location) or []:
         files = file_system.listFiles(match.getPath(), True)
         while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")) and "." in name:
-                return name
-    return None
+            path = files.next().getPath()
+            if not re.search("/[_.]", path.toString().removeprefix(match.getPath().toString())):
+                with closing(file_system.open(path)) as content:
+                    return bytes(content.readNBytes(4)) == b"PAR1"
+    return False

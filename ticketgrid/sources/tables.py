@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketgrid.functions.tags import parse_list_text
 from ticketgrid.schemas import Dataset
 from ticketgrid.sources.csv_files import read_csv
-from ticketgrid.sources.files import first_data_file
+from ticketgrid.sources.files import is_parquet
 from ticketgrid.sources.loads import finished_loads
 
 Source = DataFrame | str
@@ -26,12 +26,17 @@ def require_columns(rows: DataFrame, needed: list[str], what: str) -> None:
         )
 
 
-def read_table(spark: SparkSession, source: Source, dataset: Dataset) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: Source, dataset: Dataset, *, spread: bool = False
+) -> DataFrame:
     """The dataset's rows with their declared types. Columns it doesn't know pass through.
 
-    A path is read as Parquet if its files are named so, and as headed CSV otherwise.
+    A path is read as Parquet if that is what it holds, and as headed CSV otherwise.
+
+    Text compresses so well that one split can hold minutes of parsing. With `spread`, files that
+    give fewer splits than there are cores are dealt out to all cores. Larger ones aren't shuffled.
     """
-    rows = source if isinstance(source, DataFrame) else _read_path(spark, source, dataset)
+    rows = source if isinstance(source, DataFrame) else _read_path(spark, source, dataset, spread)
     require_columns(rows, [c for c in dataset.columns if c not in dataset.optional], dataset.name)
     converted = {}
     for name, found in rows.dtypes:
@@ -43,12 +48,7 @@ def read_table(spark: SparkSession, source: Source, dataset: Dataset) -> DataFra
     return rows.withColumns(converted) if converted else rows
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path, or the files below it, are named as Parquet."""
-    return path.endswith(".parquet") or (first_data_file(spark, path) or "").endswith(".parquet")
-
-
-def _read_path(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+def _read_path(spark: SparkSession, path: str, dataset: Dataset, spread: bool) -> DataFrame:
     paths = [load.path for load in finished_loads(spark, path)] or [path]
     parquet = is_parquet(spark, paths[0])
     rows = spark.read.parquet(*paths) if parquet else read_csv(spark, paths, dataset)
@@ -56,7 +56,8 @@ def _read_path(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
         # A log without positions was appended in the order of its file names and lines.
         order = ("_metadata.file_path", "_metadata.file_block_start")
         rows = rows.withColumn("append_seq", F.struct(*order, F.monotonically_increasing_id()))
-    return rows
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if spread and rows.rdd.getNumPartitions() < cores else rows
 
 
 def read_stream(

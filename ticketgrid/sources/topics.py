@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.schemas import CELL_MESSAGES
-from ticketgrid.sources.files import exists, make_folder
+from ticketgrid.sources.files import exists, make_folder, matching_paths
 from ticketgrid.sources.loads import AppendTable
 from ticketgrid.sources.tables import read_stream
 
@@ -41,10 +41,14 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame, name: str | None = None) -> bool:
-        sent = messages.withColumn("sent_at", F.localtimestamp())
+        spark, name, values = messages.sparkSession, name or uuid.uuid4().hex, messages[["value"]]
+        # Subscribers see each file at once, so what a stopped try left behind counts as sent.
+        left_behind = matching_paths(spark, f"{self.path}/load=*-{name}/*.parquet")
+        if left_behind:
+            values = values.exceptAll(spark.read.parquet(*left_behind).select("value"))
+        sent = values.withColumn("sent_at", F.localtimestamp())
         sent = sent.withColumn("message_id", F.xxhash64("value", "sent_at"))
-        table = AppendTable(messages.sparkSession, self.path, CELL_MESSAGES)
-        return table.append(name or uuid.uuid4().hex, sent)
+        return AppendTable(spark, self.path, CELL_MESSAGES).append(name, sent)
 
     def read(self, spark: SparkSession) -> DataFrame:
         self._create(spark)
