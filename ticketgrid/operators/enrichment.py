@@ -67,7 +67,8 @@ def attach_context(
     The date in the join key spreads a busy cell over the cluster, and adaptive execution splits
     a single busy day further.
     """
-    matched = with_cell(tickets).join(weather, CELL_DAY, "inner" if options.require_air else "left")
+    how = "inner" if options.require_air else "left"
+    matched = lookup_join(with_cell(tickets), weather, CELL_DAY, how)
     if options.fill is not None:
         matched = matched.fillna(options.fill, MEASURES)
     return with_holiday_flag(matched, holidays, options.week).select(*FEATURES.columns)
@@ -139,10 +140,9 @@ def funnel(
 ) -> DataFrame:
     """Per district, how many tickets `enrich` merges, drops and fills with zeros."""
     weather = weather_lookup(rain_log, air_log, EnrichmentOptions(lookback_days=lookback_days))
-    matched = F.col("matched")
+    distinct, matched = with_cell(count_copies(tickets)), F.col("matched")
     return (
-        with_cell(count_copies(tickets))
-        .join(weather.withColumn("matched", F.lit(True)), CELL_DAY, "left")
+        lookup_join(distinct, weather.withColumn("matched", F.lit(True)), CELL_DAY, "left")
         .groupBy("district")
         .agg(
             F.sum("n_copies").alias("n_staged"),

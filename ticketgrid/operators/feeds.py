@@ -113,7 +113,7 @@ class RainFeed(Feed):
         """Each answer once per entry, with its ``value`` and, if it is a reading, its ``date``."""
         entries = self.parse(answers).select("*", F.inline_outer("series"))
         date = F.when(self._is_reading(F.col("value")), compact_date(F.col("key")))
-        return entries.withColumn("date", date).drop("body", "series", "key")
+        return computed_once(entries, "date", date).drop("body", "series", "key")
 
     def log_columns(self) -> dict[str, Column]:
         # Readers of the rain log expect its axes to be swapped.
@@ -202,11 +202,15 @@ def failed_answers(feed: Feed, responses: DataFrame) -> DataFrame:
     return labelled.select("feed", "response_id", "lat", "lon", "reason", "status", "body")
 
 
+def fetched_rain(responses: DataFrame) -> DataFrame:
+    """Every real rainfall reading in every usable response."""
+    entries = RAIN.entries(_by_cell(responses)).where(F.isnotnull("date"))
+    return entries.select(*CELL_DAY, F.col("value").alias(RAIN.measure), "response_id")
+
+
 def rain_series(responses: DataFrame) -> DataFrame:
     """Each cell and date's newest real rainfall. A later failure never erases an earlier value."""
-    entries = RAIN.entries(_by_cell(responses)).where(F.isnotnull("date"))
-    readings = entries.select(*CELL_DAY, F.col("value").alias(RAIN.measure), "response_id")
-    return latest_per_key(readings, CELL_DAY, ["response_id"])
+    return latest_per_key(fetched_rain(responses), CELL_DAY, ["response_id"])
 
 
 def hourly_air(responses: DataFrame) -> DataFrame:

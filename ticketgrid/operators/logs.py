@@ -85,13 +85,20 @@ def unfetched_cells(tickets: DataFrame, rain_log: DataFrame, air_log: DataFrame)
     )
 
 
-def unlogged_rain(series: DataFrame, rain_log: DataFrame) -> DataFrame:
-    """The readings of a rain series that the log lacks ('new') or has otherwise ('revised')."""
-    logged = latest_per_key(rain_readings(rain_log), CELL_DAY, ["append_seq"])
-    compared = series.join(logged.withColumnRenamed("precipitation_mm", "logged"), CELL_DAY, "left")
-    reason = F.when(F.isnull("append_seq"), "new").otherwise("revised")
-    differing = compared.where(~F.col("logged").eqNullSafe(F.col("precipitation_mm")))
-    return differing.select(*CELL_DAY, "precipitation_mm", reason.alias("reason"))
+def unlogged_rain(fetched: DataFrame, rain_log: DataFrame) -> DataFrame:
+    """Each day's newest `fetched_rain`, if the log lacks it ('new') or differs ('revised')."""
+    logged = rain_readings(rain_log).withColumnRenamed("precipitation_mm", "logged")
+    return (
+        union_all([fetched, logged])
+        .groupBy(*CELL_DAY)
+        .agg(
+            F.max_by("precipitation_mm", "response_id").alias("precipitation_mm"),
+            F.max_by("logged", "append_seq").alias("logged"),
+            F.when(F.count("append_seq") == 0, "new").otherwise("revised").alias("reason"),
+        )
+        .where("precipitation_mm IS NOT NULL AND precipitation_mm IS DISTINCT FROM logged")
+        .drop("logged")
+    )
 
 
 def as_rain_log_rows(readings: DataFrame, first_seq: int) -> DataFrame:

@@ -50,7 +50,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join facts to a lookup that was just aggregated by `keys`, however skewed the facts are.
+    """Join facts to a lookup with one row per key, however skewed the facts are.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a
     shuffle, and a lookup that is partitioned by the keys already would skip its own. Packing the

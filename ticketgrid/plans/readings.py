@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketgrid.operators import logs
 from ticketgrid.operators.context import air_readings, rain_readings
-from ticketgrid.operators.feeds import AIR, RAIN, rain_series
+from ticketgrid.operators.feeds import AIR, RAIN, fetched_rain
 from ticketgrid.plans.results import JobResult
 from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import AIR_LOG, RAIN_LOG, RAIN_RESPONSES, READING_CACHE
@@ -21,8 +21,8 @@ def append_new_rain(spark: SparkSession, responses: Source, log_folder: str) ->
     """
     log = spark.read.parquet(log_folder)
     require_columns(log, list(RAIN_LOG.columns), RAIN_LOG.name)
-    series = rain_series(read_table(spark, responses, RAIN_RESPONSES, spread=True))
-    unlogged = checkpoint(logs.unlogged_rain(series, log))
+    fetched = fetched_rain(read_table(spark, responses, RAIN_RESPONSES, spread=True))
+    unlogged = checkpoint(logs.unlogged_rain(fetched, log))
     if not unlogged.isEmpty():
         last_seq = log.agg(F.max("append_seq")).first()[0] or 0
         logs.as_rain_log_rows(unlogged, last_seq + 1).write.parquet(log_folder, mode="append")
