@@ -25,8 +25,10 @@ def _raw_tickets() -> DataFrame:
         {"ticket_id": 101, "type": None},
         {"ticket_id": 101, "remark": 'two\r\nlines, "quoted" \\', "district": ""},
         nothing,
-        *[{"type": text} for text in [f"{{{ROAD},}}", f"{{{{{ROAD}}},{ROAD}}}", "", "{x,x}", "x,y"]],
-        *[{"coords": text} for text in ["100.495, 13.745 ", "NaN,1", "0,0", ",", "13.7,100", "400,1"]],
+        *[{"type": text} for text in [f"{{{ROAD},}}", f"{{{{{ROAD}}},{ROAD}}}"]],
+        *[{"type": text} for text in ["", "{x,x}", "x,y"]],
+        *[{"coords": text} for text in ["100.495, 13.745 ", "NaN,1", ","]],
+        *[{"coords": text} for text in ["0,0", "13.7,100", "400,1"]],
         *[{"timestamp": text} for text in ["2024-02-30", "2022-09-01", "2566-01-01", "2024-1-5 x"]],
         {"province": "https://photos.example.invalid/2.jpg", "type": "{x}"},
     )
@@ -50,11 +52,12 @@ def _clean_tickets() -> DataFrame:
 
 def _exports() -> DataFrame:
     record = f'"{{{ROAD},{FLOOD}}}","a ""b""\r\n\nc\\",,,"100.5,13.75", S,D,P,2024-01-10'
+    lines = [HEADER, f"1,{record}", "", f"1,{record}", f"x,{record}", "2,short"]
     return make.frame(
         schemas.TICKET_EXPORTS.ddl,
         [
             (1, "a.csv", f"{HEADER}\n9,{record}\n"),
-            (2, "a.csv", f"\ufeff{HEADER}\r\n1,{record}\r\n\r\n1,{record}\r\nx,{record}\r\n2,short"),
+            (2, "a.csv", "\ufeff" + "\r\n".join(lines)),
             (3, "b.csv", f"{HEADER}\n3,{record},extra\n-4,,,,,,,,,"),
             (4, "c.csv", HEADER),
             (5, "d.csv", ""),
@@ -65,6 +68,7 @@ def _exports() -> DataFrame:
 def tables() -> dict[str, DataFrame]:
     """Every dataset of a data folder, by name."""
     hours = ["2024-01-10T00:00", "2024-01-10T00:00", "2024-01-10T00:30", "2024-01-11T23:00"]
+    no_dates = {"20240230": 1, "x": None}
     failures = [
         {"lat": 13.76, "lon": 100.51, **change}
         for change in [{"status": None}, {"status": 429}, {"body": "[1]"}, {"body": "{} x"}, {}]
@@ -113,7 +117,7 @@ def tables() -> dict[str, DataFrame]:
         ),
         "rain_responses": make.responses(
             rain_body({"20240102": 100, "20240103": 0, "20240110": 2.5}),
-            rain_body({"20240103": -999, "20240110": 0.29, "20240109": 0, "20240230": 1, "x": None}),
+            rain_body({"20240103": -999, "20240110": 0.29, "20240109": 0, **no_dates}),
             {"lat": 0.0, "lon": 0.0, "body": rain_body({"TOTAL": 1})},
             {"lat": 1.0, "lon": 1.0, "body": rain_body({"20240110": "1"})},
             *failures,

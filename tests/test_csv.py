@@ -129,7 +129,7 @@ def test_a_stray_quote_in_a_large_file_stops_the_read(spark, tmp_path, monkeypat
 
 
 def test_reading_by_line_equals_the_default_reader_and_cleaning_rejects_fragments(spark, tmp_path):
-    rest = [None, "https://photos.example.invalid/1.jpg", "100.5,13.75", "S", "D", "P", "2024-01-10"]
+    rest = [None, "https://example.invalid/1.jpg", "100.5,13.75", "S", "D", "P", "2024-01-10"]
     text = csv_text([(1, ROAD, "whole", *rest), (2, ROAD, "cut\n\nin two, here", *rest)], "\r\n")
     (tmp_path / "a.csv").write_bytes(text.encode())
     deliver(frame(TICKET_EXPORTS.ddl, [(1, "a.csv", text)]), tmp_path / "ticket_exports.parquet")

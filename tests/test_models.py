@@ -25,7 +25,7 @@ def with_held_out(rows, column: str, value):
     return rows.withColumn(column, altered).repartition(3)
 
 
-def test_tag_model_beats_the_overall_shares_without_seeing_held_out_tags(spark, data_root, tmp_path):
+def test_tag_model_beats_overall_shares_without_seeing_held_out_tags(spark, data_root, tmp_path):
     features = inputs.features(spark, str(data_root / "sf0.01")).checkpoint()
     result = tags.train_and_evaluate(features, DEFAULT_TAGS, f"{tmp_path}/model")
     predicted = {tuple(row[:4]): row.probability for row in result.rows.collect()}

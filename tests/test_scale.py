@@ -3,12 +3,14 @@
 import contextlib
 import io
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import holidays
+from tests.compare import assert_same_rows
 from ticketgrid.config import KEEP_EVERY_TICKET, Period
 from ticketgrid.operators import cleaning, context, enrichment, feeds, relational
 from ticketgrid.operators.cells import ticket_cells
@@ -77,10 +79,16 @@ def test_a_body_and_each_of_its_times_are_parsed_once(spark, data_dir):
     assert "SortAggregate" not in plan
 
 
-def test_bodies_are_never_broadcast(spark, data_dir):
+def test_few_requests_go_to_the_bodies_and_many_meet_them_in_a_shuffle(spark, data_dir, configure):
+    configure("spark.sql.files.maxPartitionBytes", "200")
     requests = feeds.AIR.requests(ticket_cells(load(spark, data_dir, STAGED_TICKETS)))
-    answers = inputs.recorded(spark, data_dir, feeds.AIR).answer(feeds.AIR.name, requests)
-    assert re.search(r"ShuffledHashJoin \[.*response_id.*BuildLeft", plan_of(answers, run=True))
+    service = inputs.recorded(spark, data_dir, feeds.AIR)
+    few = service.answer(feeds.AIR.name, requests)
+    many = replace(service, broadcast_limit=1).answer(feeds.AIR.name, requests)
+    assert "hashpartitioning" not in plan_of(few, run=True)
+    assert re.search(r"ShuffledHashJoin \[.*response_id.*BuildLeft", plan_of(many, run=True))
+    assert few.count() == requests.count()
+    assert_same_rows(few.select(many.columns), many)
 
 
 @pytest.mark.parametrize("options", [enrichment.DEFAULT_ENRICHMENT, KEEP_EVERY_TICKET])

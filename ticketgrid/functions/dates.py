@@ -36,7 +36,7 @@ def month_day_date(year: Column, text: Column) -> Column:
     pattern = r"^([A-Za-z]{3}) (\d{1,2})(?: |\z)"
     month = F.array_position(F.lit(MONTHS), F.lower(F.regexp_extract(text, pattern, 1)))
     day = F.regexp_extract(text, pattern, 2)
-    return F.format_string("%04d-%d-%s", year, month, day).try_cast("date")
+    return F.when(month > 0, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def month_text(day: Column) -> Column:

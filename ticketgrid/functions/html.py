@@ -12,14 +12,19 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REST_OF_TAG = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+>"""
+_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ANY_TAG = rf"<[A-Za-z/!?]{_REST_OF_TAG}"
 _TEXT_AFTER_TAGS = rf"(?:{_ANY_TAG})*+((?:[^<]++|(?!{_ANY_TAG})<)*+)"
 _INVISIBLE = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
-_PADDING = r"(?U)^\s++|(?<!\s)\s++\z"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
 
-# What each named entity stands for, and the numeric ones that HTML reads as Windows-1252.
-_ENTITIES = html.entities.html5 | {f"#{n};": html.unescape(f"&#{n};") for n in range(128, 160)}
+# What each named entity stands for, and the numeric ones that HTML reads as Windows-1252. Spark
+# searches a map from its start, so the common ones come first.
+_COMMON = ["amp;", "lt;", "gt;", "quot;", "#39;", "nbsp;"]
+_ENTITIES = {
+    name: html.unescape(f"&{name}")
+    for name in [*_COMMON, *html.entities.html5, *[f"#{code};" for code in range(128, 160)]]
+}
 
 
 def _element(name: str, ends_at: str) -> str:
@@ -46,11 +51,9 @@ def row_cells(row: Column) -> Column:
 
 def cell_text(markup: Column) -> Column:
     """The pieces between tags, each decoded and stripped of white space, joined with nothing."""
-    pieces = F.regexp_extract_all(markup, F.lit(_TEXT_AFTER_TAGS), 1)
-    texts = F.transform(
-        F.array_remove(pieces, ""),
-        lambda piece: F.regexp_replace(decode_entities(piece), _PADDING, ""),
-    )
+    between_tags = F.array_remove(F.regexp_extract_all(markup, F.lit(_TEXT_AFTER_TAGS), 1), "")
+    pieces = F.when(markup.contains("<"), between_tags).otherwise(F.array(markup))
+    texts = F.transform(pieces, lambda piece: F.trim(decode_entities(piece), F.lit(_WHITE_SPACE)))
     return F.array_join(texts, "")
 
 

@@ -39,7 +39,7 @@ def millionths(value: Column) -> Column:
     """A reading scaled for summing: a whole number if it was written with up to six decimals.
 
     Whole doubles add exactly and in any order, so a mean that is a decimal tie, such as 27.025,
-    stays one and rounds the same way in every run. Longer readings keep all their digits.
+    stays one and is rounded alike in every run. Longer readings keep all their digits.
     """
     scaled = value * _MILLION
     whole = F.rint(scaled)

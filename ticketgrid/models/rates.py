@@ -12,42 +12,53 @@ there are cells, which a coefficient vector held in one process could not.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.operators.relational import lookup_join
 from ticketgrid.sources.tables import write_table
 
+# The columns that make up a level of each named factor, in the order of fitting.
+Factors = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class RateModel:
-    """A model stored at `path`, with the columns that make up a level of each named factor."""
-
-    path: str
-    factors: Mapping[str, Sequence[str]]
-
-    @property
-    def columns(self) -> list[str]:
-        """All the columns that the factors use."""
-        return [column for columns in self.factors.values() for column in columns]
-
-    def fit(self, counts: DataFrame) -> None:
-        """Fit and store the model, from rows of ``target``, `columns`, ``events``, ``exposure``."""
-        base = counts.groupBy("target").agg(
-            ((F.sum("events") + 1) / (F.sum("exposure") + 2)).alias("base_rate")
-        )
-        rated = _with_base(counts, write_table(base, f"{self.path}/base"))
-        for name, columns in self.factors.items():
-            multipliers = write_table(_multipliers(rated, columns), f"{self.path}/{name}")
-            rated = _with_factor(rated, multipliers, columns)
+    """Each target's ``base_rate``, and per factor a table of each level's ``multiplier``."""
+
+    base: DataFrame
+    multipliers: tuple[DataFrame, ...] = ()
+
+    @classmethod
+    def fit(cls, counts: DataFrame, factors: Factors, path: str) -> Self:
+        """Fit to rows of ``target``, levels, ``events`` and ``exposure``, and save at `path`."""
+        totals = [F.sum(column).alias(column) for column in ("events", "exposure")]
+        base_rate = "(events + 1) / (exposure + 2) AS base_rate"
+        base = counts.groupBy("target").agg(*totals).selectExpr("target", base_rate)
+        model, fitted = cls(write_table(base, f"{path}/base")), ["target"]
+        for name, columns in factors.items():
+            fitted += columns
+            rated = model.score(counts.groupBy(*fitted).agg(*totals))
+            table = write_table(_multipliers(rated, columns), f"{path}/{name}")
+            model = cls(model.base, (*model.multipliers, table))
+        return model
+
+    @classmethod
+    def load(cls, spark: SparkSession, factors: Factors, path: str) -> Self:
+        """The model that `fit` saved."""
+        base, *multipliers = (spark.read.parquet(f"{path}/{name}") for name in ["base", *factors])
+        return cls(base, tuple(multipliers))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``base_rate`` and ``rate``. A level that training never saw has no effect."""
-        spark = rows.sparkSession
-        rated = _with_base(rows, spark.read.parquet(f"{self.path}/base"))
-        for name, columns in self.factors.items():
-            rated = _with_factor(rated, spark.read.parquet(f"{self.path}/{name}"), columns)
+        rated = rows.join(self.base, "target", "left").fillna(0.5, ["base_rate"])
+        rated = rated.withColumn("rate", F.col("base_rate"))
+        for table in self.multipliers:
+            matched = rated.join(table, table.drop("multiplier").columns, "left")
+            rate = F.col("rate") * F.coalesce("multiplier", F.lit(1.0))
+            rated = matched.withColumn("rate", rate).drop("multiplier")
         return rated
 
 
@@ -63,14 +74,3 @@ def _multipliers(rated: DataFrame, columns: Sequence[str]) -> DataFrame:
     multiplier = (1 + variance * observed) / (1 + variance * expected)
     shrunk = lookup_join(levels, priors, ["target"], "inner")
     return shrunk.select("target", *columns, multiplier.alias("multiplier"))
-
-
-def _with_base(rows: DataFrame, base: DataFrame) -> DataFrame:
-    rate = F.coalesce("base_rate", F.lit(0.5))
-    return rows.join(base, "target", "left").withColumns({"base_rate": rate, "rate": rate})
-
-
-def _with_factor(rated: DataFrame, multipliers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    matched = rated.join(multipliers, ["target", *columns], "left")
-    rate = F.col("rate") * F.coalesce("multiplier", F.lit(1.0))
-    return matched.withColumn("rate", rate).drop("multiplier")

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketgrid.functions.tags import distinct_tags
 from ticketgrid.models.inputs import is_held_out, with_bands
 from ticketgrid.models.rates import RateModel
 from ticketgrid.operators.cells import with_cell
@@ -23,23 +22,16 @@ _FACTORS = {
 _MARGIN = 1e-4
 
 
-def train(features: DataFrame, tags: Vocabulary, path: str) -> None:
+def train(features: DataFrame, tags: Vocabulary, path: str) -> RateModel:
     """Fit and save one rate per tag: the share of feature rows that hold it."""
-    model = RateModel(path, _FACTORS)
-    rows = with_bands(with_cell(features))
-    sizes = _for_each_tag(rows.groupBy(*model.columns).agg(F.count("*").alias("exposure")), tags)
-    held = rows.withColumn("target", F.explode(distinct_tags(F.col("type_array"))))
-    events = held.groupBy("target", *model.columns).agg(F.count("*").alias("events"))
-    counts = sizes.join(events, ["target", *model.columns], "left").fillna(0, ["events"])
-    model.fit(checkpoint(counts))
+    return RateModel.fit(_tally(features, _listed(tags)), _FACTORS, path)
 
 
 def predict(features: DataFrame, tags: Vocabulary, path: str) -> DataFrame:
-    """Each feature row once per ``tag``, with a saved model's ``probability`` and ``baseline``."""
-    rated = RateModel(path, _FACTORS).score(_for_each_tag(with_bands(with_cell(features)), tags))
-    probability = F.least(F.greatest("rate", F.lit(_MARGIN)), F.lit(1 - _MARGIN))
-    renamed = {"target": "tag", "base_rate": "baseline"}
-    return rated.withColumn("probability", probability).drop("rate").withColumnsRenamed(renamed)
+    """Each feature row once per ``tag``, with the ``probability`` that a saved model gives it."""
+    rows = with_bands(with_cell(features)).withColumn("target", F.explode(_literal(_listed(tags))))
+    rated = RateModel.load(features.sparkSession, _FACTORS, path).score(rows)
+    return rated.select(*features.columns, F.col("target").alias("tag"), _probability())
 
 
 def train_and_evaluate(features: DataFrame, tags: Vocabulary, path: str) -> JobResult:
@@ -47,22 +39,40 @@ def train_and_evaluate(features: DataFrame, tags: Vocabulary, path: str) -> JobR
 
     Reports the mean log loss over held-out tickets and tags, beside that of the overall shares.
     """
-    tags = inlined(tags)
-    features = checkpoint(features.drop("subdistrict", "district", "province"))
-    train(features.where(~is_held_out()), tags, path)
-    scored = predict(features.where(is_held_out()), tags, path)
+    # Only held-out rows keep their date, so one pass tallies both parts at the grain each needs.
+    counts = _tally(features, _listed(tags), F.when(is_held_out(), F.col("date")).alias("date"))
+    model = RateModel.fit(counts.where(F.isnull("date")), _FACTORS, path)
+    scored = model.score(counts.where(F.isnotnull("date")))
 
-    def log_loss(estimate: str) -> Column:
-        holds = F.array_contains("type_array", F.col("tag"))
-        return F.avg(-F.log(F.when(holds, F.col(estimate)).otherwise(1 - F.col(estimate))))
+    def log_loss(chance: Column) -> Column:
+        held, lacked = F.col("events"), F.col("exposure") - F.col("events")
+        return -F.sum(held * F.log(chance) + lacked * F.log(1 - chance)) / F.sum("exposure")
 
-    loss, baseline = scored.agg(log_loss("probability"), log_loss("baseline")).first()
-    days = scored.select(*CELL_DAY, "tag", "probability").distinct()
+    loss, baseline = scored.agg(log_loss(_probability()), log_loss(F.col("base_rate"))).first()
+    days = scored.select(*CELL_DAY, F.col("target").alias("tag"), _probability())
     return finished("tag model", days, log_loss=loss, baseline_log_loss=baseline)
 
 
-def _for_each_tag(rows: DataFrame, tags: Vocabulary) -> DataFrame:
+def _tally(features: DataFrame, tags: list[str], *also_by: Column) -> DataFrame:
+    """Per tag and level of every factor, the rows (``exposure``) and those that hold the tag."""
+    holding = F.array(*[F.count_if(F.array_contains("type_array", tag)) for tag in tags])
+    levels = [column for columns in _FACTORS.values() for column in columns]
+    groups = with_bands(with_cell(features)).groupBy(*levels, *also_by)
+    wide = checkpoint(groups.agg(F.count("*").alias("exposure"), holding.alias("holding")))
+    per_tag = F.arrays_zip(_literal(tags), F.col("holding").cast("array<bigint>"))
+    return wide.select("*", F.inline(per_tag).alias("target", "events")).drop("holding")
+
+
+def _probability() -> Column:
+    return F.least(F.greatest("rate", F.lit(_MARGIN)), F.lit(1 - _MARGIN)).alias("probability")
+
+
+def _listed(tags: Vocabulary) -> list[str]:
     tags = inlined(tags)
     if isinstance(tags, DataFrame):
         raise ValueError(f"the model predicts every tag for every row, so at most {INLINE_TAGS}")
-    return rows.withColumn("target", F.explode(F.lit(sorted(set(tags))).cast("array<string>")))
+    return sorted(set(tags))
+
+
+def _literal(tags: list[str]) -> Column:
+    return F.lit(tags).cast("array<string>")

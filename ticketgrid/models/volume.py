@@ -17,15 +17,15 @@ _FACTORS = {
 }
 
 
-def train(panel: DataFrame, path: str) -> None:
+def train(panel: DataFrame, path: str) -> RateModel:
     """Fit and save the daily ticket rate, from rows of the cell-day panel."""
     counts = _inputs(panel).withColumns({"events": F.col("n_tickets"), "exposure": F.lit(1)})
-    RateModel(path, _FACTORS).fit(counts)
+    return RateModel.fit(counts, _FACTORS, path)
 
 
 def predict(days: DataFrame, path: str) -> DataFrame:
-    """Add the saved model's ``predicted`` count to cell-days with their flag and measures."""
-    rated = RateModel(path, _FACTORS).score(_inputs(days))
+    """Add a saved model's ``predicted`` count to cell-days with their flag and measures."""
+    rated = RateModel.load(days.sparkSession, _FACTORS, path).score(_inputs(days))
     return rated.select(*days.columns, F.col("rate").alias("predicted"))
 
 
@@ -36,12 +36,12 @@ def train_and_evaluate(panel: DataFrame, path: str) -> JobResult:
     """
     panel = checkpoint(panel)
     training = panel.where(~is_held_out())
-    train(training, path)
-    scored = predict(panel.where(is_held_out()), path).select(*CELL_DAY, "n_tickets", "predicted")
-    compared = scored.withColumn("mean", training.agg(F.avg("n_tickets")).scalar())
-    errors = [F.avg((F.col(guess) - F.col("n_tickets")) ** 2) for guess in ("predicted", "mean")]
+    rated = train(training, path).score(_inputs(panel.where(is_held_out())))
+    compared = rated.withColumn("mean", training.agg(F.avg("n_tickets")).scalar())
+    errors = [F.avg((F.col(guess) - F.col("n_tickets")) ** 2) for guess in ("rate", "mean")]
     error, baseline = compared.agg(*errors).first()
-    return finished("volume model", scored, squared_error=error, baseline_squared_error=baseline)
+    days = rated.select(*CELL_DAY, "n_tickets", F.col("rate").alias("predicted"))
+    return finished("volume model", days, squared_error=error, baseline_squared_error=baseline)
 
 
 def _inputs(days: DataFrame) -> DataFrame:

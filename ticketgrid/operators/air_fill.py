@@ -8,7 +8,7 @@ costs one shuffle instead of one per step, and a group never exceeds a tile's ce
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ from ticketgrid.schemas import CELL_DAY
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DAYS_PER_GROUP = 32
+_DAYS_PER_GROUP = 128
+_PATCHES_AT_ONCE = 2_048
 _FILLED = "rounded_lat double, rounded_lon double, date date, pm2_5 double, fill_round int"
 
 
@@ -39,58 +40,61 @@ def fill_from_neighbours(
     points = days.select(
         *CELL_DAY,
         "pm2_5",
-        measured.alias("measured"),
         F.unix_date("date").alias("day"),
         grid_step(F.col("rounded_lat")).alias("y"),
         grid_step(F.col("rounded_lon")).alias("x"),
     )
 
     def tiles_along(axis: str) -> Column:
-        margin = F.when(F.col("measured"), steps).otherwise(0)
+        margin = F.when(measured, steps).otherwise(0)
         first, last = (F.floor((F.col(axis) + shift) / tile) for shift in (-margin, margin))
         return F.explode(F.sequence(first, last))
 
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        return _fill_tile(group, steps)
-
     filled = (
         points.withColumn("tile_y", tiles_along("y"))
         .withColumn("tile_x", tiles_along("x"))
         .groupBy("tile_y", "tile_x", F.floor(F.col("day") / _DAYS_PER_GROUP))
-        .applyInPandas(fill, _FILLED)
+        .applyInArrow(lambda group: _fill_tile(group, steps), _FILLED)
     )
-    off_the_grid = points.where("NOT measured AND (y IS NULL OR x IS NULL)")
+    off_the_grid = points.where(~measured & (F.isnull("y") | F.isnull("x")))
     return union_all([filled, off_the_grid.select(*CELL_DAY)])
 
 
-def _fill_tile(points: pd.DataFrame, steps: int) -> pd.DataFrame:
-    measured = points["measured"].to_numpy()
-    wanted = points.loc[~measured, CELL_DAY]
-    if measured.all() or not measured.any():
-        return wanted.assign(pm2_5=np.nan, fill_round=np.nan)
-
-    places = points[["day", "y", "x"]].to_numpy()
-    margin = np.array([0, steps, steps])
-    places = places - places.min(axis=0) + margin
-    values = np.zeros(places.max(axis=0) + margin + 1)
-    reached_in = np.full(values.shape, np.nan)
-    values[tuple(places[measured].T)] = points.loc[measured, "pm2_5"]
-    reached_in[tuple(places[measured].T)] = 0
-
-    for step in range(1, steps + 1):
-        known = ~np.isnan(reached_in)
-        totals, counts = _neighbourhood_sums(values), _neighbourhood_sums(known.astype(np.int8))
-        fresh = ~known & (counts > 0)
-        values[fresh] = totals[fresh] / counts[fresh]
-        reached_in[fresh] = step
-
-    asked = tuple(places[~measured].T)
-    found = np.where(np.isnan(reached_in[asked]), np.nan, values[asked])
-    return wanted.assign(pm2_5=found, fill_round=reached_in[asked])
-
-
-def _neighbourhood_sums(grids: np.ndarray) -> np.ndarray:
-    """The sum of the 3 by 3 cells around each cell, in a stack of daily grids."""
-    padded = np.pad(grids, [(0, 0), (1, 1), (1, 1)])
-    rows = padded[:, :-2] + padded[:, 1:-1] + padded[:, 2:]
+def _fill_tile(points: pa.Table, steps: int) -> pa.Table:
+    """Lay a tile's points out as daily grids, and fill each wanted one from the patch around it."""
+    wanted = np.flatnonzero(points["pm2_5"].is_null().to_numpy())
+    places = np.array([points[axis].to_numpy() for axis in ("day", "y", "x")])
+    day, y, x = places - places.min(axis=1, keepdims=True)
+    grids = np.full((day.max() + 1, y.max() + 2 * steps + 1, x.max() + 2 * steps + 1), np.nan)
+    grids[day, y + steps, x + steps] = points["pm2_5"].to_numpy()
+    patches = np.lib.stride_tricks.sliding_window_view(grids, [2 * steps + 1] * 2, axis=(1, 2))
+    chunks = np.array_split(wanted, len(wanted) // _PATCHES_AT_ONCE + 1)
+    results = [_spread(patches[day[chunk], y[chunk], x[chunk]]) for chunk in chunks]
+    values, waited = map(np.concatenate, zip(*results))
+    return (
+        points.take(wanted)
+        .select(CELL_DAY)
+        .append_column("pm2_5", pa.array(values, mask=np.isnan(values)))
+        .append_column("fill_round", pa.array(waited, mask=np.isnan(values)))
+    )
+
+
+def _spread(patches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value that reaches the middle of each patch, and how many steps it took.
+
+    Each step uses up a patch's outer ring, until only the middle is left.
+    """
+    waited = np.zeros(len(patches), np.int32)
+    for middle in range(patches.shape[1] // 2, 0, -1):
+        known, inner = ~np.isnan(patches), patches[:, 1:-1, 1:-1]
+        waited += ~known[:, middle, middle]
+        with np.errstate(invalid="ignore"):
+            means = _sums_of_nine(np.where(known, patches, 0)) / _sums_of_nine(known.view(np.int8))
+        patches = np.where(np.isnan(inner), means, inner)
+    return patches.ravel(), waited
+
+
+def _sums_of_nine(patches: np.ndarray) -> np.ndarray:
+    """The sum of the 3 by 3 cells around each inner cell of each patch."""
+    rows = patches[:, :-2] + patches[:, 1:-1] + patches[:, 2:]
     return rows[:, :, :-2] + rows[:, :, 1:-1] + rows[:, :, 2:]

@@ -40,6 +40,14 @@ def with_coordinates(tickets: DataFrame) -> DataFrame:
     return tickets.withColumn("_pieces", F.split("coords", ",")).withColumns(point).drop("_pieces")
 
 
+def deciding_columns(tickets: DataFrame, rules: CleaningRules) -> list[str]:
+    """The columns that settle whether a ticket passes, so that a scan can skip long free text.
+
+    A ticket with all six needed columns has enough values, unless the rules ask for more than six.
+    """
+    return NEEDED_COLUMNS if rules.min_values <= len(NEEDED_COLUMNS) else tickets.columns
+
+
 def validate(
     tickets: DataFrame,
     vocabulary: Vocabulary = DEFAULT_TAGS,
@@ -59,10 +67,7 @@ def clean_wide(
     tickets: DataFrame, vocabulary: Vocabulary = DEFAULT_TAGS, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The valid tickets, with all their columns but the photos and then the derived ones."""
-    checks = _checks(tickets.columns, rules)
-    if rules.min_values <= len(NEEDED_COLUMNS):
-        # no_link implies it then, and without it the scan can skip the long free-text columns.
-        del checks["enough_values"]
+    checks = _checks(deciding_columns(tickets, rules), rules)
     kept = [c for c in tickets.columns if c not in PHOTO_COLUMNS + DERIVED_COLUMNS]
     return (
         _parsed(tickets, vocabulary)

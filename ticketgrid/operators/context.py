@@ -99,7 +99,9 @@ def trailing_rain_means(
     )
 
 
-def rain_lookback_pairs(tickets: DataFrame, rain_log: DataFrame, lookback_days: int = 7) -> DataFrame:
+def rain_lookback_pairs(
+    tickets: DataFrame, rain_log: DataFrame, lookback_days: int = 7
+) -> DataFrame:
     """Each ticket cell and date with every rain row in its lookback, or with nulls if none is.
 
     Dates are cut into blocks as long as the lookback and a reading is sent to the one or two

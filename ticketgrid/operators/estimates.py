@@ -13,8 +13,8 @@ from ticketgrid.schemas import CELL, CELL_DAY
 # 2**14 registers give a standard error of 0.8%, and small counts come out all but exact.
 _HLL_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size finds a reading whose rank is within about 0.1% of the quantile's.
+_KLL_SIZE = 4_000
 
 # The tasks' frequency sketches are merged in this many groups before they become one.
 _MERGE_GROUPS = 256
@@ -39,17 +39,17 @@ def lookup_counts(tickets: DataFrame) -> DataFrame:
 
 def monthly_air_quantiles(hours: DataFrame) -> DataFrame:
     """Each month's number of hourly PM2.5 readings, and about their median, p90 and p99."""
-    quantiles = F.percentile_approx("pm2_5", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_double("pm2_5", _KLL_SIZE)
     months = (
         hours.where(F.isnotnull("pm2_5"))
         .groupBy(F.trunc(F.col("local_time").cast("date"), "month").alias("month"))
-        .agg(F.count("*").alias("n_readings"), quantiles.alias("quantiles"))
-    )
-    return months.select(
-        month_text(F.col("month")).alias("month"),
-        "n_readings",
-        *[F.get("quantiles", at).alias(name) for at, name in enumerate(["p50", "p90", "p99"])],
+        .agg(F.count("*").alias("n_readings"), sketch.alias("sketch"))
     )
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    ]
+    return months.select(month_text(F.col("month")).alias("month"), "n_readings", *quantiles)
 
 
 def hot_cells(points: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -115,9 +115,10 @@ def as_rain_log_rows(readings: DataFrame, first_seq: int) -> DataFrame:
 
 
 def keyed_writes(feed: Feed, readings: DataFrame) -> DataFrame:
-    """The last appended ``value`` of each ``key`` in a feed's readings."""
+    """The last appended ``value`` of each ``key`` in a feed's readings, with its ``append_seq``."""
     latest = latest_per_key(readings, CELL_DAY, ["append_seq"])
-    return latest.select(reading_key(feed.name).alias("key"), F.col(feed.measure).alias("value"))
+    key, value = reading_key(feed.name), F.col(feed.measure)
+    return latest.select(key.alias("key"), value.alias("value"), "append_seq")
 
 
 def decode_keys(store: DataFrame) -> DataFrame:

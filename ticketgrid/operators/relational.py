@@ -23,16 +23,6 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def build_side(rows: DataFrame, broadcast_limit: int = 250_000) -> DataFrame:
-    """Mark narrow rows as the side of a join to hash: broadcast if they count few, else shuffled.
-
-    This is for joins with documents, which compress so well that the planner, going by file sizes,
-    would take them for the small side.
-    """
-    stored = checkpoint(rows)
-    return stored.hint("broadcast" if stored.count() <= broadcast_limit else "shuffle_hash")
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order` columns. Rows that tie on them must be equal.
 
@@ -77,7 +67,8 @@ def fan_out_join(
     dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(row_id), count)).drop("_slices")
     copied = lookup_join(series, hot, keys, "left")
     copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))).drop("_slices")
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+    # Size estimates don't count the copies, so the planner mustn't be free to broadcast them.
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def numbered(rows: DataFrame, name: str) -> DataFrame:

@@ -44,7 +44,8 @@ def tag_shares(features: DataFrame, rain_band: int = 5, air_band: int = 10) -> D
     # Every ticket also counts under a null tag, which gives the band's size in the same pass.
     tags = F.array_append(distinct_tags(F.col("type_array")), F.lit(None).cast("string"))
     counts = (
-        features.select(tags.alias("tags"), F.inline(F.array(*bands)).alias("measure", "band_start"))
+        features.select(tags.alias("tags"), F.array(*bands).alias("bands"))
+        .select("tags", F.inline("bands").alias("measure", "band_start"))
         .select("measure", "band_start", F.explode("tags").alias("tag"))
         .groupBy("measure", "band_start", "tag")
         .agg(F.count("*").alias("n_tickets"))

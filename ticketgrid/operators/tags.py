@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketgrid.functions.tags import distinct_tags
@@ -14,14 +14,17 @@ Vocabulary = Sequence[str] | DataFrame
 # A vocabulary table up to this size becomes a literal in the plan. A larger one is joined.
 INLINE_TAGS = 1_000
 
+# Encoding keeps a ticket's tags as bits of one number, so it turns to a join sooner.
+_MASK_BITS = 63
 
-def inlined(vocabulary: Vocabulary) -> Vocabulary:
+
+def inlined(vocabulary: Vocabulary, limit: int = INLINE_TAGS) -> Vocabulary:
     """A small vocabulary table as a list, in ``tag_index`` order if it has one; else unchanged."""
     if not isinstance(vocabulary, DataFrame):
         return vocabulary
     order = "tag_index" if "tag_index" in vocabulary.columns else "tag"
-    first = vocabulary.select(order, "tag").dropna().take(INLINE_TAGS + 1)
-    return [tag for _, tag in sorted(first)] if len(first) <= INLINE_TAGS else vocabulary
+    first = vocabulary.select(order, "tag").dropna().take(limit + 1)
+    return [tag for _, tag in sorted(first)] if len(first) <= limit else vocabulary
 
 
 def with_unknown_tags(tickets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -49,18 +52,28 @@ def learn_vocabulary(tickets: DataFrame) -> DataFrame:
     return ranked.select("tag", F.col("tag_index").cast("int"), "n_occurrences", "n_tickets")
 
 
-def multi_hot(tickets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``type_vector``: 1 or 0 for each vocabulary tag. Other tags are ignored."""
-    vocabulary = inlined(vocabulary)
-    if isinstance(vocabulary, DataFrame):
+def multi_hot(tickets: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add ``type_vector``: 1 or 0 for each tag of a learned vocabulary. Other tags are ignored."""
+    listed = inlined(vocabulary, _MASK_BITS)
+    if not isinstance(listed, DataFrame):
+        tags = F.lit(listed).cast("array<string>")
+
+        def with_bit_of(mask: Column, tag: Column) -> Column:
+            # Positions count from 1, so unknown tags all land on bit 0, which is never read.
+            position = F.coalesce(F.array_position(tags, tag).cast("int"), F.lit(0))
+            return mask.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), position))
+
+        marked = tickets.withColumn("_held", F.aggregate("type_array", F.expr("0L"), with_bit_of))
+        vector = F.array(*[F.expr(f"int(bit_get(_held, {at + 1}))") for at in range(len(listed))])
+    else:
         known = _tags_of_each_list(tickets).join(vocabulary.select("tag", "tag_index"), "tag")
         per_list = known.groupBy("type_array").agg(F.collect_list("tag_index").alias("_held"))
-        tickets = lookup_join(tickets, per_list, ["type_array"], "left")
-        slots, held = F.sequence(F.lit(0), F.lit(vocabulary.count() - 1)), "_held"
-    else:
-        slots, held = F.lit(list(vocabulary)).cast("array<string>"), "type_array"
-    vector = F.transform(slots, lambda slot: F.when(F.array_contains(held, slot), 1).otherwise(0))
-    return tickets.withColumn("type_vector", vector).drop("_held")
+        marked = lookup_join(tickets, per_list, ["type_array"], "left")
+        vector = F.transform(
+            F.sequence(F.lit(0), F.lit(vocabulary.count() - 1)),
+            lambda index: F.when(F.array_contains("_held", index), 1).otherwise(0),
+        )
+    return marked.withColumn("type_vector", vector.cast("array<int>")).drop("_held")
 
 
 def one_row_per_tag(tickets: DataFrame) -> DataFrame:
@@ -86,9 +99,8 @@ def cooccurrence(tickets: DataFrame) -> DataFrame:
     totals = members.groupBy("tag_a").agg(F.sum("n"))
     pairs = lookup_join(pairs, totals.toDF("tag_a", "n_a"), ["tag_a"], "inner")
     pairs = lookup_join(pairs, totals.toDF("tag_b", "n_b"), ["tag_b"], "inner")
-    either = F.col("n_a") + F.col("n_b") - F.col("n_both")
-    overlap = F.col("n_both") / either
-    return pairs.select("tag_a", "tag_b", "n_both", either.alias("n_either"), overlap.alias("overlap"))
+    counted = pairs.selectExpr("tag_a", "tag_b", "n_both", "n_a + n_b - n_both AS n_either")
+    return counted.withColumn("overlap", F.col("n_both") / F.col("n_either"))
 
 
 def _tags_of_each_list(tickets: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketgrid.config import DEFAULT_RULES, DEFAULT_TAGS, CleaningRules
 from ticketgrid.operators import cleaning, exports
+from ticketgrid.operators.relational import latest_per_key
 from ticketgrid.operators.tags import Vocabulary
 from ticketgrid.plans.results import JobResult, RowCounter, finished
 from ticketgrid.runtime import concurrently
@@ -22,7 +23,7 @@ _VERSIONED_TICKETS = Dataset(
     {
         **{name: TICKETS.columns[name] for name in ["ticket_id", *_VERSION]},
         **STAGED_TICKETS.columns,
-        "failed_rule": "string",
+        "deleted": "boolean",
     },
 )
 
@@ -53,8 +54,8 @@ def quarantine_tickets(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> JobResult:
     """Overwrite the table at `output` with the tickets that cleaning drops, and why it does."""
-    rejected = cleaning.rejected(read_table(spark, tickets, TICKETS, spread=True), vocabulary, rules)
-    return JobResult(write_table(rejected, output))
+    raw = read_table(spark, tickets, TICKETS, spread=True)
+    return JobResult(write_table(cleaning.rejected(raw, vocabulary, rules), output))
 
 
 def read_export_records(spark: SparkSession, deliveries: Source) -> DataFrame:
@@ -117,11 +118,14 @@ def merge_tickets(
     The version received last is current. If it fails cleaning it stays in the table unseen, so
     that it deletes the ticket and an older version that arrives later cannot bring it back.
     """
-    raw = read_table(spark, tickets, TICKETS, spread=True)
+    raw = read_table(spark, tickets, TICKETS)
     require_columns(raw, ["ticket_id", "received_at"], TICKETS.name)
     versions = KeyedTable(spark, table, _VERSIONED_TICKETS, ["ticket_id"], _VERSION)
-    versions.upsert(load_name, cleaning.validate(raw, vocabulary, rules))
-    current = versions.read().where(F.isnull("failed_rule"))
+    needed = dict.fromkeys(["ticket_id", *_VERSION, *cleaning.deciding_columns(raw, rules)])
+    newest = latest_per_key(raw.select(*needed), ["ticket_id"], _VERSION)
+    judged = cleaning.validate(newest, vocabulary, rules)
+    versions.upsert(load_name, judged.withColumn("deleted", F.isnotnull("failed_rule")))
+    current = versions.read().where("NOT deleted")
     return JobResult(current.select("ticket_id", "received_at", *TICKET_COLUMNS))
 
 

@@ -73,8 +73,10 @@ def fetch_with_retries(
     stored = AppendTable(spark, f"{folder}/answers", _ANSWERS)
     pending = _requests(spark, tickets, period)
     for attempt in range(1, max_attempts + 1):
-        stored.append(f"attempt{attempt}", _ask(service, pending, attempt))
-        pending = stored.read(f"attempt{attempt}").where("outcome != 'ok'")
+        name = f"attempt{attempt}"
+        if not stored.has(name):
+            stored.append(name, _ask(service, pending, attempt))
+        pending = stored.read(name).where("outcome != 'ok'")
     write_table(pending.drop("body"), f"{folder}/dead_letters")
     succeeded = F.col("outcome") == "ok"
     last_attempts = stored.read().where(succeeded | (F.col("attempt") == max_attempts))

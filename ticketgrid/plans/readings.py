@@ -47,5 +47,5 @@ def upsert_logs(
         store.upsert("cache", read_table(spark, cache, READING_CACHE))
     rain = logs.keyed_writes(RAIN, rain_readings(read_table(spark, rain_log, RAIN_LOG)))
     air = logs.keyed_writes(AIR, air_readings(read_table(spark, air_log, AIR_LOG)))
-    store.upsert(load_name, rain.unionByName(air))
+    store.upsert(load_name, rain.select("key", "value").union(air.select("key", "value")))
     return JobResult(store.read_changes(load_name))

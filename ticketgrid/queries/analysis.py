@@ -83,7 +83,8 @@ def approx_lookup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hourly_air_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each month's percentiles of hourly PM2.5, the peaks that daily means hide."""
-    return estimates.monthly_air_quantiles(hourly_air(load_to_parse(spark, data_dir, AIR_RESPONSES)))
+    hours = hourly_air(load_to_parse(spark, data_dir, AIR_RESPONSES))
+    return estimates.monthly_air_quantiles(hours)
 
 
 def approx_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:

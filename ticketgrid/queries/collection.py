@@ -129,7 +129,7 @@ def air_quality_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrape_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the fetched year pages into a holiday calendar for each place, written as CSV."""
-    pages, folder = load(spark, data_dir, HOLIDAY_PAGES), scratch_path(spark, "calendar")
+    pages, folder = table_path(data_dir, HOLIDAY_PAGES), scratch_path(spark, "calendar")
     return build_calendar(spark, pages, f"{folder}/holidays", f"{folder}/failed").rows
 
 

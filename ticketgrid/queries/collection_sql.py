@@ -15,7 +15,8 @@ from ticketgrid.queries.shared_sql import (
 
 _RESPONSES = """(
     SELECT * RENAME (lat AS rounded_lat, lon AS rounded_lon)
-    FROM (SELECT 'rain' AS feed, * FROM rain_responses UNION ALL SELECT 'pm25', * FROM air_responses)
+    FROM (SELECT 'rain' AS feed, * FROM rain_responses
+        UNION ALL SELECT 'pm25', * FROM air_responses)
 )"""
 _LOOKUPS = f"(SELECT unnest(['rain', 'pm25']) AS feed, * FROM {TICKET_CELLS})"
 
@@ -132,7 +133,8 @@ HTML_TABLE_ROWS = r"""
         lambda td: array_to_string(list_transform(
             regexp_split_to_array(td, '<[^>]*>'),
             lambda piece: piece.replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')
-                .replace('&#39;', chr(39)).replace('&amp;', '&').regexp_replace('^\s+|\s+$', '', 'g')
+                .replace('&#39;', chr(39)).replace('&amp;', '&')
+                .regexp_replace('^\s+|\s+$', '', 'g')
         ), '')
     ) AS cells
     FROM (SELECT page_id, unnest(range(len(markup))) AS row_no, unnest(markup) AS tr FROM pages)"""

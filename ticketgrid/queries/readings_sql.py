@@ -51,8 +51,9 @@ COMPACT_READING_LOGS = f"""
 
 MISSING_READING_RANGES = f"""
     WITH wanted AS (
-        SELECT *, unnest(generate_series(DATE '2022-09-02', DATE '2025-01-16', INTERVAL 1 DAY))::DATE
-            AS date
+        SELECT *, unnest(
+            generate_series(DATE '2022-09-02', DATE '2025-01-16', INTERVAL 1 DAY)
+        )::DATE AS date
         FROM (SELECT DISTINCT metric, rounded_lat, rounded_lon FROM {BOTH_LOGS})
     ), missing AS (
         SELECT *, date - (row_number()
@@ -79,14 +80,16 @@ UPSERT_READING_CACHE = f"""
              ELSE 'updated'
         END AS change
     FROM reading_cache c
-    FULL JOIN (SELECT {READING_KEY} AS key, value FROM ({COMPACT_READING_LOGS})) w ON w.key = c.key"""
+    FULL JOIN (SELECT {READING_KEY} AS key, value FROM ({COMPACT_READING_LOGS})) w
+        ON w.key = c.key"""
 
 LIST_CACHE_KEYS = rf"""
     WITH recognised AS (
         SELECT key, p[1] AS metric, try_cast(p[2] AS DOUBLE) AS rounded_lat,
             try_cast(p[3] AS DOUBLE) AS rounded_lon,
-            CASE p[1] WHEN 'rain' THEN {compact_date("p[4]")} WHEN 'pm25' THEN {iso_date("p[4]")} END
-                AS date
+            CASE p[1] WHEN 'rain' THEN {compact_date("p[4]")}
+                      WHEN 'pm25' THEN {iso_date("p[4]")}
+            END AS date
         FROM (SELECT key, string_split(key, ':') AS p FROM reading_cache)
         WHERE len(p) = 4 AND date IS NOT NULL
             AND regexp_full_match(p[2], '-?\d+\.\d+') AND regexp_full_match(p[3], '-?\d+\.\d+')

@@ -17,7 +17,7 @@ def decimal_mean(value: str) -> str:
 
 def strict_time(text: str, shape: str, pattern: str) -> str:
     """The timestamp of text that has exactly the `shape`, else null."""
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{pattern}') END"
+    return f"if(regexp_full_match({text}, '{shape}'), try_strptime({text}, '{pattern}'), NULL)"
 
 
 def iso_date(text: str) -> str:
@@ -114,7 +114,8 @@ AIR_ROWS = f"""(
         append_seq, appended_at, pm2_5 AS value
     FROM air_log)"""
 
-BOTH_LOGS = f"(SELECT 'rain' AS metric, * FROM {RAIN_ROWS} UNION ALL SELECT 'pm25', * FROM {AIR_ROWS})"
+BOTH_LOGS = f"""(
+    SELECT 'rain' AS metric, * FROM {RAIN_ROWS} UNION ALL SELECT 'pm25', * FROM {AIR_ROWS})"""
 
 READING_KEY = """concat_ws(':', metric, rounded_lat, rounded_lon,
     CASE metric WHEN 'rain' THEN strftime(date, '%Y%m%d') ELSE strftime(date, '%Y-%m-%d') END)"""
@@ -169,7 +170,8 @@ PARSED_AIR = _parsed(
     """json_extract_string(doc, '$.hourly.time[*]') AS labels,
         json_extract(doc, '$.hourly.pm2_5[*]') AS items""",
     """json_type(doc, '$.hourly.time') IS DISTINCT FROM 'ARRAY'
-        OR json_type(doc, '$.hourly.pm2_5') IS DISTINCT FROM 'ARRAY' OR len(labels) <> len(items)""",
+        OR json_type(doc, '$.hourly.pm2_5') IS DISTINCT FROM 'ARRAY'
+        OR len(labels) <> len(items)""",
     "IS NOT NULL",
 )
 
@@ -187,7 +189,8 @@ RAIN_ENTRIES = f"""(
 
 _LOCAL_TIME = strict_time("label", r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d", "%Y-%m-%dT%H:%M")
 AIR_HOURS = f"""(
-    SELECT *, {_LOCAL_TIME} AS local_time FROM {_entries(PARSED_AIR)} WHERE local_time IS NOT NULL)"""
+    SELECT *, {_LOCAL_TIME} AS local_time FROM {_entries(PARSED_AIR)}
+    WHERE local_time IS NOT NULL)"""
 
 # The daily readings in each cell's newest response.
 ANSWERED_RAIN = f"(SELECT rounded_lat, rounded_lon, date, value FROM {RAIN_ENTRIES} WHERE newest)"
@@ -195,4 +198,5 @@ ANSWERED_AIR = f"""(
     SELECT rounded_lat, rounded_lon, local_time::DATE AS date, {decimal_mean("value")} AS value
     FROM {AIR_HOURS} WHERE newest GROUP BY ALL)"""
 ANSWERED = f"""(
-    SELECT 'rain' AS metric, * FROM {ANSWERED_RAIN} UNION ALL SELECT 'pm25', * FROM {ANSWERED_AIR})"""
+    SELECT 'rain' AS metric, * FROM {ANSWERED_RAIN}
+    UNION ALL SELECT 'pm25', * FROM {ANSWERED_AIR})"""

@@ -64,6 +64,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fills_cluster(scan: DataFrame) -> bool:
+    """Whether a file scan has a split for every core."""
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

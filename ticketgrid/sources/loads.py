@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketgrid.operators.relational import latest_per_key
+from ticketgrid.operators.relational import latest_per_key, lookup_join
 from ticketgrid.schemas import Dataset
 from ticketgrid.sources.csv_files import read_written_csv, write_csv
 from ticketgrid.sources.files import matching_paths
@@ -83,6 +83,10 @@ class AppendTable:
             rows.write.parquet(load.path)
         return True
 
+    def has(self, name: str) -> bool:
+        """Whether a load of that name is complete."""
+        return bool(finished_loads(self.spark, self.path, name))
+
     def read(self, name: str = "*") -> DataFrame:
         """The rows of every load, or of the named one."""
         loads = finished_loads(self.spark, self.path, name)
@@ -95,8 +99,8 @@ class AppendTable:
 class KeyedTable:
     """One current row per key, merged from the loads when it is read.
 
-    The row with the greatest `version` columns wins, whenever it was loaded. Without a `version`
-    the last load wins, and a load must hold each key at most once.
+    A load must hold each key at most once. The last load of a key wins, or, if the table has
+    `version` columns, the row with the greatest of those, whenever it was loaded.
     """
 
     spark: SparkSession
@@ -106,13 +110,11 @@ class KeyedTable:
     version: Sequence[str] = ()
 
     def upsert(self, name: str, rows: DataFrame) -> bool:
-        """Merge the rows in as a load, unless that name is there already. Returns whether it wrote."""
+        """Merge the rows in as a load, unless that name is there. Returns whether it wrote."""
         load = _new_load(self.spark, self.path, name)
         if load is None:
             return False
         rows = rows.select(*self.layout.columns)
-        if self.version:
-            rows = latest_per_key(rows, self.keys, self.version)
         rows.withColumn("load_number", F.lit(load.number).cast("bigint")).write.parquet(load.path)
         return True
 
@@ -123,10 +125,17 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         loads = self._live_loads()
-        rows = self._numbered_rows(loads)
-        if len(loads) > 1:
-            rows = latest_per_key(rows, self.keys, self.version or ["load_number"])
-        return rows.select(*self.layout.columns)
+        if len(loads) <= 1:
+            return _read_parquet(self.spark, loads, self.layout)
+        if self.version:
+            rows = _read_parquet(self.spark, loads, self.layout)
+            return latest_per_key(rows, self.keys, self.version)
+        # The first load is the bulk of the table. While the others are small, it isn't shuffled.
+        first, later = self._numbered_rows(loads[:1]), self._numbered_rows(loads[1:])
+        if len(loads) > 2:
+            later = latest_per_key(later, self.keys, ["load_number"])
+        kept = lookup_join(first, later.select(*self.keys), self.keys, "left_anti")
+        return kept.unionByName(later).select(*self.layout.columns)
 
     def read_changes(self, name: str) -> DataFrame:
         """The table as a load left it, with what that load did to each row.
@@ -161,7 +170,7 @@ class KeyedTable:
         """
         loads = self._live_loads()
         if len(loads) > 1:
-            replace(self, version=()).upsert(f"{_SNAPSHOT}{loads[-1].number}", self.read())
+            self.upsert(f"{_SNAPSHOT}{loads[-1].number}", self.read())
 
     def _live_loads(self, through: Load | None = None) -> list[Load]:
         loads = finished_loads(self.spark, self.path)

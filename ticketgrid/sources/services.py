@@ -7,6 +7,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketgrid.operators.relational import union_all
+from ticketgrid.runtime import checkpoint, fills_cluster
 from ticketgrid.schemas import CELL
 from ticketgrid.sources.http import Fetcher
 
@@ -34,18 +36,28 @@ class RecordedService:
 
     A cell gets its newest response. With `replay`, its k-th attempt gets its k-th response
     instead, which plays the recorded failures and recoveries back in order.
+
+    Up to `broadcast_limit` requests are sent to where the bodies are read, so that no body is
+    shuffled. More requests meet them in a shuffle, as does a table too small to fill all cores.
     """
 
     responses: Mapping[str, DataFrame]
     replay: bool = False
+    broadcast_limit: int = 250_000
 
     def answer(self, feed: str, requests: DataFrame, attempt: int = 1) -> DataFrame:
         recorded = self.responses[feed].withColumnsRenamed(dict(zip(("lat", "lon"), CELL)))
         # The choice is made on ids alone, so bodies are never sorted or grouped by their cell.
         chosen = requests.join(self._choose(recorded, attempt), CELL, "left")
-        bodies = recorded.select(*CELL, "response_id", "status", "body")
+        keys = [*CELL, "response_id"]
+        bodies = recorded.select(*keys, "status", "body")
+        if fills_cluster(bodies):
+            chosen = checkpoint(chosen)
+            if chosen.count() <= self.broadcast_limit:
+                answered = bodies.join(F.broadcast(chosen), keys)
+                return union_all([answered, chosen.where(F.isnull("response_id"))])
         # Bodies compress twentyfold; left to file sizes, the planner would broadcast them.
-        return chosen.hint("shuffle_hash").join(bodies, [*CELL, "response_id"], "left")
+        return chosen.hint("shuffle_hash").join(bodies, keys, "left")
 
     def _choose(self, recorded: DataFrame, attempt: int) -> DataFrame:
         ids = recorded.select(*CELL, "response_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.functions.tags import parse_list_text
+from ticketgrid.runtime import fills_cluster
 from ticketgrid.schemas import Dataset
 from ticketgrid.sources.csv_files import read_csv
 from ticketgrid.sources.files import is_parquet
@@ -56,8 +57,9 @@ def _read_path(spark: SparkSession, path: str, dataset: Dataset, spread: bool) -
         # A log without positions was appended in the order of its file names and lines.
         order = ("_metadata.file_path", "_metadata.file_block_start")
         rows = rows.withColumn("append_seq", F.struct(*order, F.monotonically_increasing_id()))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if spread and rows.rdd.getNumPartitions() < cores else rows
+    if spread and not fills_cluster(rows):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def read_stream(

@@ -104,10 +104,11 @@ class Consumer:
 
     def _fetch(self, name: str, cells: DataFrame) -> tuple[DataFrame, int]:
         """Store what the cells' answers hold, so that every sink and every retry sees the same."""
-        requests = self.feed.requests(cells, self.period or COLLECTION_PERIOD)
-        days = self.feed.daily(self.service.answer(self.feed.name, requests), self.period)
         table = AppendTable(self.spark, f"{self.folder}/fetched", _FETCHED)
-        table.append(name, days)
+        if not table.has(name):
+            requests = self.feed.requests(cells, self.period or COLLECTION_PERIOD)
+            answers = self.service.answer(self.feed.name, requests)
+            table.append(name, self.feed.daily(answers, self.period))
         (load,) = finished_loads(self.spark, table.path, name)
         return table.read(name), load.number
 

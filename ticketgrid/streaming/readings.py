@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketgrid.config import DEFAULT_ENRICHMENT
-from ticketgrid.functions.keys import reading_key
 from ticketgrid.functions.numbers import exact_mean
 from ticketgrid.operators.context import air_readings, rain_readings
 from ticketgrid.operators.feeds import AIR
+from ticketgrid.operators.logs import keyed_writes
 from ticketgrid.schemas import CELL_COLUMNS, CELL_DAY, READING_CACHE, Dataset
 from ticketgrid.sources.loads import KeyedTable
 from ticketgrid.streaming.runner import RunningJob, start_batches
@@ -25,9 +25,11 @@ def start_latest_air(air_log: DataFrame, folder: str, every: str | None = None)
     The stored position decides between writes, so the stream itself needs no state.
     """
     table = KeyedTable(air_log.sparkSession, f"{folder}/store", _LATEST, ["key"], ["append_seq"])
-    keyed = {"key": reading_key(AIR.name), "value": F.col(AIR.measure)}
-    writes = air_readings(air_log).withColumns(keyed)
-    return RunningJob(start_batches(writes, table.upsert, folder, every), table.read)
+
+    def write(name: str, batch: DataFrame) -> bool:
+        return table.upsert(name, keyed_writes(AIR, batch))
+
+    return RunningJob(start_batches(air_readings(air_log), write, folder, every), table.read)
 
 
 def start_trailing_rain(

@@ -68,10 +68,16 @@ def start_enriching(
     spark = tickets.sparkSession
     lookup = enrichment.weather_lookup(rain_log, air_log, options)
     weather = write_table(lookup, scratch_path(spark, "weather"))
+    arrived = AppendTable(spark, f"{folder}/arrived", STAGED_TICKETS)
     table = AppendTable(spark, f"{folder}/features", FEATURES)
 
     def write(name: str, batch: DataFrame) -> bool:
-        return table.append(name, enrichment.attach_context(batch, holidays, weather, options))
+        # A stateful stream runs without adaptive execution, which the join needs for a busy day.
+        # So the new tickets are stored first, and joined by an ordinary batch plan.
+        computed = arrived.append(name, batch)
+        features = enrichment.attach_context(arrived.read(name), holidays, weather, options)
+        table.append(name, features)
+        return computed
 
     tickets = tickets.select(*TICKET_COLUMNS)
     fresh = first_arrivals(tickets) if options.merge_duplicates else tickets
