@@ -26,18 +26,18 @@ def test_rounding_takes_decimal_ties_away_from_zero():
     ties = [thousandths / 1000 for thousandths in range(-20005, 120005, 10)]
     values = ties + [math.nextafter(tie, to) for tie in ties for to in (-math.inf, math.inf)]
     expected = [float(Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for v in values]
-    assert evaluate(numbers.round_half_away(F.col("x")), "double", values) == expected
+    assert evaluate(numbers.round_half_away("x"), "double", values) == expected
 
 
 @given(st.lists(st.floats() | st.floats(-200, 200) | st.none(), min_size=100), st.integers(0, 3))
 def test_rounding_equals_the_built_in(values, digits):
-    same = numbers.round_half_away(F.col("x"), digits).eqNullSafe(F.round("x", digits))
+    same = numbers.round_half_away("x", digits).eqNullSafe(F.round("x", digits))
     assert all(evaluate(same, "double", values))
 
 
 def test_cell_text_is_short_and_never_negative_zero():
     cases = {13.7: "13.7", 100.0: "100.0", -0.001: "0.0", -13.745: "-13.75", 2e7: "20000000.0"}
-    assert_maps(lambda x: coordinate_text(numbers.round_half_away(x)), "double", cases)
+    assert_maps(lambda _: coordinate_text(numbers.round_half_away("x")), "double", cases)
 
 
 def test_only_decimal_numbers_are_parsed():
@@ -50,13 +50,13 @@ def test_mean_is_the_double_nearest_the_decimal_mean():
     draw = random.Random(0)
     groups = [[draw.randrange(30_000) for _ in range(draw.randint(1, 24))] for _ in range(500)]
     rows = frame("g int, x double", [(g, n / 100) for g, group in enumerate(groups) for n in group])
-    means = rows.repartition(5).groupBy("g").agg(numbers.exact_mean(F.col("x"))).collect()
+    means = rows.repartition(5).groupBy("g").agg(numbers.exact_mean("x")).collect()
     assert dict(means) == {g: float(Fraction(sum(x), 100 * len(x))) for g, x in enumerate(groups)}
 
 
 def test_mean_keeps_long_decimals_and_skips_nulls():
     rows = frame("g int, x double", [(1, 1 / 3), (1, None), (2, None), (3, 1e-9)])
-    means = dict(rows.groupBy("g").agg(numbers.exact_mean(F.col("x"))).collect())
+    means = dict(rows.groupBy("g").agg(numbers.exact_mean("x")).collect())
     assert means.pop(2) is None
     assert means == pytest.approx({1: 1 / 3, 3: 1e-9}, rel=1e-14, abs=0)
 

@@ -16,7 +16,7 @@ def cell_of(lat: str, lon: str) -> dict[str, Column]:
 
     Cells are compared for equality, which is safe only because all of them are made here.
     """
-    return {"rounded_lat": round_half_away(F.col(lat)), "rounded_lon": round_half_away(F.col(lon))}
+    return {"rounded_lat": round_half_away(lat), "rounded_lon": round_half_away(lon)}
 
 
 def grid_step(coordinate: Column) -> Column:

@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
-_MILLION = 1e6
 
-
-def round_half_away(value: Column, digits: int = 2) -> Column:
-    """Round a double on its decimal value, halves away from zero: 13.745 gives 13.75.
+def round_half_away(column: str, digits: int = 2) -> Column:
+    """Round a double column on its decimal value, halves away from zero: 13.745 gives 13.75.
 
     The result equals Spark's ``round``, which goes through text and ``BigDecimal`` and would be
     the dearest step of most scans here. Only values next to a tie need that; for all others plain
     arithmetic gives the same double. Adding zero turns -0.0 into 0.0.
     """
-    scale = 10.0**digits
-    scaled = value * scale
-    nearest = F.rint(scaled)
-    clear_of_ties = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e12)
-    return F.when(clear_of_ties, nearest / scale + 0.0).otherwise(F.round(value, digits))
+    scaled = f"{column} * 1e{digits}D"
+    clear_of_ties = f"abs({scaled} - rint({scaled})) < 0.499D AND abs({scaled}) < 1e12D"
+    nearest = f"rint({scaled}) / 1e{digits}D + 0D"
+    return F.expr(f"if({clear_of_ties}, {nearest}, round({column}, {digits}))")
 
 
 def is_finite(value: Column) -> Column:
@@ -35,22 +32,21 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(rf"^ *{DECIMAL_NUMBER} *\z"), text.try_cast("double"))
 
 
-def millionths(value: Column) -> Column:
+def millionths(column: str) -> Column:
     """A reading scaled for summing: a whole number if it was written with up to six decimals.
 
     Whole doubles add exactly and in any order, so a mean that is a decimal tie, such as 27.025,
     stays one and is rounded alike in every run. Longer readings keep all their digits.
     """
-    scaled = value * _MILLION
-    whole = F.rint(scaled)
-    return F.when(whole / _MILLION == value, whole).otherwise(scaled)
+    scaled = f"{column} * 1e6D"
+    return F.expr(f"if(rint({scaled}) / 1e6D = {column}, rint({scaled}), {scaled})")
 
 
 def mean_of_millionths(total: Column, count: Column) -> Column:
     """The mean behind a sum of `millionths`, null if nothing was counted."""
-    return F.try_divide(total, count * _MILLION)
+    return F.try_divide(total, count * 1e6)
 
 
-def exact_mean(value: Column) -> Column:
-    """Aggregate to the double nearest the decimal mean of the non-null readings."""
-    return mean_of_millionths(F.sum(millionths(value)), F.count(value))
+def exact_mean(column: str) -> Column:
+    """Aggregate a column to the double nearest the decimal mean of its non-null readings."""
+    return mean_of_millionths(F.sum(millionths(column)), F.count(column))

@@ -149,13 +149,15 @@ def _parsed(tickets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _checks(source_columns: list[str], rules: CleaningRules) -> dict[str, Column]:
     """The condition of each rule, in the order of `RULE_NAMES`. Null counts as failing."""
-    counted = [F.col(quoted(c)) for c in source_columns if c not in PHOTO_COLUMNS]
-    unlinked = [~F.col(column).startswith(rules.link_prefix) for column in NEEDED_COLUMNS]
+    n_values = " + ".join(
+        f"int({quoted(c)} IS NOT NULL)" for c in source_columns if c not in PHOTO_COLUMNS
+    )
+    prefix = F.lit(rules.link_prefix)
     return {
-        "enough_values": sum(c.isNotNull().cast("int") for c in counted) >= rules.min_values,
+        "enough_values": F.expr(n_values) >= rules.min_values,
         "has_type": F.col("type") != NO_TAGS,
         "after_cutoff": F.col("date") > F.lit(rules.cutoff),
-        "has_place": reduce(operator.and_, map(F.isnotnull, PLACE_COLUMNS)),
-        "no_link": reduce(operator.and_, unlinked),
+        "has_place": F.expr(" AND ".join(f"{column} IS NOT NULL" for column in PLACE_COLUMNS)),
+        "no_link": reduce(operator.and_, [~F.startswith(c, prefix) for c in NEEDED_COLUMNS]),
         "known_tags": F.size("unknown_tags") == 0,
     }

@@ -54,7 +54,7 @@ def cell_days(
         parts.append(rain_readings(rain_log).withColumnRenamed("append_seq", "rain_seq"))
         measures += [
             F.max_by("precipitation_mm", "rain_seq").alias("precipitation_mm"),
-            F.sum(millionths(F.col("precipitation_mm"))).alias("rain_total"),
+            F.sum(millionths("precipitation_mm")).alias("rain_total"),
             F.count("precipitation_mm").alias("rain_count"),
         ]
     if air_log is not None:
@@ -136,13 +136,13 @@ def coarse_grid(tickets: DataFrame, rain_log: DataFrame, air_log: DataFrame) ->
     return (
         cell_days(tickets, rain_log, air_log)
         .groupBy(
-            round_half_away(F.col("rounded_lat"), 1).alias("coarse_lat"),
-            round_half_away(F.col("rounded_lon"), 1).alias("coarse_lon"),
+            round_half_away("rounded_lat", 1).alias("coarse_lat"),
+            round_half_away("rounded_lon", 1).alias("coarse_lon"),
             "date",
         )
         .agg(
             F.sum("n_tickets").alias("n_tickets"),
-            exact_mean(F.col("precipitation_mm")).alias("precipitation_mm"),
-            exact_mean(F.col("pm2_5")).alias("pm2_5"),
+            exact_mean("precipitation_mm").alias("precipitation_mm"),
+            exact_mean("pm2_5").alias("pm2_5"),
         )
     )

@@ -53,7 +53,7 @@ def weather_lookup(
     else:
         days = daily_weather(rain_log, air_log, options.lookback_days, tickets)
         days = days.where(F.col("n_tickets") > 0)
-    return days.select(*CELL_DAY, *[round_half_away(F.col(m)).alias(m) for m in MEASURES])
+    return days.select(*CELL_DAY, *[round_half_away(m).alias(m) for m in MEASURES])
 
 
 def attach_context(

@@ -177,7 +177,7 @@ class AirFeed(Feed):
         # An answer's hours all lie in one task, so they are averaged before anything is shuffled.
         date = F.col("local_time").cast("date").alias("date")
         days = self.entries(answers).groupBy(*CELL, "status", "failure", date)
-        return days.agg(exact_mean(F.col("value")).alias("value"))
+        return days.agg(exact_mean("value").alias("value"))
 
 
 RAIN = RainFeed()
@@ -225,22 +225,21 @@ def daily_air_series(responses: DataFrame) -> DataFrame:
 
     A day's hours are held side by side, so the shuffle carries a row per day and not per hour.
     """
-    value = F.col(AIR.measure)
     hours = hourly_air(responses).withColumns(
         {
             "date": F.col("local_time").cast("date"),
             "hour": F.hour("local_time"),
             "minute": F.minute("local_time"),
-            "newness": F.when(value.isNotNull(), _newness(responses)),
+            "newness": F.when(F.isnotnull("pm2_5"), _newness(responses)),
         }
     )
     newest = ", ".join(f"max_by(pm2_5, if(hour = {hour}, newness, NULL))" for hour in range(24))
     return (
         hours.groupBy(*CELL_DAY, "minute")
         .agg(F.expr(f"array({newest})").alias("newest"))
-        .select(*CELL_DAY, F.explode("newest").alias(AIR.measure))
+        .select(*CELL_DAY, F.explode("newest").alias("pm2_5"))
         .groupBy(*CELL_DAY)
-        .agg(exact_mean(value).alias(AIR.measure), F.count(value).cast("int").alias("n_hours"))
+        .agg(exact_mean("pm2_5").alias("pm2_5"), F.count("pm2_5").cast("int").alias("n_hours"))
     )
 
 

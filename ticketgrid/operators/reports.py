@@ -29,8 +29,8 @@ def district_weeks(features: DataFrame) -> DataFrame:
     return _by_district_week_and_tag(features).agg(
         F.count("*").alias("n_tickets"),
         F.bool_or("holiday_this_week").alias("holiday_this_week"),
-        exact_mean(F.col("avg_precipitation_7days")).alias("mean_precipitation"),
-        exact_mean(F.col("pm2_5")).alias("mean_pm2_5"),
+        exact_mean("avg_precipitation_7days").alias("mean_precipitation"),
+        exact_mean("pm2_5").alias("mean_pm2_5"),
     )
 
 

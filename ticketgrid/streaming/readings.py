@@ -43,9 +43,9 @@ def start_trailing_rain(
     A reading is added to the running sums of those dates, and only their rows are written again.
     """
     table = KeyedTable(rain_log.sparkSession, f"{folder}/means", _MEANS, CELL_DAY)
-    value = F.col("precipitation_mm")
+    value = "precipitation_mm"
     means = (
-        rain_readings(rain_log.where(value.isNotNull()))
+        rain_readings(rain_log.where(F.isnotnull(value)))
         .withColumn("date", F.explode(F.sequence("date", F.date_add("date", lookback_days))))
         .groupBy(*CELL_DAY)
         .agg(exact_mean(value).alias("avg_precipitation_7days"), F.count(value).alias("n_readings"))
