@@ -40,8 +40,8 @@ def faulty():
 
 
 def test_each_ticket_fails_at_its_first_broken_rule(faulty):
-    judged = cleaning.validate(faulty).select("ticket_id", "failed_rule")
-    assert_same_rows(judged, [(at, rule) for at, (_, rule) in enumerate(FAULTS)])
+    checked = cleaning.validate(faulty).select("ticket_id", "failed_rule")
+    assert_same_rows(checked, [(at, rule) for at, (_, rule) in enumerate(FAULTS)])
 
 
 def test_clean_and_rejected_tickets_add_up_to_the_funnel(faulty):

@@ -12,7 +12,8 @@ from ticketgrid.queries import cleaning_sql, collection_sql, enrichment_sql
 from ticketgrid.schemas import FEATURES, STAGED_TICKETS
 from ticketgrid.sources.csv_files import read_written_csv
 
-CONTEXT = "--holidays {holidays} --rain-log {rain_log} --air-log {air_log}"
+LOGS = "--rain-log {rain_log} --air-log {air_log}"
+CONTEXT = "--holidays {holidays} " + LOGS
 RECORDED = "--rain-responses {rain_responses} --air-responses {air_responses}"
 
 
@@ -89,7 +90,27 @@ def test_collecting_by_hand_equals_a_refresh(spark, run, data_dir, tmp_path, cap
         ["backfill-air {staged_tickets} {out}/it --failures {out}/failed " + RECORDED],
         ["fetch-answers {staged_tickets} {out}/it " + RECORDED],
         ["fetch-with-retries {staged_tickets} {out}/it --attempts 1 " + RECORDED],
-        ["upsert-logs {rain_log} {air_log} {out}/it --load logs --cache {reading_cache}"],
+        ["publish-unfetched {staged_tickets} {out}/it " + LOGS],
+        ["decode-messages {cell_messages} {out}/it"],
+        ["upsert-logs {out}/it --load logs --cache {reading_cache} " + LOGS],
+        ["compact-logs {out}/it " + LOGS],
+        ["quarantine-answers {rain_responses} {air_responses} {out}/it"],
+        ["rebuild-rain {rain_responses} {out}/it", "rebuild-air {air_responses} {out}/it"],
+        ["repair-rain-log {rain_log} {out}/it"],
+        [
+            "learn-vocabulary {staged_tickets} {out}/it/tags",
+            "encode-tags {staged_tickets} {out}/it/tags {out}/it/encoded",
+        ],
+        [
+            "enrich {staged_tickets} {out}/it/features " + CONTEXT,
+            "train-tags {out}/it/features {out}/it/model",
+            "predict-tags {out}/it/features {out}/it/model {out}/it/scored",
+        ],
+        [
+            "panel {staged_tickets} {out}/it/panel " + CONTEXT,
+            "train-volume {out}/it/panel {out}/it/model",
+            "predict-volume {out}/it/panel {out}/it/model {out}/it/scored",
+        ],
         ["stream-clean {tickets} {out}/it --files-per-batch 1"],
         ["stream-new-cells {staged_tickets} {out}/job {out}/it"],
         ["stream-enrich {staged_tickets} {out}/it " + CONTEXT],

@@ -80,11 +80,16 @@ def test_the_last_of_a_repeated_rain_key_counts():
 
 def test_hours_keep_their_positions_and_repeats():
     recorded = responses(air_body([HOUR, "2024-02-30T00:00", HOUR], [1, 2, None]))
-    midnight = datetime(2024, 1, 10)
-    expected = [(1, 0, 13.75, 100.5, midnight, 1.0), (1, 2, 13.75, 100.5, midnight, None)]
+    midnight = jan(10), datetime(2024, 1, 10)
+    expected = [(1, 0, 13.75, 100.5, *midnight, 1.0), (1, 2, 13.75, 100.5, *midnight, None)]
     assert_same_rows(feeds.hourly_air(recorded), expected)
 
 
+def test_an_hour_that_the_sessions_zone_skips_is_kept_as_written():
+    hour = feeds.hourly_air(responses(air_body(["2024-03-10T02:30"], [1]))).first()
+    assert hour.local_time == datetime(2024, 3, 10, 2, 30)
+
+
 @pytest.mark.parametrize("older, newer", [(1, 2), (-5, 2**32 - 6), (-(2**63), 2**63 - 1)])
 def test_each_hour_takes_its_newest_value(older, newer):
     times = [HOUR, HOUR, "2024-01-10T00:30", "2024-01-10T23:00", "2024-01-11T00:00"]

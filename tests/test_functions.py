@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
@@ -71,10 +71,10 @@ def test_compact_dates_are_strict():
     assert_maps(dates.compact_date, "string", {"20240105": jan(5)} | dict.fromkeys(junk))
 
 
-def test_local_times_are_strict_and_ignore_daylight_saving():
+def test_local_times_are_strict():
     junk = ["2024-01-05T24:00", "2024-01-05 10:00", "2024-01-05T10:00:00", "2024-01-05T10:60", None]
-    skipped_hour = {"2024-03-10T02:30": datetime(2024, 3, 10, 2, 30)}
-    assert_maps(dates.local_time, "string", skipped_hour | dict.fromkeys(junk))
+    cases = {"2024-01-05T23:59": jan(5)} | dict.fromkeys(junk)
+    assert_maps(dates.date_of_local_time, "string", cases)
 
 
 def test_month_and_day_text():

@@ -74,7 +74,7 @@ def test_saved_models_score_new_cells_and_missing_weather(tmp_path, training_day
     earlier, later = tables(training_days, 1.0), tables([jan(20)], 2.0)
     tags.train(enrich(*earlier), [ROAD, "unseen"], f"{tmp_path}/tags")
     volume.train(cell_day_panel(*earlier), f"{tmp_path}/volume")
-    chances = tags.predict(enrich(*later), [ROAD, "unseen"], f"{tmp_path}/tags").collect()
+    chances = tags.predict(enrich(*later), f"{tmp_path}/tags").collect()
     (day,) = volume.predict(cell_day_panel(*later), f"{tmp_path}/volume").collect()
     assert len(chances) == 2 and all(0 < row.probability < 1 for row in chances)
     assert 0 <= day.predicted < math.inf

@@ -7,7 +7,7 @@ import pytest
 
 from tests import odd_data
 from tests.compare import assert_matches_sql
-from ticketgrid.cli.tools import QUERIES
+from ticketgrid.cli.queries import QUERIES
 
 STATEMENTS = {
     name: statement

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 import ticketgrid
-from ticketgrid.cli import collection, features, streams, tools
+from ticketgrid.cli import collection, features, models, queries, readings, streams
 from ticketgrid.runtime import session_builder
 from ticketgrid.sources.tables import MissingColumnsError
 
@@ -17,7 +17,7 @@ def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="ticketgrid", description=ticketgrid.__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", dest="command", required=True)
-    for group in (features, collection, streams, tools):
+    for group in (features, collection, readings, streams, models, queries):
         group.commands.add_to(commands)
     return parser
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketgrid.config import (
     CALENDAR_YEARS,
@@ -26,7 +26,7 @@ from ticketgrid.plans.results import JobResult
 from ticketgrid.schemas import ALLOWED_TAGS
 from ticketgrid.sources.http import Fetcher
 from ticketgrid.sources.services import LiveService, RecordedService, Service
-from ticketgrid.sources.tables import read_table
+from ticketgrid.sources.tables import read_table, write_table
 
 Argument = tuple[str, dict[str, Any]]
 Command = Callable[[SparkSession, Namespace], JobResult | None]
@@ -67,6 +67,8 @@ class Commands:
 RAW_TICKETS = arg("tickets", "raw tickets, as Parquet or headed CSV")
 CLEAN_TICKETS = arg("tickets", "clean tickets, as Parquet or headed CSV")
 FOLDER = arg("folder", "the job's own folder, for its progress and its outputs")
+TABLE_OUTPUT = arg("output", "the Parquet table to overwrite")
+SHOWN_OUTPUT = arg("--output", "a Parquet table to overwrite with all rows; else 20 are shown")
 TOPIC = arg("topic", "a folder, or kafka://HOST:PORT/TOPIC")
 LOAD_NAME = arg("--load", "a name for this load; one that is in already is skipped", required=True)
 EVERY = arg("--every", "keep running, with a micro-batch this often, like '1 minute'")
@@ -82,12 +84,13 @@ CLEANING = [
     arg("--vocabulary", "a table with a tag column, in place of --tags"),
 ]
 
-CONTEXT = [
-    arg("--holidays", "the holiday calendar", required=True),
+LOGS = [
     arg("--rain-log", "daily rainfall", required=True),
     arg("--air-log", "daily PM2.5", required=True),
 ]
 
+CONTEXT = [arg("--holidays", "the holiday calendar", required=True), *LOGS]
+
 ENRICHMENT = [
     arg("--lookback", "days of rain to add", type=int, default=DEFAULT_ENRICHMENT.lookback_days),
     arg("--week", "how weeks run", choices=["sun_sat", "iso"], default=DEFAULT_ENRICHMENT.week),
@@ -114,6 +117,14 @@ SERVICE = [
 ]
 
 
+def write_or_show(rows: DataFrame, args: Namespace) -> None:
+    """Hand the rows over as `SHOWN_OUTPUT` says."""
+    if args.output:
+        write_table(rows, args.output)
+    else:
+        rows.show(truncate=False)
+
+
 def cleaning_of(spark: SparkSession, args: Namespace) -> tuple[Vocabulary, CleaningRules]:
     """The vocabulary and rules that `CLEANING` describes."""
     rules = CleaningRules(cutoff=args.cutoff)

@@ -10,6 +10,7 @@ from ticketgrid.cli.arguments import (
     CSV_OUTPUT,
     EVERY,
     FOLDER,
+    LOGS,
     PERIOD,
     RATE,
     RAW_TICKETS,
@@ -30,7 +31,7 @@ from ticketgrid.plans.results import JobResult
 from ticketgrid.sources.http import Fetcher
 from ticketgrid.sources.services import LiveService
 from ticketgrid.sources.topics import open_topic
-from ticketgrid.streaming.consumers import Consumer, reading_store
+from ticketgrid.streaming.consumers import Consumer, reading_store, start_decoding
 
 commands = Commands()
 
@@ -44,6 +45,19 @@ def publish_cells(spark: SparkSession, args: Namespace) -> None:
     collection.publish_cells(spark, args.tickets, open_topic(args.topic), only_new=args.only_new)
 
 
+@commands.taking(CLEAN_TICKETS, TOPIC, *LOGS)
+def publish_unfetched(spark: SparkSession, args: Namespace) -> JobResult:
+    """Publish only the ticket cells that one of the logs has no row for."""
+    tables, topic = (args.tickets, args.rain_log, args.air_log), open_topic(args.topic)
+    return collection.publish_unfetched_cells(spark, *tables, topic)
+
+
+@commands.taking(TOPIC, FOLDER, EVERY)
+def decode_messages(spark: SparkSession, args: Namespace) -> None:
+    """Validate a topic's messages, keeping the bad ones in FOLDER/dead_letters."""
+    start_decoding(spark, open_topic(args.topic), args.folder, args.every).finish()
+
+
 @commands.taking(
     arg("feed", "the weather to collect", choices=list(_FEEDS)),
     TOPIC,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ticketgrid.config import WeekRule
 
-ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+ISO_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 
 # English month abbreviations, in calendar order.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -26,9 +27,9 @@ def compact_date(text: Column) -> Column:
     return F.when(text.rlike(r"^(?!0000)\d{8}\z"), dashed.try_cast("date"))
 
 
-def local_time(text: Column) -> Column:
-    """The wall-clock time written ``yyyy-MM-ddTHH:mm``, else null. No zone is applied."""
-    return F.when(text.rlike(rf"^{ISO_DATE}T\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
+def date_of_local_time(text: Column) -> Column:
+    """The date of a wall-clock time written ``yyyy-MM-ddTHH:mm``, else null."""
+    return F.when(text.rlike(rf"^{ISO_DATE}T{HOUR_AND_MINUTE}\z"), text.try_cast("date"))
 
 
 def month_day_date(year: Column, text: Column) -> Column:

@@ -10,6 +10,7 @@ from ticketgrid.operators.tags import INLINE_TAGS, Vocabulary, inlined
 from ticketgrid.plans.results import JobResult, finished
 from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import CELL, CELL_DAY
+from ticketgrid.sources.tables import write_table
 
 _FACTORS = {
     "rain": ["rain_band"],
@@ -24,13 +25,16 @@ _MARGIN = 1e-4
 
 def train(features: DataFrame, tags: Vocabulary, path: str) -> RateModel:
     """Fit and save one rate per tag: the share of feature rows that hold it."""
-    return RateModel.fit(_tally(features, _listed(tags)), _FACTORS, path)
+    tags = _listed(tags)
+    return _fit(_tally(features, tags), tags, path)
 
 
-def predict(features: DataFrame, tags: Vocabulary, path: str) -> DataFrame:
-    """Each feature row once per ``tag``, with the ``probability`` that a saved model gives it."""
-    rows = with_bands(with_cell(features)).withColumn("target", F.explode(_literal(_listed(tags))))
-    rated = RateModel.load(features.sparkSession, _FACTORS, path).score(rows)
+def predict(features: DataFrame, path: str) -> DataFrame:
+    """Each feature row once per ``tag`` of a saved model, with the ``probability`` it gives it."""
+    spark = features.sparkSession
+    tags = _literal(_listed(spark.read.parquet(f"{path}/tags")))
+    rows = with_bands(with_cell(features)).withColumn("target", F.explode(tags))
+    rated = RateModel.load(spark, _FACTORS, path).score(rows)
     return rated.select(*features.columns, F.col("target").alias("tag"), _probability())
 
 
@@ -39,9 +43,10 @@ def train_and_evaluate(features: DataFrame, tags: Vocabulary, path: str) -> JobR
 
     Reports the mean log loss over held-out tickets and tags, beside that of the overall shares.
     """
+    tags = _listed(tags)
     # Only held-out rows keep their date, so one pass tallies both parts at the grain each needs.
-    counts = _tally(features, _listed(tags), F.when(is_held_out(), F.col("date")).alias("date"))
-    model = RateModel.fit(counts.where(F.isnull("date")), _FACTORS, path)
+    counts = _tally(features, tags, F.when(is_held_out(), F.col("date")).alias("date"))
+    model = _fit(counts.where(F.isnull("date")), tags, path)
     scored = model.score(counts.where(F.isnotnull("date")))
 
     def log_loss(chance: Column) -> Column:
@@ -53,6 +58,12 @@ def train_and_evaluate(features: DataFrame, tags: Vocabulary, path: str) -> JobR
     return finished("tag model", days, log_loss=loss, baseline_log_loss=baseline)
 
 
+def _fit(counts: DataFrame, tags: list[str], path: str) -> RateModel:
+    one_row = counts.sparkSession.range(1, numPartitions=1)
+    write_table(one_row.select(F.explode(_literal(tags)).alias("tag")), f"{path}/tags")
+    return RateModel.fit(counts, _FACTORS, path)
+
+
 def _tally(features: DataFrame, tags: list[str], *also_by: Column) -> DataFrame:
     """Per tag and level of every factor, the rows (``exposure``) and those that hold the tag."""
     holding = F.array(*[F.count_if(F.array_contains("type_array", tag)) for tag in tags])

@@ -89,8 +89,8 @@ def rejected(
 ) -> DataFrame:
     """The tickets that cleaning drops: their id, their raw needed columns and ``failed_rule``."""
     shown = [column for column in ["ticket_id", *NEEDED_COLUMNS] if column in tickets.columns]
-    judged = validate(tickets, vocabulary, rules)
-    return judged.where(F.col("failed_rule").isNotNull()).select(*shown, "failed_rule")
+    checked = validate(tickets, vocabulary, rules)
+    return checked.where(F.col("failed_rule").isNotNull()).select(*shown, "failed_rule")
 
 
 def funnel(
@@ -111,11 +111,11 @@ def unknown_tags(
     tickets: DataFrame, vocabulary: Vocabulary = DEFAULT_TAGS, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each tag outside the vocabulary, with its tickets and those that accepting it wins back."""
-    judged = validate(tickets.where(F.col("type") != NO_TAGS), vocabulary, rules)
+    checked = validate(tickets.where(F.col("type") != NO_TAGS), vocabulary, rules)
     unknown = F.array_distinct("unknown_tags")
     only_fault = (F.col("failed_rule") == "known_tags") & (F.size(unknown) == 1)
     return (
-        judged.where(F.size("unknown_tags") > 0)
+        checked.where(F.size("unknown_tags") > 0)
         .select(F.explode(unknown).alias("tag"), only_fault.alias("recoverable"))
         .groupBy("tag")
         .agg(F.count("*").alias("n_rows"), F.count_if("recoverable").alias("n_recoverable"))

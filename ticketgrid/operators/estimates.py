@@ -42,7 +42,7 @@ def monthly_air_quantiles(hours: DataFrame) -> DataFrame:
     sketch = F.kll_sketch_agg_double("pm2_5", _KLL_SIZE)
     months = (
         hours.where(F.isnotnull("pm2_5"))
-        .groupBy(F.trunc(F.col("local_time").cast("date"), "month").alias("month"))
+        .groupBy(F.trunc("date", "month").alias("month"))
         .agg(F.count("*").alias("n_readings"), sketch.alias("sketch"))
     )
     quantiles = [

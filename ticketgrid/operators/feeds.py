@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketgrid.config import COLLECTION_PERIOD, Period
-from ticketgrid.functions.dates import compact_date, local_time
+from ticketgrid.functions.dates import compact_date, date_of_local_time
 from ticketgrid.functions.grid import coordinate_text
 from ticketgrid.functions.json_text import is_object, parse_object
 from ticketgrid.functions.numbers import exact_mean
@@ -153,11 +153,12 @@ class AirFeed(Feed):
     _document_field = "hourly: struct<time: array<string>, pm2_5: array<double>>"
 
     def entries(self, answers: DataFrame) -> DataFrame:
-        """Each answer once per ``position``, with its ``value`` and, if valid, ``local_time``."""
+        """Each answer once per ``position``: ``value``, ``time`` and, if it's valid, ``date``."""
         pairs = F.posexplode_outer("series").alias("position", "pair")
-        entries = self.parse(answers).select("*", pairs).withColumn("value", F.col("pair.value"))
-        hours = computed_once(entries, "local_time", local_time(F.col("pair.key")))
-        return hours.drop("body", "series", "pair")
+        fields = {"time": F.col("pair.key"), "value": F.col("pair.value")}
+        entries = self.parse(answers).select("*", pairs).withColumns(fields)
+        dated = computed_once(entries, "date", date_of_local_time(F.col("time")))
+        return dated.drop("body", "series", "pair")
 
     def log_columns(self) -> dict[str, Column]:
         return {self.measure: F.col("value")}
@@ -175,8 +176,7 @@ class AirFeed(Feed):
 
     def _days(self, answers: DataFrame) -> DataFrame:
         # An answer's hours all lie in one task, so they are averaged before anything is shuffled.
-        date = F.col("local_time").cast("date").alias("date")
-        days = self.entries(answers).groupBy(*CELL, "status", "failure", date)
+        days = self.entries(answers).groupBy(*CELL, "status", "failure", "date")
         return days.agg(exact_mean("value").alias("value"))
 
 
@@ -215,9 +215,10 @@ def rain_series(responses: DataFrame) -> DataFrame:
 
 def hourly_air(responses: DataFrame) -> DataFrame:
     """Every hour with a valid time in every usable response, null values and repeats included."""
-    hours = AIR.entries(_by_cell(responses)).where(F.isnotnull("local_time"))
-    value = F.col("value").alias(AIR.measure)
-    return hours.select("response_id", "position", *CELL, "local_time", value)
+    hours = AIR.entries(_by_cell(responses)).where(F.isnotnull("date"))
+    local_time = F.col("time").try_cast("timestamp_ntz").alias("local_time")
+    value = F.col("value").alias("pm2_5")
+    return hours.select("response_id", "position", *CELL_DAY, local_time, value)
 
 
 def daily_air_series(responses: DataFrame) -> DataFrame:
@@ -227,7 +228,6 @@ def daily_air_series(responses: DataFrame) -> DataFrame:
     """
     hours = hourly_air(responses).withColumns(
         {
-            "date": F.col("local_time").cast("date"),
             "hour": F.hour("local_time"),
             "minute": F.minute("local_time"),
             "newness": F.when(F.isnotnull("pm2_5"), _newness(responses)),

@@ -74,8 +74,8 @@ def missing_pages(pages: DataFrame, first_year: int, last_year: int) -> DataFram
     wanted = pages.select("place").distinct().withColumn("year", years)
     newest = read_year_pages(pages, first_year, last_year).drop("entries")
     problem = F.when(F.isnull("page_id"), "never_fetched").otherwise(F.col("problem"))
-    judged = wanted.join(newest, ["place", "year"], "left").withColumn("problem", problem)
-    return judged.where(F.isnotnull("problem"))
+    checked = wanted.join(newest, ["place", "year"], "left").withColumn("problem", problem)
+    return checked.where(F.isnotnull("problem"))
 
 
 def _entry(cells: Column) -> Column:

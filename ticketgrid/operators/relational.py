@@ -58,10 +58,12 @@ def fan_out_join(
 
     Such a join is small going in and huge coming out, which adaptive execution cannot see. So a
     key's rows are dealt into slices of about `slice_size`, and its series is copied once per slice.
+    Once every shuffle partition has a few of a key's slices, they grow in size instead of number.
     """
     keys = list(keys)
-    slices = rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_size).alias("_slices"))
-    hot = slices.where(F.col("_slices") > 1)
+    enough = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = F.least(F.ceil(F.count("*") / slice_size), F.lit(enough))
+    hot = rows.groupBy(*keys).agg(slices.alias("_slices")).where("_slices > 1")
     count = F.coalesce("_slices", F.lit(1))
     dealt = lookup_join(rows, hot, keys, "left")
     dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(row_id), count)).drop("_slices")

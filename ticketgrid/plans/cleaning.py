@@ -105,6 +105,17 @@ def clean_exports(
     return finished("clean exports", cleaned.rows, **cleaned.figures, malformed_records=n_malformed)
 
 
+def ticket_versions(spark: SparkSession, table: str) -> KeyedTable:
+    """The table that `merge_tickets` keeps: each ticket's newest version, ``deleted`` or not."""
+    return KeyedTable(spark, table, _VERSIONED_TICKETS, ["ticket_id"], _VERSION)
+
+
+def current_tickets(spark: SparkSession, table: str) -> DataFrame:
+    """The clean row of each ticket in `ticket_versions` whose newest version is valid."""
+    current = ticket_versions(spark, table).read().where("NOT deleted")
+    return current.select("ticket_id", "received_at", *TICKET_COLUMNS)
+
+
 def merge_tickets(
     spark: SparkSession,
     tickets: Source,
@@ -120,13 +131,12 @@ def merge_tickets(
     """
     raw = read_table(spark, tickets, TICKETS)
     require_columns(raw, ["ticket_id", "received_at"], TICKETS.name)
-    versions = KeyedTable(spark, table, _VERSIONED_TICKETS, ["ticket_id"], _VERSION)
     needed = dict.fromkeys(["ticket_id", *_VERSION, *cleaning.deciding_columns(raw, rules)])
     newest = latest_per_key(raw.select(*needed), ["ticket_id"], _VERSION)
-    judged = cleaning.validate(newest, vocabulary, rules)
-    versions.upsert(load_name, judged.withColumn("deleted", F.isnotnull("failed_rule")))
-    current = versions.read().where("NOT deleted")
-    return JobResult(current.select("ticket_id", "received_at", *TICKET_COLUMNS))
+    checked = cleaning.validate(newest, vocabulary, rules)
+    versions = checked.withColumn("deleted", F.isnotnull("failed_rule"))
+    ticket_versions(spark, table).upsert(load_name, versions)
+    return JobResult(current_tickets(spark, table))
 
 
 def _quarantine_records(parsed: DataFrame, quarantine: str) -> int:

@@ -31,7 +31,7 @@ from ticketgrid.schemas import (
 )
 from ticketgrid.sources.csv_files import write_csv
 from ticketgrid.sources.loads import KeyedTable
-from ticketgrid.sources.tables import Source, read_table
+from ticketgrid.sources.tables import Source, read_table, write_table
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,12 @@ def build_features(
     return finished("build features", written, **counter.counts())
 
 
+def write_panel(spark: SparkSession, tickets: Source, context: Context, output: str) -> JobResult:
+    """Overwrite the table at `output` with each cell-day's ticket count and context."""
+    clean = read_table(spark, tickets, STAGED_TICKETS)
+    return JobResult(write_table(enrichment.cell_day_panel(clean, *context.read(spark)), output))
+
+
 def feature_table(spark: SparkSession, path: str) -> KeyedTable:
     """A stored feature table that takes upserts. A row is identified by its ticket columns."""
     return KeyedTable(spark, path, FEATURES, TICKET_COLUMNS)

@@ -1,18 +1,55 @@
-"""Jobs that bring the rain log and the keyed store up to date."""
+"""Jobs that rebuild, repair and update the stored readings."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ticketgrid.operators import logs
+from ticketgrid.operators import feeds, logs
 from ticketgrid.operators.context import air_readings, rain_readings
-from ticketgrid.operators.feeds import AIR, RAIN, fetched_rain
+from ticketgrid.operators.feeds import AIR, RAIN
+from ticketgrid.operators.relational import union_all
 from ticketgrid.plans.results import JobResult
 from ticketgrid.runtime import checkpoint
-from ticketgrid.schemas import AIR_LOG, RAIN_LOG, RAIN_RESPONSES, READING_CACHE
-from ticketgrid.sources.tables import Source, read_table, require_columns
+from ticketgrid.schemas import AIR_LOG, CELL, RAIN_LOG, READING_CACHE
+from ticketgrid.sources.tables import Source, read_table, require_columns, write_table
 from ticketgrid.streaming.consumers import reading_store
 
 
+def quarantine_answers(
+    spark: SparkSession, rain_responses: Source, air_responses: Source, output: str
+) -> JobResult:
+    """Overwrite the table at `output` with the answers that give no readings, bodies included."""
+    failed = union_all(
+        feeds.failed_answers(feed, read_table(spark, responses, feed.responses, spread=True))
+        for feed, responses in [(RAIN, rain_responses), (AIR, air_responses)]
+    )
+    return JobResult(write_table(failed, output))
+
+
+def rebuild_rain(spark: SparkSession, responses: Source, output: str) -> JobResult:
+    """Overwrite the table at `output` with daily rainfall from all recorded answers."""
+    recorded = read_table(spark, responses, RAIN.responses, spread=True)
+    return JobResult(write_table(feeds.rain_series(recorded), output))
+
+
+def rebuild_air(spark: SparkSession, responses: Source, output: str) -> JobResult:
+    """Overwrite the table at `output` with daily mean PM2.5 from all recorded answers."""
+    recorded = read_table(spark, responses, AIR.responses, spread=True)
+    return JobResult(write_table(feeds.daily_air_series(recorded), output))
+
+
+def repair_rain_log(spark: SparkSession, rain_log: Source, output: str) -> JobResult:
+    """Overwrite the table at `output` with a copy of the rain log that has true axes."""
+    log = read_table(spark, rain_log, RAIN_LOG)
+    require_columns(log, CELL, RAIN_LOG.name)
+    return JobResult(write_table(logs.repair_axes(log), output))
+
+
+def compact_logs(spark: SparkSession, rain_log: Source, air_log: Source, output: str) -> JobResult:
+    """Overwrite the table at `output` with the current reading of each metric, cell and date."""
+    both = read_table(spark, rain_log, RAIN_LOG), read_table(spark, air_log, AIR_LOG)
+    return JobResult(write_table(logs.compact(*both), output))
+
+
 def append_new_rain(spark: SparkSession, responses: Source, log_folder: str) -> JobResult:
     """Append to a Parquet rain log the fetched readings it lacks or holds otherwise.
 
@@ -21,7 +58,7 @@ def append_new_rain(spark: SparkSession, responses: Source, log_folder: str) ->
     """
     log = spark.read.parquet(log_folder)
     require_columns(log, list(RAIN_LOG.columns), RAIN_LOG.name)
-    fetched = fetched_rain(read_table(spark, responses, RAIN_RESPONSES, spread=True))
+    fetched = feeds.fetched_rain(read_table(spark, responses, RAIN.responses, spread=True))
     unlogged = checkpoint(logs.unlogged_rain(fetched, log))
     if not unlogged.isEmpty():
         last_seq = log.agg(F.max("append_seq")).first()[0] or 0

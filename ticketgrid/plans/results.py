@@ -25,7 +25,10 @@ def finished(job: str, rows: DataFrame, **figures: float | None) -> JobResult:
 
 
 class RowCounter:
-    """Counts the rows at chosen points of a plan, during the write that runs it."""
+    """Counts the rows at chosen points of a plan, during the write that runs it.
+
+    The counts are for reporting only: a task that is run again may be counted again.
+    """
 
     def __init__(self) -> None:
         self._watched: dict[str, tuple[Observation, DataFrame]] = {}

@@ -5,6 +5,7 @@ from ticketgrid.queries.shared_sql import (
     LOCATED,
     RAIN_ROWS,
     TICKET_CELLS,
+    decimal_mean,
     features,
     in_holiday_week,
     last_appended,
@@ -51,8 +52,8 @@ TAG_COOCCURRENCE = f"""
 
 DISTRICT_WEEK_FEATURES = f"""
     SELECT district, {week_sunday("date")} + 1 AS week_start, tag, count(*) AS n_tickets,
-        holiday_this_week, avg(avg_precipitation_7days) AS mean_precipitation,
-        avg(pm2_5) AS mean_pm2_5
+        holiday_this_week, {decimal_mean("avg_precipitation_7days")} AS mean_precipitation,
+        {decimal_mean("pm2_5")} AS mean_pm2_5
     FROM (SELECT *, unnest(list_distinct(type_array)) AS tag FROM ({features()})) GROUP BY ALL"""
 
 TAG_SHARE_BY_WEATHER = f"""
@@ -88,7 +89,8 @@ HOLIDAY_WEEK_EFFECT = f"""
 
 COARSE_GRID_CONTEXT = f"""
     SELECT {rounded("rounded_lat", 1)} AS coarse_lat, {rounded("rounded_lon", 1)} AS coarse_lon,
-        date, count(district) AS n_tickets, avg(rain) AS precipitation_mm, avg(air) AS pm2_5
+        date, count(district) AS n_tickets, {decimal_mean("rain")} AS precipitation_mm,
+        avg(air) AS pm2_5
     FROM (
         FROM {LOCATED}
         UNION ALL BY NAME SELECT *, value AS rain FROM {last_appended(RAIN_ROWS)}

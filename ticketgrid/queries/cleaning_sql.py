@@ -4,39 +4,39 @@ from ticketgrid.queries.shared_sql import (
     CLEAN_ROWS,
     COORDINATES,
     NINE_COLUMNS,
-    judged,
+    checked,
     tags_as_text,
 )
 from ticketgrid.schemas import EXPORT_FIELDS
 
-_JUDGED = f"({judged('tickets')})"
+_CHECKED = f"({checked('tickets')})"
 
 CLEAN_TICKETS = tags_as_text(CLEAN_ROWS)
 
 CLEAN_TICKETS_WIDE = tags_as_text(f"""
     SELECT ticket_id, regexp_replace(type, '[{{}}]', '', 'g') AS type, remark, coords, subdistrict,
         district, province, timestamp, received_at, date, year, week, type_array, lat, long
-    FROM {_JUDGED} WHERE failed_rule IS NULL""")
+    FROM {_CHECKED} WHERE failed_rule IS NULL""")
 
 CLEANING_FUNNEL = f"""
     WITH stages(step, stage) AS (
         VALUES (0, 'raw'), (1, 'enough_values'), (2, 'has_type'), (3, 'after_cutoff'),
             (4, 'has_place'), (5, 'no_link'), (6, 'known_tags')
     ), failed AS (
-        SELECT step AS failed_at FROM {_JUDGED} LEFT JOIN stages ON stage = failed_rule
+        SELECT step AS failed_at FROM {_CHECKED} LEFT JOIN stages ON stage = failed_rule
     )
     SELECT *, (SELECT count(*) FROM failed WHERE failed_at IS NULL OR failed_at > step) AS n_rows
     FROM stages"""
 
 REJECTED_TICKETS = f"""
     SELECT ticket_id, type, coords, subdistrict, district, province, timestamp, failed_rule
-    FROM {_JUDGED} WHERE failed_rule IS NOT NULL"""
+    FROM {_CHECKED} WHERE failed_rule IS NOT NULL"""
 
 UNKNOWN_TAG_REPORT = f"""
     WITH marked AS (
         SELECT failed_rule,
             list_distinct(list_filter(type_array, lambda t: NOT list_contains(known, t))) AS strange
-        FROM (SELECT *, (SELECT list(tag) FROM allowed_tags) AS known FROM {_JUDGED})
+        FROM (SELECT *, (SELECT list(tag) FROM allowed_tags) AS known FROM {_CHECKED})
         WHERE type <> '{{}}'
     )
     SELECT tag, count(*) AS n_rows,
@@ -65,7 +65,7 @@ _CURRENT_VERSIONS = """(
 
 MERGE_RESENT_TICKETS = tags_as_text(f"""
     SELECT ticket_id, received_at, {NINE_COLUMNS}
-    FROM ({judged(_CURRENT_VERSIONS)}) WHERE failed_rule IS NULL""")
+    FROM ({checked(_CURRENT_VERSIONS)}) WHERE failed_rule IS NULL""")
 
 _TEXT_FIELDS = ", ".join(
     f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(EXPORT_FIELDS, 1) if at > 1
@@ -90,7 +90,7 @@ INGEST_TICKET_EXPORTS = rf"""
     WHERE len(fields) = 10 AND regexp_full_match(fields[1], '[+-]?\d+') AND ticket_id IS NOT NULL"""
 
 CLEAN_EXPORT_FILES = tags_as_text(f"""
-    SELECT {NINE_COLUMNS} FROM ({judged(f"({INGEST_TICKET_EXPORTS})", "ticket_id, remark")})
+    SELECT {NINE_COLUMNS} FROM ({checked(f"({INGEST_TICKET_EXPORTS})", "ticket_id, remark")})
     WHERE failed_rule IS NULL""")
 
 STAGED_CSV_ROUND_TRIP = "SELECT * FROM staged_tickets"

@@ -15,7 +15,6 @@ from ticketgrid.queries.inputs import load
 from ticketgrid.runtime import scratch_path
 from ticketgrid.schemas import AIR_LOG, HOLIDAYS, RAIN_LOG, STAGED_TICKETS, TICKETS
 from ticketgrid.sources.csv_files import stringify_arrays
-from ticketgrid.sources.tables import write_table
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +80,8 @@ def fill_air_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every cell-day with its ticket count and context, quiet days included."""
-    tickets = load(spark, data_dir, STAGED_TICKETS)
-    panel = enrichment.cell_day_panel(tickets, *inputs.context(data_dir).read(spark))
-    return write_table(panel, scratch_path(spark, "panel"))
+    tickets, output = load(spark, data_dir, STAGED_TICKETS), scratch_path(spark, "panel")
+    return jobs.write_panel(spark, tickets, inputs.context(data_dir), output).rows
 
 
 def merge_late_context(

@@ -7,6 +7,7 @@ from ticketgrid.queries.shared_sql import (
     NINE_COLUMNS,
     RAIN_ROWS,
     TICKET_DAYS,
+    decimal_mean,
     features,
     in_holiday_week,
     last_appended,
@@ -64,7 +65,7 @@ RAIN_LOOKBACK_PAIRS = f"""
         AND r.date BETWEEN t.date - 7 AND t.date"""
 
 TRAILING_RAIN_MEANS = f"""
-    SELECT t.*, avg(r.value) AS avg_precipitation, count(r.value) AS n_readings
+    SELECT t.*, {decimal_mean("r.value")} AS avg_precipitation, count(r.value) AS n_readings
     FROM (SELECT *, unnest([7, 30, 90]) AS lookback_days FROM {TICKET_DAYS}) t
     LEFT JOIN {RAIN_ROWS} r
         ON r.rounded_lat = t.rounded_lat AND r.rounded_lon = t.rounded_lon

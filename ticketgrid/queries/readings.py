@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketgrid.operators import feeds, logs
-from ticketgrid.operators.relational import union_all
 from ticketgrid.plans import readings as jobs
 from ticketgrid.queries.inputs import load, load_to_parse, table_path
 from ticketgrid.runtime import scratch_path
@@ -13,40 +12,38 @@ from ticketgrid.sources.tables import write_table
 
 def feed_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the recorded answers that give no readings, and list them with the reason."""
-    failed = union_all(
-        feeds.failed_answers(feed, load_to_parse(spark, data_dir, responses))
-        for feed, responses in [(feeds.RAIN, RAIN_RESPONSES), (feeds.AIR, AIR_RESPONSES)]
-    )
-    return write_table(failed, scratch_path(spark, "failed-answers")).drop("status", "body")
+    responses = table_path(data_dir, RAIN_RESPONSES), table_path(data_dir, AIR_RESPONSES)
+    failed = jobs.quarantine_answers(spark, *responses, scratch_path(spark, "failed-answers"))
+    return failed.rows.drop("status", "body")
 
 
 def rebuild_rain_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily rainfall from all recorded answers: newer values win, older ones fill gaps."""
-    series = feeds.rain_series(load_to_parse(spark, data_dir, RAIN_RESPONSES))
-    return write_table(series, scratch_path(spark, "daily-rain"))
+    responses = table_path(data_dir, RAIN_RESPONSES)
+    return jobs.rebuild_rain(spark, responses, scratch_path(spark, "daily-rain")).rows
 
 
 def hourly_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the recorded PM2.5 answers into one row per hour."""
-    return feeds.hourly_air(load_to_parse(spark, data_dir, AIR_RESPONSES))
+    return feeds.hourly_air(load_to_parse(spark, data_dir, AIR_RESPONSES)).drop("date")
 
 
 def rebuild_daily_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily mean PM2.5 from the newest value of each hour, with the hours it rests on."""
-    series = feeds.daily_air_series(load_to_parse(spark, data_dir, AIR_RESPONSES))
-    return write_table(series, scratch_path(spark, "daily-air"))
+    responses = table_path(data_dir, AIR_RESPONSES)
+    return jobs.rebuild_air(spark, responses, scratch_path(spark, "daily-air")).rows
 
 
 def repair_rain_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the rain log with true axes and cells rounded by the common rule."""
-    repaired = logs.repair_axes(load(spark, data_dir, RAIN_LOG))
-    return write_table(repaired, scratch_path(spark, "rain-log"))
+    rain_log = table_path(data_dir, RAIN_LOG)
+    return jobs.repair_rain_log(spark, rain_log, scratch_path(spark, "rain-log")).rows
 
 
 def compact_reading_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both logs as one table with a single current reading per metric, cell and date."""
-    compacted = logs.compact(load(spark, data_dir, RAIN_LOG), load(spark, data_dir, AIR_LOG))
-    return write_table(compacted, scratch_path(spark, "readings"))
+    both = table_path(data_dir, RAIN_LOG), table_path(data_dir, AIR_LOG)
+    return jobs.compact_logs(spark, *both, scratch_path(spark, "readings")).rows
 
 
 def missing_reading_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

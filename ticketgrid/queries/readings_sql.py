@@ -9,6 +9,7 @@ from ticketgrid.queries.shared_sql import (
     RAIN_ROWS,
     READING_KEY,
     compact_date,
+    decimal_mean,
     iso_date,
     last_appended,
     rounded,
@@ -29,7 +30,7 @@ HOURLY_AIR_READINGS = f"""
     FROM {AIR_HOURS}"""
 
 REBUILD_DAILY_AIR = f"""
-    SELECT rounded_lat, rounded_lon, local_time::DATE AS date, avg(value) AS pm2_5,
+    SELECT rounded_lat, rounded_lon, local_time::DATE AS date, {decimal_mean("value")} AS pm2_5,
         count(value)::INT AS n_hours
     FROM (
         FROM {AIR_HOURS} QUALIFY row_number() OVER (

@@ -11,8 +11,9 @@ def rounded(value: str, digits: int = 2) -> str:
 
 
 def decimal_mean(value: str) -> str:
-    """The mean of short decimals, cleared of the noise that adding doubles leaves."""
-    return f"avg({value})::DECIMAL(38, 11)::VARCHAR::DOUBLE"
+    """The mean of doubles, added up as the decimals they are written as."""
+    total = f"sum(({value})::VARCHAR::DECIMAL(30, 18)) * 1000000"
+    return f"({total})::VARCHAR::DOUBLE / (count({value}) * 1000000)"
 
 
 def strict_time(text: str, shape: str, pattern: str) -> str:
@@ -57,7 +58,7 @@ NINE_COLUMNS = "year, week, date, lat, long, subdistrict, district, province, ty
 COORDINATES = f"{_coordinate(2)} AS lat, {_coordinate(1)} AS long"
 
 
-def judged(raw: str, also_counted: str = "ticket_id, remark, received_at") -> str:
+def checked(raw: str, also_counted: str = "ticket_id, remark, received_at") -> str:
     """Raw tickets with their derived columns and the first rule they fail."""
     needed = ["type", "coords", "subdistrict", "district", "province", "timestamp"]
     counted = " + ".join(f"({c} IS NOT NULL)::INT" for c in needed + also_counted.split(", "))
@@ -99,7 +100,7 @@ def last_appended(readings: str) -> str:
             OVER (PARTITION BY rounded_lat, rounded_lon, date ORDER BY append_seq DESC) = 1)"""
 
 
-CLEAN_ROWS = f"(SELECT {NINE_COLUMNS} FROM ({judged('tickets')}) WHERE failed_rule IS NULL)"
+CLEAN_ROWS = f"(SELECT {NINE_COLUMNS} FROM ({checked('tickets')}) WHERE failed_rule IS NULL)"
 LOCATED = f"(FROM {with_cell('staged_tickets')} WHERE lat IS NOT NULL AND long IS NOT NULL)"
 TICKET_CELLS = cells_of("staged_tickets")
 TICKET_DAYS = f"(SELECT DISTINCT rounded_lat, rounded_lon, date FROM {LOCATED})"

@@ -8,14 +8,15 @@ from ticketgrid.queries.shared_sql import (
     NINE_COLUMNS,
     RAIN_ROWS,
     READING_KEY,
-    judged,
+    checked,
+    decimal_mean,
     last_appended,
     tags_as_text,
     week_sunday,
 )
 
 STREAM_CLEAN_TICKETS = tags_as_text(
-    f"SELECT ticket_id, {NINE_COLUMNS} FROM ({judged('tickets')}) WHERE failed_rule IS NULL"
+    f"SELECT ticket_id, {NINE_COLUMNS} FROM ({checked('tickets')}) WHERE failed_rule IS NULL"
 )
 
 STREAM_NEW_CELLS = PUBLISH_CELLS
@@ -32,7 +33,7 @@ STREAM_LATEST_AIR_READINGS = f"""
 
 STREAM_TRAILING_RAIN = f"""
     SELECT rounded_lat, rounded_lon, r.date + ahead::INT AS date,
-        avg(value) AS avg_precipitation_7days, count(*) AS n_readings
+        {decimal_mean("value")} AS avg_precipitation_7days, count(*) AS n_readings
     FROM (SELECT *, unnest(range(8)) AS ahead FROM {RAIN_ROWS} WHERE value IS NOT NULL) r
     GROUP BY ALL"""
 

@@ -35,6 +35,11 @@ def session_builder(app_name: str = "ticketgrid") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and intermediate tables, which every executor can reach.
 
@@ -44,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ticketgrid-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)

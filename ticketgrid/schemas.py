@@ -79,15 +79,14 @@ STAGED_TICKETS = Dataset(
 )
 TICKET_COLUMNS = list(STAGED_TICKETS.columns)
 
-FEATURES = Dataset(
-    "features",
-    {
-        **STAGED_TICKETS.columns,
-        "holiday_this_week": "boolean",
-        "avg_precipitation_7days": "double",
-        "pm2_5": "double",
-    },
-    free_text=True,
+_CONTEXT_COLUMNS = {
+    "holiday_this_week": "boolean",
+    "avg_precipitation_7days": "double",
+    "pm2_5": "double",
+}
+FEATURES = Dataset("features", {**STAGED_TICKETS.columns, **_CONTEXT_COLUMNS}, free_text=True)
+PANEL = Dataset(
+    "panel", {**CELL_COLUMNS, "date": "date", "n_tickets": "bigint", **_CONTEXT_COLUMNS}
 )
 
 ALLOWED_TAGS = Dataset("allowed_tags", {"tag": "string"})

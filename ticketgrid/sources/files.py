@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,7 +32,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
-    return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
+    return [match.getPath().toString() for match in file_system.globStatus(location) or []]
+
+
+def last_matching_path(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the `matching_paths`, without fetching the others from the JVM one by one."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def is_parquet(spark: SparkSession, pattern: str) -> bool:

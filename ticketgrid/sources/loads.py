@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ticketgrid.operators.relational import latest_per_key, lookup_join
 from ticketgrid.schemas import Dataset
 from ticketgrid.sources.csv_files import read_written_csv, write_csv
-from ticketgrid.sources.files import matching_paths
+from ticketgrid.sources.files import last_matching_path, matching_paths
 
 _SNAPSHOT = "snapshot."
 
@@ -46,8 +46,8 @@ def _new_load(spark: SparkSession, table: str, name: str) -> Load | None:
         raise ValueError(f"a load is named with letters, digits, '.', '_' and '-', got {name!r}")
     if finished_loads(spark, table, name):
         return None
-    begun = matching_paths(spark, f"{table}/load=*")
-    number = _load_at(begun[-1]).number + 1 if begun else 0
+    last_begun = last_matching_path(spark, f"{table}/load=*")
+    number = _load_at(last_begun).number + 1 if last_begun else 0
     return Load(number, name, f"{table}/load={number:010d}-{name}")
 
 

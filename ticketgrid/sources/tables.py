@@ -12,6 +12,8 @@ from ticketgrid.sources.loads import finished_loads
 
 Source = DataFrame | str
 
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the job cannot do without."""
@@ -65,10 +67,17 @@ def _read_path(spark: SparkSession, path: str, dataset: Dataset, spread: bool) -
 def read_stream(
     spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files at or below a path as a stream, from the earliest on."""
+    """The Parquet files at or below a path as a stream, from the earliest on.
+
+    A backlog is taken `files_per_batch` at a time, or else in batches sized to the cluster, so
+    that a stop costs one batch and not the whole of it.
+    """
     reader = spark.readStream.schema(dataset.ddl).option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # A file stream takes folders and globs only; as a glob, the path may also be a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

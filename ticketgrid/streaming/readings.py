@@ -1,6 +1,6 @@
 """Jobs over a stream of log rows. A reading counts however late it comes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.config import DEFAULT_ENRICHMENT
@@ -19,12 +19,17 @@ _MEANS = Dataset(
 )
 
 
+def latest_air_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that `start_latest_air` keeps in its folder."""
+    return KeyedTable(spark, f"{folder}/store", _LATEST, ["key"], ["append_seq"])
+
+
 def start_latest_air(air_log: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Keep ``FOLDER/store`` at the PM2.5 value with the greatest ``append_seq`` of each key.
 
     The stored position decides between writes, so the stream itself needs no state.
     """
-    table = KeyedTable(air_log.sparkSession, f"{folder}/store", _LATEST, ["key"], ["append_seq"])
+    table = latest_air_table(air_log.sparkSession, folder)
 
     def write(name: str, batch: DataFrame) -> bool:
         return table.upsert(name, keyed_writes(AIR, batch))
@@ -32,6 +37,11 @@ def start_latest_air(air_log: DataFrame, folder: str, every: str | None = None)
     return RunningJob(start_batches(air_readings(air_log), write, folder, every), table.read)
 
 
+def trailing_rain_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that `start_trailing_rain` keeps in its folder."""
+    return KeyedTable(spark, f"{folder}/means", _MEANS, CELL_DAY)
+
+
 def start_trailing_rain(
     rain_log: DataFrame,
     folder: str,
@@ -42,7 +52,7 @@ def start_trailing_rain(
 
     A reading is added to the running sums of those dates, and only their rows are written again.
     """
-    table = KeyedTable(rain_log.sparkSession, f"{folder}/means", _MEANS, CELL_DAY)
+    table = trailing_rain_table(rain_log.sparkSession, folder)
     value = "precipitation_mm"
     means = (
         rain_readings(rain_log.where(F.isnotnull(value)))

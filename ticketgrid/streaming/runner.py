@@ -4,6 +4,7 @@ A micro-batch that is run again after a stop has the same rows and the same load
 skips a name that it already has. Together that makes every sink exactly-once.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ticketgrid.runtime import is_local
+
 # Takes a load name and a micro-batch. Returns false if it skipped the batch as already written.
 BatchWriter = Callable[[str, DataFrame], bool]
 
@@ -24,6 +27,7 @@ _STATE_SETTINGS = {
     # Counting the state's rows, for a metric only, would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,11 @@ def start(
     It ends when it has caught up with its input, unless `every` (like '1 minute') keeps it going.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has state stores of its own, and the default 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING, _unless_set(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 

@@ -1,6 +1,6 @@
 """Jobs over a stream of tickets. None has a watermark, so no row is dropped for being late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketgrid.config import (
     DEFAULT_ENRICHMENT,
@@ -84,11 +84,15 @@ def start_enriching(
     return RunningJob(start_batches(fresh, write, folder, every), table.read)
 
 
+def weekly_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that `start_weekly_tag_counts` keeps in its folder."""
+    return KeyedTable(spark, f"{folder}/counts", _WEEKLY_COUNTS, ["district", "week_start", "tag"])
+
+
 def start_weekly_tag_counts(
     tickets: DataFrame, folder: str, every: str | None = None
 ) -> RunningJob:
     """Keep ``FOLDER/counts`` current with the clean tickets per district, week and tag."""
-    keys = ["district", "week_start", "tag"]
-    table = KeyedTable(tickets.sparkSession, f"{folder}/counts", _WEEKLY_COUNTS, keys)
+    table = weekly_counts_table(tickets.sparkSession, folder)
     counts = reports.weekly_tag_counts(tickets)
     return RunningJob(start_batches(counts, table.upsert, folder, every), table.read)
