@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import ROAD, data_files, deliver, frame, jan, tickets
 from tests.compare import assert_same_rows, sql_over
@@ -40,10 +41,10 @@ def csv_text(records: list[tuple], line_end: str = "\n") -> str:
     return buffer.getvalue()
 
 
-def random_records(count: int, pieces: list[str] = AWKWARD) -> list[tuple]:
+def random_records(count: int) -> list[tuple]:
     draw = random.Random(count)
     return [
-        (at, *["".join(draw.choices(pieces, k=draw.randrange(5))) or None for _ in range(9)])
+        (at, *["".join(draw.choices(AWKWARD, k=draw.randrange(5))) or None for _ in range(9)])
         for at in range(count)
     ]
 
@@ -95,6 +96,15 @@ def test_delivered_records_are_read_exactly(line_end, mark):
     assert_same_rows(exports.accepted(parsed).drop("file_name"), records)
 
 
+def test_the_records_of_a_long_delivery_are_dealt_out_to_several_tasks(configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = random_records(300)
+    files = frame("file_name string, csv_text string", [("f", csv_text(records))])
+    split = exports.split_records(files, long_file_bytes=1_000)
+    assert split.select(F.spark_partition_id()).distinct().count() > 1
+    assert_same_rows(exports.accepted(exports.parse_records(split)).drop("file_name"), records)
+
+
 def test_a_folder_is_ingested_and_malformed_records_are_kept(spark, tmp_path):
     bad = {"2,short": "field_count", "3" + "," * 10: "field_count", "1.5" + "," * 9: "bad_id"}
     (tmp_path / "in").mkdir()
@@ -121,9 +131,11 @@ def test_a_large_file_is_read_in_splits(spark, tmp_path, monkeypatch, configure,
     assert_same_rows(ingested.rows.drop("file_name"), large + small)
 
 
-def test_a_stray_quote_in_a_large_file_stops_the_read(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("names", [['5" day', '6" day'], ['"A', "B"], ['"A', '"B"', 'C"']])
+def test_a_stray_quote_in_a_large_file_stops_the_read(spark, tmp_path, monkeypatch, names):
     monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 10)
-    (tmp_path / "a.csv").write_text('holiday_date,holiday_name\n2024-01-01,5" day\n2024-01-02,B\n')
+    lines = ["holiday_date,holiday_name", *[f"2024-01-01,{name}" for name in names]]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
     with pytest.raises(Exception, match="stray quote in .*a.csv"):
         read_table(spark, str(tmp_path), HOLIDAYS).collect()
 

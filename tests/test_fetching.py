@@ -34,7 +34,9 @@ def test_all_tasks_together_send_two_requests_a_second():
     fetched = Fetcher(lanes=3, transport=lambda url: (200, str(time.time()))).fetch(urls)
     sent = sorted(float(row.body) for row in fetched.collect())
     assert len(sent) == 8
-    assert min(later - earlier for earlier, later in itertools.pairwise(sent)) > 0.4
+    wake_up_delay = 0.3
+    for earlier, later in itertools.combinations(range(8), 2):
+        assert sent[later] - sent[earlier] > (later - earlier) / 2 - wake_up_delay
 
 
 def test_an_error_status_is_an_answer(monkeypatch):
@@ -69,6 +71,15 @@ def test_live_answers_become_input_for_the_other_jobs(spark, tmp_path):
     assert_same_rows(days.select("place", "year"), [("town", 2023), ("town", 2024)])
 
 
+def test_one_page_is_fetched_per_place_and_year(spark, tmp_path):
+    fetcher = Fetcher(1_000, transport=lambda url: (200, url))
+    service = LiveService(fetcher, {"calendar": "https://example.invalid/{}"})
+    pages = fetching.fetch_pages(spark, service, str(tmp_path), ["a", "b"], (2024, 2025)).rows
+    wanted = itertools.product(["a", "b"], [2024, 2025])
+    expected = [(place, year, f"https://example.invalid/{place}/{year}") for place, year in wanted]
+    assert_same_rows(pages.select("place", "year", "body"), expected)
+
+
 def test_a_live_service_is_asked_once_per_lookup_and_only_for_what_is_not_stored(spark, tmp_path):
     calls = tmp_path / "calls"
 

@@ -15,6 +15,7 @@ from ticketgrid.cli.arguments import (
     RATE,
     RAW_TICKETS,
     SERVICE,
+    TABLE_OUTPUT,
     TOPIC,
     YEARS,
     Commands,
@@ -23,7 +24,7 @@ from ticketgrid.cli.arguments import (
     period_of,
     service_of,
 )
-from ticketgrid.config import COLLECTION_PERIOD
+from ticketgrid.config import CALENDAR_PLACES, COLLECTION_PERIOD
 from ticketgrid.operators.feeds import AIR, FEEDS
 from ticketgrid.plans import collection, fetching
 from ticketgrid.plans.holidays import build_calendar
@@ -36,6 +37,7 @@ from ticketgrid.streaming.consumers import Consumer, reading_store, start_decodi
 commands = Commands()
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
+_PLACES = arg("--places", "whose calendars to fetch", nargs="+", default=list(CALENDAR_PLACES))
 _FAILURES = arg("--failures", "the table to overwrite with what failed", required=True)
 
 
@@ -131,14 +133,14 @@ def fetch_with_retries(spark: SparkSession, args: Namespace) -> JobResult:
     return fetching.fetch_with_retries(spark, args.tickets, service, args.folder, period, attempts)
 
 
-@commands.taking(
-    CLEAN_TICKETS,
-    FOLDER,
-    arg("--places", "whose calendars to fetch", nargs="+", default=["bangkok"]),
-    *PERIOD,
-    *YEARS,
-    RATE,
-)
+@commands.taking(TABLE_OUTPUT, _PLACES, *YEARS, RATE)
+def fetch_pages(spark: SparkSession, args: Namespace) -> JobResult:
+    """Record the live calendar pages, as input for the calendar command."""
+    service, years = LiveService(Fetcher(args.rate)), (args.first_year, args.last_year)
+    return fetching.fetch_pages(spark, service, args.output, args.places, years)
+
+
+@commands.taking(CLEAN_TICKETS, FOLDER, _PLACES, *PERIOD, *YEARS, RATE)
 def fetch_live(spark: SparkSession, args: Namespace) -> JobResult:
     """Record the live services' answers and calendar pages, as input for the other commands."""
     service, period = LiveService(Fetcher(args.rate)), period_of(args) or COLLECTION_PERIOD

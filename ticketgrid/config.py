@@ -87,4 +87,5 @@ DEFAULT_RULES = CleaningRules()
 DEFAULT_ENRICHMENT = EnrichmentOptions()
 KEEP_EVERY_TICKET = EnrichmentOptions(merge_duplicates=False, require_air=False, fill=None)
 COLLECTION_PERIOD = Period(date(2022, 9, 2), date(2025, 1, 16))
+CALENDAR_PLACES = ("bangkok",)
 CALENDAR_YEARS = (2021, 2025)

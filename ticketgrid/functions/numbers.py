@@ -10,7 +10,7 @@ def round_half_away(column: str, digits: int = 2) -> Column:
     """Round a double column on its decimal value, halves away from zero: 13.745 gives 13.75.
 
     The result equals Spark's ``round``, which goes through text and ``BigDecimal`` and would be
-    the dearest step of most scans here. Only values next to a tie need that; for all others plain
+    the slowest step of most scans here. Only values next to a tie need that; for all others plain
     arithmetic gives the same double. Adding zero turns -0.0 into 0.0.
     """
     scaled = f"{column} * 1e{digits}D"

@@ -20,6 +20,9 @@ def distinct_tags(tags: Column) -> Column:
 
 
 def parse_list_text(text: Column) -> Column:
-    """The array that was written as ``[a, b]``; ``[]`` is the empty array."""
+    """The array that was written as ``[a, b]``; ``[]`` is the empty array.
+
+    That form cannot show a null tag, which comes back as the word, or a tag that holds ``, ``.
+    """
     inside = F.substr(text, F.lit(2), F.length(text) - 2)
     return F.when(text == "[]", F.array()).otherwise(F.split(inside, ", "))

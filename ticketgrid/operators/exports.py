@@ -10,6 +10,7 @@ from ticketgrid.schemas import EXPORT_FIELDS
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELDS_AS_TEXT = ", ".join(f"`{name}` string" for name in [*EXPORT_FIELDS, "misfit"])
 
 
@@ -19,11 +20,19 @@ def latest_deliveries(exports: DataFrame) -> DataFrame:
     return latest_per_key(deliveries, ["file_name"], ["export_id"]).drop("export_id")
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per ``record`` below each file's header. A quoted line break ends no record."""
-    text = F.ltrim("csv_text", F.lit("\ufeff"))
-    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0))
-    return files.select("file_name", records.alias("at", "record")).where("at > 0").drop("at")
+def split_records(files: DataFrame, long_file_bytes: int = 4 * 2**20) -> DataFrame:
+    """One row per ``record`` below each file's header. A quoted line break ends no record.
+
+    The records of long files are dealt out afresh, so that no task is left to parse one alone.
+    """
+    found = F.regexp_extract_all(F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
+
+    def records_of(chosen: Column) -> DataFrame:
+        rows = files.where(chosen).select("file_name", F.posexplode(found).alias("at", "record"))
+        return rows.where("at > 0")
+
+    is_long = F.octet_length("csv_text") > long_file_bytes
+    return records_of(~is_long).union(records_of(is_long).repartition("file_name", "at")).drop("at")
 
 
 def split_lines(files: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from ticketgrid.sources.files import is_parquet
 from ticketgrid.sources.loads import KeyedTable
 from ticketgrid.sources.tables import Source, read_table, require_columns, write_table
 
-# What decides between two versions of a ticket, weightiest first.
+# What decides between two versions of a ticket, most important first.
 _VERSION = ["received_at", *cleaning.NEEDED_COLUMNS]
 _VERSIONED_TICKETS = Dataset(
     "current_tickets",
@@ -76,6 +76,7 @@ def ingest_exports(
 ) -> JobResult:
     """Overwrite the raw ticket table at `output`, and `quarantine` with the malformed records."""
     parsed = read_export_records(spark, deliveries)
+    # Parsing once for each output costs less than caching every record in between.
     written, n_malformed = concurrently(
         spark,
         lambda: write_table(exports.accepted(parsed), output),

@@ -103,7 +103,7 @@ def feature_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def store_features(spark: SparkSession, tickets: Source, context: Context, table: str) -> JobResult:
-    """Start a `feature_table` from all clean tickets. A table that has been started is left be."""
+    """Start a `feature_table` from all clean tickets. A table that exists is left as it is."""
     stored = feature_table(spark, table)
     stored.upsert("initial", _features(spark, tickets, context))
     return JobResult(stored.read())

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketgrid.config import CALENDAR_YEARS, COLLECTION_PERIOD, Period
+from ticketgrid.config import CALENDAR_PLACES, CALENDAR_YEARS, COLLECTION_PERIOD, Period
 from ticketgrid.operators.cells import ticket_cells
 from ticketgrid.operators.feeds import AIR, FEEDS, cell_outcomes, request_plan
 from ticketgrid.operators.relational import union_all
 from ticketgrid.plans.results import JobResult, RowCounter, finished
 from ticketgrid.runtime import concurrently, scratch_path
-from ticketgrid.schemas import CELL, CELL_COLUMNS, STAGED_TICKETS, Dataset
+from ticketgrid.schemas import CELL, CELL_COLUMNS, HOLIDAY_PAGES, STAGED_TICKETS, Dataset
 from ticketgrid.sources.csv_files import write_csv
 from ticketgrid.sources.loads import AppendTable
 from ticketgrid.sources.services import LiveService, Service
@@ -33,6 +33,9 @@ _ANSWERS = Dataset(
         "body": "string",
     },
 )
+_ANSWERED = ["fetched_at", "status", "body"]
+_AS_RESPONSE = ["id AS response_id", "rounded_lat AS lat", "rounded_lon AS lon", *_ANSWERED]
+_AS_PAGE = ["id AS page_id", "place", "year", *_ANSWERED]
 
 
 def fetch_answers(
@@ -117,13 +120,25 @@ def backfill_air(
     return finished("backfill PM2.5", written, **counter.counts())
 
 
+def fetch_pages(
+    spark: SparkSession,
+    service: LiveService,
+    output: str,
+    places: Sequence[str] = CALENDAR_PLACES,
+    years: tuple[int, int] = CALENDAR_YEARS,
+) -> JobResult:
+    """Overwrite the table at `output` with each place's calendar page for each year of a range."""
+    answers = _send(service, _page_requests(spark, places, years))
+    return JobResult(write_table(answers.selectExpr(*_AS_PAGE), output))
+
+
 def fetch_live(
     spark: SparkSession,
     tickets: Source,
     service: LiveService,
     folder: str,
     period: Period = COLLECTION_PERIOD,
-    places: Sequence[str] = ("bangkok",),
+    places: Sequence[str] = CALENDAR_PLACES,
     years: tuple[int, int] = CALENDAR_YEARS,
 ) -> JobResult:
     """Fetch both feeds for every ticket cell, and the calendar's year pages, at one shared rate.
@@ -131,27 +146,28 @@ def fetch_live(
     Every answer goes to ``FOLDER/answers``, and from there to the tables ``rain_responses``,
     ``air_responses`` and ``holiday_pages`` beside it, which the other jobs take as recorded input.
     """
-    weather = _requests(spark, tickets, period)
-    pages = (
+    requests = union_all([_requests(spark, tickets, period), _page_requests(spark, places, years)])
+    answers = write_table(_send(service, requests), f"{folder}/answers")
+    tables = [(feed.name, feed.responses, _AS_RESPONSE) for feed in FEEDS]
+    for feed, dataset, columns in [*tables, ("calendar", HOLIDAY_PAGES, _AS_PAGE)]:
+        rows = answers.where(F.col("feed") == feed).selectExpr(*columns)
+        write_table(rows, f"{folder}/{dataset.name}")
+    return JobResult(answers)
+
+
+def _page_requests(spark: SparkSession, places: Sequence[str], years: tuple[int, int]) -> DataFrame:
+    return (
         spark.range(years[0], years[1] + 1, numPartitions=1)
         .select(F.explode(F.lit(list(places))), F.col("id").cast("int"))
         .toDF("place", "year")
         .withColumns({"feed": F.lit("calendar"), "request": F.concat_ws("/", "place", "year")})
     )
+
+
+def _send(service: LiveService, requests: DataFrame) -> DataFrame:
     url = F.coalesce(*[F.when(F.col("feed") == feed, service.url(feed)) for feed in service.urls])
-    fetched = service.fetcher.fetch(union_all([weather, pages]).withColumn("url", url))
     stamps = {"id": F.monotonically_increasing_id(), "fetched_at": F.localtimestamp()}
-    answers = write_table(fetched.withColumns(stamps), f"{folder}/answers")
-
-    response = ["id AS response_id", "rounded_lat AS lat", "rounded_lon AS lon"]
-    for feed, table, columns in [
-        ("rain", "rain_responses", response),
-        ("pm25", "air_responses", response),
-        ("calendar", "holiday_pages", ["id AS page_id", "place", "year"]),
-    ]:
-        rows = answers.where(F.col("feed") == feed)
-        write_table(rows.selectExpr(*columns, "fetched_at", "status", "body"), f"{folder}/{table}")
-    return JobResult(answers)
+    return service.fetcher.fetch(requests.withColumn("url", url)).withColumns(stamps)
 
 
 def _requests(spark: SparkSession, tickets: Source, period: Period) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from ticketgrid.schemas import Dataset, quoted
 from ticketgrid.sources.csv_records import is_large, large_file_records
+from ticketgrid.sources.files import MARK_COMPLETE
 
 # Quotes are doubled and a backslash is ordinary text, as in RFC 4180.
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
 
 _WRITE_OPTIONS = {
     **_DIALECT,
+    **MARK_COMPLETE,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 LARGE_FILE_BYTES = 128 * 2**20
 
 _SPLIT = ["file_path", "file_block_start"]
-_OPENS_A_FIELD = r'^(?:(?:"(?:[^"]++|"")*+"|[^,"]*+),)*+"(?:[^"]++|"")*+\z'
+_ENDS_IN_A_QUOTED_FIELD = r'^(?:(?:"(?:[^"]++|"")*+"|[^,"]*+),)*+"(?:[^"]++|"")*+\z'
 
 
 def is_large() -> Column:
@@ -30,7 +30,9 @@ def large_file_records(spark: SparkSession, paths: list[str]) -> DataFrame | Non
         return None
     lines = _with_odd_lines_so_far(scan)
     so_far, odd = F.col("so_far"), F.col("odd") == 1
-    stray = odd & (so_far % 2 == 1) & ~F.col("record").rlike(_OPENS_A_FIELD)
+    as_if_first = F.when(odd, F.col("record")).otherwise(F.concat(F.lit('"'), "record"))
+    never_closed = so_far == F.col("in_all")
+    stray = (so_far % 2 == 1) & (never_closed | ~as_if_first.rlike(_ENDS_IN_A_QUOTED_FIELD))
     complaint = F.concat(F.lit("stray quote in "), "file_path", F.lit(": "), "record")
     spans_lines = F.when(stray, F.raise_error(complaint)).otherwise(odd | (so_far % 2 == 1))
 
@@ -47,7 +49,7 @@ def large_file_records(spark: SparkSession, paths: list[str]) -> DataFrame | Non
 
 
 def _with_odd_lines_so_far(scan: DataFrame) -> DataFrame:
-    """Mark the lines with an ``odd`` number of quotes, and count those ``so_far`` in each file."""
+    """Mark lines with an ``odd`` number of quotes; count a file's ``so_far`` and ``in_all``."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = scan.select(
         *[f"_metadata.{field}" for field in ["file_name", *_SPLIT]],
@@ -56,8 +58,10 @@ def _with_odd_lines_so_far(scan: DataFrame) -> DataFrame:
         (quotes % 2).alias("odd"),
     )
     splits = lines.groupBy(*_SPLIT).agg(F.sum("odd").alias("own"))
-    through = F.sum("own").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    carried = splits.select(*_SPLIT, (through - F.col("own")).alias("before"))
+    in_file = Window.partitionBy("file_path")
+    before = F.sum("own").over(in_file.orderBy("file_block_start")) - F.col("own")
+    in_all = F.sum("own").over(in_file)
+    carried = splits.select(*_SPLIT, before.alias("before"), in_all.alias("in_all"))
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
     return lines.join(carried, _SPLIT).withColumns(
         {

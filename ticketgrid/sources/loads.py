@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from ticketgrid.operators.relational import latest_per_key, lookup_join
 from ticketgrid.schemas import Dataset
 from ticketgrid.sources.csv_files import read_written_csv, write_csv
-from ticketgrid.sources.files import last_matching_path, matching_paths
+from ticketgrid.sources.files import MARK_COMPLETE, last_matching_path, matching_paths
 
-_SNAPSHOT = "snapshot."
+# No caller can give a load this name.
+_SNAPSHOT = "@snapshot"
 
 
 class Load(NamedTuple):
@@ -44,8 +45,10 @@ def _new_load(spark: SparkSession, table: str, name: str) -> Load | None:
     """Where to write a load, or ``None`` if one of that name is complete already."""
     if not re.fullmatch(r"[\w.-]+", name):
         raise ValueError(f"a load is named with letters, digits, '.', '_' and '-', got {name!r}")
-    if finished_loads(spark, table, name):
-        return None
+    return None if finished_loads(spark, table, name) else _next_load(spark, table, name)
+
+
+def _next_load(spark: SparkSession, table: str, name: str) -> Load:
     last_begun = last_matching_path(spark, f"{table}/load=*")
     number = _load_at(last_begun).number + 1 if last_begun else 0
     return Load(number, name, f"{table}/load={number:010d}-{name}")
@@ -80,7 +83,7 @@ class AppendTable:
         if self.format == "csv":
             write_csv(rows.withColumnsRenamed(self.layout.csv_headers), load.path, mode="error")
         else:
-            rows.write.parquet(load.path)
+            rows.write.options(**MARK_COMPLETE).parquet(load.path)
         return True
 
     def has(self, name: str) -> bool:
@@ -112,11 +115,9 @@ class KeyedTable:
     def upsert(self, name: str, rows: DataFrame) -> bool:
         """Merge the rows in as a load, unless that name is there. Returns whether it wrote."""
         load = _new_load(self.spark, self.path, name)
-        if load is None:
-            return False
-        rows = rows.select(*self.layout.columns)
-        rows.withColumn("load_number", F.lit(load.number).cast("bigint")).write.parquet(load.path)
-        return True
+        if load is not None:
+            self._write(load, rows)
+        return load is not None
 
     def is_empty(self) -> bool:
         """Whether nothing has been loaded yet."""
@@ -127,14 +128,14 @@ class KeyedTable:
         loads = self._live_loads()
         if len(loads) <= 1:
             return _read_parquet(self.spark, loads, self.layout)
-        if self.version:
-            rows = _read_parquet(self.spark, loads, self.layout)
-            return latest_per_key(rows, self.keys, self.version)
         # The first load is the bulk of the table. While the others are small, it isn't shuffled.
         first, later = self._numbered_rows(loads[:1]), self._numbered_rows(loads[1:])
-        if len(loads) > 2:
-            later = latest_per_key(later, self.keys, ["load_number"])
-        kept = lookup_join(first, later.select(*self.keys), self.keys, "left_anti")
+        written_again = later.select(*self.keys)
+        kept = lookup_join(first, written_again, self.keys, "left_anti")
+        if self.version:
+            later = later.unionByName(lookup_join(first, written_again, self.keys, "left_semi"))
+        if self.version or len(loads) > 2:
+            later = latest_per_key(later, self.keys, self.version or ["load_number"])
         return kept.unionByName(later).select(*self.layout.columns)
 
     def read_changes(self, name: str) -> DataFrame:
@@ -168,15 +169,18 @@ class KeyedTable:
 
         Run it while nothing else writes to the table. Older loads stay where they are.
         """
-        loads = self._live_loads()
-        if len(loads) > 1:
-            self.upsert(f"{_SNAPSHOT}{loads[-1].number}", self.read())
+        if len(self._live_loads()) > 1:
+            self._write(_next_load(self.spark, self.path, _SNAPSHOT), self.read())
+
+    def _write(self, load: Load, rows: DataFrame) -> None:
+        number = F.lit(load.number).cast("bigint").alias("load_number")
+        rows.select(*self.layout.columns, number).write.options(**MARK_COMPLETE).parquet(load.path)
 
     def _live_loads(self, through: Load | None = None) -> list[Load]:
         loads = finished_loads(self.spark, self.path)
         if through is not None:
             loads = [load for load in loads if load.number < through.number] + [through]
-        snapshots = [at for at, load in enumerate(loads) if load.name.startswith(_SNAPSHOT)]
+        snapshots = [at for at, load in enumerate(loads) if load.name == _SNAPSHOT]
         return loads[max(snapshots, default=0) :]
 
     def _numbered_rows(self, loads: Sequence[Load]) -> DataFrame:

@@ -7,7 +7,7 @@ from ticketgrid.functions.tags import parse_list_text
 from ticketgrid.runtime import fills_cluster
 from ticketgrid.schemas import Dataset
 from ticketgrid.sources.csv_files import read_csv
-from ticketgrid.sources.files import is_parquet
+from ticketgrid.sources.files import MARK_COMPLETE, is_parquet
 from ticketgrid.sources.loads import finished_loads
 
 Source = DataFrame | str
@@ -85,5 +85,5 @@ def read_stream(
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Overwrite a Parquet table with the rows, and return them as read from it."""
-    rows.write.parquet(folder, mode="overwrite")
+    rows.write.options(**MARK_COMPLETE).parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

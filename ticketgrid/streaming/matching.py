@@ -13,7 +13,7 @@ from ticketgrid.operators.context import air_readings
 from ticketgrid.operators.relational import union_all
 from ticketgrid.schemas import AIR_LOG, CELL_DAY, STAGED_TICKETS, TICKET_COLUMNS, Dataset
 from ticketgrid.sources.files import is_complete
-from ticketgrid.sources.tables import read_stream
+from ticketgrid.sources.tables import read_stream, write_table
 from ticketgrid.streaming.runner import RunningJob, start
 
 
@@ -35,7 +35,7 @@ def start_matching_air(
     if not is_complete(spark, crowded_path):
         tickets_so_far = _so_far(spark, tickets_path, STAGED_TICKETS)
         found = _crowded_days(tickets_so_far, _so_far(spark, air_log_path, AIR_LOG), slice_size)
-        found.write.parquet(crowded_path, mode="overwrite")
+        write_table(found, crowded_path)
     crowded = spark.read.parquet(crowded_path)
 
     tickets = read_stream(spark, tickets_path, STAGED_TICKETS, files_per_batch)
