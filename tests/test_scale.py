@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import holidays
 from tests.compare import assert_same_rows
 from ticketgrid.config import KEEP_EVERY_TICKET, Period
+from ticketgrid.models import volume
 from ticketgrid.operators import cleaning, context, enrichment, feeds, relational
 from ticketgrid.operators.cells import ticket_cells
 from ticketgrid.queries import inputs
@@ -40,6 +41,7 @@ def data_dir(data_root, configure) -> str:
 def skewed(spark, configure) -> DataFrame:
     """Rows of which a third share a cell and date, in a session where no side counts as small."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "64")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
@@ -66,6 +68,13 @@ def test_enrichment_has_only_equi_joins_and_scans_each_table_once(spark, data_di
     assert plan.count("FileScan") == 4
 
 
+def test_scoring_a_model_has_only_equi_joins(spark, data_dir, tmp_path):
+    tables = load(spark, data_dir, STAGED_TICKETS), *inputs.context(data_dir).read(spark)
+    panel = enrichment.cell_day_panel(*tables).checkpoint()
+    volume.train(panel, str(tmp_path))
+    assert not re.search("NestedLoop|Cartesian", plan_of(volume.predict(panel, str(tmp_path))))
+
+
 def test_a_backfill_pushes_its_dates_into_every_large_scan(spark, data_dir):
     tables = load(spark, data_dir, STAGED_TICKETS), *inputs.context(data_dir).read(spark)
     day = tables[0].first().date

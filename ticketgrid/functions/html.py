@@ -34,9 +34,9 @@ def _element(name: str, ends_at: str) -> str:
 
 
 def first_table(page: Column) -> Column:
-    """The markup of a page's first table, null if it has none."""
+    """The markup of a page's first table, empty if it has none."""
     visible = F.regexp_replace(page, _INVISIBLE, "<!>")
-    return F.regexp_substr(visible, F.lit(_element("table", "/table")))
+    return F.regexp_extract(visible, _element("table", "/table"), 0)
 
 
 def table_rows(table: Column) -> Column:

@@ -7,54 +7,59 @@ whose variance is estimated from the factor itself (empirical Bayes; Marshall, 1
 that shows only noise has no effect, and there is nothing to tune and no randomness.
 
 Fitting is one aggregation per factor and scoring one join. A factor may have as many levels as
-there are cells, which a coefficient vector held in one process could not.
+there are cells, which a coefficient vector held in one process could not. Targets must be few, as
+their base rates and prior variances become literals.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketgrid.operators.relational import lookup_join
 from ticketgrid.sources.tables import write_table
 
+MAX_TARGETS = 1_000
+
 # The columns that make up a level of each named factor, in the order of fitting.
 Factors = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
 class RateModel:
-    """Each target's ``base_rate``, and per factor a table of each level's ``multiplier``."""
+    """The base rate of a row's target, and per factor a table of each level's ``multiplier``."""
 
-    base: DataFrame
+    base_rate: Column
     multipliers: tuple[DataFrame, ...] = ()
 
     @classmethod
     def fit(cls, counts: DataFrame, factors: Factors, path: str) -> Self:
         """Fit to rows of ``target``, levels, ``events`` and ``exposure``, and save at `path`."""
         totals = [F.sum(column).alias(column) for column in ("events", "exposure")]
-        base_rate = "(events + 1) / (exposure + 2) AS base_rate"
-        base = counts.groupBy("target").agg(*totals).selectExpr("target", base_rate)
-        model, fitted = cls(write_table(base, f"{path}/base")), ["target"]
+        base = write_table(counts.groupBy("target").agg(*totals), f"{path}/base")
+        model, fitted = cls(_base_rate(base)), ["target"]
         for name, columns in factors.items():
             fitted += columns
             rated = model.score(counts.groupBy(*fitted).agg(*totals))
-            table = write_table(_multipliers(rated, columns), f"{path}/{name}")
-            model = cls(model.base, (*model.multipliers, table))
+            levels = rated.groupBy("target", *columns).agg(
+                F.sum("events").alias("observed"),
+                F.sum(F.col("exposure") * F.col("rate")).alias("expected"),
+            )
+            multipliers = _multipliers(write_table(levels, f"{path}/{name}"))
+            model = cls(model.base_rate, (*model.multipliers, multipliers))
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, factors: Factors, path: str) -> Self:
         """The model that `fit` saved."""
-        base, *multipliers = (spark.read.parquet(f"{path}/{name}") for name in ["base", *factors])
-        return cls(base, tuple(multipliers))
+        base, *levels = (spark.read.parquet(f"{path}/{name}") for name in ["base", *factors])
+        return cls(_base_rate(base), tuple(map(_multipliers, levels)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``base_rate`` and ``rate``. A level that training never saw has no effect."""
-        rated = rows.join(self.base, "target", "left").fillna(0.5, ["base_rate"])
-        rated = rated.withColumn("rate", F.col("base_rate"))
+        rated = rows.withColumn("base_rate", self.base_rate).withColumn("rate", F.col("base_rate"))
         for table in self.multipliers:
             matched = rated.join(table, table.drop("multiplier").columns, "left")
             rate = F.col("rate") * F.coalesce("multiplier", F.lit(1.0))
@@ -62,15 +67,24 @@ class RateModel:
         return rated
 
 
-def _multipliers(rated: DataFrame, columns: Sequence[str]) -> DataFrame:
-    observed, expected, variance = F.col("observed"), F.col("expected"), F.col("variance")
-    levels = rated.groupBy("target", *columns).agg(
-        F.sum("events").alias("observed"),
-        F.sum(F.col("exposure") * F.col("rate")).alias("expected"),
-    )
+def _base_rate(totals: DataFrame) -> Column:
+    smoothed = totals.select("target", (F.col("events") + 1) / (F.col("exposure") + 2))
+    return F.coalesce(_by_target(smoothed), F.lit(1 / 2))
+
+
+def _multipliers(levels: DataFrame) -> DataFrame:
+    observed, expected = F.col("observed"), F.col("expected")
     # Chance alone adds about 1 per level to the sum; what exceeds that is real variation.
     excess = F.sum((observed - expected) ** 2 / expected - 1) / F.sum(expected)
-    priors = levels.groupBy("target").agg(F.greatest(excess, F.lit(0.0)).alias("variance"))
+    variance = _by_target(levels.groupBy("target").agg(F.greatest(excess, F.lit(0.0))))
     multiplier = (1 + variance * observed) / (1 + variance * expected)
-    shrunk = lookup_join(levels, priors, ["target"], "inner")
-    return shrunk.select("target", *columns, multiplier.alias("multiplier"))
+    return levels.withColumn("multiplier", multiplier).drop("observed", "expected")
+
+
+def _by_target(numbers: DataFrame) -> Column:
+    """A row's number, looked up by its ``target`` in a literal copy of a two-column table."""
+    pairs = numbers.limit(MAX_TARGETS + 1).collect()
+    if len(pairs) > MAX_TARGETS:
+        raise ValueError(f"a rate model has at most {MAX_TARGETS} targets")
+    lookup = F.from_json(F.lit(json.dumps(dict(pairs))), "map<string, double>")
+    return F.try_element_at(lookup, F.col("target"))

@@ -37,10 +37,10 @@ def train_and_evaluate(panel: DataFrame, path: str) -> JobResult:
     panel = checkpoint(panel)
     training = panel.where(~is_held_out())
     rated = train(training, path).score(_inputs(panel.where(is_held_out())))
-    compared = rated.withColumn("mean", training.agg(F.avg("n_tickets")).scalar())
-    errors = [F.avg((F.col(guess) - F.col("n_tickets")) ** 2) for guess in ("rate", "mean")]
+    days = checkpoint(rated.select(*CELL_DAY, "n_tickets", F.col("rate").alias("predicted")))
+    compared = days.withColumn("mean", training.agg(F.avg("n_tickets")).scalar())
+    errors = [F.avg((F.col(guess) - F.col("n_tickets")) ** 2) for guess in ("predicted", "mean")]
     error, baseline = compared.agg(*errors).first()
-    days = rated.select(*CELL_DAY, "n_tickets", F.col("rate").alias("predicted"))
     return finished("volume model", days, squared_error=error, baseline_squared_error=baseline)
 
 

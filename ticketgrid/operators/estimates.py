@@ -70,6 +70,7 @@ def hot_cells(points: DataFrame, min_share: float = 0.01) -> DataFrame:
     sketch = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), at_most)
     cell = F.split("item", ",").cast("array<double>")
+    # Grouping by a constant gives no row when there are no points, and so no empty sketch.
     return (
         groups.groupBy(F.lit(True).alias("any"))
         .agg(sketch.alias("sketch"), F.sum("n").alias("n"))

@@ -52,7 +52,7 @@ def read_year_pages(pages: DataFrame, first_year: int, last_year: int) -> DataFr
     problem = (
         F.when(status.isNull(), "no_answer")
         .when(status != 200, "bad_status")
-        .when(F.isnull("table"), "no_table")
+        .when(F.isnull("table") | (F.col("table") == ""), "no_table")
     )
     rows = F.transform(table_rows(F.col("table")), row_cells)
     listed = F.filter(rows, lambda cells, row_no: (row_no > 0) & (F.size(cells) >= _MIN_CELLS))

@@ -135,7 +135,7 @@ def scrape_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_calendar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the places and years to fetch again, since without a page no week is a holiday week."""
-    return missing_pages(load(spark, data_dir, HOLIDAY_PAGES), *CALENDAR_YEARS)
+    return missing_pages(load_to_parse(spark, data_dir, HOLIDAY_PAGES), *CALENDAR_YEARS)
 
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The logs take twenty times their file size in memory. So broadcast by file size only what is
+    # tiny, and leave the rest to adaptive execution, which goes by measured sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Rows compress tenfold in a shuffle, so even a small partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A consumer's micro-batch alone compiles more classes than the default cache of 100 holds.
