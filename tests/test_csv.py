@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import ROAD, data_files, deliver, frame, jan, tickets
+from tests.builders import ROAD, air_log, data_files, deliver, frame, jan, reading, tickets
 from tests.compare import assert_same_rows, sql_over
 from ticketgrid.operators import exports
 from ticketgrid.operators.context import cell_days
@@ -31,7 +31,7 @@ from ticketgrid.sources.csv_files import write_csv
 from ticketgrid.sources.tables import read_table
 
 HEADER = ",".join(EXPORT_FIELDS)
-AWKWARD = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "a", "ถ", "😀", "null"]
+AWKWARD = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "a", "ถ", "😀", "null", "\0"]
 texts = st.lists(st.sampled_from(AWKWARD), max_size=5).map("".join)
 
 
@@ -76,6 +76,8 @@ def test_a_log_without_positions_is_ordered_by_its_lines(spark, tmp_path, config
     lines = [f"2024-01-05,{value},13.75,100.5\n" for value in range(100, 0, -1)]
     (tmp_path / "pm25.csv").write_text("date,pm2_5,rounded_lat,rounded_lon\n" + "".join(lines))
     assert cell_days(air_log=read_table(spark, str(tmp_path), AIR_LOG)).first().pm2_5 == 1
+    given = air_log(reading(jan(5), 2.0), reading(jan(5), 1.0)).drop("append_seq")
+    assert cell_days(air_log=read_table(spark, given, AIR_LOG)).first().pm2_5 == 1
 
 
 @pytest.mark.parametrize("large_from", [10, 10_000])
@@ -107,12 +109,13 @@ def test_the_records_of_a_long_delivery_are_dealt_out_to_several_tasks(configure
 
 def test_a_folder_is_ingested_and_malformed_records_are_kept(spark, tmp_path):
     bad = {"2,short": "field_count", "3" + "," * 10: "field_count", "1.5" + "," * 9: "bad_id"}
+    bad["4" + "," * 30_000] = "field_count"
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text("\n".join([HEADER, '1,,5" pipe' + "," * 7, "", *bad]))
     (tmp_path / "in/b.csv").write_text(HEADER)
     result = ingest_exports(spark, f"{tmp_path}/in", f"{tmp_path}/raw", f"{tmp_path}/bad")
     assert_same_rows(result.rows, [("a.csv", 1, None, '5" pipe', *[None] * 7)])
-    assert result.figures == {"malformed_records": 3}
+    assert result.figures == {"malformed_records": 4}
     expected = [("a.csv", fault, record) for record, fault in bad.items()]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bad"), expected)
 

@@ -45,21 +45,27 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(records: DataFrame, escape: str = '"') -> DataFrame:
+def parse_records(records: DataFrame) -> DataFrame:
     """Add the ten ticket fields of each ``record`` by position, and its ``fault``, if any.
 
     The fault is 'field_count' unless there are exactly ten fields, and 'bad_id' unless the first
     is an integer. A faulty record still fills the fields it can. Empty fields are null.
+
+    Unlike ``from_csv``, this alters no character and cannot fail, whatever a record holds.
     """
-    options = {"escape": escape, "columnNameOfCorruptRecord": "misfit"}
-    parsed = computed_once(records, "fields", F.from_csv("record", _FIELDS_AS_TEXT, options))
-    fault = F.when(F.isnotnull("misfit"), "field_count").when(F.isnull("ticket_id"), "bad_id")
-    return (
-        parsed.select(*records.columns, "fields.*")
-        .withColumn("ticket_id", _integer(F.col("ticket_id")))
-        .withColumn("fault", fault)
-        .drop("misfit")
-    )
+    written = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
+    split = computed_once(records, "fields", F.transform(written, _unquoted))
+    fields = [f"get(fields, {at}) AS `{name}`" for at, name in enumerate(EXPORT_FIELDS)]
+    misfit = f"size(fields) != {len(EXPORT_FIELDS)} AS misfit"
+    return _with_fault(split.selectExpr(*records.columns, *fields, misfit))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Like `parse_records`, but splitting each line as Spark's default CSV options do."""
+    options = {"columnNameOfCorruptRecord": "misfit"}
+    split = computed_once(lines, "fields", F.from_csv("record", _FIELDS_AS_TEXT, options))
+    fields = split.select(*lines.columns, "fields.*")
+    return _with_fault(fields.withColumn("misfit", F.isnotnull("misfit")))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -72,5 +78,14 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("fault")).select("file_name", "fault", "record")
 
 
-def _integer(text: Column) -> Column:
-    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint"))
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(~field.isin("", '""'), F.when(is_quoted, inside).otherwise(field))
+
+
+def _with_fault(fields: DataFrame) -> DataFrame:
+    text = F.col("ticket_id")
+    integer = F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint"))
+    fault = F.when(F.col("misfit"), "field_count").when(F.isnull("ticket_id"), "bad_id")
+    return fields.withColumn("ticket_id", integer).withColumn("fault", fault).drop("misfit")

@@ -38,7 +38,8 @@ def tag_shares(features: DataFrame, rain_band: int = 5, air_band: int = 10) -> D
     """The share of tickets that hold each tag, in each band of rainfall and of PM2.5."""
 
     def band(measure: str, column: str, width: int) -> Column:
-        return F.struct(F.lit(measure), (F.floor(F.col(column) / width) * width).cast("int"))
+        start = F.floor(F.col(column) / width) * float(width)
+        return F.struct(F.lit(measure), start.try_cast("int"))
 
     bands = [band("rain", "avg_precipitation_7days", rain_band), band("pm25", "pm2_5", air_band)]
     # Every ticket also counts under a null tag, which gives the band's size in the same pass.

@@ -10,7 +10,8 @@ from ticketgrid.sources.csv_records import is_large, large_file_records
 from ticketgrid.sources.files import MARK_COMPLETE
 
 # Quotes are doubled and a backslash is ordinary text, as in RFC 4180.
-_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": "true", "encoding": "UTF-8", **_QUOTING}
 
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -82,7 +83,7 @@ def read_csv(spark: SparkSession, paths: list[str], dataset: Dataset) -> DataFra
 
 def _parse_below_header(records: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     def fields(columns: Mapping[str, str]) -> Column:
-        return F.from_csv("record", _flat_schema(columns), {"escape": _DIALECT["escape"]})
+        return F.from_csv("record", _flat_schema(columns), _QUOTING)
 
     expected = F.struct(*[F.lit(name).alias(name) for name in kinds])
     other_header = F.col("is_header") & (fields(dict.fromkeys(kinds, "string")) != expected)

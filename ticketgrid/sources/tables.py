@@ -34,7 +34,8 @@ def read_table(
 ) -> DataFrame:
     """The dataset's rows with their declared types. Columns it doesn't know pass through.
 
-    A path is read as Parquet if that is what it holds, and as headed CSV otherwise.
+    A path is read as Parquet if that is what it holds, and as headed CSV otherwise. A log without
+    ``append_seq`` counts as appended in the order of its rows, and of its files' names.
 
     Text compresses so well that one split can hold minutes of parsing. With `spread`, files that
     give fewer splits than there are cores are dealt out to all cores. Larger ones aren't shuffled.
@@ -46,17 +47,23 @@ def read_table(
         declared = dataset.columns.get(name, found)
         if (found, declared) == ("string", "array<string>"):
             converted[name] = parse_list_text(F.col(name))
-        elif found != declared and name != "append_seq":
+        elif found != declared and not found.startswith("struct"):
             converted[name] = F.col(name).try_cast(declared)
+    if _lacks_positions(rows, dataset):
+        converted["append_seq"] = F.monotonically_increasing_id()
     return rows.withColumns(converted) if converted else rows
 
 
+def _lacks_positions(rows: DataFrame, dataset: Dataset) -> bool:
+    return "append_seq" in dataset.columns and "append_seq" not in rows.columns
+
+
 def _read_path(spark: SparkSession, path: str, dataset: Dataset, spread: bool) -> DataFrame:
     paths = [load.path for load in finished_loads(spark, path)] or [path]
     parquet = is_parquet(spark, paths[0])
     rows = spark.read.parquet(*paths) if parquet else read_csv(spark, paths, dataset)
-    if "append_seq" in dataset.columns and "append_seq" not in rows.columns:
-        # A log without positions was appended in the order of its file names and lines.
+    if _lacks_positions(rows, dataset):
+        # Positions are only ever compared, so a struct serves as well as a number.
         order = ("_metadata.file_path", "_metadata.file_block_start")
         rows = rows.withColumn("append_seq", F.struct(*order, F.monotonically_increasing_id()))
     if spread and not fills_cluster(rows):
