@@ -27,7 +27,7 @@ from ticketgrid.schemas import (
     TICKETS,
 )
 from ticketgrid.sources import csv_records
-from ticketgrid.sources.csv_files import write_csv
+from ticketgrid.sources.csv_files import read_undeclared_csv, write_csv
 from ticketgrid.sources.tables import read_table
 
 HEADER = ",".join(EXPORT_FIELDS)
@@ -71,6 +71,12 @@ def test_columns_are_matched_by_heading(spark, tmp_path):
     assert_same_rows(log, [(1.5, 13.75, "x", None, jan(5))])
 
 
+def test_a_file_without_a_declared_schema_is_typed_on_request(spark, tmp_path):
+    rows = tickets({}).drop("type_array")
+    write_csv(rows, str(tmp_path))
+    assert read_undeclared_csv(spark, str(tmp_path), infer=True).dtypes == rows.dtypes
+
+
 def test_a_log_without_positions_is_ordered_by_its_lines(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "500")
     lines = [f"2024-01-05,{value},13.75,100.5\n" for value in range(100, 0, -1)]
@@ -134,6 +140,14 @@ def test_a_large_file_is_read_in_splits(spark, tmp_path, monkeypatch, configure,
     assert_same_rows(ingested.rows.drop("file_name"), large + small)
 
 
+def test_only_ingestion_keeps_a_quoted_crlf_of_a_small_crlf_file(spark, tmp_path):
+    file = tmp_path / "a.csv"
+    file.write_bytes(csv_text([(1, None, "a\r\nb", *[None] * 7)], "\r\n").encode())
+    ingested = ingest_exports(spark, str(file), f"{tmp_path}/raw", f"{tmp_path}/bad")
+    assert ingested.rows.first().remark == "a\r\nb"
+    assert read_table(spark, str(file), TICKETS).first().remark == "a\nb"
+
+
 @pytest.mark.parametrize("names", [['5" day', '6" day'], ['"A', "B"], ['"A', '"B"', 'C"']])
 def test_a_stray_quote_in_a_large_file_stops_the_read(spark, tmp_path, monkeypatch, names):
     monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 10)

@@ -31,7 +31,7 @@ from ticketgrid.schemas import (
 )
 from ticketgrid.sources.csv_files import write_csv
 from ticketgrid.sources.loads import KeyedTable
-from ticketgrid.sources.tables import Source, read_table, write_table
+from ticketgrid.sources.tables import Source, read_table, read_tables, write_table
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,10 @@ class Context:
     rain_log: Source
     air_log: Source
 
-    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def read(self, spark: SparkSession) -> list[DataFrame]:
         """The three tables, in the order in which the enrichment operators take them."""
-        return (
-            read_table(spark, self.holidays, HOLIDAYS),
-            read_table(spark, self.rain_log, RAIN_LOG),
-            read_table(spark, self.air_log, AIR_LOG),
+        return read_tables(
+            spark, (self.holidays, HOLIDAYS), (self.rain_log, RAIN_LOG), (self.air_log, AIR_LOG)
         )
 
     def before(self, spark: SparkSession, day: date) -> "Context":

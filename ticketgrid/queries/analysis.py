@@ -9,7 +9,7 @@ from ticketgrid.operators.cleaning import with_coordinates
 from ticketgrid.operators.enrichment import cell_day_panel
 from ticketgrid.operators.feeds import hourly_air
 from ticketgrid.queries import inputs
-from ticketgrid.queries.inputs import load, load_to_parse
+from ticketgrid.queries.inputs import load, load_all, load_to_parse
 from ticketgrid.runtime import scratch_path
 from ticketgrid.schemas import (
     AIR_LOG,
@@ -61,13 +61,13 @@ def tag_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_week_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each complaint type's tickets per day in holiday weeks and in other weeks."""
-    tickets, holidays = load(spark, data_dir, STAGED_TICKETS), load(spark, data_dir, HOLIDAYS)
+    tickets, holidays = load_all(spark, data_dir, STAGED_TICKETS, HOLIDAYS)
     return reports.holiday_effect(tickets, holidays)
 
 
 def coarse_grid_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll tickets, rainfall and PM2.5 up to 0.1-degree cells by day, for regional maps."""
-    tables = (load(spark, data_dir, dataset) for dataset in (STAGED_TICKETS, RAIN_LOG, AIR_LOG))
+    tables = load_all(spark, data_dir, STAGED_TICKETS, RAIN_LOG, AIR_LOG)
     return context.coarse_grid(*tables)
 
 

@@ -18,6 +18,7 @@ from ticketgrid.queries.inputs import (
     allowed_tags,
     cell_topic,
     load,
+    load_all,
     load_to_parse,
     recorded,
     table_path,
@@ -45,7 +46,7 @@ def publish_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unfetched_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the ticket cells for which a feed has never been collected."""
-    tables = (load(spark, data_dir, dataset) for dataset in (STAGED_TICKETS, RAIN_LOG, AIR_LOG))
+    tables = load_all(spark, data_dir, STAGED_TICKETS, RAIN_LOG, AIR_LOG)
     topic = FolderTopic(scratch_path(spark, "topic"))
     return jobs.publish_unfetched_cells(spark, *tables, topic).rows
 

@@ -11,7 +11,7 @@ from ticketgrid.operators import air_fill, context, enrichment
 from ticketgrid.operators.holidays import in_holiday_weeks, with_holiday_flag
 from ticketgrid.plans import features as jobs
 from ticketgrid.queries import inputs
-from ticketgrid.queries.inputs import load
+from ticketgrid.queries.inputs import load, load_all
 from ticketgrid.runtime import scratch_path
 from ticketgrid.schemas import AIR_LOG, HOLIDAYS, RAIN_LOG, STAGED_TICKETS, TICKETS
 from ticketgrid.sources.csv_files import stringify_arrays
@@ -38,7 +38,7 @@ def enrich_keep_all_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per district the tickets that enrichment merges, drops or fills with zeros."""
-    tables = (load(spark, data_dir, dataset) for dataset in (STAGED_TICKETS, RAIN_LOG, AIR_LOG))
+    tables = load_all(spark, data_dir, STAGED_TICKETS, RAIN_LOG, AIR_LOG)
     return enrichment.funnel(*tables)
 
 
@@ -49,7 +49,7 @@ def collapse_duplicate_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_week_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each clean ticket whose week has a holiday, by Sunday-to-Saturday and by ISO weeks."""
-    tickets, holidays = load(spark, data_dir, STAGED_TICKETS), load(spark, data_dir, HOLIDAYS)
+    tickets, holidays = load_all(spark, data_dir, STAGED_TICKETS, HOLIDAYS)
     weekly = tickets.withColumn("week_start", week_start(F.col("date")))
     flagged = with_holiday_flag(weekly, holidays)
     return with_holiday_flag(flagged, holidays, "iso", "holiday_iso_week")
@@ -57,24 +57,24 @@ def holiday_week_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_week_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the clean tickets reported in a week with a holiday."""
-    return in_holiday_weeks(load(spark, data_dir, STAGED_TICKETS), load(spark, data_dir, HOLIDAYS))
+    return in_holiday_weeks(*load_all(spark, data_dir, STAGED_TICKETS, HOLIDAYS))
 
 
 def rain_lookback_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rain readings behind the trailing mean of each ticket cell and date."""
-    tickets, rain_log = load(spark, data_dir, STAGED_TICKETS), load(spark, data_dir, RAIN_LOG)
+    tickets, rain_log = load_all(spark, data_dir, STAGED_TICKETS, RAIN_LOG)
     return context.rain_lookback_pairs(tickets, rain_log)
 
 
 def trailing_rain_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the rain before each ticket cell and date, looking back 7, 30 and 90 days."""
-    tickets, rain_log = load(spark, data_dir, STAGED_TICKETS), load(spark, data_dir, RAIN_LOG)
+    tickets, rain_log = load_all(spark, data_dir, STAGED_TICKETS, RAIN_LOG)
     return context.trailing_rain_means(tickets, rain_log)
 
 
 def fill_air_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate PM2.5 from nearby cells where tickets have none, in place of dropping them."""
-    tickets, air_log = load(spark, data_dir, STAGED_TICKETS), load(spark, data_dir, AIR_LOG)
+    tickets, air_log = load_all(spark, data_dir, STAGED_TICKETS, AIR_LOG)
     return air_fill.fill_from_neighbours(tickets, air_log)
 
 

@@ -16,7 +16,7 @@ from ticketgrid.schemas import (
     Dataset,
 )
 from ticketgrid.sources.services import RecordedService
-from ticketgrid.sources.tables import read_stream, read_table
+from ticketgrid.sources.tables import read_stream, read_table, read_tables
 from ticketgrid.sources.topics import FolderTopic
 
 
@@ -30,6 +30,11 @@ def load(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     return read_table(spark, table_path(data_dir, dataset), dataset)
 
 
+def load_all(spark: SparkSession, data_dir: str, *datasets: Dataset) -> list[DataFrame]:
+    """Several datasets as tables."""
+    return read_tables(spark, *[(table_path(data_dir, dataset), dataset) for dataset in datasets])
+
+
 def load_to_parse(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """A dataset as a table that keeps every core busy, for work that is costly per row."""
     return read_table(spark, table_path(data_dir, dataset), dataset, spread=True)
@@ -64,5 +69,5 @@ def recorded(
     spark: SparkSession, data_dir: str, *feeds: Feed, replay: bool = False
 ) -> RecordedService:
     """A service that answers the feeds from their recorded responses."""
-    responses = {feed.name: load(spark, data_dir, feed.responses) for feed in feeds}
-    return RecordedService(responses, replay)
+    tables = load_all(spark, data_dir, *[feed.responses for feed in feeds])
+    return RecordedService({feed.name: table for feed, table in zip(feeds, tables)}, replay)

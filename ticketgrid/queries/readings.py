@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketgrid.operators import feeds, logs
 from ticketgrid.plans import readings as jobs
-from ticketgrid.queries.inputs import load, load_to_parse, table_path
+from ticketgrid.queries.inputs import load, load_all, load_to_parse, table_path
 from ticketgrid.runtime import scratch_path
 from ticketgrid.schemas import AIR_LOG, AIR_RESPONSES, RAIN_LOG, RAIN_RESPONSES, READING_CACHE
 from ticketgrid.sources.tables import write_table
@@ -48,7 +48,7 @@ def compact_reading_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_reading_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the date ranges that each logged cell still lacks, as the refetches to make."""
-    return logs.missing_ranges(load(spark, data_dir, RAIN_LOG), load(spark, data_dir, AIR_LOG))
+    return logs.missing_ranges(*load_all(spark, data_dir, RAIN_LOG, AIR_LOG))
 
 
 def append_new_rain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def append_new_rain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_reading_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both logs into a keyed store started from the cache, and show each key's change."""
-    rain_log, air_log = load(spark, data_dir, RAIN_LOG), load(spark, data_dir, AIR_LOG)
+    rain_log, air_log = load_all(spark, data_dir, RAIN_LOG, AIR_LOG)
     cache, store = load(spark, data_dir, READING_CACHE), scratch_path(spark, "store")
     return jobs.upsert_logs(spark, rain_log, air_log, store, "logs", cache).rows
 

@@ -56,11 +56,14 @@ def read_written_csv(spark: SparkSession, paths: list[str], layout: Dataset) ->
     return reader.csv(paths, schema=_flat_schema(layout.columns))
 
 
-def read_csv_as_text(
-    spark: SparkSession, paths: str | list[str], *, multiline: bool = True
+def read_undeclared_csv(
+    spark: SparkSession, paths: str | list[str], *, multiline: bool = True, infer: bool = False
 ) -> DataFrame:
-    """Read CSV without a schema: columns are named by the header and hold text, null if empty."""
-    return spark.read.options(**_DIALECT, multiLine=multiline).csv(paths)
+    """Read CSV without a schema: columns are named by the header and hold text, null if empty.
+
+    With `infer`, Spark gives them types instead, which costs a scan of its own.
+    """
+    return spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=infer).csv(paths)
 
 
 def read_csv(spark: SparkSession, paths: list[str], dataset: Dataset) -> DataFrame:
@@ -69,9 +72,11 @@ def read_csv(spark: SparkSession, paths: list[str], dataset: Dataset) -> DataFra
     Unknown columns and arrays come as text. A value that doesn't fit its type is null. A file with
     another header than the first stops the read, where it would otherwise shift columns. A large
     file is read by many tasks, even if its records may span lines.
+
+    In a small file whose records end in CRLF, Spark's reader turns a quoted CRLF into LF.
     """
     names = {heading: name for name, heading in dataset.csv_headers.items()}
-    headings = read_csv_as_text(spark, paths, multiline=dataset.free_text).columns
+    headings = read_undeclared_csv(spark, paths, multiline=dataset.free_text).columns
     kinds = {name: dataset.columns.get(names.get(name, name), "string") for name in headings}
     reader = spark.read.options(**_DIALECT, multiLine=dataset.free_text, enforceSchema=False)
     rows = reader.csv(paths, schema=_flat_schema(kinds))

@@ -1,10 +1,12 @@
 """Opening a dataset from a DataFrame, a Parquet table or headed CSV, as a batch or a stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.functions.tags import parse_list_text
-from ticketgrid.runtime import fills_cluster
+from ticketgrid.runtime import concurrently, fills_cluster
 from ticketgrid.schemas import Dataset
 from ticketgrid.sources.csv_files import read_csv
 from ticketgrid.sources.files import MARK_COMPLETE, is_parquet
@@ -54,6 +56,11 @@ def read_table(
     return rows.withColumns(converted) if converted else rows
 
 
+def read_tables(spark: SparkSession, *sources: tuple[Source, Dataset]) -> list[DataFrame]:
+    """`read_table` for several sources side by side, as each waits on listings and a footer."""
+    return concurrently(spark, *[partial(read_table, spark, *source) for source in sources])
+
+
 def _lacks_positions(rows: DataFrame, dataset: Dataset) -> bool:
     return "append_seq" in dataset.columns and "append_seq" not in rows.columns
 

@@ -16,6 +16,9 @@ from ticketgrid.sources.files import is_complete
 from ticketgrid.sources.tables import read_stream, write_table
 from ticketgrid.streaming.runner import RunningJob, start
 
+# Slices grow with the input so that no more cell-days than this fill one, few enough to broadcast.
+_MOST_CROWDED_DAYS = 50_000
+
 
 def start_matching_air(
     spark: SparkSession,
@@ -28,7 +31,8 @@ def start_matching_air(
 ) -> RunningJob:
     """Append to ``FOLDER/pairs`` each clean ticket with each reading of its cell and date.
 
-    A cell-day is crowded if it has `slice_size` rows on a side when the job first starts.
+    A cell-day is crowded if one side fills a slice, of at least `slice_size` rows, with the files
+    that are there when the job first starts.
     """
     crowded_path = f"{folder}/crowded_days"
     # The slices are part of the state's keys, so they are settled once and kept across restarts.
@@ -57,6 +61,7 @@ def _so_far(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
 
 
 def _crowded_days(tickets: DataFrame, air_log: DataFrame, slice_size: int) -> DataFrame:
+    slice_size = max(slice_size, (tickets.count() + air_log.count()) // _MOST_CROWDED_DAYS + 1)
     sides = {"ticket": located(tickets), "air": air_readings(air_log)}
     both = union_all(rows.select(*CELL_DAY, F.lit(1).alias(side)) for side, rows in sides.items())
     slices = [(F.count(side) / slice_size).cast("int") + 1 for side in sides]
@@ -71,7 +76,7 @@ def _sliced(rows: DataFrame, crowded: DataFrame, side: str, other: str, row_id:
         return F.coalesce(f"{of}_slices", F.lit(1))
 
     return (
-        rows.join(crowded, CELL_DAY, "left")
+        rows.join(F.broadcast(crowded), CELL_DAY, "left")
         .withColumn(f"{side}_slice", F.pmod(F.hash(row_id), slices(side)))
         .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), slices(other) - 1)))
         .drop("ticket_slices", "air_slices", "place")

@@ -1,6 +1,7 @@
 """Jobs over a stream of tickets. None has a watermark, so no row is dropped for being late."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketgrid.config import (
     DEFAULT_ENRICHMENT,
@@ -61,13 +62,14 @@ def start_enriching(
 ) -> RunningJob:
     """Append the feature rows of arriving clean tickets to ``FOLDER/features``.
 
-    The logs are reduced to one row per cell and date as the job starts, not once per batch.
+    The logs are reduced to one row per cell and date as the job starts, not once per batch. That
+    table is stored in date order, so a batch reads only the stretch that its tickets span.
     """
     if not options.require_air:
         raise ValueError("the weather is prepared before tickets arrive, so it needs require_air")
     spark = tickets.sparkSession
     lookup = enrichment.weather_lookup(rain_log, air_log, options)
-    weather = write_table(lookup, scratch_path(spark, "weather"))
+    weather = write_table(lookup.sortWithinPartitions("date"), scratch_path(spark, "weather"))
     arrived = AppendTable(spark, f"{folder}/arrived", STAGED_TICKETS)
     table = AppendTable(spark, f"{folder}/features", FEATURES)
 
@@ -75,8 +77,11 @@ def start_enriching(
         # A stateful stream runs without adaptive execution, which the join needs for a busy day.
         # So the new tickets are stored first, and joined by an ordinary batch plan.
         computed = arrived.append(name, batch)
-        features = enrichment.attach_context(arrived.read(name), holidays, weather, options)
-        table.append(name, features)
+        new_tickets = arrived.read(name)
+        first, last = new_tickets.agg(F.min("date"), F.max("date")).first()
+        if first is not None:
+            spanned = weather.where(F.col("date").between(first, last))
+            table.append(name, enrichment.attach_context(new_tickets, holidays, spanned, options))
         return computed
 
     tickets = tickets.select(*TICKET_COLUMNS)
