@@ -5,7 +5,7 @@ import shlex
 
 import pytest
 
-from tests.builders import ROAD, data_files
+from tests.builders import ROAD, data_files, deliver
 from tests.compare import assert_matches_sql
 from ticketgrid.cli import main
 from ticketgrid.queries import cleaning_sql, collection_sql, enrichment_sql
@@ -65,6 +65,13 @@ def test_exports_are_cleaned_with_or_without_a_raw_table(spark, run, data_dir, t
         assert_matches_sql(written, cleaning_sql.CLEAN_EXPORT_FILES, data_dir)
 
 
+def test_rain_is_appended_to_a_log_folder(spark, run, data_dir, tmp_path):
+    log = spark.read.parquet(f"{data_dir}/rain_log.parquet")
+    folder = deliver(log, tmp_path / "log")
+    assert run("append-rain {rain_responses} {out}/log") == 0
+    assert spark.read.parquet(folder).count() > log.count()
+
+
 def test_collecting_by_hand_equals_a_refresh(spark, run, data_dir, tmp_path, capsys):
     run("clean {tickets} {out}/clean")
     run("publish-cells {out}/clean {out}/topic")
@@ -87,8 +94,10 @@ def test_collecting_by_hand_equals_a_refresh(spark, run, data_dir, tmp_path, cap
         ["calendar {holiday_pages} {out}/it --failures {out}/failed --first-year 2024"],
         ["merge-tickets {tickets} {out}/it --load first"],
         ["collect {staged_tickets} {out}/it " + RECORDED],
-        ["backfill-air {staged_tickets} {out}/it --failures {out}/failed " + RECORDED],
-        ["fetch-answers {staged_tickets} {out}/it " + RECORDED],
+        [
+            "fetch-answers {staged_tickets} {out}/it/raw " + RECORDED,
+            "backfill-air {staged_tickets} {out}/it/air --failures {out}/no --answers {out}/it/raw",
+        ],
         ["fetch-with-retries {staged_tickets} {out}/it --attempts 1 " + RECORDED],
         ["publish-unfetched {staged_tickets} {out}/it " + LOGS],
         ["decode-messages {cell_messages} {out}/it"],

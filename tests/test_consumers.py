@@ -62,7 +62,7 @@ def test_rain_consumer_logs_stores_and_sets_aside(spark, tmp_path):
         for batch, message_id in enumerate([1, 4])
         for day, value in [(9, 2.0), (10, 4.0)]
     ]
-    assert_same_rows(log, expected)
+    assert_same_rows(log.where("appended_at IS NOT NULL").drop("appended_at"), expected)
     assert_same_rows(consumer.store.read(), STORE[:2])
     assert_same_rows(
         consumer.set_aside.read(),
@@ -70,7 +70,7 @@ def test_rain_consumer_logs_stores_and_sets_aside(spark, tmp_path):
     )
     headers = {file.read_text().partition("\n")[0] for file in data_files(consumer.log.path)}
     (header,) = headers
-    assert header.endswith("date,lat,long,rounded_lat,rounded_lon,Precipitation (mm)")
+    assert header.endswith("date,lat,long,rounded_lat,rounded_lon,Precipitation (mm),appended_at")
 
 
 def test_a_repeated_batch_is_not_fetched_again(spark, tmp_path):

@@ -111,6 +111,11 @@ def test_retries_stop_at_the_first_success_and_resume_after_a_stop(spark, tmp_pa
     )
     assert spark.read.parquet(f"{folder}/dead_letters").count() == 6
 
+    kept = fetching.stored_answers(spark, f"{folder}/answers")
+    again = fetching.fetch_answers(spark, clean, kept, f"{folder}/copy").rows.where("feed = 'rain'")
+    last_statuses = [(1.0, 200), (2.0, 200), (3.0, 500), (4.0, None)]
+    assert_same_rows(again.select("rounded_lat", "status"), last_statuses)
+
 
 def test_backfill_reports_failed_cells_and_writes_nothing_without_data(spark, tmp_path):
     paths = f"{tmp_path}/pm25", f"{tmp_path}/failed"

@@ -22,6 +22,7 @@ from ticketgrid.config import (
 from ticketgrid.operators.feeds import Feed
 from ticketgrid.operators.tags import Vocabulary
 from ticketgrid.plans.features import Context
+from ticketgrid.plans.fetching import stored_answers
 from ticketgrid.plans.results import JobResult
 from ticketgrid.schemas import ALLOWED_TAGS
 from ticketgrid.sources.http import Fetcher
@@ -112,6 +113,7 @@ RATE = arg("--rate", "live requests per second", type=float, default=Fetcher.req
 SERVICE = [
     arg("--rain-responses", "a table of recorded rainfall answers"),
     arg("--air-responses", "a table of recorded PM2.5 answers"),
+    arg("--answers", "in place of those two, a table that fetch-answers has written"),
     arg("--live", "ask the live services in place of recorded answers", action="store_true"),
     RATE,
 ]
@@ -155,6 +157,8 @@ def service_of(spark: SparkSession, args: Namespace, *feeds: Feed, replay: bool
     """The service that `SERVICE` describes. Nothing is sent out unless ``--live`` says so."""
     if args.live:
         return LiveService(Fetcher(args.rate))
+    if args.answers:
+        return stored_answers(spark, args.answers)
     responses = {}
     for feed in feeds:
         path = getattr(args, feed.responses.name)

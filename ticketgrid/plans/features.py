@@ -31,7 +31,7 @@ from ticketgrid.schemas import (
 )
 from ticketgrid.sources.csv_files import write_csv
 from ticketgrid.sources.loads import KeyedTable
-from ticketgrid.sources.tables import Source, read_table, read_tables, write_table
+from ticketgrid.sources.tables import Source, read_table, read_tables, require_columns, write_table
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,16 @@ class Context:
             spark, (self.holidays, HOLIDAYS), (self.rain_log, RAIN_LOG), (self.air_log, AIR_LOG)
         )
 
+    def read_stamped(self, spark: SparkSession) -> list[DataFrame]:
+        """`read`, for a job that must know when each log row was appended."""
+        holidays, rain_log, air_log = self.read(spark)
+        require_columns(rain_log, ["appended_at"], RAIN_LOG.name)
+        require_columns(air_log, ["appended_at"], AIR_LOG.name)
+        return [holidays, rain_log, air_log]
+
     def before(self, spark: SparkSession, day: date) -> "Context":
         """The context as it stood when a day began, going by the logs' ``appended_at``."""
-        holidays, rain_log, air_log = self.read(spark)
+        holidays, rain_log, air_log = self.read_stamped(spark)
         earlier = ~_appended_since(day)
         return Context(holidays, rain_log.where(earlier), air_log.where(earlier))
 
@@ -115,8 +122,8 @@ def merge_late_readings(
     Only those rows are written. Returns the whole table, each row with its ``change``:
     'inserted', 'updated' or 'unchanged'.
     """
-    clean = read_table(spark, tickets, STAGED_TICKETS)
-    affected = enrichment.enrich_affected(clean, *context.read(spark), _appended_since(since))
+    tables = read_table(spark, tickets, STAGED_TICKETS), *context.read_stamped(spark)
+    affected = enrichment.enrich_affected(*tables, _appended_since(since))
     stored = feature_table(spark, table)
     stored.upsert(load_name, affected)
     return JobResult(stored.read_changes(load_name).replace("untouched", "unchanged", "change"))

@@ -15,7 +15,7 @@ from ticketgrid.runtime import concurrently, scratch_path
 from ticketgrid.schemas import CELL, CELL_COLUMNS, HOLIDAY_PAGES, STAGED_TICKETS, Dataset
 from ticketgrid.sources.csv_files import write_csv
 from ticketgrid.sources.loads import AppendTable
-from ticketgrid.sources.services import LiveService, Service
+from ticketgrid.sources.services import LiveService, RecordedService, Service
 from ticketgrid.sources.tables import Source, read_table, write_table
 
 _LOOKUP = ["feed", *CELL]
@@ -93,6 +93,14 @@ def fetch_with_retries(
     )
 
 
+def stored_answers(spark: SparkSession, table: str) -> RecordedService:
+    """A service that gives each lookup its last attempt in a table of stored answers."""
+    cell = ["rounded_lat AS lat", "rounded_lon AS lon"]
+    stored = AppendTable(spark, table, _ANSWERS).read()
+    responses = stored.selectExpr("feed", "bigint(attempt) AS response_id", *cell, "status", "body")
+    return RecordedService({f.name: responses.where(F.col("feed") == f.name) for f in FEEDS})
+
+
 def backfill_air(
     spark: SparkSession,
     tickets: Source,

@@ -67,9 +67,7 @@ class Consumer:
     @property
     def log(self) -> AppendTable:
         """The CSV log, one row per message and date. ``append_seq`` rises from batch to batch."""
-        columns = {"message_id": "bigint", **self.feed.log.columns}
-        del columns["appended_at"]
-        layout = replace(self.feed.log, columns=columns)
+        layout = replace(self.feed.log, columns={"message_id": "bigint", **self.feed.log.columns})
         return AppendTable(self.spark, f"{self.folder}/log", layout, "csv")
 
     @property
@@ -94,10 +92,7 @@ class Consumer:
         writes = [partial(self._account, name, messages, fetched)]
         if not readings.isEmpty():
             keyed = readings.withColumn("key", reading_key(self.feed.name))
-            logged = fan_out_join(good, readings, CELL, "message_id").withColumns(
-                {**self.feed.log_columns(), "append_seq": F.lit(batch_number).cast("bigint")}
-            )
-            writes.append(partial(self.log.append, name, logged))
+            writes.append(partial(self._append_to_log, name, good, readings, batch_number))
             writes.append(partial(self.store.upsert, name, keyed))
         concurrently(self.spark, *writes)
         return True
@@ -112,6 +107,12 @@ class Consumer:
         (load,) = finished_loads(self.spark, table.path, name)
         return table.read(name), load.number
 
+    def _append_to_log(self, name: str, good: DataFrame, readings: DataFrame, seq: int) -> None:
+        # As text the time is formatted once, where the CSV writer would do it for every row.
+        stamps = {"append_seq": F.lit(seq), "appended_at": F.localtimestamp().cast("string")}
+        per_message = fan_out_join(good, readings, CELL, "message_id")
+        self.log.append(name, per_message.withColumns({**self.feed.log_columns(), **stamps}))
+
     def _account(self, name: str, messages: DataFrame, fetched: DataFrame) -> None:
         n_rows = F.coalesce("n_rows", F.lit(0))
         outcome = F.when(n_rows > 0, "stored").when(F.col("ok"), "no_data").otherwise("bad_message")
