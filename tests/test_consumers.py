@@ -21,8 +21,9 @@ from ticketgrid.operators.enrichment import MEASURES
 from ticketgrid.operators.feeds import AIR, RAIN
 from ticketgrid.plans.collection import collect_context, refresh_features
 from ticketgrid.plans.features import Context, enrich_tickets
+from ticketgrid.sources.loads import reading_store
 from ticketgrid.sources.topics import FolderTopic
-from ticketgrid.streaming.consumers import Consumer, dead_letters, reading_store, start_decoding
+from ticketgrid.streaming.consumers import Consumer, dead_letters, start_decoding
 
 UNROUNDED, FAILING = '{"lat": 13.745, "lon": 100.501}', '{"lat": 13.7, "lon": 100}'
 STORE = [

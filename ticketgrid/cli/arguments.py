@@ -23,7 +23,7 @@ from ticketgrid.operators.feeds import Feed
 from ticketgrid.operators.tags import Vocabulary
 from ticketgrid.plans.features import Context
 from ticketgrid.plans.fetching import stored_answers
-from ticketgrid.plans.results import JobResult
+from ticketgrid.results import JobResult
 from ticketgrid.schemas import ALLOWED_TAGS
 from ticketgrid.sources.http import Fetcher
 from ticketgrid.sources.services import LiveService, RecordedService, Service
@@ -80,7 +80,12 @@ CSV_OUTPUT = [
 ]
 
 CLEANING = [
-    arg("--cutoff", "keep tickets after", type=date.fromisoformat, default=DEFAULT_RULES.cutoff),
+    arg(
+        "--cutoff",
+        "keep only tickets dated after this day",
+        type=date.fromisoformat,
+        default=DEFAULT_RULES.cutoff,
+    ),
     arg("--tags", "the accepted tags, in place of the 21 built in", nargs="+"),
     arg("--vocabulary", "a table with a tag column, in place of --tags"),
 ]
@@ -93,7 +98,12 @@ LOGS = [
 CONTEXT = [arg("--holidays", "the holiday calendar", required=True), *LOGS]
 
 ENRICHMENT = [
-    arg("--lookback", "days of rain to add", type=int, default=DEFAULT_ENRICHMENT.lookback_days),
+    arg(
+        "--lookback",
+        "how many days before a ticket's own count towards its mean rainfall",
+        type=int,
+        default=DEFAULT_ENRICHMENT.lookback_days,
+    ),
     arg("--week", "how weeks run", choices=["sun_sat", "iso"], default=DEFAULT_ENRICHMENT.week),
     arg("--keep-all", "merge no tickets, drop none and fill nothing", action="store_true"),
 ]

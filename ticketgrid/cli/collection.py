@@ -28,11 +28,12 @@ from ticketgrid.config import CALENDAR_PLACES, COLLECTION_PERIOD
 from ticketgrid.operators.feeds import AIR, FEEDS
 from ticketgrid.plans import collection, fetching
 from ticketgrid.plans.holidays import build_calendar
-from ticketgrid.plans.results import JobResult
+from ticketgrid.results import JobResult
 from ticketgrid.sources.http import Fetcher
+from ticketgrid.sources.loads import reading_store
 from ticketgrid.sources.services import LiveService
 from ticketgrid.sources.topics import open_topic
-from ticketgrid.streaming.consumers import Consumer, reading_store, start_decoding
+from ticketgrid.streaming.consumers import Consumer, start_decoding
 
 commands = Commands()
 
@@ -41,7 +42,9 @@ _PLACES = arg("--places", "whose calendars to fetch", nargs="+", default=list(CA
 _FAILURES = arg("--failures", "the table to overwrite with what failed", required=True)
 
 
-@commands.taking(CLEAN_TICKETS, TOPIC, arg("--only-new", "skip cells it has", action="store_true"))
+@commands.taking(
+    CLEAN_TICKETS, TOPIC, arg("--only-new", "skip cells that the topic has", action="store_true")
+)
 def publish_cells(spark: SparkSession, args: Namespace) -> None:
     """Publish each distinct grid cell of clean tickets as a JSON message."""
     collection.publish_cells(spark, args.tickets, open_topic(args.topic), only_new=args.only_new)
@@ -77,7 +80,9 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     consumer.start(open_topic(args.topic), args.every).finish()
 
 
-@commands.taking(CLEAN_TICKETS, FOLDER, arg("--topic", "if not FOLDER/topic"), *PERIOD, *SERVICE)
+@commands.taking(
+    CLEAN_TICKETS, FOLDER, arg("--topic", "the topic, if not FOLDER/topic"), *PERIOD, *SERVICE
+)
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Publish the tickets' cells, then run both consumers until the topic is drained."""
     topic = open_topic(args.topic) if args.topic else None
@@ -124,7 +129,11 @@ def fetch_answers(spark: SparkSession, args: Namespace) -> JobResult:
 
 
 @commands.taking(
-    CLEAN_TICKETS, FOLDER, arg("--attempts", "at most", type=int, default=3), *PERIOD, *SERVICE
+    CLEAN_TICKETS,
+    FOLDER,
+    arg("--attempts", "how often to ask for a cell at most", type=int, default=3),
+    *PERIOD,
+    *SERVICE,
 )
 def fetch_with_retries(spark: SparkSession, args: Namespace) -> JobResult:
     """Store both feeds' raw answers, asking again for the cells that failed."""

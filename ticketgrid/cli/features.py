@@ -21,7 +21,7 @@ from ticketgrid.cli.arguments import (
     enrichment_of,
 )
 from ticketgrid.plans import cleaning, features
-from ticketgrid.plans.results import JobResult
+from ticketgrid.results import JobResult
 from ticketgrid.schemas import TICKETS
 from ticketgrid.sources.tables import read_table
 

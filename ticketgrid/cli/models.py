@@ -11,7 +11,7 @@ from ticketgrid.models import tags as tag_model
 from ticketgrid.models import volume
 from ticketgrid.operators import tags
 from ticketgrid.plans.features import write_panel
-from ticketgrid.plans.results import JobResult
+from ticketgrid.results import JobResult
 from ticketgrid.schemas import FEATURES, PANEL, STAGED_TICKETS, TAG_VOCABULARY
 from ticketgrid.sources.tables import read_table, write_table
 
@@ -36,7 +36,7 @@ def encode_tags(spark: SparkSession, args: Namespace) -> None:
     write_table(tags.multi_hot(tickets, vocabulary), args.output)
 
 
-@commands.taking(_FEATURES, _MODEL, arg("--tags", "in place of the 21 built in", nargs="+"))
+@commands.taking(_FEATURES, _MODEL, arg("--tags", "the tags, if not the 21 built in", nargs="+"))
 def train_tags(spark: SparkSession, args: Namespace) -> JobResult:
     """Train and save the model of complaint types, and report its held-out log loss."""
     features = read_table(spark, args.features, FEATURES)

@@ -15,8 +15,8 @@ from ticketgrid.cli.arguments import (
 )
 from ticketgrid.operators.logs import decode_keys
 from ticketgrid.plans import readings as jobs
-from ticketgrid.plans.results import JobResult
-from ticketgrid.streaming.consumers import reading_store
+from ticketgrid.results import JobResult
+from ticketgrid.sources.loads import reading_store
 
 commands = Commands()
 

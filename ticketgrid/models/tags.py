@@ -7,7 +7,7 @@ from ticketgrid.models.inputs import is_held_out, with_bands
 from ticketgrid.models.rates import RateModel
 from ticketgrid.operators.cells import with_cell
 from ticketgrid.operators.tags import INLINE_TAGS, Vocabulary, inlined
-from ticketgrid.plans.results import JobResult, finished
+from ticketgrid.results import JobResult, finished
 from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import CELL, CELL_DAY
 from ticketgrid.sources.tables import write_table

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketgrid.models.inputs import is_held_out, with_bands
 from ticketgrid.models.rates import RateModel
-from ticketgrid.plans.results import JobResult, finished
+from ticketgrid.results import JobResult, finished
 from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import CELL, CELL_DAY
 

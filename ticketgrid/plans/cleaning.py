@@ -7,7 +7,7 @@ from ticketgrid.config import DEFAULT_RULES, DEFAULT_TAGS, CleaningRules
 from ticketgrid.operators import cleaning, exports
 from ticketgrid.operators.relational import latest_per_key
 from ticketgrid.operators.tags import Vocabulary
-from ticketgrid.plans.results import JobResult, RowCounter, finished
+from ticketgrid.results import JobResult, RowCounter, finished
 from ticketgrid.runtime import concurrently
 from ticketgrid.schemas import STAGED_TICKETS, TICKET_COLUMNS, TICKET_EXPORTS, TICKETS, Dataset
 from ticketgrid.sources.csv_files import write_csv

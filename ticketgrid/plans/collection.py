@@ -10,16 +10,16 @@ from ticketgrid.operators.cells import decode_messages, encode_messages, ticket_
 from ticketgrid.operators.feeds import AIR, RAIN
 from ticketgrid.operators.tags import Vocabulary
 from ticketgrid.plans.features import Context, enrich_tickets
-from ticketgrid.plans.results import JobResult
+from ticketgrid.results import JobResult
 from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import AIR_LOG, CELL, FEATURES, RAIN_LOG, STAGED_TICKETS, TICKETS
 from ticketgrid.sources.csv_files import read_written_csv
 from ticketgrid.sources.files import is_complete
-from ticketgrid.sources.loads import KeyedTable
+from ticketgrid.sources.loads import KeyedTable, reading_store
 from ticketgrid.sources.services import Service
 from ticketgrid.sources.tables import Source, read_table, write_table
 from ticketgrid.sources.topics import FolderTopic, Topic
-from ticketgrid.streaming.consumers import Consumer, reading_store
+from ticketgrid.streaming.consumers import Consumer
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from ticketgrid.config import (
 from ticketgrid.functions.dates import month_text
 from ticketgrid.operators import cleaning, enrichment
 from ticketgrid.operators.tags import Vocabulary
-from ticketgrid.plans.results import JobResult, RowCounter, finished
+from ticketgrid.results import JobResult, RowCounter, finished
 from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import (
     AIR_LOG,

@@ -10,7 +10,7 @@ from ticketgrid.config import CALENDAR_PLACES, CALENDAR_YEARS, COLLECTION_PERIOD
 from ticketgrid.operators.cells import ticket_cells
 from ticketgrid.operators.feeds import AIR, FEEDS, cell_outcomes, request_plan
 from ticketgrid.operators.relational import union_all
-from ticketgrid.plans.results import JobResult, RowCounter, finished
+from ticketgrid.results import JobResult, RowCounter, finished
 from ticketgrid.runtime import concurrently, scratch_path
 from ticketgrid.schemas import CELL, CELL_COLUMNS, HOLIDAY_PAGES, STAGED_TICKETS, Dataset
 from ticketgrid.sources.csv_files import write_csv

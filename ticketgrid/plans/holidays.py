@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketgrid.config import CALENDAR_YEARS
 from ticketgrid.operators.holidays import calendar_entries, read_year_pages
-from ticketgrid.plans.results import JobResult, RowCounter, finished
+from ticketgrid.results import JobResult, RowCounter, finished
 from ticketgrid.runtime import checkpoint, concurrently
 from ticketgrid.schemas import HOLIDAY_PAGES
 from ticketgrid.sources.csv_files import write_csv

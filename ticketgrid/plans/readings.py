@@ -7,11 +7,11 @@ from ticketgrid.operators import feeds, logs
 from ticketgrid.operators.context import air_readings, rain_readings
 from ticketgrid.operators.feeds import AIR, RAIN
 from ticketgrid.operators.relational import union_all
-from ticketgrid.plans.results import JobResult
+from ticketgrid.results import JobResult
 from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import AIR_LOG, CELL, RAIN_LOG, READING_CACHE
+from ticketgrid.sources.loads import reading_store
 from ticketgrid.sources.tables import Source, read_table, require_columns, write_table
-from ticketgrid.streaming.consumers import reading_store
 
 
 def quarantine_answers(

@@ -33,8 +33,9 @@ from ticketgrid.schemas import (
     STAGED_TICKETS,
     TICKETS,
 )
+from ticketgrid.sources.loads import reading_store
 from ticketgrid.sources.topics import FolderTopic
-from ticketgrid.streaming.consumers import Consumer, reading_store, start_decoding
+from ticketgrid.streaming.consumers import Consumer, start_decoding
 
 
 def publish_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ SESSION_SETTINGS = {
     # tiny, and leave the rest to adaptive execution, which goes by measured sizes.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
-    # Rows compress tenfold in a shuffle, so even a small partition is worth a task of its own.
+    # Rows compress tenfold, so even a small file split or shuffle partition is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A consumer's micro-batch alone compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

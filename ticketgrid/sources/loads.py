@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.operators.relational import latest_per_key, lookup_join
-from ticketgrid.schemas import Dataset
+from ticketgrid.schemas import READING_CACHE, Dataset
 from ticketgrid.sources.csv_files import read_written_csv, write_csv
 from ticketgrid.sources.files import MARK_COMPLETE, last_matching_path, matching_paths
 
@@ -186,3 +186,8 @@ class KeyedTable:
     def _numbered_rows(self, loads: Sequence[Load]) -> DataFrame:
         stored = replace(self.layout, columns={**self.layout.columns, "load_number": "bigint"})
         return _read_parquet(self.spark, loads, stored)
+
+
+def reading_store(spark: SparkSession, path: str) -> KeyedTable:
+    """The keyed store of readings, in which the last write wins and nothing expires."""
+    return KeyedTable(spark, path, READING_CACHE, ["key"])

@@ -12,7 +12,7 @@ from ticketgrid.operators.cells import decode_messages
 from ticketgrid.operators.feeds import Feed, cell_outcomes
 from ticketgrid.operators.relational import fan_out_join, lookup_join
 from ticketgrid.runtime import concurrently
-from ticketgrid.schemas import CELL, CELL_COLUMNS, CELL_MESSAGES, READING_CACHE, Dataset
+from ticketgrid.schemas import CELL, CELL_COLUMNS, CELL_MESSAGES, Dataset
 from ticketgrid.sources.loads import AppendTable, KeyedTable, finished_loads
 from ticketgrid.sources.services import Service
 from ticketgrid.sources.topics import Topic
@@ -39,11 +39,6 @@ _DECODED = Dataset(
 )
 
 
-def reading_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The keyed store of readings, in which the last write wins and nothing expires."""
-    return KeyedTable(spark, path, READING_CACHE, ["key"])
-
-
 @dataclass(frozen=True)
 class Consumer:
     """Expands each cell message into one feed's daily readings.

@@ -1,7 +1,7 @@
 """Starting streaming jobs whose micro-batches become loads of stored tables.
 
 A micro-batch that is run again after a stop has the same rows and the same load name, and a table
-skips a name that it already has. Together that makes every sink exactly-once.
+skips a name that it already has. So each row reaches a table exactly once.
 """
 
 import threading
