@@ -70,6 +70,17 @@ def test_a_cell_is_published_once(run_in_parts, ticket_parts, tmp_path):
     assert_same_rows(published.select("value"), expected)
 
 
+def test_a_backlog_of_quick_batches_publishes_no_cell_twice(spark, tmp_path):
+    for lat in range(4):
+        path = deliver(tickets({}, {"lat": float(lat)}), tmp_path / "in")
+    arrivals = read_stream(spark, path, STAGED_TICKETS, files_per_batch=1)
+    topic = FolderTopic(f"{tmp_path}/topic")
+    job = ticket_jobs.start_publishing_new_cells(arrivals, topic, f"{tmp_path}/job")
+    published = [row.value for row in job.finish().collect()]
+    assert len(published) == len(set(published)) == 5
+    assert job.query.lastProgress["batchId"] == 3
+
+
 def test_enriching(run_in_parts, ticket_parts):
     air = air_log(reading(jan(10), 1.0), reading(date(2022, 9, 4), None))
     context = holidays(jan(7)), rain_log(reading(jan(9), 2.0)), air

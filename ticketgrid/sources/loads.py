@@ -6,6 +6,7 @@ the cost of a write depends on the load, not on the table.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
@@ -18,8 +19,8 @@ from ticketgrid.schemas import READING_CACHE, Dataset
 from ticketgrid.sources.csv_files import read_written_csv, write_csv
 from ticketgrid.sources.files import MARK_COMPLETE, last_matching_path, matching_paths
 
-# No caller can give a load this name.
-_SNAPSHOT = "@snapshot"
+# No caller can start a name with this, and it sorts after every name that one can give.
+_SNAPSHOT = "~snapshot."
 
 
 class Load(NamedTuple):
@@ -43,14 +44,15 @@ def _load_at(path: str) -> Load:
 
 def _new_load(spark: SparkSession, table: str, name: str) -> Load | None:
     """Where to write a load, or ``None`` if one of that name is complete already."""
-    if not re.fullmatch(r"[\w.-]+", name):
+    if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
         raise ValueError(f"a load is named with letters, digits, '.', '_' and '-', got {name!r}")
-    return None if finished_loads(spark, table, name) else _next_load(spark, table, name)
+    if finished_loads(spark, table, name):
+        return None
+    last_begun = last_matching_path(spark, f"{table}/load=*")
+    return _load_of(table, _load_at(last_begun).number + 1 if last_begun else 0, name)
 
 
-def _next_load(spark: SparkSession, table: str, name: str) -> Load:
-    last_begun = last_matching_path(spark, f"{table}/load=*")
-    number = _load_at(last_begun).number + 1 if last_begun else 0
+def _load_of(table: str, number: int, name: str) -> Load:
     return Load(number, name, f"{table}/load={number:010d}-{name}")
 
 
@@ -125,18 +127,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        loads = self._live_loads()
-        if len(loads) <= 1:
-            return _read_parquet(self.spark, loads, self.layout)
-        # The first load is the bulk of the table. While the others are small, it isn't shuffled.
-        first, later = self._numbered_rows(loads[:1]), self._numbered_rows(loads[1:])
-        written_again = later.select(*self.keys)
-        kept = lookup_join(first, written_again, self.keys, "left_anti")
-        if self.version:
-            later = later.unionByName(lookup_join(first, written_again, self.keys, "left_semi"))
-        if self.version or len(loads) > 2:
-            later = latest_per_key(later, self.keys, self.version or ["load_number"])
-        return kept.unionByName(later).select(*self.layout.columns)
+        return self._merged(self._live_loads())
 
     def read_changes(self, name: str) -> DataFrame:
         """The table as a load left it, with what that load did to each row.
@@ -167,10 +158,26 @@ class KeyedTable:
     def compact(self) -> None:
         """Write the current rows as a snapshot, from which later reads start.
 
-        Run it while nothing else writes to the table. Older loads stay where they are.
+        It takes the number of the last load in it, so one writer may go on meanwhile. Of several
+        writers, one could finish an earlier number later; stop those first. Old loads are kept.
         """
-        if len(self._live_loads()) > 1:
-            self._write(_next_load(self.spark, self.path, _SNAPSHOT), self.read())
+        loads = self._live_loads()
+        if len(loads) > 1:
+            snapshot = _load_of(self.path, loads[-1].number, _SNAPSHOT + uuid.uuid4().hex)
+            self._write(snapshot, self._merged(loads))
+
+    def _merged(self, loads: Sequence[Load]) -> DataFrame:
+        if len(loads) <= 1:
+            return _read_parquet(self.spark, loads, self.layout)
+        # The first load is the bulk of the table. While the others are small, it isn't shuffled.
+        first, later = self._numbered_rows(loads[:1]), self._numbered_rows(loads[1:])
+        written_again = later.select(*self.keys)
+        kept = lookup_join(first, written_again, self.keys, "left_anti")
+        if self.version:
+            later = later.unionByName(lookup_join(first, written_again, self.keys, "left_semi"))
+        if self.version or len(loads) > 2:
+            later = latest_per_key(later, self.keys, self.version or ["load_number"])
+        return kept.unionByName(later).select(*self.layout.columns)
 
     def _write(self, load: Load, rows: DataFrame) -> None:
         number = F.lit(load.number).cast("bigint").alias("load_number")
@@ -180,7 +187,7 @@ class KeyedTable:
         loads = finished_loads(self.spark, self.path)
         if through is not None:
             loads = [load for load in loads if load.number < through.number] + [through]
-        snapshots = [at for at, load in enumerate(loads) if load.name == _SNAPSHOT]
+        snapshots = [at for at, load in enumerate(loads) if load.name.startswith(_SNAPSHOT)]
         return loads[max(snapshots, default=0) :]
 
     def _numbered_rows(self, loads: Sequence[Load]) -> DataFrame:
