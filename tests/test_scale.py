@@ -106,6 +106,14 @@ def test_enrichment_splits_a_day_with_a_third_of_the_tickets(skewed, options):
     assert "skew=true" in plan_of(features, run=True)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, ROWS])
+def test_a_late_merge_splits_a_busy_day_however_many_cells_are_late(skewed, broadcast_limit):
+    tables, is_late = (skewed, holidays(), skewed, skewed), F.col("append_seq") < 3
+    features = enrichment.enrich_affected(*tables, is_late, broadcast_limit=broadcast_limit)
+    assert "skew=true" in plan_of(features, run=True)
+    assert features.count() == ROWS // 3 + 2
+
+
 def test_pairing_splits_a_day_with_a_third_of_the_readings(skewed):
     assert "skew=true" in plan_of(context.rain_lookback_pairs(skewed, skewed), run=True)
 

@@ -19,6 +19,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketgrid.runtime import checkpoint
 from ticketgrid.sources.tables import write_table
 
 MAX_TARGETS = 1_000
@@ -38,11 +39,14 @@ class RateModel:
     def fit(cls, counts: DataFrame, factors: Factors, path: str) -> Self:
         """Fit to rows of ``target``, levels, ``events`` and ``exposure``, and save at `path`."""
         totals = [F.sum(column).alias(column) for column in ("events", "exposure")]
-        base = write_table(counts.groupBy("target").agg(*totals), f"{path}/base")
-        model, fitted = cls(_base_rate(base)), ["target"]
+        *earlier, last = factors
+        # Only the last factor needs the counts in full; the others share one smaller table.
+        coarse = counts.groupBy("target", *[c for name in earlier for c in factors[name]])
+        coarse = checkpoint(coarse.agg(*totals))
+        base = write_table(coarse.groupBy("target").agg(*totals), f"{path}/base")
+        model = cls(_base_rate(base))
         for name, columns in factors.items():
-            fitted += columns
-            rated = model.score(counts.groupBy(*fitted).agg(*totals))
+            rated = model.score(counts if name == last else coarse)
             levels = rated.groupBy("target", *columns).agg(
                 F.sum("events").alias("observed"),
                 F.sum(F.col("exposure") * F.col("rate")).alias("expected"),

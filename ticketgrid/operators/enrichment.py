@@ -9,7 +9,8 @@ from ticketgrid.functions.numbers import round_half_away
 from ticketgrid.operators.cells import with_cell
 from ticketgrid.operators.context import air_readings, daily_weather, rain_readings
 from ticketgrid.operators.holidays import with_holiday_flag
-from ticketgrid.operators.relational import lookup_join, union_all
+from ticketgrid.operators.relational import BROADCAST_ROWS, lookup_join, union_all
+from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import CELL, CELL_DAY, FEATURES, TICKET_COLUMNS
 
 MEASURES = ["avg_precipitation_7days", "pm2_5"]
@@ -33,7 +34,7 @@ def enrich(
     a missing measure is 0. Measures are rounded to two decimals.
     """
     tickets = tickets.select(*TICKET_COLUMNS)
-    weather = weather_lookup(rain_log, air_log, options, tickets)
+    weather = weather_lookup(rain_log, air_log, options, None if options.require_air else tickets)
     rows = tickets.distinct() if options.merge_duplicates else tickets
     return attach_context(rows, holidays, weather, options)
 
@@ -42,17 +43,18 @@ def weather_lookup(
     rain_log: DataFrame,
     air_log: DataFrame,
     options: EnrichmentOptions = DEFAULT_ENRICHMENT,
-    tickets: DataFrame | None = None,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """The rounded measures of each cell and date that a ticket can be matched with.
 
-    Those are the days with a PM2.5 row or, if none is required, the days of the `tickets`.
+    Those are the days in the logs, or else the days of the `wanted` rows, which have a ``lat``,
+    ``long`` and ``date`` as tickets do. If PM2.5 is required, only days with a row for it are kept.
     """
-    if options.require_air:
-        days = daily_weather(rain_log, air_log, options.lookback_days).where("has_air")
-    else:
-        days = daily_weather(rain_log, air_log, options.lookback_days, tickets)
+    days = daily_weather(rain_log, air_log, options.lookback_days, wanted)
+    if wanted is not None:
         days = days.where(F.col("n_tickets") > 0)
+    if options.require_air:
+        days = days.where("has_air")
     return days.select(*CELL_DAY, *[round_half_away(m).alias(m) for m in MEASURES])
 
 
@@ -98,25 +100,31 @@ def enrich_affected(
     air_log: DataFrame,
     is_late: Column,
     lookback_days: int = DEFAULT_ENRICHMENT.lookback_days,
+    broadcast_limit: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """The up-to-date feature rows of the cells and dates that the late log rows bear on.
 
     `is_late` picks those rows out of both logs. A PM2.5 reading bears on its own date, a rain
-    reading also on the dates whose lookback reaches it. Other cells' readings are not aggregated.
+    reading also on the dates whose lookback reaches it. While at most `broadcast_limit` cells have
+    late rows, the tickets and readings of all other cells are dropped before any shuffle.
     """
     options = EnrichmentOptions(lookback_days=lookback_days)
-    reach = F.explode(F.sequence("date", F.date_add("date", lookback_days)))
-    late_rain = rain_readings(rain_log.where(is_late)).withColumn("date", reach)
+    late_rain = rain_readings(rain_log.where(is_late))
     late_air = air_readings(air_log.where(is_late))
-    days = union_all([late_rain.select(*CELL_DAY), late_air.select(*CELL_DAY)]).distinct()
-    cells = days.select(*CELL).distinct()
-    weather = weather_lookup(
-        lookup_join(rain_log.withColumns(cell_of(lat="long", lon="lat")), cells, CELL, "left_semi"),
-        lookup_join(air_log.withColumns(cell_of(*CELL)), cells, CELL, "left_semi"),
-        options,
-    )
-    affected = lookup_join(weather, days, CELL_DAY, "left_semi")
-    return attach_context(tickets.select(*TICKET_COLUMNS), holidays, affected, options).distinct()
+    late_cells = checkpoint(union_all([late_rain[CELL], late_air[CELL]]).distinct())
+    if late_cells.count() <= broadcast_limit:
+
+        def in_late_cells(rows: DataFrame, lat: str, lon: str) -> DataFrame:
+            on_grid = rows.withColumns(cell_of(lat, lon))
+            return on_grid.join(F.broadcast(late_cells), CELL, "left_semi")
+
+        tickets = in_late_cells(tickets, "lat", "long")
+        rain_log, air_log = in_late_cells(rain_log, "long", "lat"), in_late_cells(air_log, *CELL)
+
+    reach = F.explode(F.sequence("date", F.date_add("date", lookback_days)))
+    days = union_all([late_rain.withColumn("date", reach)[CELL_DAY], late_air[CELL_DAY]])
+    weather = weather_lookup(rain_log, air_log, options, days.toDF("lat", "long", "date"))
+    return attach_context(tickets.select(*TICKET_COLUMNS).distinct(), holidays, weather, options)
 
 
 def cell_day_panel(

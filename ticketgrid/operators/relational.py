@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from ticketgrid.runtime import checkpoint
 
+# The most narrow rows, such as cells, that are broadcast after being counted: some tens of MB.
+BROADCAST_ROWS = 250_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""

@@ -80,6 +80,8 @@ def fetch_with_retries(
         if not stored.has(name):
             stored.append(name, _ask(service, pending, attempt))
         pending = stored.read(name).where("outcome != 'ok'")
+        if attempt < max_attempts and pending.isEmpty():
+            break
     write_table(pending.drop("body"), f"{folder}/dead_letters")
     succeeded = F.col("outcome") == "ok"
     last_attempts = stored.read().where(succeeded | (F.col("attempt") == max_attempts))

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketgrid.operators.relational import union_all
+from ticketgrid.operators.relational import BROADCAST_ROWS, union_all
 from ticketgrid.runtime import checkpoint, fills_cluster
 from ticketgrid.schemas import CELL
 from ticketgrid.sources.http import Fetcher
@@ -43,7 +43,7 @@ class RecordedService:
 
     responses: Mapping[str, DataFrame]
     replay: bool = False
-    broadcast_limit: int = 250_000
+    broadcast_limit: int = BROADCAST_ROWS
 
     def answer(self, feed: str, requests: DataFrame, attempt: int = 1) -> DataFrame:
         recorded = self.responses[feed].withColumnsRenamed(dict(zip(("lat", "lon"), CELL)))
