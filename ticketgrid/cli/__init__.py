@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 import ticketgrid
 from ticketgrid.cli import collection, features, models, queries, readings, streams
-from ticketgrid.runtime import session_builder
+from ticketgrid.runtime import submitted_session
 from ticketgrid.sources.tables import MissingColumnsError
 
 
@@ -25,7 +25,7 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and print the figures it reports as a line of JSON."""
     args = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or session_builder(args.command).getOrCreate()
+    spark = SparkSession.getActiveSession() or submitted_session(f"ticketgrid {args.command}")
     try:
         result = args.run(spark, args)
     except MissingColumnsError as error:

@@ -58,7 +58,7 @@ def validate(
 
     `source_columns` names the ticket's own columns, if the rows have others that shouldn't count.
     """
-    checks = _checks(source_columns or tickets.columns, rules)
+    checks = _conditions(source_columns or tickets.columns, rules)
     failures = [F.when(~check.eqNullSafe(True), name) for name, check in checks.items()]
     return _parsed(tickets, vocabulary).withColumn("failed_rule", F.coalesce(*failures))
 
@@ -67,7 +67,7 @@ def clean_wide(
     tickets: DataFrame, vocabulary: Vocabulary = DEFAULT_TAGS, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The valid tickets, with all their columns but the photos and then the derived ones."""
-    checks = _checks(deciding_columns(tickets, rules), rules)
+    checks = _conditions(deciding_columns(tickets, rules), rules)
     kept = [c for c in tickets.columns if c not in PHOTO_COLUMNS + DERIVED_COLUMNS]
     return (
         _parsed(tickets, vocabulary)
@@ -147,7 +147,7 @@ def _parsed(tickets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return located.withColumns({"year": F.year("date"), "week": F.weekofyear("date")})
 
 
-def _checks(source_columns: list[str], rules: CleaningRules) -> dict[str, Column]:
+def _conditions(source_columns: list[str], rules: CleaningRules) -> dict[str, Column]:
     """The condition of each rule, in the order of `RULE_NAMES`. Null counts as failing."""
     n_values = " + ".join(
         f"int({quoted(c)} IS NOT NULL)" for c in source_columns if c not in PHOTO_COLUMNS

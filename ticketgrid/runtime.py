@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,8 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-SESSION_SETTINGS = {
+# Settings that cannot change once a session runs.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Micro-batches run the same dozens of stages again and again; keep all their code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for each expression makes plans slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even when that costs the next step a shuffle.
@@ -26,18 +34,29 @@ SESSION_SETTINGS = {
     # Rows compress tenfold, so even a small file split or shuffle partition is worth a task.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A consumer's micro-batch alone compiles more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # One answer body reaches 500 KB, so the default batch of 4,096 rows could reach 2 GB.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Recording a Python call site for each expression makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def session_builder(app_name: str = "ticketgrid") -> SparkSession.Builder:
     """A builder with the settings these jobs do best with. Master and sizing are the caller's."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    return SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | _TUNING)
+
+
+def submitted_session(app_name: str) -> SparkSession:
+    """A session with the same settings, except where ``spark-submit`` has tuned them itself."""
+    spark = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS).getOrCreate()
+    set_where_unset(spark, _TUNING)
+    return spark
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Give the session those of the settings that it hasn't made itself, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def is_local(spark: SparkSession) -> bool:

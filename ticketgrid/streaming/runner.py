@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ticketgrid.runtime import is_local
+from ticketgrid.runtime import is_local, set_where_unset
 
 # Takes a load name and a micro-batch. Returns false if it skipped the batch as already written.
 BatchWriter = Callable[[str, DataFrame], bool]
@@ -89,9 +89,7 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Lend the session the settings it hasn't made itself. A stream copies them as it starts."""
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
+    lent = set_where_unset(spark, settings)
     try:
         yield
     finally:
