@@ -77,9 +77,14 @@ def _encoded(data: np.ndarray, edges: np.ndarray, bounds: np.ndarray) -> Pieces:
 
 
 def cut(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Pieces:
-    """Cut the texts before each byte that `find_cuts` marks. No byte is lost."""
+    """Cut the texts before each byte that `find_cuts` marks. No byte is lost.
+
+    The rule may look one byte ahead, which from a text's last byte is another text. So a text is
+    never cut there.
+    """
     data, bounds = raw_bytes(texts)
     marks = np.append(find_cuts(data), True)
+    marks[bounds - 1] = False
     marks[bounds] = True
     edges = np.flatnonzero(marks)
     return _encoded(data, edges, np.searchsorted(edges, bounds))
