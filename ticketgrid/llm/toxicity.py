@@ -2,9 +2,9 @@
 
 Both are Kneser-Ney bigram models, and the margin is the difference of their log-likelihoods per
 word. Toxic text is mostly ordinary words, whose chance differences between the classes would drown
-the few that matter. So rare and neutral expressions share their counts: a word is its own symbol
-only if the labelled texts show that its rate differs by class. Otherwise it backs off to its
-longest stem for which they do, and failing that to one symbol for all other words.
+the few that matter. So rare and neutral expressions share their counts: a word stands for itself
+or for one of its stems, whichever the labelled texts show most surely to differ by class, and if
+none does it backs off to one symbol for all other words.
 """
 
 from collections.abc import Iterator
@@ -63,7 +63,7 @@ def _summed(tallies: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The `words` and `stems` that are symbols of their own."""
+    """The terms that are symbols, most telling first. Each is in `words` or in `stems`."""
 
     words: pa.Array
     stems: pa.Array
@@ -86,23 +86,21 @@ class Lexicon:
         evidence = 2 * sum(F.zeroifnull(F.col(n) * F.log(r / pooled)) for n, r in rates.items())
         lopsided = F.greatest(*rates.values()) >= _MIN_RATE_RATIO * F.least(*rates.values())
         telling = terms.where(lopsided & (evidence >= _MIN_EVIDENCE))
-        rows = telling.orderBy(evidence.desc(), "term", "stem").limit(max_terms).collect()
+        rows = telling.orderBy(evidence.desc(), F.desc("stem"), F.desc("term")).limit(max_terms).collect()
         return cls(
-            words=pa.array([row.term for row in rows if not row.stem], pa.string()),
-            stems=pa.array([row.term for row in rows if row.stem], pa.string()),
+            words=pa.array([None if row.stem else row.term for row in rows], pa.string()),
+            stems=pa.array([row.term if row.stem else None for row in rows], pa.string()),
         )
 
     @property
     def n_symbols(self) -> int:
         """The number of symbols, with those for the start of a text and for other words."""
-        return _FIRST_TERM + len(self.words) + len(self.stems)
+        return _FIRST_TERM + len(self.words)
 
     def _symbols(self, words: pa.Array) -> np.ndarray:
-        choices = [pc.index_in(words, self.words)]
-        for length in _STEM_LENGTHS:
-            stem = pc.index_in(pc.utf8_slice_codeunits(words, 0, length), self.stems)
-            choices.append(pc.add(stem, len(self.words)))
-        return pc.add(pc.coalesce(*choices), _FIRST_TERM).fill_null(_OTHER).to_numpy()
+        stems = (pc.utf8_slice_codeunits(words, 0, length) for length in _STEM_LENGTHS)
+        choices = [pc.index_in(words, self.words), *[pc.index_in(s, self.stems) for s in stems]]
+        return pc.add(pc.min_element_wise(*choices), _FIRST_TERM).fill_null(_OTHER).to_numpy()
 
     def bigrams(self, words: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first and second symbols of the distinct bigrams, and the bigram each word ends."""
