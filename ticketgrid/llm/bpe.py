@@ -2,7 +2,7 @@
 
 Two bytes that stand side by side in no token of the vocabulary can never be merged, so a token
 ends between them for certain. Each word is split there, and the fragments are merged independently
-and their ids concatenated. Fragments recur far more often than texts, so most are only looked up.
+and their ids concatenated. Words recur so often that most are only looked up.
 
 The vocabulary is a byte-level BPE file of the ``tokenizers`` library, and the results equal its
 ``encode(text, add_special_tokens=False)`` and ``decode(ids, skip_special_tokens=False)``. Only the
@@ -12,9 +12,9 @@ truncation and padding are ignored. A null text or list is an empty one.
 
 import json
 import re
-import struct
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Callable
+from functools import lru_cache, partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticketgrid.llm.kernels import Kernel, apply_kernel, whole_text
-from ticketgrid.llm.merging import inner_pairs, merge_in_place
-from ticketgrid.llm.pieces import Memo, as_list, bounds_of, cut, raw_bytes
+from ticketgrid.llm.kernels import apply_kernel, whole_text
+from ticketgrid.llm.merging import EMPTY, Merger, Rule
+from ticketgrid.llm.pieces import Memo, as_list, bounds_of, code_points, cut, from_raw_bytes, raw_bytes
 from ticketgrid.llm.vocabularies import steps_of, word_cuts
 
-_REMEMBERED_FRAGMENTS = 100_000
-_REMEMBERED_LENGTH = 24
+# A byte-level vocabulary writes each byte as a character below this. Added tokens get those above.
+_ALPHABET_END = 512
 
 
 def _require_supported(spec: dict) -> None:
@@ -53,47 +53,58 @@ class _Vocabulary:
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        ids = model["vocab"] | added
-        self._packed = {token: struct.pack("<I", number) for token, number in ids.items()}
-        tokens = {number: token for token, number in ids.items()}
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        tokens = {number: token for token, number in (ids | added).items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.string())
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self._word_end = model.get("end_of_word_suffix") or ""
-        # In a byte-level vocabulary each character stands for one byte.
-        self._joinable = inner_pairs(model["vocab"])
+        self._merger = Merger(
+            Rule(ids[left], ids[right], ids[left + right], rank)
+            for rank, (left, right) in enumerate(pairs)
+        )
+        self._inner_ids, self._last_ids = (
+            np.array([ids.get(chr(at) + end, EMPTY) for at in range(_ALPHABET_END)] + [*added.values()])
+            for end in ("", word_end)
+        )
+        self._joinable = np.zeros([len(self._inner_ids)] * 2, dtype=bool)
+        self._joinable[*zip(*{pair for token in ids for pair in pairwise(map(ord, token))})] = True
+        self._stand_ins = {token: chr(at) for at, token in enumerate(added, _ALPHABET_END)}
         longest_first = sorted(added, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         no_model = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
         rules = Tokenizer.from_str(json.dumps(spec | no_model))
         self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
-        self._words = rules.pre_tokenizer.pre_tokenize_str
+        self._split = rules.pre_tokenizer.pre_tokenize_str
         self._decoder = rules.decoder
-        self._recall = lru_cache(_REMEMBERED_FRAGMENTS)(self._merge)
-        self.find_cuts = word_cuts(tokenizer_json)
-
-    def _merge(self, fragment: str, ending: str) -> bytes:
-        symbols = [*fragment[:-1], fragment[-1] + ending]
-        merge_in_place(symbols, self._ranks)
-        return b"".join([self._packed[symbol] for symbol in symbols if symbol])
-
-    def _encode_word(self, word: str) -> bytes:
-        merge = self._recall if len(word) <= _REMEMBERED_LENGTH else self._merge
-        if self._joinable.issuperset(pairwise(word)):
-            return merge(word, self._word_end)
-        forced = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
-        heads = [merge(word[start:end], "") for start, end in pairwise([0, *forced])]
-        return b"".join(heads) + merge(word[forced[-1] :], self._word_end)
-
-    def encode(self, piece: str) -> bytes:
-        """The packed ids of a stretch of text."""
-        ids = []
+        self._find_cuts = word_cuts(tokenizer_json)
+        self._memo = Memo(self._encode_pieces)
+
+    def _words(self, piece: str) -> list[str]:
+        """A piece's words in the byte-level alphabet. An added token is a word of one character."""
+        words = []
         for place, part in enumerate(self._added.split(piece)):
             if place % 2:
-                ids.append(self._packed[part])
+                words.append(self._stand_ins[part])
             else:
-                ids += [self._encode_word(word) for word, _ in self._words(self._normalise(part))]
-        return b"".join(ids)
+                words += [word for word, _ in self._split(self._normalise(part))]
+        return words
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        words = list(map(self._words, pieces))
+        letters, bounds = code_points(list(chain.from_iterable(words)))
+        symbols, last = self._inner_ids[letters], bounds[1:] - 1
+        symbols[last] = self._last_ids[letters[last]]
+        forced = np.zeros(len(letters) + 1, dtype=bool)
+        forced[1:-1] = ~self._joinable[letters[:-1], letters[1:]]
+        forced[bounds] = True
+        self._merger.merge(symbols, np.flatnonzero(forced))
+        kept = symbols != EMPTY
+        edges = bounds_of(kept)[bounds[bounds_of(list(map(len, words)))]]
+        return as_list(from_raw_bytes(symbols[kept].astype("<u4"), 4 * edges, pa.binary()))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        pieces = cut(texts, self._find_cuts)
+        return pieces.concatenate(self._memo(pieces.distinct))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -126,29 +137,22 @@ class BytePairCodec:
         _require_supported(json.loads(tokenizer_json))
         self._json = tokenizer_json
 
-    def _start_encoding(self) -> Kernel:
-        vocabulary = _vocabulary(self._json)
-        memo = Memo(lambda pieces: map(vocabulary.encode, pieces))
-
-        def encode(texts: pa.Array) -> pa.Array:
-            pieces = cut(texts, vocabulary.find_cuts)
-            return pieces.concatenate(memo(pieces.distinct))
-
-        return encode
+    def _apply(
+        self, values: Column, kernel: Callable[[_Vocabulary, pa.Array], pa.Array], returns: str
+    ) -> Column:
+        return apply_kernel(values, lambda: partial(kernel, _vocabulary(self._json)), returns)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, as an array."""
 
-        def start() -> Kernel:
-            encode = self._start_encoding()
-            return lambda texts: _unpacked(encode(texts))
+        def kernel(vocabulary: _Vocabulary, texts: pa.Array) -> pa.Array:
+            return _unpacked(vocabulary.encode(texts))
 
-        return apply_kernel(whole_text(text), start, "array<int>")
+        return self._apply(whole_text(text), kernel, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Null ids and ids that name no token are skipped."""
-        lists = F.coalesce(ids, F.array())
-        return apply_kernel(lists, lambda: _vocabulary(self._json).decode, "string")
+        return self._apply(F.coalesce(ids, F.array()), _Vocabulary.decode, "string")
 
     def round_trip(self, text: Column | str, *, packed: bool = False) -> Column:
         """A struct of the text's ``token_ids`` and their ``decoded`` text, in one pass.
@@ -156,16 +160,11 @@ class BytePairCodec:
         With `packed` the ids are bytes, as little-endian unsigned 32-bit integers.
         """
 
-        def start() -> Kernel:
-            encode, decode = self._start_encoding(), _vocabulary(self._json).decode
-
-            def both(texts: pa.Array) -> pa.Array:
-                ids = encode(texts)
-                lists = _unpacked(ids)
-                fields = [ids if packed else lists, decode(lists)]
-                return pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
-
-            return both
+        def kernel(vocabulary: _Vocabulary, texts: pa.Array) -> pa.Array:
+            ids = vocabulary.encode(texts)
+            lists = _unpacked(ids)
+            fields = [ids if packed else lists, vocabulary.decode(lists)]
+            return pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
 
         returns = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: string>"
-        return apply_kernel(whole_text(text), start, returns)
+        return self._apply(whole_text(text), kernel, returns)

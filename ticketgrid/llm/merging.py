@@ -1,48 +1,124 @@
-"""Byte-pair merging, and the places where no merge can happen."""
+"""Byte-pair merging: pop the adjacent pair of lowest rank, leftmost first, until none is left.
 
-from collections.abc import Iterable, Mapping
+A word's pairs wait in a heap and its symbols form a linked list, so even a word of millions of
+symbols takes only ``n log n`` steps. Words of ordinary length take their steps side by side, with
+all their heaps and lists in arrays, which is ten times as fast as one word at a time.
+"""
+
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+
+# A place without a symbol. It pairs with nothing.
+EMPTY = -1
+
+# Words go into rows of the least of these widths that exceeds their length.
+_WIDTHS = (8, 16, 32, 64)
+# A heap entry packs a rank, a place in the row and a rule's number, and so sorts in that order.
+_RULE_BITS = 24
+_NO_PAIR = np.iinfo(np.int64).max
+
+
+class Rule(NamedTuple):
+    """Two symbols that merge into a third. Symbols are numbers, and lower ranks merge first."""
+
+    left: int
+    right: int
+    merged: int
+    rank: int
+
+
+class Merger:
+    """The merge rules of a vocabulary."""
+
+    def __init__(self, rules: Iterable[Rule]):
+        self._rules = {(rule.left, rule.right): rule for rule in rules}
+        columns = np.array(list(self._rules.values()), dtype=np.int64).T
+        self._pairs = pd.Index(columns[0] << 32 | columns[1])
+        self._merged, self._ranks = columns[2:].copy()
+
+    def merge(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Merge within each word, in place, and return each word's number of merges.
+
+        A merged symbol takes its left part's place and leaves the other one `EMPTY`.
+        """
+        lengths = np.diff(bounds)
+        merges, sizes = np.zeros_like(lengths), np.searchsorted(_WIDTHS, lengths, side="right")
+        for size, width in enumerate(_WIDTHS):
+            words = np.flatnonzero((sizes == size) & (lengths > 1))
+            used = np.arange(width) < lengths[words, None]
+            places = (bounds[words, None] + np.arange(width))[used]
+            rows = np.full(used.shape, EMPTY)
+            rows[used] = symbols[places]
+            merges[words] = self._merge_side_by_side(rows)
+            symbols[places] = rows[used]
+        for word in np.flatnonzero(sizes == len(_WIDTHS)):
+            own = slice(bounds[word], bounds[word + 1])
+            listed = [*symbols[own].tolist(), EMPTY]
+            merges[word] = self._merge_alone(listed)
+            symbols[own] = listed[:-1]
+        return merges
+
+    def _merge_alone(self, symbols: list[int]) -> int:
+        """Merge one word. Its last place is `EMPTY`, and as place -1 precedes the first as well."""
+        rule_for = self._rules.get
+        found = enumerate(map(rule_for, pairwise(symbols)))
+        heap = [(rule.rank, left) for left, rule in found if rule]
+        heapify(heap)
+        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        merges = 0
+        while heap:
+            rank, left = heappop(heap)
+            right = following[left]
+            rule = rule_for((symbols[left], symbols[right]))
+            if not rule or rule.rank != rank:
+                continue
+            symbols[left], symbols[right] = rule.merged, EMPTY
+            following[left], preceding[following[right]] = following[right], left
+            merges += 1
+            for place in (preceding[left], left):
+                if place >= 0 and (rule := rule_for((symbols[place], symbols[following[place]]))):
+                    heappush(heap, (rule.rank, place))
+        return merges
+
+    def _merge_side_by_side(self, rows: np.ndarray) -> np.ndarray:
+        """Merge a word per row, each ending in `EMPTY`, with one merge per word and step.
+
+        Each heap is a tournament tree: a leaf per pair, and the lowest at node 1. A pair that
+        changes is replaced in its leaf, so no entry goes stale.
+        """
+        count, width = rows.shape
+        symbols, everywhere = rows.reshape(-1), np.arange(rows.size)
+        following, preceding = np.roll(everywhere, -1), np.roll(everywhere, 1)
+
+        def entries(places: np.ndarray) -> np.ndarray:
+            rules = self._pairs.get_indexer(symbols[places] << 32 | symbols[following[places]])
+            order = self._ranks[rules] * width + (places & width - 1)
+            return np.where(rules < 0, _NO_PAIR, order << _RULE_BITS | rules)
+
+        heaps = np.empty((2 * width, count), dtype=np.int64)
+        heaps[width:] = entries(everywhere).reshape(rows.shape).T
+        for node in range(width - 1, 0, -1):
+            heaps[node] = np.minimum(heaps[2 * node], heaps[2 * node + 1])
+        nodes_of_all, merges = heaps.reshape(-1), np.zeros(count, dtype=np.int64)
+        while len(words := np.flatnonzero(heaps[1] != _NO_PAIR)):
+            lowest = heaps[1, words]
+            left = words * width + (lowest >> _RULE_BITS & width - 1)
+            right = following[left]
+            symbols[left], symbols[right] = self._merged[lowest & 2**_RULE_BITS - 1], EMPTY
+            following[left], preceding[following[right]] = following[right], left
+            merges[words] += 1
 
-# The pairs of symbols that may merge. Lower ranks merge first.
-Ranks = Mapping[tuple[str, str], int]
-
-
-def merge_in_place(symbols: list[str], ranks: Ranks) -> int:
-    """Merge the adjacent pair of lowest rank, leftmost first, until none is left to merge.
-
-    Returns the number of merges. A merged symbol takes its left part's place and leaves the other
-    one empty. Pairs wait in a heap and the symbols form a linked list, so even a word of millions
-    of symbols takes only ``n log n`` steps.
-    """
-    rank_of, end = ranks.get, len(symbols)
-    ranked = enumerate(map(rank_of, pairwise(symbols)))
-    heap = [(rank, left) for left, rank in ranked if rank is not None]
-    if not heap:
-        return 0
-    heapify(heap)
-    # The empty symbol at the end pairs with nothing, and index -1 makes it precede the first too.
-    symbols.append("")
-    following, preceding = list(range(1, end + 2)), list(range(-1, end))
-    merges = 0
-    while heap:
-        rank, left = heappop(heap)
-        right = following[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
-            continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = ""
-        merges += 1
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        if (rank := rank_of((symbols[before], merged))) is not None:
-            heappush(heap, (rank, before))
-        if (rank := rank_of((merged, symbols[after]))) is not None:
-            heappush(heap, (rank, left))
-    symbols.pop()
-    return merges
-
-
-def inner_pairs[T](tokens: Iterable[Iterable[T]]) -> set[tuple[T, T]]:
-    """The adjacent bytes found inside any token. Between any other two, a token must end."""
-    return {pair for token in tokens for pair in pairwise(token)}
+            changed = np.concatenate([preceding[left], left, right])
+            word, node = changed // width, width + (changed & width - 1)
+            nodes_of_all[node * count + word] = entries(changed)
+            for _ in range(width.bit_length() - 1):
+                node >>= 1
+                child = 2 * count * node + word
+                lower = np.minimum(nodes_of_all[child], nodes_of_all[child + count])
+                nodes_of_all[node * count + word] = lower
+        return merges

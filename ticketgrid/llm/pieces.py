@@ -1,22 +1,28 @@
 """Cutting a slice of texts into words or pieces, so that costly work runs once per distinct one."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
 
 
-def byte_set(members: Iterable[int]) -> np.ndarray:
-    """A lookup table that says which of the 256 byte values are members."""
-    table = np.zeros(256, dtype=bool)
-    table[list(members)] = True
-    return table
+class ByteSet:
+    """Some of the 256 byte values."""
 
+    def __init__(self, members: Iterable[int]):
+        members = set(members)
+        self._table = bytes(value in members for value in range(256))
 
-NOT_SPACE = ~byte_set(b" \t\n\v\f\r")
+    def marks(self, data: np.ndarray) -> np.ndarray:
+        """Whether each byte is a member."""
+        return np.frombuffer(data.tobytes().translate(self._table), dtype=bool)
+
+
+NOT_SPACE = ByteSet(set(range(256)) - set(b" \t\n\v\f\r"))
 # ASCII letters and digits, and every byte of a character beyond ASCII.
-WORD_BYTES = byte_set(value for value in range(256) if value > 127 or chr(value).isalnum())
+WORD_BYTES = ByteSet(value for value in range(256) if value > 127 or chr(value).isalnum())
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -29,6 +35,12 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all words end to end, and each word's bounds in them."""
+    points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    return points, bounds_of(np.fromiter(map(len, words), np.int64))
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and each value's bounds in them."""
     values = values.cast(pa.large_binary())
@@ -90,10 +102,10 @@ def cut(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Piece
     return _encoded(data, edges, np.searchsorted(edges, bounds))
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Pieces:
+def split_words(texts: pa.Array, word_bytes: ByteSet) -> Pieces:
     """The longest runs of `word_bytes` in the texts."""
     data, bounds = raw_bytes(texts)
-    inside = word_bytes[data]
+    inside = word_bytes.marks(data)
     joined = np.zeros(len(data) + 1, dtype=bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[bounds] = False
@@ -103,22 +115,34 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Pieces:
 
 
 class Memo[T]:
-    """A task's results per piece. It starts afresh when full, which bounds its memory."""
+    """A worker's results per piece, within a bound on their memory.
 
-    _ENTRY_BYTES = 150
+    When full it keeps the half that it met first, since frequent pieces tend to come early.
+    """
+
+    _ENTRY_BYTES = 130
+    _PIECES_PER_CALL = 8192
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[T]], max_bytes: int = 64 * 2**20):
+    def __init__(self, compute: Callable[[list[str]], Iterable[T]], max_bytes: int = 96 * 2**20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._known: dict[str, T] = {}
         self._bytes = 0
 
+    def _size_of(self, pieces: Collection[str]) -> int:
+        return self._ENTRY_BYTES * len(pieces) + 3 * sum(map(len, pieces))
+
     def __call__(self, distinct: pa.Array) -> list[T]:
-        """The result for each piece, computing the unknown ones in one call."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        known, pieces = self._known, as_list(distinct)
-        new = [piece for piece in pieces if piece not in known]
-        known.update(zip(new, self._compute(new), strict=True))
-        self._bytes += self._ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return list(map(known.__getitem__, pieces))
+        """The result for each piece, computing the unknown ones many at a time."""
+        while self._bytes > self._max_bytes:
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._bytes = self._size_of(self._known)
+        pieces = as_list(distinct)
+        results = list(map(self._known.get, pieces))
+        unknown = [at for at, result in enumerate(results) if result is None]
+        for places in batched(unknown, self._PIECES_PER_CALL):
+            new = [pieces[at] for at in places]
+            self._bytes += self._size_of(new)
+            for at, result in zip(places, self._compute(new), strict=True):
+                results[at] = self._known[pieces[at]] = result
+        return results

@@ -4,7 +4,9 @@ A text starts as one symbol per character, or one per byte for a character that
 Every merge takes one symbol away, so the count is the initial symbols minus the merges.
 """
 
+import sys
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
-from ticketgrid.llm.kernels import Kernel, apply_kernel, whole_text
-from ticketgrid.llm.merging import inner_pairs, merge_in_place
-from ticketgrid.llm.pieces import Memo, as_list, cut
+from ticketgrid.llm.kernels import apply_kernel, whole_text
+from ticketgrid.llm.merging import EMPTY, Merger, Rule
+from ticketgrid.llm.pieces import Memo, as_list, code_points, cut
 
 # How SentencePiece writes a space. A plain space is one byte, so byte pairs can tell words apart.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -34,15 +36,19 @@ class _Counter:
             if not any(is_reserved(number) for is_reserved in reserved)
         }
         order = {score: rank for rank, score in enumerate(sorted({*scores.values()}, reverse=True))}
-        self._ranks = {
-            (piece[:at], piece[at:]): order[score]
+        symbols = {piece: number for number, piece in enumerate(scores)}
+        self._merger = Merger(
+            Rule(symbols[piece[:at]], symbols[piece[at:]], symbols[piece], order[score])
             for piece, score in scores.items()
             for at in range(1, len(piece))
-            if piece[:at] in scores and piece[at:] in scores
-        }
-        self._characters = frozenset(piece for piece in scores if len(piece) == 1)
+            if piece[:at] in symbols and piece[at:] in symbols
+        )
+        characters = [piece for piece in symbols if len(piece) == 1]
+        self._symbol_of = np.full(sys.maxunicode + 1, EMPTY, dtype=np.int32)
+        self._symbol_of[list(map(ord, characters))] = list(map(symbols.get, characters))
+        self._memo = Memo(self._count_words)
         self._apart = np.ones((256, 256), dtype=bool)
-        self._apart[tuple(zip(*inner_pairs(piece.encode() for piece in scores)))] = False
+        self._apart[*zip(*{pair for piece in symbols for pair in pairwise(piece.encode())})] = False
         # Bytes that continue a character stay with it.
         self._apart[:, 0x80:0xC0] = False
 
@@ -51,27 +57,23 @@ class _Counter:
         marks[1:] = self._apart.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         return marks
 
-    def _count_word(self, word: str) -> int:
-        initial = len(word)
-        if not self._characters.issuperset(word):
-            initial += sum(len(c.encode()) - 1 for c in word if c not in self._characters)
-        return initial - merge_in_place(list(word), self._ranks)
-
-    def start(self) -> Kernel:
-        """A kernel that merges each distinct word once."""
-        memo = Memo(lambda words: map(self._count_word, words))
-
-        def count(texts: pa.Array) -> pa.Array:
-            normal = pa.array(map(self._processor.normalize, as_list(texts)), pa.large_string())
-            words = cut(pc.replace_substring(normal, _SPACE_MARK, " "), self._find_cuts)
-            counts = np.array(memo(words.distinct), dtype=np.int64)
-            return pa.array(words.total(counts[words.codes]).astype(np.int64))
+    def _count_words(self, words: list[str]) -> list[int]:
+        points, bounds = code_points(words)
+        symbols = self._symbol_of[points]
+        n_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], points, side="right")
+        initial = np.add.reduceat(np.where(symbols == EMPTY, n_bytes, 1), bounds[:-1])
+        return (initial - self._merger.merge(symbols, bounds)).tolist()
 
-        return count
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The tokens of each text. Each distinct word is merged once."""
+        normal = pa.array(map(self._processor.normalize, as_list(texts)), pa.large_string())
+        words = cut(pc.replace_substring(normal, _SPACE_MARK, " "), self._find_cuts)
+        counts = np.array(self._memo(words.distinct), dtype=np.int64)
+        return pa.array(words.total(counts[words.codes]).astype(np.int64))
 
     def fits_model(self) -> bool:
         """Whether merging counts as the model itself does."""
-        return self.start()(pa.array([_PROBE]))[0].as_py() == len(self._processor.encode(_PROBE))
+        return self.count(pa.array([_PROBE]))[0].as_py() == len(self._processor.encode(_PROBE))
 
 
 @lru_cache(maxsize=1)
@@ -87,4 +89,4 @@ def count_tokens(text: Column | str, model: bytes) -> Column:
     """
     if not _counter(model).fits_model():
         raise ValueError("the model must be a SentencePiece BPE model with byte fallback")
-    return apply_kernel(whole_text(text), lambda: _counter(model).start(), "bigint")
+    return apply_kernel(whole_text(text), lambda: _counter(model).count, "bigint")

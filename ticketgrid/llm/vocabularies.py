@@ -2,19 +2,19 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 
-from ticketgrid.llm.pieces import byte_set
+from ticketgrid.llm.pieces import ByteSet
 
 # The split rule of tokenizers that keep words, single digits and punctuation, and drop white space.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _BLANKS = " \n"
-_STOPS = ".,;:!?"
 
 
 def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -44,7 +44,7 @@ def _works_word_by_word(spec: dict) -> bool:
     else:
         known = kinds == ["ByteLevel"] and splits[0]["use_regex"]
     plain_added_tokens = not any(
-        set(token["content"]) & set(_BLANKS + _STOPS)
+        set(token["content"]) & set(_BLANKS)
         or any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
         for token in spec["added_tokens"]
     )
@@ -65,18 +65,16 @@ def word_cuts(tokenizer_json: bytes) -> Callable[[np.ndarray], np.ndarray]:
     spec = json.loads(tokenizer_json)
     if not _works_word_by_word(spec):
         return lambda data: np.zeros(len(data), dtype=bool)
-    blank, stop = byte_set(_BLANKS.encode()), byte_set(_STOPS.encode())
-    letter = byte_set(value for value in range(128) if chr(value).isalpha())
+    added = [token["content"].encode() for token in spec["added_tokens"]]
+    blank, letter = ByteSet(_BLANKS.encode()), ByteSet(string.ascii_letters.encode())
+    stop = ByteSet(set(string.punctuation.encode()).difference(*added))
     # Blanks ahead of an added token stay together, as they do at the end of a text.
-    added = bytes(token["content"].encode()[0] for token in spec["added_tokens"])
-    solid = byte_set(range(0x21, 256)) & ~byte_set(_WIDE_SPACE_LEADS + added)
+    solid = ByteSet(set(range(0x21, 256)) - {*_WIDE_SPACE_LEADS, *[token[0] for token in added]})
 
     def find_cuts(data: np.ndarray) -> np.ndarray:
         marks = np.zeros(len(data), dtype=bool)
-        blanks = np.flatnonzero(blank[data[:-1]])
-        marks[blanks] = solid[data[blanks + 1]]
-        stops = np.flatnonzero(stop[data[1:]]) + 1
-        marks[stops] = letter[data[stops - 1]]
+        marks[:-1] = blank.marks(data[:-1]) & solid.marks(data[1:])
+        marks[1:] |= letter.marks(data[:-1]) & stop.marks(data[1:])
         return marks
 
     return find_cuts
