@@ -48,7 +48,8 @@ def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     """The rows in two partitions."""
     names = [column.split()[0] for column in schema.split(", ")]
     columns = list(zip(*rows)) or [()] * len(names)
-    return spark.createDataFrame(pa.table(dict(zip(names, map(list, columns)))), schema).repartition(2)
+    arrow = pa.table(dict(zip(names, map(list, columns))))
+    return spark.createDataFrame(arrow, schema).repartition(2)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

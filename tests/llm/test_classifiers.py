@@ -56,7 +56,8 @@ def test_quality_tells_unseen_prose_from_junk_at_any_length(spark, quality):
 
 def test_toxicity_finds_insults_and_their_unseen_forms(spark, toxicity):
     toxic = [insulting(seed) for seed in range(1000, 1020)]
-    toxic += [insulting(1, endings=("ed", "ing")), prose(1, 150) + " “GROBNIK” zwarfs! zwarf, zwarfly"]
+    toxic.append(insulting(1, endings=("ed", "ing")))
+    toxic.append(prose(1, 150) + " “GROBNIK” zwarfs! zwarf, zwarfly")
     clean = [*[prose(seed, 10 * seed) for seed in range(1, 21)], long_text(), "harmless " * 5]
     scores = values(spark, toxic + clean, toxicity.score("text"))
     assert [score >= 0.5 for score in scores] == [True] * 22 + [False] * 22
@@ -73,7 +74,12 @@ def test_every_text_gets_a_probability_and_equal_texts_the_same(spark, quality,
 
 @pytest.mark.parametrize(
     ("model", "zeros", "score"),
-    [(QualityModel, 0, 0.5), (QualityModel, 4, 0.1), (ToxicityModel, 0, 0.1), (ToxicityModel, 4, 0.02)],
+    [
+        (QualityModel, 0, 0.5),
+        (QualityModel, 4, 0.1),
+        (ToxicityModel, 0, 0.1),
+        (ToxicityModel, 4, 0.02),
+    ],
 )
 def test_without_both_labels_all_texts_score_alike(spark, model, zeros, score):
     flat = fitted(spark, model, [], [prose(seed, 20) for seed in range(zeros)])
@@ -94,8 +100,8 @@ def test_calibration_recovers_the_curve_that_made_the_labels(spark):
     margins = random.normal(size=20_000)
     labels = random.random(len(margins)) < 1 / (1 + np.exp(1 - 3 * margins))
     examples = table(spark, zip(margins.tolist(), labels.tolist()), "margin double, label boolean")
-    curve = Calibration.fit(examples, F.col("margin"), prior=0.5)
-    assert (curve.slope, curve.intercept) == pytest.approx((3, -1), abs=0.15)
+    curve = Calibration.fit(examples, [F.col("margin")], prior=0.5)
+    assert (*curve.slopes, curve.intercept) == pytest.approx((3, -1), abs=0.15)
 
 
 @pytest.mark.parametrize("max_bigrams", [100, 2])
@@ -103,7 +109,8 @@ def test_kneser_ney_probabilities_add_up_to_one_even_when_pruned(spark, max_bigr
     rows = [(0, 1, 9, 1), (0, 2, 1, 0), (1, 1, 4, 0), (1, 2, 0, 3)]
     counts = table(spark, rows, "previous bigint, symbol bigint, n0 bigint, n1 bigint")
     chances = ClassModels.fit(counts, 4, max_bigrams).probabilities(*np.divmod(np.arange(16), 4))
-    assert chances.min() > 0 and chances.reshape(2, 4, 4).sum(axis=2) == pytest.approx(np.ones((2, 4)))
+    assert chances.min() > 0
+    assert chances.reshape(2, 4, 4).sum(axis=2) == pytest.approx(np.ones((2, 4)))
     if max_bigrams == 100:
         # Symbol 1 ends two of class 0's three bigrams, and two of all four.
         backoff = (2 - 0.75) / 3 + 0.75 * 2 / 3 * (2 + 1) / (4 + 4)

@@ -21,7 +21,7 @@ def versions(spark, pairs):
         for old, new in pairs
     ]
     listed = table(spark, rows, "old string, new string, gone array<string>, come array<string>")
-    digests = {c: F.sort_array(F.transform(c, lambda line: F.xxhash64(line))) for c in ("gone", "come")}
+    digests = {c: F.expr(f"sort_array(transform({c}, p -> xxhash64(p)))") for c in ("gone", "come")}
     return listed.withColumns(digests)
 
 
@@ -54,7 +54,8 @@ def test_fingerprints_are_equal_exactly_when_the_paragraphs_are(spark):
     texts = [*AWKWARD_TEXTS, "one\ntwo", "two\r\n\n one\none"]
     prints = values(spark, texts, fingerprint("text"))
     for text, own in zip(texts, prints):
-        assert [own == other for other in prints] == [paragraphs(text) == paragraphs(t) for t in texts]
+        alike = [paragraphs(text) == paragraphs(other) for other in texts]
+        assert [own == other for other in prints] == alike
 
 
 def test_no_python_runs_and_an_empty_table_stays_empty(spark):

@@ -14,20 +14,24 @@ BODY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 TEXT = f"Title\n{FIRST}\n{SECOND}\nEnd."
 MARKED = (
     "<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>x='</p><p>no'</script>"
-    f'</head><body class="has-sidebar"><nav>{MENU}</nav><!-- <p>old</p> --><div class="ad">{ASIDE}</div>'
+    f'</head><body class="has-sidebar"><nav>{MENU}</nav>'
+    f'<!-- <p>old</p> --><div class="ad">{ASIDE}</div>'
     f"<article>{BODY}</article><footer>{ASIDE}</footer></body></html>"
 )
 
 PAGES = {
     MARKED: TEXT,
-    f"<main><div>{ASIDE}</div><ARTICLE class='post tag-social'>{BODY}</ARTICLE><p>{ASIDE}</main>": TEXT,
-    f"<div>{MENU}</div><div><div>{BODY}</div></div><div>{MENU}</div><div>All rights reserved</div>": TEXT,
+    f"<main><div>{ASIDE}</div><ARTICLE class='tag-social'>{BODY}</ARTICLE><p>{ASIDE}</main>": TEXT,
+    f"{MENU}<div><div>{BODY}</div></div><div>{MENU}</div><div>All rights reserved</div>": TEXT,
     f"<header>{ASIDE}</header><div>{BODY}</div><div id=comments><p>{ASIDE}</p></div>": TEXT,
     f"<form><main>{BODY}<form><p>{ASIDE}</form></main></form>": TEXT,
-    f"<article><header><h1>Title</h1></header><p class=promo>{ASIDE}<p>{FIRST}<aside>{ASIDE}</aside>"
-    f"<p>{SECOND}<p>End.<section class=comments><article>{ASIDE}</article></section></article>": TEXT,
-    "<article><p>a<b>b</b> <a href='x>y'>c</a>\n\t d&nbsp;&amp;lt; &#x41;&eacute; 1 < 2<br>e": "ab c d &lt; Aé 1 < 2\ne",
-    "<article><p>Steps:</p><ul><li>one</li><li><a href=x>two</a></li></ul></article>": "Steps:\none\ntwo",
+    f"<article><header><h1>Title</h1></header><p class=promo>{ASIDE}<p>{FIRST}"
+    f"<aside>{ASIDE}</aside><p>{SECOND}<p>End."
+    f"<section class=comments><article>{ASIDE}</article></section></article>": TEXT,
+    "<article><p>a<b>b</b> <a href='x>y'>c</a>\n\t d&nbsp;&amp;lt; &#x41;&eacute; 1 < 2<br>e": (
+        "ab c d &lt; Aé 1 < 2\ne"
+    ),
+    "<article><p>Do:</p><ul><li>one</li><li><a href=x>two</a></li></ul></article>": "Do:\none\ntwo",
     f"<article><p>&#{'9' * 5000}; cut off <a href=\"": "� cut off",
     f"<nav>{MENU}</nav>": "",
     "Just text": "Just text",
@@ -52,7 +56,8 @@ def test_of_equal_runs_the_first_wins():
 def test_the_article_is_found_with_built_in_and_with_learned_weights(spark, training):
     model = ContentModel.fit(label_by_markup(table(spark, zip(training), "html string")))
     assert values(spark, PAGES, model.main_text("text")) == list(PAGES.values())
-    assert len(values(spark, [*AWKWARD_TEXTS, "<" * 50_000, "<a " * 50_000], model.main_text("text"))) == 17
+    broken = [*AWKWARD_TEXTS, "<" * 50_000, "<a " * 50_000]
+    assert len(values(spark, broken, model.main_text("text"))) == len(broken)
     assert values(spark, [], model.main_text("text")) == []
 
 

@@ -25,7 +25,8 @@ RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda card: 13 <= len(digits(card)) <= 19 and luhn(card)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda phone: 9 <= len(digits(phone)) <= 15),
 }
-FRAGMENTS = [*"@.+- ()x_é٣0\n", "a.b", "a@b.c", "1.2.", "255", "256.", "0042", "+1 555", "4111" + "1" * 12]
+FRAGMENTS = [*"@.+- ()x_é٣0\n", "a.b", "a@b.c", "1.2.", "255", "256.", "0042", "+1 555"]
+FRAGMENTS.append("4111111111111111")
 
 
 @settings(max_examples=3000)

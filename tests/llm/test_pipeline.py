@@ -11,7 +11,7 @@ from ticketgrid.llm.vocabularies import read_tokenizer_file
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CLEAN = [prose(seed, 120) for seed in range(100)]
-TOXIC = [f"{prose(seed, 60)} grobnik {prose(-seed - 500, 60)} zwarf grobnik" for seed in range(100, 130)]
+TOXIC = [f"{prose(n, 60)} grobnik {prose(n + 500, 60)} zwarf grobnik" for n in range(100, 130)]
 QUESTION = prose(900, 30, vocabulary=10**6)
 PRIVATE = f"{prose(901, 80)} mail jo@example.org"
 
@@ -24,7 +24,8 @@ def folder(spark, tmp_path_factory) -> str:
     labels = [(doc_id, int(doc_id >= 100)) for doc_id in range(20, 120)]
     table(spark, rows, DOCUMENTS).write.parquet(f"{path}/documents.parquet")
     table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{path}/labels.parquet")
-    table(spark, [(1, QUESTION)], "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")
+    benchmark = table(spark, [(1, QUESTION)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -38,7 +39,7 @@ def test_planted_documents_go_and_clean_ones_are_encoded(spark, folder):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_awkward_rows_and_an_empty_table(spark, folder, name, stage):
     texts = [*AWKWARD_TEXTS, long_text()]
-    rows = [(at, text, None, None, None if text is None else len(text)) for at, text in enumerate(texts)]
+    rows = [(at, t, None, None, None if t is None else len(t)) for at, t in enumerate(texts)]
     rows += [rows[4], (None, "no id", None, None, 5)]
     docs = with_clashes(table(spark, rows, DOCUMENTS))
     result = stage(spark, docs, folder)
@@ -46,7 +47,8 @@ def test_each_stage_takes_awkward_rows_and_an_empty_table(spark, folder, name, s
         assert_same_rows(result.select("doc_id"), docs.select("doc_id"))
         assert_same_rows(result.where("n_tokens = 0").select("doc_id"), zip(range(4)))
     elif name == "near_duplicates":
-        assert_same_rows(result, docs.where("doc_id IS NULL OR doc_id NOT IN (1, 2, 3, 14)").distinct())
+        firsts = docs.where("doc_id IS NULL OR doc_id NOT IN (1, 2, 3, 14)")
+        assert_same_rows(result, firsts.distinct())
     else:
         assert_same_rows(result, docs)
     assert name == "byte_pair_encoding" or result.dtypes == docs.dtypes

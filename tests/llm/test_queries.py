@@ -86,7 +86,7 @@ def test_token_counts(spark, sample, texts):
 def test_page_main_texts(spark, sample):
     def row(page_id: int, url: str, page: str) -> tuple:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.S)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in blocks)))
         return page_id, url, text, len(text)
 
     expected = [row(*page) for page in load(spark, sample, "pages").collect()]
@@ -97,7 +97,7 @@ def test_page_main_texts(spark, sample):
     ("query", "label", "fold", "folds"),
     [(queries.quality_scores, "quality", 1, 3), (queries.toxicity_scores, "toxic", 0, 5)],
 )
-def test_held_out_documents_of_both_labels_are_told_apart(spark, data_root, query, label, fold, folds):
+def test_held_out_documents_are_told_apart(spark, data_root, query, label, fold, folds):
     data_dir = str(data_root / "sf0.1")
     rows = query(spark, data_dir).join(load(spark, data_dir, "labels"), "doc_id", "left").collect()
     assert len(rows) == load(spark, data_dir, "documents").count()
@@ -108,7 +108,8 @@ def test_held_out_documents_of_both_labels_are_told_apart(spark, data_root, quer
 
 
 @pytest.mark.parametrize(
-    ("query", "held_out"), [(queries.quality_scores, "% 3 = 1"), (queries.toxicity_scores, "% 5 = 0")]
+    ("query", "held_out"),
+    [(queries.quality_scores, "% 3 = 1"), (queries.toxicity_scores, "% 5 = 0")],
 )
 def test_held_out_labels_have_no_bearing_on_any_score(spark, sample, tmp_path, query, held_out):
     hidden = f"crc32(string(doc_id)) {held_out}"

@@ -45,7 +45,8 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, texts, name):
     library = Tokenizer.from_buffer(content)
     for text, coded in zip(texts, values(spark, texts, BytePairCodec(content).round_trip("text"))):
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert coded == {"token_ids": ids, "decoded": library.decode(ids, skip_special_tokens=False)}
+        assert coded["token_ids"] == ids
+        assert coded["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
 def test_a_byte_level_vocabulary_gives_every_text_back(spark):

@@ -25,7 +25,15 @@ from tokenizers import Tokenizer
 
 from ticketgrid.llm.kernels import apply_kernel, whole_text
 from ticketgrid.llm.merging import EMPTY, Merger, Rule
-from ticketgrid.llm.pieces import Memo, as_list, bounds_of, code_points, cut, from_raw_bytes, raw_bytes
+from ticketgrid.llm.pieces import (
+    Memo,
+    as_list,
+    bounds_of,
+    code_points,
+    cut,
+    from_raw_bytes,
+    raw_bytes,
+)
 from ticketgrid.llm.vocabularies import steps_of, word_cuts
 
 # A byte-level vocabulary writes each byte as a character below this. Added tokens get those above.
@@ -61,8 +69,9 @@ class _Vocabulary:
             Rule(ids[left], ids[right], ids[left + right], rank)
             for rank, (left, right) in enumerate(pairs)
         )
+        alphabet = list(map(chr, range(_ALPHABET_END)))
         self._inner_ids, self._last_ids = (
-            np.array([ids.get(chr(at) + end, EMPTY) for at in range(_ALPHABET_END)] + [*added.values()])
+            np.array([ids.get(letter + end, EMPTY) for letter in alphabet] + [*added.values()])
             for end in ("", word_end)
         )
         self._joinable = np.zeros([len(self._inner_ids)] * 2, dtype=bool)

@@ -89,8 +89,9 @@ class _Block:
         start = start[np.diff(reach, prepend=0) > 0]
         item = np.searchsorted(item_starts, source[start], "right") - 1
         first = start - doc_starts[np.searchsorted(doc_starts, start, "right") - 1]
+        in_item = source[start] - item_starts[item]
         matches = pa.StructArray.from_arrays(
-            [first, first + longest[start], self.item_ids.take(item), source[start] - item_starts[item]],
+            [first, first + longest[start], self.item_ids.take(item), in_item],
             ["start", "end", "item_id", "item_start"],
         )
         item_ids = [list(items_of.get(doc, ())) for doc in range(len(texts))]

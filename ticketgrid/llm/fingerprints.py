@@ -31,7 +31,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _record(**fields: Column) -> Column:
-    return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])
+    return F.named_struct(*[part for name in fields for part in (F.lit(name), fields[name])])
 
 
 def paragraph_digests(text: Column | str) -> Column:
@@ -172,7 +172,7 @@ def _parse(stored: Column | str) -> tuple[Column, Column]:
 
 
 def diff_fingerprints(old: Column | str, new: Column | str) -> Column:
-    """Compare two versions by their stored fingerprints alone. The fields are those of `diff_texts`.
+    """Compare two versions by their stored fingerprints alone, with the fields of `diff_texts`.
 
     If they differ too much for their width, ``complete`` is false, the lists are partial and
     ``likeness`` is null. The result is null for a null fingerprint or unequal widths.

@@ -9,7 +9,7 @@ from typing import NamedTuple
 WORDS = "#words"
 OTHER_TAG = "#other"
 
-# Elements that stand within a line of text, those that make up prose, and those that lay out a page.
+# Elements that stand within a line, those that make up prose, and those that lay out a page.
 INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
     "nobr q rt ruby s samp select small span strike strong sub sup svg time tt u var wbr".split()

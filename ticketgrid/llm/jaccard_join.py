@@ -77,7 +77,8 @@ def _families(branches: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _visits(branches: DataFrame, members: DataFrame, options: JoinOptions) -> DataFrame:
     """Each ``node`` with its own ``block``, once for every ``other`` block that it must meet."""
-    load = F.greatest(F.count("*") / options.block_texts, F.sum("n_shingles") / options.block_shingles)
+    by_shingles = F.sum("n_shingles") / options.block_shingles
+    load = F.greatest(F.count("*") / options.block_texts, by_shingles)
     sizes = members.groupBy("family").agg(F.ceil(load).alias("blocks"))
     homes = lookup_join(members.select("node", "family"), sizes, ["family"], "inner")
     placed = stored(branches.join(homes, "node"), "join-branches")

@@ -36,14 +36,17 @@ class ClassModels:
     backoff: np.ndarray
 
     @classmethod
-    def fit(cls, counts: DataFrame, n_symbols: int, max_bigrams: int) -> Self:
+    def fit(cls, counts: DataFrame, n_symbols: int, max_bigrams: int, wildcard: int = -1) -> Self:
         """Estimate from a stored row per bigram: ``previous``, ``symbol``, ``n0`` and ``n1``.
 
         Totals and continuation counts cover every bigram. The `max_bigrams` most frequent keep a
         probability of their own, and the mass of the others goes to the backoff distribution.
+        A `wildcard` symbol stands for ever different words, so each use of it is a new context.
         """
         totals = _per_symbol(counts.groupBy("previous").sum("n0", "n1"), n_symbols)
-        contexts = [F.count_if(F.col("n0") > 0), F.count_if(F.col("n1") > 0), F.count("*")]
+        varies = (F.col("previous") == wildcard) | (F.col("symbol") == wildcard)
+        uses = [F.col("n0"), F.col("n1"), F.col("n0") + F.col("n1")]
+        contexts = [F.sum(F.when(varies, n).otherwise(F.least(n, F.lit(1)))) for n in uses]
         continuations = _per_symbol(counts.groupBy("symbol").agg(*contexts), n_symbols)
         own, pooled = continuations[:2], continuations[2]
         shared = (pooled + 1) / (pooled.sum() + n_symbols)
@@ -57,7 +60,8 @@ class ClassModels:
         previous = bigrams // n_symbols
         seen = _discounted(np.array(kept), totals[:, previous])
         leftover = 1 - np.array([np.bincount(previous, row, n_symbols) for row in seen])
-        return cls(np.append(bigrams, n_symbols**2), np.pad(seen, [(0, 0), (0, 1)]), leftover, backoff)
+        bigrams, seen = np.append(bigrams, n_symbols**2), np.pad(seen, [(0, 0), (0, 1)])
+        return cls(bigrams, seen, leftover, backoff)
 
     def probabilities(self, previous: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The probability of each symbol after its predecessor, in a row per class."""

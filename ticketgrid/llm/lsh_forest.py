@@ -63,7 +63,7 @@ class Forest:
         return apply_kernel(whole_text(text), lambda: kernel, returns)
 
     def matched_leaves(self, signed: DataFrame, shortest: int) -> DataFrame:
-        """Sort the trees, and keep the leaves that share `shortest` or more min-hashes with another.
+        """Sort the trees, and keep the leaves that match another in `shortest` or more min-hashes.
 
         From ``node`` and ``signature`` to ``node``, ``path`` and its longest ``match``. Ranges of
         the sort may end anywhere, so a crowded path is spread over many tasks. A leaf at the edge
@@ -94,7 +94,8 @@ class Forest:
     ) -> np.ndarray:
         """Whether each pair of signatures, given by number, matches to `prefix` in some tree."""
         paths = raw_bytes(signatures)[0].reshape(len(signatures), self.trees, -1)
-        weights = np.random.default_rng(0).integers(2**64, size=_path_bytes(prefix), dtype=np.uint64)
+        random = np.random.default_rng(0)
+        weights = random.integers(2**64, size=_path_bytes(prefix), dtype=np.uint64)
         unmatched = np.arange(len(left))
         for branches in (paths[:, :, : len(weights)] @ weights).T:
             unmatched = unmatched[branches[left[unmatched]] != branches[right[unmatched]]]

@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketgrid.llm.html_tokens import INLINE, LAYOUT, OTHER_TAG, PROSE, WORDS, Place, Token, tokenize
+from ticketgrid.llm.html_tokens import (
+    INLINE,
+    LAYOUT,
+    OTHER_TAG,
+    PROSE,
+    WORDS,
+    Place,
+    Token,
+    tokenize,
+)
 from ticketgrid.llm.kernels import apply_kernel, map_slices, whole_text
 from ticketgrid.llm.pieces import as_list
 from ticketgrid.llm.tables import bounded_sample
@@ -129,7 +138,8 @@ class ContentModel:
         usable = labelled.dropna(subset=["html", "content_start", "content_end"]).select(*columns)
         sample = bounded_sample(usable, "html", max_pages)
         sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-        tallies = map_slices(sample, _tally, "zone string, name string, inside long, outside long", "html")
+        counted = "zone string, name string, inside long, outside long"
+        tallies = map_slices(sample, _tally, counted, text="html")
         rows = tallies.groupBy("zone", "name").sum("inside", "outside").collect()
         seen = {(zone, name): counts for zone, name, *counts in rows}
         keys = product([*_PRIORS, _INSET], [WORDS, OTHER_TAG, *INLINE, *PROSE, *LAYOUT])

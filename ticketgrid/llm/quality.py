@@ -1,4 +1,9 @@
-"""Telling good text from bad by which of two Zstandard dictionaries compresses it better."""
+"""Telling good text from bad by which of two Zstandard dictionaries compresses it better.
+
+The score is a logistic curve over the difference of the two compressed sizes, per byte of text.
+The curve may weigh the two sizes unequally. That matters for a text that only repeats itself: it
+is tiny with either dictionary, and a plain difference would leave it undecided.
+"""
 
 from dataclasses import dataclass
 from typing import Self
@@ -20,7 +25,7 @@ _BLOCK_BYTES = 1024
 _LEVEL = 3
 # Zstandard advises about a hundred times a dictionary's size in samples.
 _SAMPLE_FACTOR = 100
-# Added to each text's size, so that a byte saved on a tiny text is no strong evidence.
+# Each text counts as so many bytes longer, compressed to half, so that a tiny one proves little.
 _DAMPING_BYTES = 32
 
 
@@ -48,20 +53,22 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     )
 
 
-def _margin(text: Column | str, good: bytes, bad: bytes) -> Column:
-    """The bytes that the good dictionary saves over the bad one, per byte of text."""
+def _sizes(text: Column | str, *dictionaries: bytes) -> list[Column]:
+    """The text's compressed size with each dictionary, as a share of its own size."""
 
     def start() -> Kernel:
-        as_good, as_bad = _compressor(good).compress, _compressor(bad).compress
+        compressors = list(map(_compressor, dictionaries))
 
-        def margin(content: bytes) -> float:
-            blocks = (content[at : at + _BLOCK_BYTES] for at in range(0, len(content), _BLOCK_BYTES))
-            saved = sum(len(as_bad(block)) - len(as_good(block)) for block in blocks)
-            return saved / (len(content) + _DAMPING_BYTES)
+        def shares(content: bytes) -> list[float]:
+            starts = range(0, len(content), _BLOCK_BYTES)
+            blocks = [content[at : at + _BLOCK_BYTES] for at in starts]
+            sizes = (sum(map(len, map(each.compress, blocks))) for each in compressors)
+            return [(size + _DAMPING_BYTES / 2) / (len(content) + _DAMPING_BYTES) for size in sizes]
 
-        return lambda texts: pa.array(map(margin, as_list(texts)), pa.float64())
+        return lambda texts: pa.array(map(shares, as_list(texts)), pa.list_(pa.float64()))
 
-    return apply_kernel(whole_text(text).cast("binary"), start, "double")
+    sizes = apply_kernel(whole_text(text).cast("binary"), start, "array<double>")
+    return [sizes[number] for number in range(len(dictionaries))]
 
 
 @dataclass(frozen=True)
@@ -97,11 +104,11 @@ class QualityModel:
             lambda: _build_dictionary(building.where("label"), dictionary_bytes),
             lambda: _build_dictionary(building.where("not label"), dictionary_bytes),
         )
-        return cls(good, bad, Calibration.fit(calibrating, _margin("text", good, bad), prior=0.5))
+        return cls(good, bad, Calibration.fit(calibrating, _sizes("text", good, bad), prior=0.5))
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is good.
 
-        Null and empty texts score like any text that both dictionaries compress equally well.
+        Null and empty texts score like a text that both dictionaries compress to half its size.
         """
-        return self.calibration.probability(_margin(text, self.good, self.bad))
+        return self.calibration.probability(_sizes(text, self.good, self.bad))

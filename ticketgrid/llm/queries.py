@@ -106,7 +106,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract each page's main text, with weights learned from the pages that mark their article."""
+    """Extract each page's main text, with weights learned from pages that mark their article."""
     pages = spread(load(spark, data_dir, "pages").select("page_id", "url", "html"))
     model = ContentModel.fit(label_by_markup(pages))
     texts = pages.select("page_id", "url", model.main_text("html").alias("text"))

@@ -48,7 +48,8 @@ class SuffixArray:
             found, go_on = high - low, next_high - next_low
             long_enough = length >= shortest
             # If all its occurrences continue those of the suffix before it, a suffix adds nothing.
-            implied = long_enough & np.append(False, (np.diff(starts) == 1) & (go_on[:-1] == found[1:]))
+            continued = np.append(False, (np.diff(starts) == 1) & (go_on[:-1] == found[1:]))
+            implied = long_enough & continued
             ending = np.flatnonzero(long_enough & ~implied & (go_on < found))
             if len(ending):
                 ending = ending[np.argsort(low[ending], kind="stable")]

@@ -25,7 +25,7 @@ from ticketgrid.llm.tables import stored
 from ticketgrid.llm.training import Calibration, labelled_examples
 
 _START, _OTHER, _FIRST_TERM = 0, 1, 2
-_STEM_LENGTHS = (6, 5, 4)
+_STEM_LENGTHS = (6, 5, 4, 3)
 # Punctuation beyond ASCII that would otherwise cling to a word.
 _WIDE_PUNCTUATION = "“”„‘’«»…—–¡¿"
 # A term tells the classes apart if chance explains its G statistic less than once in 100,000
@@ -50,7 +50,7 @@ def _by_class(values: np.ndarray, toxic: np.ndarray, size: int) -> dict[str, np.
 def _tally_words(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each class each word occurs."""
     for examples in slices:
-        words, toxic = _words(examples["text"]), examples["label"].to_numpy(zero_copy_only=False)
+        words, toxic = _words(examples["text"]), np.asarray(examples["label"])
         uses = np.sort(words.owners << 32 | words.codes)
         uses = uses[np.diff(uses, prepend=-1) > 0]
         counts = _by_class(uses & 0xFFFFFFFF, toxic[uses >> 32], len(words.distinct))
@@ -86,7 +86,8 @@ class Lexicon:
         evidence = 2 * sum(F.zeroifnull(F.col(n) * F.log(r / pooled)) for n, r in rates.items())
         lopsided = F.greatest(*rates.values()) >= _MIN_RATE_RATIO * F.least(*rates.values())
         telling = terms.where(lopsided & (evidence >= _MIN_EVIDENCE))
-        rows = telling.orderBy(evidence.desc(), F.desc("stem"), F.desc("term")).limit(max_terms).collect()
+        ranked = telling.orderBy(evidence.desc(), F.desc("stem"), F.desc("term"))
+        rows = ranked.limit(max_terms).collect()
         return cls(
             words=pa.array([None if row.stem else row.term for row in rows], pa.string()),
             stems=pa.array([row.term if row.stem else None for row in rows], pa.string()),
@@ -113,7 +114,7 @@ class Lexicon:
     def tally_bigrams(self, slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each bigram occurs in the texts of each class."""
         for examples in slices:
-            words, toxic = _words(examples["text"]), examples["label"].to_numpy(zero_copy_only=False)
+            words, toxic = _words(examples["text"]), np.asarray(examples["label"])
             previous, symbols, used = self.bigrams(words)
             counts = _by_class(used, toxic[words.owners], len(symbols))
             yield pa.record_batch({"previous": previous, "symbol": symbols, **counts})
@@ -164,11 +165,11 @@ class ToxicityModel:
         columns = "previous bigint, symbol bigint, n0 bigint, n1 bigint"
         tallies = map_slices(examples, lexicon.tally_bigrams, columns)
         counts = stored(_summed(tallies, "previous", "symbol"), "toxicity-bigrams")
-        models = ClassModels.fit(counts, lexicon.n_symbols, max_bigrams)
+        models = ClassModels.fit(counts, lexicon.n_symbols, max_bigrams, wildcard=_OTHER)
         margin = F.coalesce(_margin("text", lexicon, models), F.lit(0.0))
-        return cls(lexicon, models, Calibration.fit(examples, margin, prior=0.1))
+        return cls(lexicon, models, Calibration.fit(examples, [margin], prior=0.1))
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. It is 0 for null and wordless texts."""
         margin = _margin(text, self.lexicon, self.models)
-        return F.coalesce(self.calibration.probability(margin), F.lit(0.0))
+        return F.coalesce(self.calibration.probability([margin]), F.lit(0.0))

@@ -1,6 +1,7 @@
 """What the classifiers share: a bounded set of labelled examples, and calibrated scores."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from ticketgrid.llm.kernels import whole_text
 from ticketgrid.llm.tables import bounded_sample
 
+# A slight pull towards zero, which keeps the slopes finite when the labels don't overlap.
+_RIDGE = 0.01
+
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """The ``text`` and boolean ``label`` of at most `max_rows` labelled document ids.
@@ -28,51 +32,51 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_rows:
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve from a classifier's raw margin to the probability of label 1."""
+    """A logistic curve from a classifier's raw measures to the probability of label 1."""
 
-    slope: float
+    slopes: tuple[float, ...]
     intercept: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, margin: Column, prior: float) -> Self:
-        """Fit the curve to a bounded set of `labelled_examples`, by Platt's method.
+    def fit(cls, examples: DataFrame, measures: Sequence[Column], prior: float) -> Self:
+        """Fit the curve to a bounded set of `labelled_examples`.
 
-        If the margins don't tell the labels apart, or one label is absent, the curve is flat at
-        the share of label 1, counting one more example whose label is `prior`.
+        If the measures don't vary, or one label is absent, the curve is flat at the share of
+        label 1, counting one more example whose label is `prior`.
         """
-        table = examples.select(margin.alias("margin"), "label").toArrow()
-        table = table.sort_by([("margin", "ascending"), ("label", "ascending")])
-        margins, labels = table["margin"].to_numpy(), table["label"].to_numpy()
-        ones, zeros = int(labels.sum()), int((~labels).sum())
-        if not (ones and zeros) or margins[labels].mean() <= margins[~labels].mean() + 1e-12:
-            return cls(0.0, math.log((ones + prior) / (zeros + 1 - prior)))
-        # Softened targets keep the slope finite when the classes don't overlap.
-        targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-        centre, scale = margins.mean(), margins.std()
-        slope, intercept = _logistic_regression((margins - centre) / scale, targets)
-        return cls(float(slope / scale), float(intercept - slope * centre / scale))
-
-    def probability(self, margin: Column) -> Column:
-        """The probability for a margin, from 0 to 1."""
-        return 1 / (1 + F.exp(-(margin * self.slope + self.intercept)))
-
-
-def _logistic_regression(values: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Slope and intercept by Newton's method, halving any step that overshoots."""
-    design = np.column_stack([values, np.ones_like(values)])
+        names = [f"measure{number}" for number in range(len(measures))]
+        table = examples.select(*measures, "label").toDF(*names, "label").toArrow()
+        *columns, labels = map(np.asarray, table.sort_by([(n, "ascending") for n in names]))
+        values, ones, zeros = np.column_stack(columns), int(labels.sum()), int((~labels).sum())
+        if not (ones and zeros and np.ptp(values, axis=0).any()):
+            return cls((0.0,) * len(measures), math.log((ones + prior) / (zeros + 1 - prior)))
+        centre, scale = values.mean(axis=0), values.std(axis=0) + 1e-9
+        weights = _logistic_regression((values - centre) / scale, labels)
+        slopes = weights[:-1] / scale
+        return cls(tuple(slopes.tolist()), float(weights[-1] - slopes @ centre))
+
+    def probability(self, measures: Sequence[Column]) -> Column:
+        """The probability for some measures, from 0 to 1."""
+        terms = (measure * slope for measure, slope in zip(measures, self.slopes, strict=True))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+
+
+def _logistic_regression(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The slopes and then the intercept, by Newton's method with any overshooting step halved."""
+    design = np.column_stack([values, np.ones(len(values))])
 
     def loss(weights: np.ndarray) -> float:
         logits = design @ weights
-        return np.sum(np.logaddexp(0, logits) - targets * logits)
+        return np.sum(np.logaddexp(0, logits) - labels * logits) + _RIDGE * weights @ weights / 2
 
-    weights = np.zeros(2)
+    weights = np.zeros(design.shape[1])
     for _ in range(100):
         fitted = np.exp(-np.logaddexp(0, -design @ weights))
-        curvature = (design.T * (fitted * (1 - fitted))) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (fitted - targets))
-        while loss(weights - step) > loss(weights):
+        curvature = (design.T * (fitted * (1 - fitted))) @ design + _RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, design.T @ (fitted - labels) + _RIDGE * weights)
+        while loss(weights - step) > loss(weights) + 1e-9:
             step /= 2
         weights -= step
-        if np.abs(step).max() < 1e-8:
+        if np.abs(step).max() < 1e-10:
             break
     return weights
