@@ -19,11 +19,12 @@ from ticketgrid.llm.vocabularies import read_tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model of the folder's labelled documents finds more likely toxic than not.
+    """Drop the rows that a model of the folder's labelled documents finds likelier toxic than not.
 
     Rows are judged by their whole text alone. Null and empty texts stay.
     """
-    model = ToxicityModel.fit(spread(load(spark, sf_dir, "documents")), load(spark, sf_dir, "labels"))
+    corpus, labels = spread(load(spark, sf_dir, "documents")), load(spark, sf_dir, "labels")
+    model = ToxicityModel.fit(corpus, labels)
     return spread(docs).where(model.score("text") < 0.5)
 
 
