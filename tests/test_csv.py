@@ -140,21 +140,32 @@ def test_a_large_file_is_read_in_splits(spark, tmp_path, monkeypatch, configure,
     assert_same_rows(ingested.rows.drop("file_name"), large + small)
 
 
-def test_only_ingestion_keeps_a_quoted_crlf_of_a_small_crlf_file(spark, tmp_path):
+@pytest.mark.parametrize("large_from", [10, 10_000])
+def test_odd_quotes_are_read_alike_at_any_size(spark, tmp_path, monkeypatch, configure, large_from):
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", large_from)
+    configure("spark.sql.files.maxPartitionBytes", "25")
+    remarks = {'5" pipe': '5" pipe', '"a\r\nb"': "a\r\nb", '6" and 7"': '6" and 7"'}
+    lines = [f"{at},,{written},,,,,,," for at, written in enumerate(remarks)]
     file = tmp_path / "a.csv"
-    file.write_bytes(csv_text([(1, None, "a\r\nb", *[None] * 7)], "\r\n").encode())
+    file.write_bytes("\r\n".join([HEADER, *lines, '3,,"never closed', "4,,last,,,,,,,"]).encode())
+    good = [*enumerate(remarks.values()), (4, "last")]
     ingested = ingest_exports(spark, str(file), f"{tmp_path}/raw", f"{tmp_path}/bad")
-    assert ingested.rows.first().remark == "a\r\nb"
-    assert read_table(spark, str(file), TICKETS).first().remark == "a\nb"
+    assert_same_rows(ingested.rows.select("ticket_id", "remark"), good)
+    quarantined = spark.read.parquet(f"{tmp_path}/bad")
+    assert_same_rows(quarantined, [("a.csv", "field_count", '3,,"never closed')])
+    read = read_table(spark, str(file), TICKETS).select("ticket_id", "remark")
+    assert_same_rows(read, [*good, (3, '"never closed')])
 
 
-@pytest.mark.parametrize("names", [['5" day', '6" day'], ['"A', "B"], ['"A', '"B"', 'C"']])
-def test_a_stray_quote_in_a_large_file_stops_the_read(spark, tmp_path, monkeypatch, names):
-    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 10)
-    lines = ["holiday_date,holiday_name", *[f"2024-01-01,{name}" for name in names]]
-    (tmp_path / "a.csv").write_text("\n".join(lines))
-    with pytest.raises(Exception, match="stray quote in .*a.csv"):
-        read_table(spark, str(tmp_path), HOLIDAYS).collect()
+def test_any_bytes_read_alike_whole_and_in_splits(spark, tmp_path, monkeypatch, configure):
+    draw = random.Random(7)
+    for number in range(40):
+        text = "".join(draw.choices([*'""",,\n\n\rab', "\r\n", '""'], k=draw.randrange(120)))
+        (tmp_path / f"{number}.csv").write_bytes(text.encode(["utf-8", "utf-8-sig"][number % 2]))
+    whole = csv_records.file_records(spark, [str(tmp_path)]).collect()
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 0)
+    configure("spark.sql.files.maxPartitionBytes", "24")
+    assert_same_rows(csv_records.file_records(spark, [str(tmp_path)]), whole)
 
 
 def test_reading_by_line_equals_the_default_reader_and_cleaning_rejects_fragments(spark, tmp_path):
@@ -189,6 +200,11 @@ def test_one_misfit_anywhere_changes_a_columns_kind():
     assert_same_rows(infer_kinds(rows), expected)
 
 
+def test_a_file_with_only_a_header_still_has_columns():
+    expected = [("a", 1, "string", 0), ("b", 2, "string", 0)]
+    assert_same_rows(infer_kinds(frame("a string, b string", [])), expected)
+
+
 def test_hand_offs_are_inferred_as_the_types_they_were_written_from(spark, data_root):
     kinds = {"BIGINT": "integer", "INTEGER": "integer", "DOUBLE": "decimal", "DATE": "date"}
     kinds["TIMESTAMP"] = "timestamp"

@@ -3,14 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketgrid.functions import csv_text
 from ticketgrid.operators.relational import computed_once, latest_per_key
 from ticketgrid.schemas import EXPORT_FIELDS
 
-# A field may open with a quoted stretch, inside which commas and line breaks are plain text.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELDS_AS_TEXT = ", ".join(f"`{name}` string" for name in [*EXPORT_FIELDS, "misfit"])
 
 
@@ -25,7 +21,7 @@ def split_records(files: DataFrame, long_file_bytes: int = 4 * 2**20) -> DataFra
 
     The records of long files are dealt out afresh, so that no task is left to parse one alone.
     """
-    found = F.regexp_extract_all(F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
+    found = csv_text.records("csv_text")
 
     def records_of(chosen: Column) -> DataFrame:
         rows = files.where(chosen).select("file_name", F.posexplode(found).alias("at", "record"))
@@ -53,8 +49,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Unlike ``from_csv``, this alters no character and cannot fail, whatever a record holds.
     """
-    written = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
-    split = computed_once(records, "fields", F.transform(written, _unquoted))
+    split = computed_once(records, "fields", csv_text.fields("record"))
     fields = [f"get(fields, {at}) AS `{name}`" for at, name in enumerate(EXPORT_FIELDS)]
     misfit = f"size(fields) != {len(EXPORT_FIELDS)} AS misfit"
     return _with_fault(split.selectExpr(*records.columns, *fields, misfit))
@@ -78,12 +73,6 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("fault")).select("file_name", "fault", "record")
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(~field.isin("", '""'), F.when(is_quoted, inside).otherwise(field))
-
-
 def _with_fault(fields: DataFrame) -> DataFrame:
     text = F.col("ticket_id")
     integer = F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint"))

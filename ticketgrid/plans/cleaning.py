@@ -11,7 +11,7 @@ from ticketgrid.results import JobResult, RowCounter, finished
 from ticketgrid.runtime import concurrently
 from ticketgrid.schemas import STAGED_TICKETS, TICKET_COLUMNS, TICKET_EXPORTS, TICKETS, Dataset
 from ticketgrid.sources.csv_files import write_csv
-from ticketgrid.sources.csv_records import is_large, large_file_records
+from ticketgrid.sources.csv_records import file_records
 from ticketgrid.sources.files import is_parquet
 from ticketgrid.sources.loads import KeyedTable
 from ticketgrid.sources.tables import Source, read_table, require_columns, write_table
@@ -63,12 +63,8 @@ def read_export_records(spark: SparkSession, deliveries: Source) -> DataFrame:
     if isinstance(deliveries, DataFrame) or is_parquet(spark, deliveries):
         files = exports.latest_deliveries(read_table(spark, deliveries, TICKET_EXPORTS))
         return exports.parse_records(exports.split_records(files))
-    texts = spark.read.text(deliveries, wholetext=True).where(~is_large())
-    records = exports.split_records(texts.selectExpr("_metadata.file_name", "value AS csv_text"))
-    large = large_file_records(spark, [deliveries])
-    if large is not None:
-        records = records.unionByName(large.where("NOT is_header").drop("is_header"))
-    return exports.parse_records(records)
+    records = file_records(spark, [deliveries])
+    return exports.parse_records(records.where("NOT is_header").drop("is_header"))
 
 
 def ingest_exports(
@@ -107,14 +103,13 @@ def clean_exports(
 
 
 def ticket_versions(spark: SparkSession, table: str) -> KeyedTable:
-    """The table that `merge_tickets` keeps: each ticket's newest version, ``deleted`` or not."""
-    return KeyedTable(spark, table, _VERSIONED_TICKETS, ["ticket_id"], _VERSION)
+    """The table that `merge_tickets` keeps: each ticket's newest version, if that is valid."""
+    return KeyedTable(spark, table, _VERSIONED_TICKETS, ["ticket_id"], _VERSION, "deleted")
 
 
 def current_tickets(spark: SparkSession, table: str) -> DataFrame:
-    """The clean row of each ticket in `ticket_versions` whose newest version is valid."""
-    current = ticket_versions(spark, table).read().where("NOT deleted")
-    return current.select("ticket_id", "received_at", *TICKET_COLUMNS)
+    """The clean row of each ticket in `ticket_versions`."""
+    return ticket_versions(spark, table).read().select("ticket_id", "received_at", *TICKET_COLUMNS)
 
 
 def merge_tickets(

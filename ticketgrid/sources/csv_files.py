@@ -2,16 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from ticketgrid.functions import csv_text
+from ticketgrid.operators.relational import computed_once
 from ticketgrid.schemas import Dataset, quoted
-from ticketgrid.sources.csv_records import is_large, large_file_records
+from ticketgrid.sources.csv_records import file_records
 from ticketgrid.sources.files import MARK_COMPLETE
 
 # Quotes are doubled and a backslash is ordinary text, as in RFC 4180.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_DIALECT = {"header": "true", "encoding": "UTF-8", **_QUOTING}
+_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -34,10 +36,10 @@ def stringify_arrays(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(quoted(name)).cast("string") for name in arrays})
 
 
-def write_csv(
+def save_csv(
     rows: DataFrame, folder: str, *, single_file: bool = False, mode: str = "overwrite"
-) -> DataFrame:
-    """Write the rows to a folder of CSV files, and return them as read from those files.
+) -> None:
+    """Write the rows to a folder of CSV files.
 
     Every task writes its own file. `single_file` sends all rows through one writing task instead,
     which suits only results that one machine is going to read anyway.
@@ -45,7 +47,12 @@ def write_csv(
     flat = stringify_arrays(rows)
     parts, per_file = (flat.repartition(1), 0) if single_file else (flat, _RECORDS_PER_FILE)
     parts.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=per_file).csv(folder, mode=mode)
-    kinds = dict(flat.dtypes)
+
+
+def write_csv(rows: DataFrame, folder: str, *, single_file: bool = False) -> DataFrame:
+    """Overwrite a folder by `save_csv`, and return the rows as read from its files."""
+    save_csv(rows, folder, single_file=single_file)
+    kinds = {name: _flat(kind) for name, kind in rows.dtypes}
     layout = Dataset(folder, kinds, free_text="string" in kinds.values())
     return read_written_csv(rows.sparkSession, [folder], layout)
 
@@ -71,34 +78,45 @@ def read_csv(spark: SparkSession, paths: list[str], dataset: Dataset) -> DataFra
 
     Unknown columns and arrays come as text. A value that doesn't fit its type is null. A file with
     another header than the first stops the read, where it would otherwise shift columns. A large
-    file is read by many tasks, even if its records may span lines.
-
-    In a small file whose records end in CRLF, Spark's reader turns a quoted CRLF into LF.
+    file is read by many tasks and by the same rules as a small one, even if its records span lines.
     """
-    names = {heading: name for name, heading in dataset.csv_headers.items()}
-    headings = read_undeclared_csv(spark, paths, multiline=dataset.free_text).columns
-    kinds = {name: dataset.columns.get(names.get(name, name), "string") for name in headings}
-    reader = spark.read.options(**_DIALECT, multiLine=dataset.free_text, enforceSchema=False)
-    rows = reader.csv(paths, schema=_flat_schema(kinds))
-    records = large_file_records(spark, paths) if dataset.free_text else None
-    if records is not None:
-        rows = rows.where(~is_large()).unionByName(_parse_below_header(records, kinds))
-    return rows.withColumnsRenamed(names)
+    kinds = _kinds(read_undeclared_csv(spark, paths, multiline=dataset.free_text).columns, dataset)
+    if dataset.free_text:
+        rows = _parse_below_header(file_records(spark, paths), kinds)
+    else:
+        rows = spark.read.options(**_DIALECT, enforceSchema=False).csv(paths, _flat_schema(kinds))
+    return rows.withColumnsRenamed(_names(dataset))
 
 
-def _parse_below_header(records: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    def fields(columns: Mapping[str, str]) -> Column:
-        return F.from_csv("record", _flat_schema(columns), _QUOTING)
+def stream_csv(reader: DataStreamReader, path: str, headings: list[str], log: Dataset) -> DataFrame:
+    """Follow CSV files that have the given headings and one record per line, with a log's types."""
+    declared = reader.options(**_DIALECT, enforceSchema=False)
+    return declared.csv(path, _flat_schema(_kinds(headings, log))).withColumnsRenamed(_names(log))
+
+
+def _names(dataset: Dataset) -> dict[str, str]:
+    return {heading: name for name, heading in dataset.csv_headers.items()}
 
-    expected = F.struct(*[F.lit(name).alias(name) for name in kinds])
-    other_header = F.col("is_header") & (fields(dict.fromkeys(kinds, "string")) != expected)
+
+def _kinds(headings: list[str], dataset: Dataset) -> dict[str, str]:
+    names = _names(dataset)
+    return {name: dataset.columns.get(names.get(name, name), "string") for name in headings}
+
+
+def _parse_below_header(records: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    # Spark names a column without a heading after its position.
+    named = F.expr("transform(fields, (heading, at) -> coalesce(heading, '_c' || at))")
+    other_header = F.col("is_header") & (named != F.lit(list(kinds)))
     complaint = F.concat("file_name", F.lit(" has another header than the first file"))
     below_header = F.when(other_header, F.raise_error(complaint)).otherwise(~F.col("is_header"))
-    return records.where(below_header).select(F.inline(F.array(fields(kinds))))
+    rows = computed_once(records, "fields", csv_text.fields("record")).where(below_header)
+    values = (F.get("fields", at).try_cast(_flat(kind)) for at, kind in enumerate(kinds.values()))
+    return rows.select(*values).toDF(*kinds)
+
+
+def _flat(kind: str) -> str:
+    return "string" if kind.startswith("array") else kind
 
 
 def _flat_schema(columns: Mapping[str, str]) -> str:
-    return ", ".join(
-        f"{quoted(name)} {'string' if kind.startswith('array') else kind}"
-        for name, kind in columns.items()
-    )
+    return ", ".join(f"{quoted(name)} {_flat(kind)}" for name, kind in columns.items())

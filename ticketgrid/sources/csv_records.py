@@ -1,71 +1,123 @@
-"""Reading one very large CSV file with many tasks, although its records may span lines.
+"""The records of CSV files, read by many tasks although a record may span lines.
 
-Spark's multi-line reader gives each file to a single task, because a line in the middle of a file
-doesn't show whether it stands inside quotes. It does if an odd number of quotes precede it, and
-that is a running sum: count the quotes per split, add up the splits, and go on within each.
+A line in the middle of a file doesn't show whether it starts inside quotes. But it shows how it
+would end in either case: it *sets* that state, *flips* it or keeps it. Such steps compose, so a
+first scan reduces each split to one step, and a second follows the lines from each split's start.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Up to this size a file is cheaper to read with one task than to scan twice and shuffle.
-LARGE_FILE_BYTES = 128 * 2**20
+from ticketgrid.functions import csv_text
+from ticketgrid.operators.relational import computed_once
+from ticketgrid.runtime import checkpoint
+
+# Up to this size a file is cheaper to split in one task. The records are the same either way.
+LARGE_FILE_BYTES = 8 * 2**20
 
 _SPLIT = ["file_path", "file_block_start"]
-_ENDS_IN_A_QUOTED_FIELD = r'^(?:(?:"(?:[^"]++|"")*+"|[^,"]*+),)*+"(?:[^"]++|"")*+\z'
 
 
-def is_large() -> Column:
-    """On a file scan, whether a row's file is a large one. Other files aren't even opened."""
-    return F.col("_metadata.file_size") > LARGE_FILE_BYTES
+def file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each ``record`` of the files, with its ``file_name`` and whether it ``is_header``."""
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    found = F.posexplode(csv_text.records("value")).alias("at", "record")
+    small = spark.read.text(paths, wholetext=True).where(~is_large)
+    small = small.select("_metadata.file_name", found)
+    records = small.selectExpr("file_name", "at = 0 AS is_header", "record")
+    large = spark.read.text(paths, lineSep="\n").where(is_large)
+    return records if large.isEmpty() else records.unionByName(_records_of(_lines(large)))
+
+
+def _lines(scan: DataFrame) -> DataFrame:
+    """Each line with its step: the state that it ``sets``, if any, and whether it ``flips``."""
+    line = F.col("value")
+    ends = [csv_text.ends_quoted(line, starts_quoted=start).cast("int") for start in (False, True)]
+    places = [f"_metadata.{field}" for field in ["file_name", *_SPLIT]]
+    numbered = scan.select(*places, F.monotonically_increasing_id().alias("line_id"), line)
+    lines = computed_once(numbered, "ends", F.when(csv_text.has_lone_quote(line), F.array(*ends)))
+    return lines.selectExpr(
+        *numbered.columns,
+        "if(ends[0] = ends[1], ends[0], NULL) AS sets",
+        "if(ends[0] > ends[1], 1, 0) AS flips",
+        "ends IS NOT NULL AS has_quote",
+        r"value NOT IN ('', '\r') AS has_text",
+    )
 
 
-def large_file_records(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    """Each ``record`` of the large files, if there are any, with ``file_name`` and ``is_header``.
+def _with_end_state(steps: DataFrame, in_order: WindowSpec, start: Column) -> DataFrame:
+    """Add ``quoted``, 1 or 0: the state that was last set, flipped as often as it was since.
 
-    A stray quote would turn the rest of its file inside out, so it stops the read instead.
+    A step that does both sets the state first.
     """
-    scan = spark.read.text(paths, lineSep="\n").where(is_large())
-    if scan.isEmpty():
-        return None
-    lines = _with_odd_lines_so_far(scan)
-    so_far, odd = F.col("so_far"), F.col("odd") == 1
-    as_if_first = F.when(odd, F.col("record")).otherwise(F.concat(F.lit('"'), "record"))
-    never_closed = so_far == F.col("in_all")
-    stray = (so_far % 2 == 1) & (never_closed | ~as_if_first.rlike(_ENDS_IN_A_QUOTED_FIELD))
-    complaint = F.concat(F.lit("stray quote in "), "file_path", F.lit(": "), "record")
-    spans_lines = F.when(stray, F.raise_error(complaint)).otherwise(odd | (so_far % 2 == 1))
-
-    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line_id", "record")))
-    joined = (
-        lines.where(spans_lines)
-        .groupBy("file_path", "file_name", F.ceil(so_far / 2))
-        .agg(F.array_join(in_order["record"], "\n").alias("record"))
-        .select("file_name", F.lit(False).alias("is_header"), "record")
+    flipped = steps.withColumn("flipped", F.sum("flips").over(in_order))
+    last_set = F.last(F.expr("sets + flipped - flips"), ignorenulls=True).over(in_order)
+    return flipped.withColumn("quoted", (F.coalesce(last_set, start) + F.col("flipped")) % 2)
+
+
+def _split_contexts(lines: DataFrame) -> DataFrame:
+    """What each split must know of the others: its ``start`` state, what precedes and follows."""
+    setting = F.when(F.isnotnull("sets"), F.col("line_id"))
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.max_by("sets", setting).alias("sets"),
+        F.coalesce(F.max(setting), F.lit(-1)).alias("set_at"),
+        F.collect_list(F.when(F.col("flips") == 1, F.col("line_id"))).alias("flips"),
+        F.bool_or("has_quote").alias("has_quote"),
+        F.bool_or("has_text").alias("has_text"),
     )
-    records = lines.where(~spans_lines).select(*joined.columns).unionByName(joined)
-    unterminated = records.withColumn("record", F.rtrim("record", F.lit("\r")))
-    return unterminated.where("record != ''")
-
-
-def _with_odd_lines_so_far(scan: DataFrame) -> DataFrame:
-    """Mark lines with an ``odd`` number of quotes; count a file's ``so_far`` and ``in_all``."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = scan.select(
-        *[f"_metadata.{field}" for field in ["file_name", *_SPLIT]],
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("record"),
-        (quotes % 2).alias("odd"),
+    steps = splits.withColumn("flips", F.size(F.filter("flips", lambda at: at > F.col("set_at"))))
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    backwards = Window.partitionBy("file_path").orderBy(F.desc("file_block_start"))
+
+    def any_before(flag: str, order: WindowSpec) -> Column:
+        return F.count_if(flag).over(order.rowsBetween(Window.unboundedPreceding, -1)) > 0
+
+    return _with_end_state(steps, in_file, F.lit(0)).select(
+        *_SPLIT,
+        F.lag("quoted", default=0).over(in_file).alias("start"),
+        any_before("has_text", in_file).alias("text_precedes"),
+        any_before("has_quote", backwards).alias("quote_follows"),
+    )
+
+
+def _joined(*order: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "value")))
+    return F.array_join(in_order["value"], "\n").alias("value")
+
+
+def _records_of(lines: DataFrame) -> DataFrame:
+    whole_split = Window.partitionBy(*_SPLIT)
+    in_split = whole_split.orderBy("line_id")
+    placed = lines.join(checkpoint(_split_contexts(lines)), _SPLIT)
+    quotes = F.count_if("has_quote")
+    gets_closed = F.col("quote_follows") | (quotes.over(in_split) < quotes.over(whole_split))
+    is_first_text = F.col("has_text") & (F.count_if("has_text").over(in_split) == 1)
+    marked = (
+        _with_end_state(placed, in_split, F.col("start"))
+        .withColumn("goes_on", (F.col("quoted") == 1) & gets_closed)
+        .withColumn("is_header", is_first_text & ~F.col("text_precedes"))
+    )
+    starts_open = (F.col("start") == 1) & (F.col("quote_follows") | (quotes.over(whole_split) > 0))
+    marked = marked.withColumn("begins", ~F.coalesce(F.lag("goes_on").over(in_split), starts_open))
+
+    # Lines are joined within their split first. At most two parts of a split are then unfinished.
+    parts = (
+        marked.withColumn("part", F.count_if("begins").over(in_split))
+        .groupBy(*_SPLIT, "file_name", "part")
+        .agg(
+            _joined("line_id"),
+            *[F.bool_or(flag).alias(flag) for flag in ("begins", "is_header")],
+            F.bool_and("goes_on").alias("goes_on"),
+        )
     )
-    splits = lines.groupBy(*_SPLIT).agg(F.sum("odd").alias("own"))
-    in_file = Window.partitionBy("file_path")
-    before = F.sum("own").over(in_file.orderBy("file_block_start")) - F.col("own")
-    in_all = F.sum("own").over(in_file)
-    carried = splits.select(*_SPLIT, before.alias("before"), in_all.alias("in_all"))
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
-    return lines.join(carried, _SPLIT).withColumns(
-        {
-            "so_far": F.col("before") + F.sum("odd").over(in_split),
-            "is_header": (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1),
-        }
+    finished = F.col("begins") & ~F.col("goes_on")
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start", "part")
+    spanning = (
+        parts.where(~finished)
+        .withColumn("number", F.count_if("begins").over(in_file))
+        .groupBy("file_path", "file_name", "number")
+        .agg(_joined("file_block_start", "part"), F.bool_or("is_header").alias("is_header"))
     )
+    without_cr = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"
+    both = parts.where(finished).unionByName(spanning, allowMissingColumns=True)
+    return both.selectExpr("file_name", "is_header", without_cr).where("record != ''")
