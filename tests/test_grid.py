@@ -93,3 +93,14 @@ def test_a_busy_cell_is_no_likelier_to_be_sampled():
     rows = tickets(*[{"lat": 0.0}] * 200, {"lat": 1.0}, {"lat": 2.0}, {"lat": 3.0})
     drawn = Counter(cell for seed in range(30) for cell in rows_of(sample_cells(rows, seed=seed)))
     assert len(drawn) == 4 and all(7 <= times <= 23 for times in drawn.values())
+
+
+def test_cells_have_neighbours_however_far_out_they_lie():
+    far = [(2e7, -3e9), (1e300, 0.0), (0.0, 2e13)]
+    pairs = [((lat, lon), (lat, lon + 0.01)) for lat, lon in far]
+    busy = tickets(*[{"lat": lat, "long": lon} for pair in pairs for lat, lon in pair])
+    expected = [(*cell, 1, *pair[0], 2, 2) for pair in pairs for cell in pair]
+    assert_same_rows(regions(busy, min_tickets=1), expected)
+    measured = air_log(*[reading(jan(10), 5.0, *first) for first, _ in pairs])
+    filled = [(*second, jan(10), 5.0, 1) for _, second in pairs]
+    assert_same_rows(fill_from_neighbours(busy, measured), filled)

@@ -6,7 +6,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import ROAD, air_log, holidays, jan, rain_log, reading, tickets
+from tests.builders import ROAD, air_log, frame, holidays, jan, rain_log, reading, tickets
 from tests.compare import assert_same_rows
 from ticketgrid.config import DEFAULT_TAGS
 from ticketgrid.models import tags, volume
@@ -78,3 +78,13 @@ def test_saved_models_score_new_cells_and_missing_weather(tmp_path, training_day
     (day,) = volume.predict(cell_day_panel(*later), f"{tmp_path}/volume").collect()
     assert len(chances) == 2 and all(0 < row.probability < 1 for row in chances)
     assert 0 <= day.predicted < math.inf
+
+
+def test_the_tag_model_takes_any_number_of_tags(tmp_path):
+    words = [f"tag{number}" for number in range(1_500)]
+    held = [{"type_array": [words[-1], word, "unlisted"]} for word in words[:20]]
+    features = enrich(tickets(*held), holidays(), rain_log(), air_log(reading(jan(10), 1.0)))
+    tags.train(features, frame("tag string", zip(words)), str(tmp_path))
+    predicted = tags.predict(features.limit(1), str(tmp_path)).select("tag", "probability")
+    shares = [2 / 22] * 20 + [1 / 22] * 1_479 + [21 / 22]
+    assert_same_rows(predicted, zip(words, shares))

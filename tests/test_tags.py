@@ -1,5 +1,7 @@
 """Learning, encoding and pairing tags."""
 
+import pytest
+
 from tests.builders import deliver, frame, tickets
 from tests.compare import assert_same_rows
 from ticketgrid.operators import tags
@@ -39,3 +41,11 @@ def test_a_saved_vocabulary_ignores_unknown_tags(spark, tmp_path):
 def test_pairs_count_each_ticket_once():
     expected = [("a", "b", 2, 3, 2 / 3), ("B", "a", 1, 3, 1 / 3)]
     assert_same_rows(tags.cooccurrence(tagged([*LISTS, ["a", "b"]])), expected)
+
+
+@pytest.mark.parametrize("size", [62, 63, 64])
+def test_a_vocabulary_with_gaps_and_repeats_encodes_alike_at_any_size(size):
+    words = [f"tag{number}" for number in range(size)]
+    saved = [(word, 3 * at + 1) for at, word in enumerate(words)] + [(words[0], 999), (None, 0)]
+    encoded = tags.multi_hot(tagged([[words[-1], words[0]]]), frame(TAG_VOCABULARY.ddl, saved))
+    assert encoded.first().type_vector == [1, *[0] * (size - 2), 1]

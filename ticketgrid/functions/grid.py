@@ -7,8 +7,8 @@ from ticketgrid.functions.numbers import round_half_away
 
 STEPS_PER_DEGREE = 100
 
-# Far beyond any real coordinate, and small enough for a count of steps to fit 32 bits.
-_GRID_EDGE = 1e7
+# From here on doubles lie more than a degree apart, so no coordinate is next to another.
+_SPARSE_FROM = 1e16
 
 
 def cell_of(lat: str, lon: str) -> dict[str, Column]:
@@ -20,9 +20,22 @@ def cell_of(lat: str, lon: str) -> dict[str, Column]:
 
 
 def grid_step(coordinate: Column) -> Column:
-    """A cell coordinate as a whole number of steps, null if it is too wild to have neighbours."""
-    steps = F.rint(coordinate * STEPS_PER_DEGREE).try_cast("bigint")
-    return F.when(F.abs(coordinate) < _GRID_EDGE, steps)
+    """A cell coordinate as a whole number of steps, one apart for neighbouring coordinates.
+
+    A coordinate too large to have any, infinite or NaN is hashed to a place of its own.
+    """
+    by_arithmetic = F.rint(coordinate * STEPS_PER_DEGREE)
+    as_written = coordinate.cast("decimal(20, 2)") * STEPS_PER_DEGREE
+    return (
+        F.when(F.abs(coordinate) < 1e12, by_arithmetic.cast("bigint"))
+        .when(F.abs(coordinate) < _SPARSE_FROM, as_written.cast("bigint"))
+        .otherwise(2**61 + F.shiftrightunsigned(F.xxhash64(coordinate), 4))
+    )
+
+
+def tile_number(step: Column, side: int) -> Column:
+    """The tile that a step falls in, by whole-number division so that no large step is rounded."""
+    return F.call_function("div", step - F.pmod(step, F.lit(side)), F.lit(side))
 
 
 def coordinate_text(coordinate: Column) -> Column:

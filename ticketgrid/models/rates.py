@@ -7,32 +7,30 @@ whose variance is estimated from the factor itself (empirical Bayes; Marshall, 1
 that shows only noise has no effect, and there is nothing to tune and no randomness.
 
 Fitting is one aggregation per factor and scoring one join. A factor may have as many levels as
-there are cells, which a coefficient vector held in one process could not. Targets must be few, as
-their base rates and prior variances become literals.
+there are cells, which a coefficient vector held in one process could not, and the targets are a
+table like any other.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketgrid.operators.relational import lookup_join
 from ticketgrid.runtime import checkpoint
 from ticketgrid.sources.tables import write_table
 
-MAX_TARGETS = 1_000
-
 # The columns that make up a level of each named factor, in the order of fitting.
 Factors = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
 class RateModel:
-    """The base rate of a row's target, and per factor a table of each level's ``multiplier``."""
+    """A table of each target's ``base_rate``, and per factor one of each level's ``multiplier``."""
 
-    base_rate: Column
+    base_rates: DataFrame
     multipliers: tuple[DataFrame, ...] = ()
 
     @classmethod
@@ -44,7 +42,7 @@ class RateModel:
         coarse = counts.groupBy("target", *[c for name in earlier for c in factors[name]])
         coarse = checkpoint(coarse.agg(*totals))
         base = write_table(coarse.groupBy("target").agg(*totals), f"{path}/base")
-        model = cls(_base_rate(base))
+        model = cls(_base_rates(base))
         for name, columns in factors.items():
             rated = model.score(counts if name == last else coarse)
             levels = rated.groupBy("target", *columns).agg(
@@ -52,18 +50,19 @@ class RateModel:
                 F.sum(F.col("exposure") * F.col("rate")).alias("expected"),
             )
             multipliers = _multipliers(write_table(levels, f"{path}/{name}"))
-            model = cls(model.base_rate, (*model.multipliers, multipliers))
+            model = cls(model.base_rates, (*model.multipliers, multipliers))
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, factors: Factors, path: str) -> Self:
         """The model that `fit` saved."""
         base, *levels = (spark.read.parquet(f"{path}/{name}") for name in ["base", *factors])
-        return cls(_base_rate(base), tuple(map(_multipliers, levels)))
+        return cls(_base_rates(base), tuple(map(_multipliers, levels)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``base_rate`` and ``rate``. A level that training never saw has no effect."""
-        rated = rows.withColumn("base_rate", self.base_rate).withColumn("rate", F.col("base_rate"))
+        based = rows.join(self.base_rates, "target", "left").fillna({"base_rate": 1 / 2})
+        rated = based.withColumn("rate", F.col("base_rate"))
         for table in self.multipliers:
             matched = rated.join(table, table.drop("multiplier").columns, "left")
             rate = F.col("rate") * F.coalesce("multiplier", F.lit(1.0))
@@ -71,24 +70,15 @@ class RateModel:
         return rated
 
 
-def _base_rate(totals: DataFrame) -> Column:
-    smoothed = totals.select("target", (F.col("events") + 1) / (F.col("exposure") + 2))
-    return F.coalesce(_by_target(smoothed), F.lit(1 / 2))
+def _base_rates(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr("target", "(events + 1) / (exposure + 2) AS base_rate")
 
 
 def _multipliers(levels: DataFrame) -> DataFrame:
     observed, expected = F.col("observed"), F.col("expected")
     # Chance alone adds about 1 per level to the sum; what exceeds that is real variation.
     excess = F.sum((observed - expected) ** 2 / expected - 1) / F.sum(expected)
-    variance = _by_target(levels.groupBy("target").agg(F.greatest(excess, F.lit(0.0))))
-    multiplier = (1 + variance * observed) / (1 + variance * expected)
-    return levels.withColumn("multiplier", multiplier).drop("observed", "expected")
-
-
-def _by_target(numbers: DataFrame) -> Column:
-    """A row's number, looked up by its ``target`` in a literal copy of a two-column table."""
-    pairs = numbers.limit(MAX_TARGETS + 1).collect()
-    if len(pairs) > MAX_TARGETS:
-        raise ValueError(f"a rate model has at most {MAX_TARGETS} targets")
-    lookup = F.from_json(F.lit(json.dumps(dict(pairs))), "map<string, double>")
-    return F.try_element_at(lookup, F.col("target"))
+    priors = levels.groupBy("target").agg(F.greatest(excess, F.lit(0.0)).alias("variance"))
+    multiplier = (1 + F.col("variance") * observed) / (1 + F.col("variance") * expected)
+    shrunk = lookup_join(levels, priors, ["target"], "inner").withColumn("multiplier", multiplier)
+    return shrunk.drop("observed", "expected", "variance")

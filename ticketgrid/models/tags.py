@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketgrid.functions.tags import distinct_tags
 from ticketgrid.models.inputs import is_held_out, with_bands
 from ticketgrid.models.rates import RateModel
 from ticketgrid.operators.cells import with_cell
-from ticketgrid.operators.tags import INLINE_TAGS, Vocabulary, inlined
+from ticketgrid.operators.relational import numbered
+from ticketgrid.operators.tags import Vocabulary
 from ticketgrid.results import JobResult, finished
 from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import CELL, CELL_DAY
@@ -25,15 +27,13 @@ _MARGIN = 1e-4
 
 def train(features: DataFrame, tags: Vocabulary, path: str) -> RateModel:
     """Fit and save one rate per tag: the share of feature rows that hold it."""
-    tags = _listed(tags)
-    return _fit(_tally(features, tags), tags, path)
+    return RateModel.fit(_tally(features, _save_targets(features, tags, path)), _FACTORS, path)
 
 
 def predict(features: DataFrame, path: str) -> DataFrame:
     """Each feature row once per ``tag`` of a saved model, with the ``probability`` it gives it."""
     spark = features.sparkSession
-    tags = _literal(_listed(spark.read.parquet(f"{path}/tags")))
-    rows = with_bands(with_cell(features)).withColumn("target", F.explode(tags))
+    rows = _once_per_target(with_bands(with_cell(features)), spark.read.parquet(f"{path}/tags"))
     rated = RateModel.load(spark, _FACTORS, path).score(rows)
     return rated.select(*features.columns, F.col("target").alias("tag"), _probability())
 
@@ -43,10 +43,10 @@ def train_and_evaluate(features: DataFrame, tags: Vocabulary, path: str) -> JobR
 
     Reports the mean log loss over held-out tickets and tags, beside that of the overall shares.
     """
-    tags = _listed(tags)
+    targets = _save_targets(features, tags, path)
     # Only held-out rows keep their date, so one pass tallies both parts at the grain each needs.
-    counts = _tally(features, tags, F.when(is_held_out(), F.col("date")).alias("date"))
-    model = _fit(counts.where(F.isnull("date")), tags, path)
+    counts = _tally(features, targets, F.when(is_held_out(), F.col("date")).alias("date"))
+    model = RateModel.fit(counts.where(F.isnull("date")), _FACTORS, path)
     scored = model.score(counts.where(F.isnotnull("date")))
 
     def log_loss(chance: Column) -> Column:
@@ -58,32 +58,40 @@ def train_and_evaluate(features: DataFrame, tags: Vocabulary, path: str) -> JobR
     return finished("tag model", days, log_loss=loss, baseline_log_loss=baseline)
 
 
-def _fit(counts: DataFrame, tags: list[str], path: str) -> RateModel:
-    one_row = counts.sparkSession.range(1, numPartitions=1)
-    write_table(one_row.select(F.explode(_literal(tags)).alias("tag")), f"{path}/tags")
-    return RateModel.fit(counts, _FACTORS, path)
+def _save_targets(features: DataFrame, tags: Vocabulary, path: str) -> DataFrame:
+    """Store each distinct tag as a ``target`` with a ``target_number`` from 0."""
+    if not isinstance(tags, DataFrame):
+        listed = F.explode(F.lit(list(tags)).cast("array<string>")).alias("tag")
+        tags = features.sparkSession.range(1, numPartitions=1).select(listed)
+    targets = tags.select(F.col("tag").alias("target")).dropna().distinct()
+    return write_table(numbered(targets, "target_number"), f"{path}/tags")
 
 
-def _tally(features: DataFrame, tags: list[str], *also_by: Column) -> DataFrame:
-    """Per tag and level of every factor, the rows (``exposure``) and those that hold the tag."""
-    holding = F.array(*[F.count_if(F.array_contains("type_array", tag)) for tag in tags])
-    levels = [column for columns in _FACTORS.values() for column in columns]
-    groups = with_bands(with_cell(features)).groupBy(*levels, *also_by)
-    wide = checkpoint(groups.agg(F.count("*").alias("exposure"), holding.alias("holding")))
-    per_tag = F.arrays_zip(_literal(tags), F.col("holding").cast("array<bigint>"))
-    return wide.select("*", F.inline(per_tag).alias("target", "events")).drop("holding")
-
+def _once_per_target(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(max(targets.count() - 1, 0))))
+    return rows.withColumn("target_number", numbers).join(targets, "target_number")
 
-def _probability() -> Column:
-    return F.least(F.greatest("rate", F.lit(_MARGIN)), F.lit(1 - _MARGIN)).alias("probability")
 
+def _tally(features: DataFrame, targets: DataFrame, *also_by: Column) -> DataFrame:
+    """Per tag and level of every factor, the rows (``exposure``) and those that hold the tag.
 
-def _listed(tags: Vocabulary) -> list[str]:
-    tags = inlined(tags)
-    if isinstance(tags, DataFrame):
-        raise ValueError(f"the model predicts every tag for every row, so at most {INLINE_TAGS}")
-    return sorted(set(tags))
+    Only the tags that rows do hold are counted. A null tag is added to each row to count the rows.
+    """
+    levels = [column for columns in _FACTORS.values() for column in columns]
+    held = F.array_append(distinct_tags(F.col("type_array")), F.lit(None).cast("string"))
+    banded = with_bands(with_cell(features))
+    rows = banded.select(*levels, *also_by, F.explode(held).alias("target"))
+    keys = rows.drop("target").columns
+    counted = rows.groupBy(*rows.columns).count().join(targets, "target", "left")
+    entry = F.when(F.isnotnull("target_number"), F.struct("target_number", "count"))
+    groups = counted.groupBy(*keys).agg(
+        F.sum(F.when(F.isnull("target"), F.col("count"))).alias("exposure"),
+        F.map_from_entries(F.collect_list(entry)).alias("holding"),
+    )
+    events = F.zeroifnull(F.try_element_at("holding", F.col("target_number")))
+    per_tag = _once_per_target(checkpoint(groups), targets)
+    return per_tag.withColumn("events", events).drop("holding")
 
 
-def _literal(tags: list[str]) -> Column:
-    return F.lit(tags).cast("array<string>")
+def _probability() -> Column:
+    return F.least(F.greatest("rate", F.lit(_MARGIN)), F.lit(1 - _MARGIN)).alias("probability")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketgrid.models.inputs import is_held_out, with_bands
 from ticketgrid.models.rates import RateModel
+from ticketgrid.operators.relational import computed_once
 from ticketgrid.results import JobResult, finished
 from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import CELL, CELL_DAY
@@ -45,4 +46,5 @@ def train_and_evaluate(panel: DataFrame, path: str) -> JobResult:
 
 
 def _inputs(days: DataFrame) -> DataFrame:
-    return with_bands(days).withColumn("target", F.lit("tickets"))
+    # As a plain constant the target would be folded away, leaving its join without a key.
+    return computed_once(with_bands(days), "target", F.lit("tickets"))

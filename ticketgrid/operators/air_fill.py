@@ -13,9 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketgrid.functions.grid import grid_step
+from ticketgrid.functions.grid import grid_step, tile_number
 from ticketgrid.operators.context import cell_days
-from ticketgrid.operators.relational import union_all
 from ticketgrid.schemas import CELL_DAY
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -47,17 +46,15 @@ def fill_from_neighbours(
 
     def tiles_along(axis: str) -> Column:
         margin = F.when(measured, steps).otherwise(0)
-        first, last = (F.floor((F.col(axis) + shift) / tile) for shift in (-margin, margin))
+        first, last = (tile_number(F.col(axis) + shift, tile) for shift in (-margin, margin))
         return F.explode(F.sequence(first, last))
 
-    filled = (
+    return (
         points.withColumn("tile_y", tiles_along("y"))
         .withColumn("tile_x", tiles_along("x"))
         .groupBy("tile_y", "tile_x", F.floor(F.col("day") / _DAYS_PER_GROUP))
         .applyInArrow(lambda group: _fill_tile(group, steps), _FILLED)
     )
-    off_the_grid = points.where(~measured & (F.isnull("y") | F.isnull("x")))
-    return union_all([filled, off_the_grid.select(*CELL_DAY)])
 
 
 def _fill_tile(points: pa.Table, steps: int) -> pa.Table:

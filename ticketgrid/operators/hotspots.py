@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketgrid.functions.grid import STEPS_PER_DEGREE, grid_step
+from ticketgrid.functions.grid import grid_step
 from ticketgrid.operators.cells import ticket_cells
 from ticketgrid.operators.relational import lookup_join
 from ticketgrid.runtime import checkpoint
@@ -22,12 +22,10 @@ from ticketgrid.schemas import CELL
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A cell's id is its latitude step times this, plus its longitude step. Ids sort like cells.
-_ROW = 2**32
-
 # Each touch is found once, from the lesser cell: to its east, north-west, north or north-east.
-_FORWARD = [1, _ROW - 1, _ROW, _ROW + 1]
+_FORWARD = [(0, 1), (1, -1), (1, 0), (1, 1)]
 
+_ENDS = ["a_y", "a_x", "b_y", "b_x"]
 _TILE_GROWTH = 16
 
 
@@ -37,14 +35,15 @@ def regions(tickets: DataFrame, min_tickets: int = 30, tile: int = 256) -> DataF
     Cells that are at most one step apart in both coordinates touch. `tile` is the side of the
     smallest tiles in steps, and has no bearing on the result.
     """
-    lat, lon = (grid_step(F.col(column)) for column in CELL)
     busy = ticket_cells(tickets).where(F.col("n_tickets") >= min_tickets)
-    cells = checkpoint(busy.withColumn("piece", lat * _ROW + lon))
+    cells = checkpoint(busy.withColumn("piece", _place(*[grid_step(F.col(axis)) for axis in CELL])))
     links = _touches(cells)
     while True:
         inside = _tile_of("a", tile) == _tile_of("b", tile)
-        tiles = links.where(inside).groupBy(_tile_of("a", tile))
-        merged = checkpoint(tiles.applyInPandas(_merge, "old long, new long"))
+        ends = links.where(inside).select(_tile_of("a", tile).alias("tile"), "a", "b")
+        flat = ends.select("tile.*", "a.*", "b.*").toDF("tile_y", "tile_x", *_ENDS)
+        pairs = flat.groupBy("tile_y", "tile_x").applyInPandas(_merge, flat[_ENDS].schema)
+        merged = checkpoint(pairs.select(_place(*_ENDS[:2]), _place(*_ENDS[2:])).toDF("old", "new"))
         cells = _relabel(cells, "piece", merged)
         crossing = links.where(~inside)
         if crossing.isEmpty():
@@ -53,33 +52,32 @@ def regions(tickets: DataFrame, min_tickets: int = 30, tile: int = 256) -> DataF
         tile *= _TILE_GROWTH
 
 
-def _touches(cells: DataFrame) -> DataFrame:
-    ids = cells.select(F.col("piece").alias("a"))
-    steps = ids.withColumn("step", F.explode(F.lit(_FORWARD)))
-    return steps.select("a", (F.col("a") + F.col("step")).alias("b")).join(ids.toDF("b"), "b")
+def _place(y: Column | str, x: Column | str) -> Column:
+    """A cell or tile by its steps of latitude and longitude. A piece is named by its least cell."""
+    return F.named_struct(F.lit("y"), y, F.lit("x"), x)
 
 
-def _steps_of(cell_id: str) -> tuple[Column, Column]:
-    lat = F.shiftright(F.col(cell_id) + _ROW // 2, 32)
-    return lat, F.col(cell_id) - lat * _ROW
+def _touches(cells: DataFrame) -> DataFrame:
+    ids = cells.select(F.col("piece").alias("a"))
+    around = F.array(*[_place(F.col("a.y") + y, F.col("a.x") + x) for y, x in _FORWARD])
+    return ids.withColumn("b", F.explode(around)).join(ids.toDF("b"), "b")
 
 
-def _tile_of(cell_id: str, side: int) -> Column:
+def _tile_of(cell: str, side: int) -> Column:
     # Cutting towards zero lets the middle tile grow across the equator and the prime meridian.
-    lat, lon = ((steps / side).cast("bigint") for steps in _steps_of(cell_id))
-    return lat * _ROW + lon
+    return _place(F.expr(f"{cell}.y div {side}"), F.expr(f"{cell}.x div {side}"))
 
 
 def _merge(links: pd.DataFrame) -> pd.DataFrame:
     """Map each piece in a tile's links to the least piece that it is connected with."""
-    pieces, ends = np.unique(links[["a", "b"]].to_numpy(), return_inverse=True)
+    pieces, ends = np.unique(links[_ENDS].to_numpy().reshape(-1, 2), axis=0, return_inverse=True)
     a, b = ends.reshape(-1, 2).T
     root = np.arange(len(pieces))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"old": pieces, "new": pieces[root]})
+    return pd.DataFrame(np.hstack([pieces, pieces[root]]), columns=_ENDS)
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
@@ -88,14 +86,11 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
 
 
 def _with_region_totals(cells: DataFrame) -> DataFrame:
-    # A cell too far out to have an id has no neighbours either, and is its own region.
-    lat, lon = _steps_of("piece")
-    region = {
-        "region_lat": F.coalesce(lat / STEPS_PER_DEGREE, "rounded_lat"),
-        "region_lon": F.coalesce(lon / STEPS_PER_DEGREE, "rounded_lon"),
-    }
-    placed = cells.withColumns(region).select(*CELL, "n_tickets", *region)
-    totals = placed.groupBy(*region).agg(
-        F.count("*").alias("region_cells"), F.sum("n_tickets").alias("region_tickets")
+    least = F.struct(F.col(CELL[0]).alias("region_lat"), F.col(CELL[1]).alias("region_lon"))
+    totals = cells.groupBy("piece").agg(
+        F.min(least).alias("least"),
+        F.count("*").alias("region_cells"),
+        F.sum("n_tickets").alias("region_tickets"),
     )
-    return lookup_join(placed, totals, list(region), "inner")
+    placed = lookup_join(cells, totals, ["piece"], "inner")
+    return placed.select(*CELL, "n_tickets", "least.*", "region_cells", "region_tickets")

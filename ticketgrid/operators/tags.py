@@ -24,7 +24,9 @@ def inlined(vocabulary: Vocabulary, limit: int = INLINE_TAGS) -> Vocabulary:
         return vocabulary
     order = "tag_index" if "tag_index" in vocabulary.columns else "tag"
     first = vocabulary.select(order, "tag").dropna().take(limit + 1)
-    return [tag for _, tag in sorted(first)] if len(first) <= limit else vocabulary
+    if len(first) > limit:
+        return vocabulary
+    return list(dict.fromkeys(tag for _, tag in sorted(first)))
 
 
 def with_unknown_tags(tickets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -53,7 +55,10 @@ def learn_vocabulary(tickets: DataFrame) -> DataFrame:
 
 
 def multi_hot(tickets: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add ``type_vector``: 1 or 0 for each tag of a learned vocabulary. Other tags are ignored."""
+    """Add ``type_vector``: 1 or 0 for each tag of a learned vocabulary. Other tags are ignored.
+
+    ``tag_index`` only orders the tags, so a pruned vocabulary leaves no gaps in the vector.
+    """
     listed = inlined(vocabulary, _MASK_BITS)
     if not isinstance(listed, DataFrame):
         tags = F.lit(listed).cast("array<string>")
@@ -66,11 +71,13 @@ def multi_hot(tickets: DataFrame, vocabulary: DataFrame) -> DataFrame:
         marked = tickets.withColumn("_held", F.aggregate("type_array", F.expr("0L"), with_bit_of))
         vector = F.array(*[F.expr(f"int(bit_get(_held, {at + 1}))") for at in range(len(listed))])
     else:
-        known = _tags_of_each_list(tickets).join(vocabulary.select("tag", "tag_index"), "tag")
-        per_list = known.groupBy("type_array").agg(F.collect_list("tag_index").alias("_held"))
+        indexed = vocabulary.groupBy("tag").agg(F.min("tag_index").alias("tag_index")).dropna()
+        places = numbered(indexed.orderBy("tag_index", "tag"), "place")
+        known = _tags_of_each_list(tickets).join(places, "tag")
+        per_list = known.groupBy("type_array").agg(F.collect_list("place").alias("_held"))
         marked = lookup_join(tickets, per_list, ["type_array"], "left")
         vector = F.transform(
-            F.sequence(F.lit(0), F.lit(vocabulary.count() - 1)),
+            F.sequence(F.lit(0), F.lit(places.count() - 1)),
             lambda index: F.when(F.array_contains("_held", index), 1).otherwise(0),
         )
     return marked.withColumn("type_vector", vector.cast("array<int>")).drop("_held")
