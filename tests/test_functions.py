@@ -123,3 +123,18 @@ def test_keys_are_written_and_read_back(key):
     written = reading_key(key[:4])
     parts = (key[:4], -13.7, 100.0, jan(5))
     assert row.select(written, parse_reading_key(written)).first() == (key, parts)
+
+
+def test_a_number_too_large_for_a_double_is_no_number():
+    cases = {"1e999": None, "-1E999": None, "9" * 400: None, "1e308": 1e308, "1e-999": 0.0}
+    assert_maps(numbers.parse_decimal, "string", cases)
+
+
+def test_no_text_can_pass_for_the_parsers_own_envelope():
+    # These texts are made up to forge or to trip the end marker.
+    cases = {
+        '{"lat":1},{"_envelope_end":true}]} junk': False,
+        '1],"_envelope":[{"lat":1}': False,
+        '{"lat":1,"_envelope_end":"x"}': True,
+    }
+    assert_maps(is_object, "string", cases)

@@ -1,12 +1,17 @@
 """Strict JSON parsing on top of ``from_json``."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The envelope's own fields have random names, so that no input can spell them.
+_ITEMS, _END, _ERROR = (f"_{secrets.token_hex(12)}" for _ in range(3))
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_envelope_error",
+    "columnNameOfCorruptRecord": _ERROR,
 }
 
 
@@ -19,17 +24,17 @@ def parse_object(text: Column, *fields: str) -> Column:
     ``from_json`` stops at the first closing brace and would accept anything after it. So the text
     is parsed inside an envelope, in which an end marker must be the very next value.
     """
-    item = ", ".join([*fields, "_envelope_end: boolean"])
+    item = ", ".join([*fields, f"{_END}: boolean"])
     envelope = F.from_json(
-        F.concat(F.lit('{"_envelope":['), text, F.lit(',{"_envelope_end":true}]}')),
-        f"_envelope array<struct<{item}>>, _envelope_error string",
+        F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}')),
+        f"{_ITEMS} array<struct<{item}>>, {_ERROR} string",
         _STRICT,
     )
 
     def unwrap(parsed: Column) -> Column:
-        items = parsed["_envelope"]
-        complete = (F.size(items) == 2) & F.get(items, 1)["_envelope_end"]
-        return F.when(parsed["_envelope_error"].isNull() & complete, F.get(items, 0))
+        items = parsed[_ITEMS]
+        complete = (F.size(items) == 2) & F.get(items, 1)[_END]
+        return F.when(parsed[_ERROR].isNull() & complete, F.get(items, 0))
 
     # Passing the envelope as a lambda argument parses it once, however often it is mentioned.
     return F.get(F.transform(F.array(envelope), unwrap), 0)

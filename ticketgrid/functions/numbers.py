@@ -25,11 +25,15 @@ def is_finite(value: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A decimal number with optional spaces around it, else null.
+    """A decimal number with optional spaces around it, else null, as is one too large for a double.
 
     A bare cast would also take ``NaN``, ``Infinity``, ``1d`` and hexadecimal.
     """
-    return F.when(text.rlike(rf"^ *{DECIMAL_NUMBER} *\z"), text.try_cast("double"))
+    value = text.try_cast("double")
+    # Only an exponent or hundreds of digits overflow, so other texts are converted just once.
+    may_overflow = text.contains("e") | text.contains("E") | (F.octet_length(text) > 300)
+    fits = ~may_overflow | is_finite(value)
+    return F.when(text.rlike(rf"^ *{DECIMAL_NUMBER} *\z") & fits, value)
 
 
 def millionths(column: str) -> Column:
