@@ -16,7 +16,7 @@ from ticketgrid.cli.arguments import (
 from ticketgrid.operators.logs import decode_keys
 from ticketgrid.plans import readings as jobs
 from ticketgrid.results import JobResult
-from ticketgrid.sources.loads import reading_store
+from ticketgrid.sources.loads import KeyedTable, reading_store
 
 commands = Commands()
 
@@ -75,7 +75,10 @@ def list_keys(spark: SparkSession, args: Namespace) -> None:
     write_or_show(decode_keys(reading_store(spark, args.store).read()), args)
 
 
-@commands.taking(_STORE)
+@commands.taking(arg("table", "the keyed store, or any other table that takes upserts"))
 def compact_store(spark: SparkSession, args: Namespace) -> None:
-    """Write a snapshot of the keyed store to speed up reads. Stop its writers first."""
-    reading_store(spark, args.store).compact()
+    """Merge all loads of a keyed table into one, to speed up reads. Stop its writers first."""
+    table = KeyedTable.at(spark, args.table)
+    if table is None:
+        raise SystemExit(f"{args.table} holds no keyed table")
+    table.compact()

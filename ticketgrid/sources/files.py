@@ -1,6 +1,7 @@
 """Questions about paths, answered by whichever file system Spark reaches them through."""
 
 import re
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -38,23 +39,58 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
-def last_matching_path(spark: SparkSession, pattern: str) -> str | None:
-    """The last of the `matching_paths`, without fetching the others from the JVM one by one."""
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def staging_path(path: str) -> str:
+    """A new path beside the given one, under a name that readers pass over."""
+    return f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Move what was written at a `staging_path` into place, so that it appears all at once."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(_locate(spark, staged)[1], location) and not exists(spark, path):
+        raise OSError(f"could not move {staged} to {path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file."""
+    staged = staging_path(path)
+    file_system, location = _locate(spark, staged)
+    with closing(file_system.create(location)) as content:
+        content.write(text.encode())
+    publish(spark, staged, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as content:
+        return bytes(content.readAllBytes()).decode()
+
+
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """A file at or below a path or glob that Spark would read, if there is any."""
     file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+    for match in file_system.globStatus(location) or []:
+        files = file_system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            path = files.next().getPath().toString()
+            if not re.search("/[_.]", path.removeprefix(match.getPath().toString())):
+                return path
+    return None
 
 
 def is_parquet(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob is named as Parquet, or its first data file starts like Parquet."""
     if pattern.endswith(".parquet"):
         return True
-    file_system, location = _locate(spark, pattern)
-    for match in file_system.globStatus(location) or []:
-        files = file_system.listFiles(match.getPath(), True)
-        while files.hasNext():
-            path = files.next().getPath()
-            if not re.search("/[_.]", path.toString().removeprefix(match.getPath().toString())):
-                with closing(file_system.open(path)) as content:
-                    return bytes(content.readNBytes(4)) == b"PAR1"
-    return False
+    if (first := first_data_file(spark, pattern)) is None:
+        return False
+    file_system, location = _locate(spark, first)
+    with closing(file_system.open(location)) as content:
+        return bytes(content.readNBytes(4)) == b"PAR1"

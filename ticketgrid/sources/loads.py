@@ -5,55 +5,24 @@ that stops halfway leaves the table as it was, writing a name a second time chan
 the cost of a write depends on the load, not on the table.
 """
 
-import re
-import uuid
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Literal, NamedTuple
+from functools import cached_property
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.operators.relational import latest_per_key, lookup_join
 from ticketgrid.schemas import READING_CACHE, Dataset
-from ticketgrid.sources.csv_files import read_written_csv, write_csv
-from ticketgrid.sources.files import MARK_COMPLETE, last_matching_path, matching_paths
+from ticketgrid.sources import files
+from ticketgrid.sources.csv_files import read_written_csv, save_csv
+from ticketgrid.sources.files import MARK_COMPLETE
+from ticketgrid.sources.shelves import Load, Shelves
 
-# No caller can start a name with this, and it sorts after every name that one can give.
-_SNAPSHOT = "~snapshot."
-
-
-class Load(NamedTuple):
-    """One folder of a table, ``load=NUMBER-NAME``. Numbers rise in the order of writing."""
-
-    number: int
-    name: str
-    path: str
-
-
-def finished_loads(spark: SparkSession, table: str, name: str = "*") -> list[Load]:
-    """The complete loads of a table, oldest first: all of them, or the one with a given name."""
-    markers = matching_paths(spark, f"{table}/load={'?' * 10}-{name}/_SUCCESS")
-    return [_load_at(marker.removesuffix("/_SUCCESS")) for marker in markers]
-
-
-def _load_at(path: str) -> Load:
-    number, _, name = path.rpartition("/load=")[2].partition("-")
-    return Load(int(number), name, path)
-
-
-def _new_load(spark: SparkSession, table: str, name: str) -> Load | None:
-    """Where to write a load, or ``None`` if one of that name is complete already."""
-    if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
-        raise ValueError(f"a load is named with letters, digits, '.', '_' and '-', got {name!r}")
-    if finished_loads(spark, table, name):
-        return None
-    last_begun = last_matching_path(spark, f"{table}/load=*")
-    return _load_of(table, _load_at(last_begun).number + 1 if last_begun else 0, name)
-
-
-def _load_of(table: str, number: int, name: str) -> Load:
-    return Load(number, name, f"{table}/load={number:010d}-{name}")
+# The file in which a keyed table keeps what a reader needs to merge its loads.
+_DESCRIPTION = "_keyed_table.json"
 
 
 def _no_rows(spark: SparkSession, layout: Dataset) -> DataFrame:
@@ -76,36 +45,55 @@ class AppendTable:
     layout: Dataset
     format: Literal["parquet", "csv"] = "parquet"
 
+    @cached_property
+    def shelves(self) -> Shelves:
+        """The table's loads."""
+        return Shelves(self.spark, self.path)
+
     def append(self, name: str, rows: DataFrame) -> bool:
         """Add the rows as a load, unless that name is there already. Returns whether it wrote."""
-        load = _new_load(self.spark, self.path, name)
+        load = self.shelves.begin(name)
         if load is None:
             return False
         rows = rows.select(*self.layout.columns)
         if self.format == "csv":
-            write_csv(rows.withColumnsRenamed(self.layout.csv_headers), load.path, mode="error")
+            # Streams follow CSV logs file by file, so they must never see part of a stopped load.
+            staged = files.staging_path(f"{self.path}/load")
+            save_csv(rows.withColumnsRenamed(self.layout.csv_headers), staged, mode="error")
+            files.make_folder(self.spark, load.path.rpartition("/")[0])
+            files.publish(self.spark, staged, load.path)
         else:
             rows.write.options(**MARK_COMPLETE).parquet(load.path)
         return True
 
     def has(self, name: str) -> bool:
         """Whether a load of that name is complete."""
-        return bool(finished_loads(self.spark, self.path, name))
+        return bool(self.shelves.complete(name))
 
-    def read(self, name: str = "*") -> DataFrame:
-        """The rows of every load, or of the named one."""
-        loads = finished_loads(self.spark, self.path, name)
+    def read(self, name: str | None = None) -> DataFrame:
+        """The rows of every load, or of those with a name, in which ``*`` stands for any text."""
+        loads = self.shelves.live() if name is None else self.shelves.complete(name)
         if loads and self.format == "csv":
             return read_written_csv(self.spark, [load.path for load in loads], self.layout)
         return _read_parquet(self.spark, loads, self.layout)
 
+    def consolidate(self, name: str) -> None:
+        """Now and then, merge the loads before the named one to keep a Parquet table quick to read.
+
+        The merged rows are copies, so a table that a stream follows must not be consolidated.
+        """
+        if run := self.shelves.due_for_merging(*self.shelves.complete(name)):
+            rows = _read_parquet(self.spark, run, self.layout)
+            rows.write.options(**MARK_COMPLETE).parquet(self.shelves.begin_merged(run).path)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One current row per key, merged from the loads when it is read.
 
     A load must hold each key at most once. The last load of a key wins, or, if the table has
-    `version` columns, the row with the greatest of those, whenever it was loaded.
+    `version` columns, the row with the greatest of those, whenever it was loaded. If the winner's
+    `deleted` column is true, the key has no row. Loads are merged on disk too as they pile up.
     """
 
     spark: SparkSession
@@ -113,21 +101,41 @@ class KeyedTable:
     layout: Dataset
     keys: Sequence[str]
     version: Sequence[str] = ()
+    deleted: str | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Self | None:
+        """The keyed table stored at a path, or ``None`` if the path holds anything else."""
+        if not files.exists(spark, f"{path}/{_DESCRIPTION}"):
+            return None
+        described = json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION}"))
+        return cls(spark, path, Dataset(path, described.pop("columns")), **described)
+
+    @cached_property
+    def shelves(self) -> Shelves:
+        """The table's loads."""
+        return Shelves(self.spark, self.path)
 
     def upsert(self, name: str, rows: DataFrame) -> bool:
         """Merge the rows in as a load, unless that name is there. Returns whether it wrote."""
-        load = _new_load(self.spark, self.path, name)
-        if load is not None:
-            self._write(load, rows)
-        return load is not None
+        load = self.shelves.begin(name)
+        if load is None:
+            return False
+        # From here on, other writers know that this number is taken.
+        files.make_folder(self.spark, load.path)
+        self._describe()
+        self._write(load, rows)
+        self._merge(self.shelves.due_for_merging(load))
+        return True
 
     def is_empty(self) -> bool:
         """Whether nothing has been loaded yet."""
-        return not finished_loads(self.spark, self.path)
+        return not self.shelves.live()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged(self._live_loads())
+        rows = self._merged(self.shelves.live())
+        return rows.where(~F.col(self.deleted)).drop(self.deleted) if self.deleted else rows
 
     def read_changes(self, name: str) -> DataFrame:
         """The table as a load left it, with what that load did to each row.
@@ -137,7 +145,7 @@ class KeyedTable:
         """
         if self.version:
             raise ValueError("changes follow the order of loads, which a versioned table ignores")
-        named = finished_loads(self.spark, self.path, name)
+        named = self.shelves.complete(name)
         if not named:
             raise ValueError(f"{self.path} has no complete load named {name!r}")
         values = [column for column in self.layout.columns if column not in self.keys]
@@ -151,20 +159,28 @@ class KeyedTable:
             .when(F.struct(*before) == F.struct(*after), "unchanged")
             .otherwise("updated")
         )
-        rows = self._numbered_rows(self._live_loads(through=named[0]))
+        rows = self._numbered_rows([*self.shelves.live(below=named[0].number), named[0]])
         merged = rows.groupBy(*self.keys).agg(*after, change.alias("change"))
         return merged.select(*self.layout.columns, "change")
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, from which later reads start.
+        """Merge all loads into one, from which later reads start.
 
         It takes the number of the last load in it, so one writer may go on meanwhile. Of several
         writers, one could finish an earlier number later; stop those first. Old loads are kept.
         """
-        loads = self._live_loads()
-        if len(loads) > 1:
-            snapshot = _load_of(self.path, loads[-1].number, _SNAPSHOT + uuid.uuid4().hex)
-            self._write(snapshot, self._merged(loads))
+        self._merge(self.shelves.live())
+
+    def _describe(self) -> None:
+        path = f"{self.path}/{_DESCRIPTION}"
+        if not files.exists(self.spark, path):
+            merging = {"keys": self.keys, "version": self.version, "deleted": self.deleted}
+            described = {"columns": self.layout.columns} | merging
+            files.write_text(self.spark, path, json.dumps(described))
+
+    def _merge(self, run: Sequence[Load]) -> None:
+        if len(run) > 1:
+            self._write(self.shelves.begin_merged(run), self._merged(run))
 
     def _merged(self, loads: Sequence[Load]) -> DataFrame:
         if len(loads) <= 1:
@@ -181,14 +197,8 @@ class KeyedTable:
 
     def _write(self, load: Load, rows: DataFrame) -> None:
         number = F.lit(load.number).cast("bigint").alias("load_number")
-        rows.select(*self.layout.columns, number).write.options(**MARK_COMPLETE).parquet(load.path)
-
-    def _live_loads(self, through: Load | None = None) -> list[Load]:
-        loads = finished_loads(self.spark, self.path)
-        if through is not None:
-            loads = [load for load in loads if load.number < through.number] + [through]
-        snapshots = [at for at, load in enumerate(loads) if load.name.startswith(_SNAPSHOT)]
-        return loads[max(snapshots, default=0) :]
+        stamped = rows.select(*self.layout.columns, number)
+        stamped.write.options(**MARK_COMPLETE).parquet(load.path, mode="append")
 
     def _numbered_rows(self, loads: Sequence[Load]) -> DataFrame:
         stored = replace(self.layout, columns={**self.layout.columns, "load_number": "bigint"})

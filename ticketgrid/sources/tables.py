@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ticketgrid.functions.tags import parse_list_text
 from ticketgrid.runtime import concurrently, fills_cluster
 from ticketgrid.schemas import Dataset
-from ticketgrid.sources.csv_files import read_csv
-from ticketgrid.sources.files import MARK_COMPLETE, is_parquet
-from ticketgrid.sources.loads import finished_loads
+from ticketgrid.sources.csv_files import read_csv, read_undeclared_csv, stream_csv
+from ticketgrid.sources.files import MARK_COMPLETE, first_data_file, is_parquet
+from ticketgrid.sources.loads import KeyedTable
+from ticketgrid.sources.shelves import Shelves
 
 Source = DataFrame | str
 
@@ -37,7 +38,8 @@ def read_table(
     """The dataset's rows with their declared types. Columns it doesn't know pass through.
 
     A path is read as Parquet if that is what it holds, and as headed CSV otherwise. A log without
-    ``append_seq`` counts as appended in the order of its rows, and of its files' names.
+    ``append_seq`` counts as appended in the order of its rows, and of its files' names. A keyed
+    table gives its current rows.
 
     Text compresses so well that one split can hold minutes of parsing. With `spread`, files that
     give fewer splits than there are cores are dealt out to all cores. Larger ones aren't shuffled.
@@ -66,7 +68,9 @@ def _lacks_positions(rows: DataFrame, dataset: Dataset) -> bool:
 
 
 def _read_path(spark: SparkSession, path: str, dataset: Dataset, spread: bool) -> DataFrame:
-    paths = [load.path for load in finished_loads(spark, path)] or [path]
+    if keyed := KeyedTable.at(spark, path):
+        return keyed.read()
+    paths = [load.path for load in Shelves(spark, path).live()] or [path]
     parquet = is_parquet(spark, paths[0])
     rows = spark.read.parquet(*paths) if parquet else read_csv(spark, paths, dataset)
     if _lacks_positions(rows, dataset):
@@ -79,14 +83,22 @@ def _read_path(spark: SparkSession, path: str, dataset: Dataset, spread: bool) -
 
 
 def read_stream(
-    spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    dataset: Dataset,
+    files_per_batch: int | None = None,
+    *,
+    csv: bool = False,
 ) -> DataFrame:
-    """The Parquet files at or below a path as a stream, from the earliest on.
+    """The Parquet files, or a log's CSV files, at or below a path as a stream from the earliest on.
+
+    The first file shows the format. Where there is none yet, `csv` announces CSV with the dataset's
+    columns. A CSV log without ``append_seq`` counts as appended in the order of its files' times.
 
     A backlog is taken `files_per_batch` at a time, or else in batches sized to the cluster, so
     that a stop costs one batch and not the whole of it.
     """
-    reader = spark.readStream.schema(dataset.ddl).option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -94,7 +106,19 @@ def read_stream(
         reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # A file stream takes folders and globs only; as a glob, the path may also be a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    pattern, first = f"{parent}{slash}{{{name}}}", None if csv else first_data_file(spark, path)
+    if csv:
+        headings = [dataset.csv_headers.get(column, column) for column in dataset.columns]
+    elif first and not is_parquet(spark, first):
+        headings = read_undeclared_csv(spark, first).columns
+    else:
+        return reader.schema(dataset.ddl).parquet(pattern)
+    if dataset.free_text:
+        raise ValueError(f"{dataset.name} can be streamed from Parquet only")
+    rows = stream_csv(reader, pattern, headings, dataset)
+    if _lacks_positions(rows, dataset):
+        return rows.withColumn("append_seq", F.unix_micros("_metadata.file_modification_time"))
+    return rows
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

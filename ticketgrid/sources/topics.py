@@ -6,6 +6,7 @@ lets a result be traced to its message; nothing is grouped or ordered by it.
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,20 +36,26 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files. A folder has no offsets, so an id is a hash of text and time."""
+    """Messages as Parquet files. A folder has no offsets, so an id is a hash of time and place."""
 
     path: str
     files_per_batch: int | None = None
 
+    @cached_property
+    def _table(self) -> AppendTable:
+        return AppendTable(SparkSession.active(), self.path, CELL_MESSAGES)
+
     def publish(self, messages: DataFrame, name: str | None = None) -> bool:
         spark, name, values = messages.sparkSession, name or uuid.uuid4().hex, messages[["value"]]
         # Subscribers see each file at once, so what a stopped try left behind counts as sent.
-        left_behind = matching_paths(spark, f"{self.path}/load=*-{name}/*.parquet")
+        tries = self._table.shelves.tries(name)
+        left_behind = [file for t in tries for file in matching_paths(spark, f"{t.path}/*.parquet")]
         if left_behind:
             values = values.exceptAll(spark.read.parquet(*left_behind).select("value"))
         sent = values.withColumn("sent_at", F.localtimestamp())
-        sent = sent.withColumn("message_id", F.xxhash64("value", "sent_at"))
-        return AppendTable(spark, self.path, CELL_MESSAGES).append(name, sent)
+        place = F.monotonically_increasing_id()
+        sent = sent.withColumn("message_id", F.xxhash64("sent_at", F.lit(name), place))
+        return self._table.append(name, sent)
 
     def read(self, spark: SparkSession) -> DataFrame:
         self._create(spark)
@@ -101,11 +108,14 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://HOST:PORT[,HOST:PORT]/NAME``; any other address is a folder."""
+def open_topic(address: str, per_batch: int | None = None) -> Topic:
+    """The topic at ``kafka://HOST:PORT[,HOST:PORT]/NAME``; any other address is a folder.
+
+    A subscriber's micro-batch holds at most `per_batch` Kafka messages, or files of the folder.
+    """
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address)
+        return FolderTopic(address, per_batch)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://HOST:PORT/TOPIC, got {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, per_batch or KafkaTopic.messages_per_batch)
