@@ -6,7 +6,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketgrid.sources.services import Service
+from ticketgrid.sources.http import Fetcher
+from ticketgrid.sources.services import LiveService, Service
 
 
 def forget_last_commit(job_folder: Path) -> None:
@@ -23,7 +24,23 @@ class Outage:
 
     service: Service
     condition: str = "true"
+    is_live: bool = False
+    wave_size: int = 1_000
 
     def answer(self, feed: str, requests: DataFrame, attempt: int = 1) -> DataFrame:
         allowed = F.assert_true(~F.expr(self.condition.format(attempt=attempt)), "outage").isNull()
         return self.service.answer(feed, requests.checkpoint().where(allowed), attempt)
+
+
+def stopping_service(calls: Path, stop_after: int | None = None, status: int = 200) -> LiveService:
+    """A live service with waves of four that notes each URL, and fails the job after so many."""
+
+    def transport(url: str) -> tuple[int, str]:
+        if len(calls.read_text().split()) == stop_after:
+            raise RuntimeError("outage")
+        with calls.open("a") as log:
+            log.write(f"{url}\n")
+        return status, '{"properties": {"parameter": {"PRECTOTCORR": {"20240110": 1.5}}}}'
+
+    calls.touch()
+    return LiveService(Fetcher(1_000, lanes=1, transport=transport), wave_seconds=0.004)

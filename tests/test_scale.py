@@ -131,3 +131,10 @@ def test_a_fan_out_leaves_no_task_with_the_whole_hot_key(skewed):
     placed = joined.withColumn("task", F.spark_partition_id()).checkpoint()
     assert placed.count() == placed.drop("task").distinct().count() == 3 * ROWS
     assert placed.groupBy("task").count().agg(F.max("count")).first()[0] < 0.05 * 3 * ROWS
+
+
+@pytest.mark.parametrize("slice_size, shuffles", [(64, 2), (ROWS, 0)])
+def test_a_fan_out_shuffles_each_side_once_at_most(skewed, slice_size, shuffles):
+    rows, series = skewed[["lat", "append_seq"]], skewed[["lat", "pm2_5"]].where("append_seq < 9")
+    joined = relational.fan_out_join(rows, series, ["lat"], "append_seq", slice_size)
+    assert plan_of(joined).count("Exchange hashpartitioning") == shuffles

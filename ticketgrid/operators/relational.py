@@ -1,6 +1,6 @@
 """General building blocks that keep plans cheap and safe from hot keys."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,26 +54,46 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(packed, key == F.col("_key"), how).drop("_key")
 
 
-def fan_out_join(
-    rows: DataFrame, series: DataFrame, keys: Sequence[str], row_id: str, slice_size: int = 64
-) -> DataFrame:
-    """Give every row all the `series` rows of its key, salting the keys that many rows share.
+def plan_fan_out(
+    rows: DataFrame, keys: Sequence[str], row_id: str, slice_size: int = 64
+) -> Callable[[DataFrame], DataFrame]:
+    """Count stored or cached rows, and return a join that gives each all series rows of its key.
 
     Such a join is small going in and huge coming out, which adaptive execution cannot see. So a
     key's rows are dealt into slices of about `slice_size`, and its series is copied once per slice.
     Once every shuffle partition has a few of a key's slices, they grow in size instead of number.
+    The series is shuffled once, or not at all if the rows are few and no key needs slicing.
     """
-    keys = list(keys)
+    keys, counts = list(keys), rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    total, busiest = counts.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
+    # Slices grow with the rows, so that the keys that exceed one stay few enough to broadcast.
+    slice_size = max(slice_size, total // BROADCAST_ROWS + 1)
+    if busiest <= slice_size:
+        side = F.broadcast(rows) if total <= BROADCAST_ROWS else rows
+        return lambda series: side.join(series, keys)
+
     enough = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.least(F.ceil(F.count("*") / slice_size), F.lit(enough))
-    hot = rows.groupBy(*keys).agg(slices.alias("_slices")).where("_slices > 1")
+    slices = F.least(F.ceil(F.col("_rows") / slice_size), F.lit(enough)).alias("_slices")
+    hot = F.broadcast(checkpoint(counts.where(F.col("_rows") > slice_size).select(*keys, slices)))
     count = F.coalesce("_slices", F.lit(1))
-    dealt = lookup_join(rows, hot, keys, "left")
-    dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(row_id), count)).drop("_slices")
-    copied = lookup_join(series, hot, keys, "left")
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))).drop("_slices")
-    # Size estimates don't count the copies, so the planner mustn't be free to broadcast them.
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn("_salt", salt).drop("_slices")
+
+    def join(series: DataFrame) -> DataFrame:
+        dealt = salted(rows, F.pmod(F.xxhash64(row_id), count))
+        copied = salted(series, F.explode(F.sequence(F.lit(0), count - 1)))
+        # Size estimates don't count the copies, so the planner mustn't be free to broadcast them.
+        return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+    return join
+
+
+def fan_out_join(
+    rows: DataFrame, series: DataFrame, keys: Sequence[str], row_id: str, slice_size: int = 64
+) -> DataFrame:
+    """`plan_fan_out` for a `series` that is at hand already."""
+    return plan_fan_out(rows, keys, row_id, slice_size)(series)
 
 
 def numbered(rows: DataFrame, name: str) -> DataFrame:

@@ -1,41 +1,29 @@
-"""Jobs that ask the services for raw answers and store them whole."""
+"""Jobs that ask the services for raw answers and store them whole, as they arrive.
+
+Started again after a stop, each goes on from the last wave of answers that it stored.
+"""
 
-import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.config import CALENDAR_PLACES, CALENDAR_YEARS, COLLECTION_PERIOD, Period
 from ticketgrid.operators.cells import ticket_cells
-from ticketgrid.operators.feeds import AIR, FEEDS, cell_outcomes, request_plan
+from ticketgrid.operators.feeds import AIR, FEEDS, cell_outcomes
 from ticketgrid.operators.relational import union_all
 from ticketgrid.results import JobResult, RowCounter, finished
-from ticketgrid.runtime import concurrently, scratch_path
-from ticketgrid.schemas import CELL, CELL_COLUMNS, HOLIDAY_PAGES, STAGED_TICKETS, Dataset
+from ticketgrid.runtime import checkpoint, concurrently, scratch_path
+from ticketgrid.schemas import CELL, STAGED_TICKETS
+from ticketgrid.sources.answers import cell_answers, page_answers
 from ticketgrid.sources.csv_files import write_csv
 from ticketgrid.sources.loads import AppendTable
-from ticketgrid.sources.services import LiveService, RecordedService, Service
+from ticketgrid.sources.services import CALENDAR, RecordedService, Service
 from ticketgrid.sources.tables import Source, read_table, write_table
 
-_LOOKUP = ["feed", *CELL]
-_ANSWERS = Dataset(
-    "answers",
-    {
-        "feed": "string",
-        **CELL_COLUMNS,
-        "request": "string",
-        "attempt": "int",
-        "response_id": "bigint",
-        "status": "int",
-        "outcome": "string",
-        "body_chars": "int",
-        "body": "string",
-    },
-)
-_ANSWERED = ["fetched_at", "status", "body"]
-_AS_RESPONSE = ["id AS response_id", "rounded_lat AS lat", "rounded_lon AS lon", *_ANSWERED]
-_AS_PAGE = ["id AS page_id", "place", "year", *_ANSWERED]
+# Names, or a table with a ``place`` column.
+Places = Sequence[str] | DataFrame
 
 
 def fetch_answers(
@@ -44,19 +32,15 @@ def fetch_answers(
     service: Service,
     table: str,
     period: Period = COLLECTION_PERIOD,
-    waves: int = 1,
 ) -> JobResult:
     """Store both feeds' raw answers for every ticket cell that `table` has no answer for yet.
 
-    A failed lookup is stored like any other. The cells are asked for in `waves` that are each
-    stored before the next begins, so a stop costs at most one wave of a slow service.
+    A failed lookup is stored like any other.
     """
-    stored = AppendTable(spark, table, _ANSWERS)
-    requests = _requests(spark, tickets, period)
-    pending = requests.join(stored.read().select(*_LOOKUP), _LOOKUP, "left_anti")
-    for wave in _in_waves(pending, waves):
-        stored.append(uuid.uuid4().hex, _ask(service, wave, attempt=1))
-    return JobResult(stored.read())
+    answers, cells = cell_answers(spark, table), checkpoint(_cells(spark, tickets))
+    for feed in FEEDS:
+        answers.fetch(service, feed.name, feed.requests(cells, period))
+    return JobResult(answers.table.read())
 
 
 def fetch_with_retries(
@@ -69,25 +53,23 @@ def fetch_with_retries(
 ) -> JobResult:
     """Look up both feeds for every ticket cell, asking again where the status wasn't 200.
 
-    Each attempt's answers go to ``FOLDER/answers`` before the next begins, and a stopped run goes
-    on from there. Lookups that fail every time go to ``FOLDER/dead_letters``. Returns each
-    lookup's number of ``attempts``, whether it ``succeeded`` and, if so, its ``response_id``.
+    All answers go to ``FOLDER/answers``, and lookups that fail every time to
+    ``FOLDER/dead_letters``. Returns each lookup's number of ``attempts``, whether it ``succeeded``
+    and, if so, its ``response_id``.
     """
-    stored = AppendTable(spark, f"{folder}/answers", _ANSWERS)
-    pending = _requests(spark, tickets, period)
+    answers, cells = cell_answers(spark, f"{folder}/answers"), checkpoint(_cells(spark, tickets))
+    succeeded, is_last = F.col("outcome") == "ok", F.col("attempt") == max_attempts
+    pending = {feed.name: feed.requests(cells, period) for feed in FEEDS}
     for attempt in range(1, max_attempts + 1):
-        name = f"attempt{attempt}"
-        if not stored.has(name):
-            stored.append(name, _ask(service, pending, attempt))
-        pending = stored.read(name).where("outcome != 'ok'")
-        if attempt < max_attempts and pending.isEmpty():
-            break
-    write_table(pending.drop("body"), f"{folder}/dead_letters")
-    succeeded = F.col("outcome") == "ok"
-    last_attempts = stored.read().where(succeeded | (F.col("attempt") == max_attempts))
+        for feed, requests in pending.items():
+            answered = answers.fetch(service, feed, requests, attempt=attempt)
+            pending[feed] = answered.where(~succeeded).select(requests.columns)
+    stored = answers.table.read()
+    write_table(stored.where(is_last & ~succeeded).drop("body"), f"{folder}/dead_letters")
     return JobResult(
-        last_attempts.select(
-            *_LOOKUP,
+        stored.where(succeeded | is_last).select(
+            "feed",
+            *CELL,
             F.col("attempt").alias("attempts"),
             succeeded.alias("succeeded"),
             F.when(succeeded, F.col("response_id")).alias("response_id"),
@@ -96,11 +78,11 @@ def fetch_with_retries(
 
 
 def stored_answers(spark: SparkSession, table: str) -> RecordedService:
-    """A service that gives each lookup its last attempt in a table of stored answers."""
-    cell = ["rounded_lat AS lat", "rounded_lon AS lon"]
-    stored = AppendTable(spark, table, _ANSWERS).read()
-    responses = stored.selectExpr("feed", "bigint(attempt) AS response_id", *cell, "status", "body")
-    return RecordedService({f.name: responses.where(F.col("feed") == f.name) for f in FEEDS})
+    """A service that gives each lookup its last answer in a table of stored answers."""
+    stored = cell_answers(spark, table).table.read()
+    return RecordedService(
+        {feed.name: _as_responses(stored.where(F.col("feed") == feed.name)) for feed in FEEDS}
+    )
 
 
 def backfill_air(
@@ -113,12 +95,15 @@ def backfill_air(
 ) -> JobResult:
     """Overwrite `output` with every ticket cell's daily mean PM2.5 as CSV, asking once per cell.
 
-    Cells that failed or had no data go to the table at `failures`. If no cell had data, `output`
-    is left as it is. A `period` limits the dates that are asked for and kept.
+    Live answers are kept in ``OUTPUT-answers``. Cells that failed or had no data go to the table at
+    `failures`. If no cell had data, `output` is left as it is. A `period` limits the dates that are
+    asked for and kept.
     """
-    cells = ticket_cells(read_table(spark, tickets, STAGED_TICKETS)).select(*CELL)
-    answers = service.answer(AIR.name, AIR.requests(cells, period or COLLECTION_PERIOD))
-    days = write_table(AIR.daily(answers, period), scratch_path(spark, "air-days"))
+    answers = cell_answers(spark, f"{output.rstrip('/')}-answers")
+    run = answers.open_run()
+    requests = AIR.requests(_cells(spark, tickets), period or COLLECTION_PERIOD)
+    answered = answers.fetch_if_live(service, AIR.name, requests, run)
+    days = write_table(AIR.daily(answered, period), scratch_path(spark, "air-days"))
     means = days.where(F.isnotnull("date")).select("date", F.col("value").alias("pm2_5"), *CELL)
     counter = RowCounter()
     failed = counter.watch("failed_cells", cell_outcomes(days).where("n_rows = 0").drop("n_rows"))
@@ -127,79 +112,68 @@ def backfill_air(
         lambda: means if means.isEmpty() else write_csv(means, output),
         lambda: write_table(failed, failures),
     )
+    if service.is_live:
+        answers.close_run(run)
     return finished("backfill PM2.5", written, **counter.counts())
 
 
 def fetch_pages(
     spark: SparkSession,
-    service: LiveService,
-    output: str,
-    places: Sequence[str] = CALENDAR_PLACES,
+    service: Service,
+    table: str,
+    places: Places = CALENDAR_PLACES,
     years: tuple[int, int] = CALENDAR_YEARS,
 ) -> JobResult:
-    """Overwrite the table at `output` with each place's calendar page for each year of a range."""
-    answers = _send(service, _page_requests(spark, places, years))
-    return JobResult(write_table(answers.selectExpr(*_AS_PAGE), output))
+    """Append to `table` each place's calendar page for each year of a range, and return those.
+
+    The pages of earlier runs stay, under lower ids.
+    """
+    pages = page_answers(spark, table)
+    run = pages.open_run()
+    fetched = pages.fetch(service, CALENDAR, _page_requests(spark, places, years), run)
+    pages.close_run(run)
+    return JobResult(fetched)
 
 
 def fetch_live(
     spark: SparkSession,
     tickets: Source,
-    service: LiveService,
+    service: Service,
     folder: str,
     period: Period = COLLECTION_PERIOD,
-    places: Sequence[str] = CALENDAR_PLACES,
+    places: Places = CALENDAR_PLACES,
     years: tuple[int, int] = CALENDAR_YEARS,
 ) -> JobResult:
-    """Fetch both feeds for every ticket cell, and the calendar's year pages, at one shared rate.
+    """Fetch both feeds for every ticket cell, then the calendar's year pages, at one shared rate.
 
-    Every answer goes to ``FOLDER/answers``, and from there to the tables ``rain_responses``,
+    The feeds' answers go to ``FOLDER/answers``. Each run adds to the tables ``rain_responses``,
     ``air_responses`` and ``holiday_pages`` beside it, which the other jobs take as recorded input.
     """
-    requests = union_all([_requests(spark, tickets, period), _page_requests(spark, places, years)])
-    answers = write_table(_send(service, requests), f"{folder}/answers")
-    tables = [(feed.name, feed.responses, _AS_RESPONSE) for feed in FEEDS]
-    for feed, dataset, columns in [*tables, ("calendar", HOLIDAY_PAGES, _AS_PAGE)]:
-        rows = answers.where(F.col("feed") == feed).selectExpr(*columns)
-        write_table(rows, f"{folder}/{dataset.name}")
-    return JobResult(answers)
-
-
-def _page_requests(spark: SparkSession, places: Sequence[str], years: tuple[int, int]) -> DataFrame:
-    return (
-        spark.range(years[0], years[1] + 1, numPartitions=1)
-        .select(F.explode(F.lit(list(places))), F.col("id").cast("int"))
-        .toDF("place", "year")
-        .withColumns({"feed": F.lit("calendar"), "request": F.concat_ws("/", "place", "year")})
-    )
-
-
-def _send(service: LiveService, requests: DataFrame) -> DataFrame:
-    url = F.coalesce(*[F.when(F.col("feed") == feed, service.url(feed)) for feed in service.urls])
-    stamps = {"id": F.monotonically_increasing_id(), "fetched_at": F.localtimestamp()}
-    return service.fetcher.fetch(requests.withColumn("url", url)).withColumns(stamps)
+    answers, cells = cell_answers(spark, f"{folder}/answers"), checkpoint(_cells(spark, tickets))
+    run, fetched = answers.open_run(), []
+    for feed in FEEDS:
+        fetched.append(answers.fetch(service, feed.name, feed.requests(cells, period), run))
+        responses = _as_responses(fetched[-1])
+        layout = replace(feed.responses, columns=dict(responses.dtypes))
+        AppendTable(spark, f"{folder}/{layout.name}", layout).append(f"run{run}", responses)
+    fetched.append(fetch_pages(spark, service, f"{folder}/holiday_pages", places, years).rows)
+    answers.close_run(run)
+    return JobResult(union_all(fetched))
 
 
-def _requests(spark: SparkSession, tickets: Source, period: Period) -> DataFrame:
-    cells = ticket_cells(read_table(spark, tickets, STAGED_TICKETS))
-    return request_plan(cells.select(*CELL), period)
+def _cells(spark: SparkSession, tickets: Source) -> DataFrame:
+    return ticket_cells(read_table(spark, tickets, STAGED_TICKETS)).select(*CELL)
 
 
-def _in_waves(requests: DataFrame, waves: int) -> list[DataFrame]:
-    if waves <= 1:
-        return [requests]
-    dealt = requests.withColumn("wave", F.pmod(F.xxhash64(*CELL), F.lit(waves)))
-    stored = write_table(dealt, scratch_path(requests.sparkSession, "pending"))
-    return [stored.where(F.col("wave") == wave) for wave in range(waves)]
+def _page_requests(spark: SparkSession, places: Places, years: tuple[int, int]) -> DataFrame:
+    if not isinstance(places, DataFrame):
+        places = spark.range(1, numPartitions=1).select(F.explode(F.lit([*places])).alias("place"))
+    year = F.explode(F.lit([*range(years[0], years[1] + 1)]).cast("array<int>"))
+    wanted = places.select("place").distinct().withColumn("year", year)
+    request = F.concat_ws("/", "place", "year")
+    return wanted.withColumns({"feed": F.lit(CALENDAR), "request": request})
 
 
-def _ask(service: Service, requests: DataFrame, attempt: int) -> DataFrame:
-    requests, status = requests.select(*_LOOKUP, "request"), F.col("status")
-    answers = union_all(
-        service.answer(feed.name, requests.where(F.col("feed") == feed.name), attempt)
-        for feed in FEEDS
-    )
-    outcome = F.when(status.isNull(), "no_answer").when(status == 200, "ok").otherwise("bad_status")
-    return answers.withColumns(
-        {"attempt": F.lit(attempt), "outcome": outcome, "body_chars": F.length("body")}
-    )
+def _as_responses(answers: DataFrame) -> DataFrame:
+    cell = ["rounded_lat AS lat", "rounded_lon AS lon"]
+    return answers.selectExpr("answer_id AS response_id", *cell, "fetched_at", "status", "body")

@@ -6,12 +6,13 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,12 +53,13 @@ class Fetcher:
             raise ValueError("a fetcher needs a positive rate and at least one lane")
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Add ``status``, ``body`` and ``error`` for each row's ``url``.
+        """Add ``status``, ``body``, ``error`` and ``fetched_at`` in UTC for each row's ``url``.
 
         Every action on the result sends the requests again, so write it to a table before use.
         """
         schema = StructType(list(requests.schema))
         schema.add("status", "integer").add("body", "string").add("error", "string")
+        schema.add("fetched_at", TimestampNTZType())
         return requests.repartition(self.lanes, "url").mapInArrow(self._fetch_lane, schema)
 
     def _fetch_lane(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,12 +69,14 @@ class Fetcher:
             for row, url in enumerate(batch["url"].to_pylist()):
                 time.sleep((slot - time.time()) % cycle)
                 status, body, error = self._send(url)
+                now = datetime.now(UTC).replace(tzinfo=None)
                 # Bodies are large, so each is handed on at once rather than held for the batch.
                 yield (
                     batch.slice(row, 1)
                     .append_column("status", pa.array([status], pa.int32()))
                     .append_column("body", pa.array([body], pa.string()))
                     .append_column("error", pa.array([error], pa.string()))
+                    .append_column("fetched_at", pa.array([now], pa.timestamp("us")))
                 )
 
     def _send(self, url: str) -> tuple[int | None, str | None, str | None]:

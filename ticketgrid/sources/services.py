@@ -1,8 +1,9 @@
 """Where answers come from: the live services, or tables of answers recorded earlier."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,21 +13,35 @@ from ticketgrid.runtime import checkpoint, fills_cluster
 from ticketgrid.schemas import CELL
 from ticketgrid.sources.http import Fetcher
 
+CALENDAR = "calendar"
+
+# No wave of requests is larger, so that an answer's place in its wave fits into its id.
+LARGEST_WAVE = 2**22
+
 # The public services for daily rainfall, hourly PM2.5 and holiday pages. {} marks the request.
 LIVE_URLS = {
     "rain": "https://power.larc.nasa.gov/api/temporal/daily/point?{}",
     "pm25": "https://air-quality-api.open-meteo.com/v1/air-quality?{}&timezone=Asia%2FBangkok",
-    "calendar": "https://www.officeholidays.com/countries/thailand/{}",
+    CALENDAR: "https://www.officeholidays.com/countries/thailand/{}",
 }
 
 
 class Service(Protocol):
-    """Answers a table of requests to one feed."""
+    """Answers a table of requests to one feed.
+
+    Attributes:
+        is_live: Whether asking again costs anything, or may give another answer.
+        wave_size: How many requests to make before their answers are stored.
+    """
+
+    is_live: bool
+    wave_size: int
 
     def answer(self, feed: str, requests: DataFrame, attempt: int = 1) -> DataFrame:
         """Add ``response_id``, ``status`` and ``body`` to each request, null if nothing came.
 
-        A request has a cell and the ``request`` text to send. No row is dropped or repeated.
+        A request has a cell, or for the calendar a ``place`` and ``year``, and the ``request`` text
+        to send. No row is dropped or repeated.
         """
 
 
@@ -34,7 +49,7 @@ class Service(Protocol):
 class RecordedService:
     """Answers from tables of recorded responses, one table per feed.
 
-    A cell gets its newest response. With `replay`, its k-th attempt gets its k-th response
+    A request gets its newest response. With `replay`, its k-th attempt gets its k-th response
     instead, which plays the recorded failures and recoveries back in order.
 
     Up to `broadcast_limit` requests are sent to where the bodies are read, so that no body is
@@ -44,12 +59,16 @@ class RecordedService:
     responses: Mapping[str, DataFrame]
     replay: bool = False
     broadcast_limit: int = BROADCAST_ROWS
+    wave_size: int = LARGEST_WAVE
+    is_live: ClassVar[bool] = False
 
     def answer(self, feed: str, requests: DataFrame, attempt: int = 1) -> DataFrame:
-        recorded = self.responses[feed].withColumnsRenamed(dict(zip(("lat", "lon"), CELL)))
+        asked = ["place", "year"] if feed == CALENDAR else CELL
+        names = {"lat": CELL[0], "lon": CELL[1], "page_id": "response_id"}
+        recorded = self.responses[feed].withColumnsRenamed(names)
         # The choice is made on ids alone, so bodies are never sorted or grouped by their cell.
-        chosen = requests.join(self._choose(recorded, attempt), CELL, "left")
-        keys = [*CELL, "response_id"]
+        chosen = requests.join(self._choose(recorded, asked, attempt), asked, "left")
+        keys = [*asked, "response_id"]
         bodies = recorded.select(*keys, "status", "body")
         if fills_cluster(bodies):
             chosen = checkpoint(chosen)
@@ -59,21 +78,30 @@ class RecordedService:
         # Bodies compress twentyfold; left to file sizes, the planner would broadcast them.
         return chosen.hint("shuffle_hash").join(bodies, keys, "left")
 
-    def _choose(self, recorded: DataFrame, attempt: int) -> DataFrame:
-        ids = recorded.select(*CELL, "response_id")
+    def _choose(self, recorded: DataFrame, asked: list[str], attempt: int) -> DataFrame:
+        ids = recorded.select(*asked, "response_id")
         if not self.replay:
-            return ids.groupBy(*CELL).agg(F.max("response_id").alias("response_id"))
+            return ids.groupBy(*asked).agg(F.max("response_id").alias("response_id"))
         # Spark applies a bound on a row number before the shuffle, so a hot cell stays small.
-        turn = F.row_number().over(Window.partitionBy(*CELL).orderBy("response_id"))
+        turn = F.row_number().over(Window.partitionBy(*asked).orderBy("response_id"))
         return ids.withColumn("turn", turn).where(F.col("turn") == attempt).drop("turn")
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """Answers fetched over HTTP as they are asked for. They have no ``response_id``."""
+    """Answers fetched over HTTP as they are asked for. They have no ``response_id``.
+
+    A wave is what the fetcher sends in `wave_seconds`, which is all that a stop can cost.
+    """
 
     fetcher: Fetcher = field(default_factory=Fetcher)
     urls: Mapping[str, str] = field(default_factory=LIVE_URLS.copy)
+    wave_seconds: float = 30.0
+    is_live: ClassVar[bool] = True
+
+    @property
+    def wave_size(self) -> int:
+        return min(math.ceil(self.wave_seconds * self.fetcher.requests_per_second), LARGEST_WAVE)
 
     def url(self, feed: str) -> Column:
         """The address of each row's ``request``."""
@@ -82,4 +110,4 @@ class LiveService:
 
     def answer(self, feed: str, requests: DataFrame, attempt: int = 1) -> DataFrame:
         fetched = self.fetcher.fetch(requests.withColumn("url", self.url(feed)))
-        return fetched.drop("url", "error").withColumn("response_id", F.lit(None).cast("bigint"))
+        return fetched.withColumn("response_id", F.lit(None).cast("bigint"))

@@ -1,7 +1,7 @@
 """The weather consumers: from a topic of cells to a log and a keyed store of daily readings."""
 
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +10,28 @@ from ticketgrid.config import COLLECTION_PERIOD, Period
 from ticketgrid.functions.keys import reading_key
 from ticketgrid.operators.cells import decode_messages
 from ticketgrid.operators.feeds import Feed, cell_outcomes
-from ticketgrid.operators.relational import fan_out_join, lookup_join
+from ticketgrid.operators.relational import lookup_join, plan_fan_out
 from ticketgrid.runtime import concurrently
 from ticketgrid.schemas import CELL, CELL_COLUMNS, CELL_MESSAGES, Dataset
-from ticketgrid.sources.loads import AppendTable, KeyedTable, finished_loads
+from ticketgrid.sources.answers import cell_answers
+from ticketgrid.sources.loads import AppendTable, KeyedTable
 from ticketgrid.sources.services import Service
 from ticketgrid.sources.topics import Topic
-from ticketgrid.streaming.runner import RunningJob, start_batches
+from ticketgrid.streaming.runner import RunningJob, cached, start_batches
+
+# A task writes about a million log rows for so many messages of one cell.
+_MESSAGES_PER_SLICE = 1024
 
 _FETCHED = Dataset(
     "fetched",
-    {**CELL_COLUMNS, "status": "int", "failure": "string", "date": "date", "value": "double"},
+    {
+        "append_seq": "bigint",
+        **CELL_COLUMNS,
+        "status": "int",
+        "failure": "string",
+        "date": "date",
+        "value": "double",
+    },
 )
 _OUTCOMES = Dataset(
     "outcomes",
@@ -46,6 +57,7 @@ class Consumer:
     Attributes:
         feed: The weather to collect.
         service: Where answers come from. It is asked once per distinct cell of a micro-batch.
+            Live answers are kept in ``FOLDER/answers`` as they arrive, and are never asked twice.
         folder: Holds the consumer's own progress and tables, so it runs independently of others.
         store: The keyed store, which consumers of different feeds may share.
         period: The dates to ask for and keep. Without one, the usual collection period is asked
@@ -59,54 +71,74 @@ class Consumer:
     store: KeyedTable
     period: Period | None = None
 
-    @property
+    @cached_property
     def log(self) -> AppendTable:
         """The CSV log, one row per message and date. ``append_seq`` rises from batch to batch."""
         layout = replace(self.feed.log, columns={"message_id": "bigint", **self.feed.log.columns})
         return AppendTable(self.spark, f"{self.folder}/log", layout, "csv")
 
-    @property
+    @cached_property
     def outcomes(self) -> AppendTable:
         """One row per message: 'stored', 'no_data' or 'bad_message', and the rows it gave."""
         return AppendTable(self.spark, f"{self.folder}/outcomes", _OUTCOMES)
 
-    @property
+    @cached_property
     def set_aside(self) -> AppendTable:
         """The bad messages and those whose fetch failed, with the reason."""
         return AppendTable(self.spark, f"{self.folder}/set_aside", _OUTCOMES)
 
+    @cached_property
+    def _fetched(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/fetched", _FETCHED)
+
+    def readings(self) -> DataFrame:
+        """The log with one row per batch, cell and date, read from Parquet and not from its CSV."""
+        days = self._fetched.read().where(F.isnotnull("date"))
+        points = days.withColumns({"lat": F.col(CELL[0]), "lon": F.col(CELL[1])})
+        return points.withColumns(self.feed.log_columns())
+
     def start(self, topic: Topic, every: str | None = None) -> RunningJob:
         """Read the topic from where this consumer left off, or from its earliest message."""
         messages = decode_messages(topic.subscribe(self.spark))
-        return RunningJob(start_batches(messages, self._consume, self.folder, every), self.log.read)
+        query = start_batches(messages, cached(self._consume), self.folder, every)
+        return RunningJob(query, self.log.read)
 
     def _consume(self, name: str, messages: DataFrame) -> bool:
         good = messages.where("ok").select("message_id", "lat", "lon", *CELL)
-        fetched, batch_number = self._fetch(name, good.select(*CELL).distinct())
-        readings = fetched.where(F.isnotnull("date")).select(*CELL, "date", "value")
-        writes = [partial(self._account, name, messages, fetched)]
-        if not readings.isEmpty():
-            keyed = readings.withColumn("key", reading_key(self.feed.name))
-            writes.append(partial(self._append_to_log, name, good, readings, batch_number))
-            writes.append(partial(self.store.upsert, name, keyed))
-        concurrently(self.spark, *writes)
+        fetched, per_message = concurrently(
+            self.spark,
+            partial(self._fetch, name, good.select(*CELL).distinct()),
+            partial(plan_fan_out, good, CELL, "message_id", _MESSAGES_PER_SLICE),
+        )
+        readings = fetched.where(F.isnotnull("date")).drop("status", "failure")
+
+        def write_readings() -> None:
+            if not readings.isEmpty():
+                concurrently(
+                    self.spark,
+                    lambda: self._append_to_log(name, per_message(readings)),
+                    lambda: self.store.upsert(name, readings.withColumn("key", key)),
+                )
+
+        key = reading_key(self.feed.name)
+        concurrently(self.spark, write_readings, partial(self._account, name, messages, fetched))
         return True
 
-    def _fetch(self, name: str, cells: DataFrame) -> tuple[DataFrame, int]:
+    def _fetch(self, name: str, cells: DataFrame) -> DataFrame:
         """Store what the cells' answers hold, so that every sink and every retry sees the same."""
-        table = AppendTable(self.spark, f"{self.folder}/fetched", _FETCHED)
-        if not table.has(name):
+        if not self._fetched.has(name):
             requests = self.feed.requests(cells, self.period or COLLECTION_PERIOD)
-            answers = self.service.answer(self.feed.name, requests)
-            table.append(name, self.feed.daily(answers, self.period))
-        (load,) = finished_loads(self.spark, table.path, name)
-        return table.read(name), load.number
-
-    def _append_to_log(self, name: str, good: DataFrame, readings: DataFrame, seq: int) -> None:
+            answers = cell_answers(self.spark, f"{self.folder}/answers/{name}")
+            answered = answers.fetch_if_live(self.service, self.feed.name, requests)
+            number = F.lit(self._fetched.shelves.next_number()).cast("bigint")
+            days = self.feed.daily(answered, self.period)
+            self._fetched.append(name, days.withColumn("append_seq", number))
+        return self._fetched.read(name)
+
+    def _append_to_log(self, name: str, rows: DataFrame) -> None:
         # As text the time is formatted once, where the CSV writer would do it for every row.
-        stamps = {"append_seq": F.lit(seq), "appended_at": F.localtimestamp().cast("string")}
-        per_message = fan_out_join(good, readings, CELL, "message_id")
-        self.log.append(name, per_message.withColumns({**self.feed.log_columns(), **stamps}))
+        stamp = {"appended_at": F.localtimestamp().cast("string")}
+        self.log.append(name, rows.withColumns(self.feed.log_columns() | stamp))
 
     def _account(self, name: str, messages: DataFrame, fetched: DataFrame) -> None:
         n_rows = F.coalesce("n_rows", F.lit(0))
@@ -126,14 +158,15 @@ def start_decoding(
 ) -> RunningJob:
     """Validate every message of a topic without fetching anything, keeping bad ones aside."""
     decoded = AppendTable(spark, f"{folder}/decoded", _DECODED)
+    bad = dead_letters(spark, folder)
 
     def write(name: str, messages: DataFrame) -> bool:
         concurrently(
             spark,
             lambda: decoded.append(name, messages),
-            lambda: dead_letters(spark, folder).append(name, messages.where("NOT ok")),
+            lambda: bad.append(name, messages.where("NOT ok")),
         )
         return True
 
     messages = decode_messages(topic.subscribe(spark))
-    return RunningJob(start_batches(messages, write, folder, every), decoded.read)
+    return RunningJob(start_batches(messages, cached(write), folder, every), decoded.read)

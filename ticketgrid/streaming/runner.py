@@ -75,6 +75,18 @@ def start_batches(
     return start(rows.sparkSession, writer, folder, every)
 
 
+def cached(write: BatchWriter) -> BatchWriter:
+    """The writer with its batch computed once, however many tables it feeds."""
+
+    def write_cached(name: str, batch: DataFrame) -> bool:
+        try:
+            return write(name, batch.persist())
+        finally:
+            batch.unpersist()
+
+    return write_cached
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch in which it first arrives.
 
