@@ -1,23 +1,28 @@
 """Matching a stream of tickets with a stream of PM2.5 readings, whichever arrives first.
 
-Either side may be years late, so both stay in the state of a stream-stream join for good. Adaptive
-execution doesn't reach such a join, so crowded cell-days are salted by hand: their tickets and
-their readings are each dealt into slices, and every pair of slices is a join key of its own.
+Either side may be years late, so both are kept for good. As the state of a stream-stream join, a
+crowded cell-day would belong to one task forever. Here they are stored tables instead, and each
+micro-batch joins its new rows in a batch plan that is salted for the days crowded at that time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.operators.cells import located
 from ticketgrid.operators.context import air_readings
-from ticketgrid.operators.relational import union_all
-from ticketgrid.schemas import AIR_LOG, CELL_DAY, STAGED_TICKETS, TICKET_COLUMNS, Dataset
-from ticketgrid.sources.files import is_complete
-from ticketgrid.sources.tables import read_stream, write_table
-from ticketgrid.streaming.runner import RunningJob, start
+from ticketgrid.operators.relational import fan_out_join, lookup_join, union_all
+from ticketgrid.runtime import checkpoint, concurrently
+from ticketgrid.schemas import AIR_LOG, CELL_COLUMNS, CELL_DAY, STAGED_TICKETS, Dataset
+from ticketgrid.sources.loads import AppendTable
+from ticketgrid.sources.tables import read_stream
+from ticketgrid.streaming.runner import RunningJob, start_batches
 
-# Slices grow with the input so that no more cell-days than this fill one, few enough to broadcast.
-_MOST_CROWDED_DAYS = 50_000
+_READING = {"append_seq": "bigint", "pm2_5": "double"}
+_READINGS = Dataset("readings", {**CELL_COLUMNS, "date": "date", **_READING})
+_TICKETS = Dataset(
+    "tickets", {**STAGED_TICKETS.columns, **CELL_COLUMNS, "arrival": "string", "place": "bigint"}
+)
+_PAIRS = Dataset("pairs", {**STAGED_TICKETS.columns, **_READING})
 
 
 def start_matching_air(
@@ -31,53 +36,42 @@ def start_matching_air(
 ) -> RunningJob:
     """Append to ``FOLDER/pairs`` each clean ticket with each reading of its cell and date.
 
-    A cell-day is crowded if one side fills a slice, of at least `slice_size` rows, with the files
-    that are there when the job first starts.
+    The tickets of a cell-day that has more than `slice_size` are dealt out to several tasks.
     """
-    crowded_path = f"{folder}/crowded_days"
-    # The slices are part of the state's keys, so they are settled once and kept across restarts.
-    if not is_complete(spark, crowded_path):
-        tickets_so_far = _so_far(spark, tickets_path, STAGED_TICKETS)
-        found = _crowded_days(tickets_so_far, _so_far(spark, air_log_path, AIR_LOG), slice_size)
-        write_table(found, crowded_path)
-    crowded = spark.read.parquet(crowded_path)
-
-    tickets = read_stream(spark, tickets_path, STAGED_TICKETS, files_per_batch)
-    # Equal tickets differ only in where they stand, which stays the same when a task is retried.
-    tickets = tickets.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    tickets = _sliced(located(tickets), crowded, "ticket", "air", "place")
-    readings = air_readings(read_stream(spark, air_log_path, AIR_LOG, files_per_batch))
-    readings = _sliced(readings, crowded, "air", "ticket", "append_seq")
-    matched = tickets.join(readings, [*CELL_DAY, "ticket_slice", "air_slice"])
-    pairs = matched.select(*TICKET_COLUMNS, "append_seq", "pm2_5")
-
-    writer = pairs.writeStream.format("parquet").option("path", f"{folder}/pairs")
-    query = start(spark, writer, folder, every)
-    return RunningJob(query, lambda: spark.read.schema(pairs.schema).parquet(f"{folder}/pairs"))
-
-
-def _so_far(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    return spark.read.schema(dataset.ddl).parquet(path, recursiveFileLookup=True)
-
-
-def _crowded_days(tickets: DataFrame, air_log: DataFrame, slice_size: int) -> DataFrame:
-    slice_size = max(slice_size, (tickets.count() + air_log.count()) // _MOST_CROWDED_DAYS + 1)
-    sides = {"ticket": located(tickets), "air": air_readings(air_log)}
-    both = union_all(rows.select(*CELL_DAY, F.lit(1).alias(side)) for side, rows in sides.items())
-    slices = [(F.count(side) / slice_size).cast("int") + 1 for side in sides]
-    counted = both.groupBy(*CELL_DAY).agg(*slices).toDF(*CELL_DAY, "ticket_slices", "air_slices")
-    return counted.where("ticket_slices > 1 OR air_slices > 1")
-
-
-def _sliced(rows: DataFrame, crowded: DataFrame, side: str, other: str, row_id: str) -> DataFrame:
-    """Put each row into one slice of its own side, and repeat it for every slice of the other."""
-
-    def slices(of: str) -> Column:
-        return F.coalesce(f"{of}_slices", F.lit(1))
-
-    return (
-        rows.join(F.broadcast(crowded), CELL_DAY, "left")
-        .withColumn(f"{side}_slice", F.pmod(F.hash(row_id), slices(side)))
-        .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), slices(other) - 1)))
-        .drop("ticket_slices", "air_slices", "place")
+    tickets, readings, pairs = (
+        AppendTable(spark, f"{folder}/{layout.name}", layout)
+        for layout in (_TICKETS, _READINGS, _PAIRS)
     )
+
+    def write(name: str, batch: DataFrame) -> bool:
+        if pairs.has(name):
+            return True
+        stamps = {"arrival": F.lit(name), "place": F.monotonically_increasing_id()}
+        concurrently(
+            spark,
+            lambda: tickets.append(name, batch.where("is_ticket").withColumns(stamps)),
+            lambda: readings.append(name, batch.where("NOT is_ticket")),
+        )
+        new_tickets, new_readings = tickets.read(name), readings.read(name)
+        waiting = _on_days_of(new_readings, tickets.read().where(F.col("arrival") != name))
+        sides = [(new_tickets, _on_days_of(new_tickets, readings.read()))]
+        sides.append((checkpoint(waiting), new_readings))
+        matched = (fan_out_join(*both, CELL_DAY, "place", slice_size) for both in sides)
+        pairs.append(name, union_all(matched))
+        tickets.consolidate(name)
+        readings.consolidate(name)
+        return True
+
+    arriving = [
+        located(read_stream(spark, tickets_path, STAGED_TICKETS, files_per_batch)),
+        air_readings(read_stream(spark, air_log_path, AIR_LOG, files_per_batch)),
+    ]
+    both = union_all(rows.withColumn("is_ticket", F.lit(rows is arriving[0])) for rows in arriving)
+    return RunningJob(start_batches(both, write, folder, every), pairs.read)
+
+
+def _on_days_of(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows that share a cell and date with a new one, read only within their dates."""
+    first, last = new.agg(F.min("date"), F.max("date")).first()
+    spanned = stored.where(F.col("date").between(F.lit(first), F.lit(last)))
+    return lookup_join(spanned, new.select(*CELL_DAY).distinct(), CELL_DAY, "left_semi")
