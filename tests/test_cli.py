@@ -5,12 +5,14 @@ import shlex
 
 import pytest
 
-from tests.builders import ROAD, data_files, deliver
-from tests.compare import assert_matches_sql
+from tests.builders import ROAD, calendar_page, data_files, deliver, pages
+from tests.compare import assert_matches_sql, assert_same_rows
 from ticketgrid.cli import main
+from ticketgrid.plans.cleaning import current_tickets
 from ticketgrid.queries import cleaning_sql, collection_sql, enrichment_sql
 from ticketgrid.schemas import FEATURES, STAGED_TICKETS
 from ticketgrid.sources.csv_files import read_written_csv
+from ticketgrid.sources.loads import KeyedTable
 
 LOGS = "--rain-log {rain_log} --air-log {air_log}"
 CONTEXT = "--holidays {holidays} " + LOGS
@@ -88,9 +90,71 @@ def test_collecting_by_hand_equals_a_refresh(spark, run, data_dir, tmp_path, cap
     assert "pm25:13." in capsys.readouterr().out
 
 
+def test_merged_tickets_are_enriched_as_their_current_rows(spark, run, data_dir, tmp_path):
+    raw = spark.read.parquet(f"{data_dir}/tickets.parquet")
+    deliver(raw.where("year(received_at) < 2024"), tmp_path / "early")
+    run("merge-tickets {out}/early {out}/merged --load early")
+    run("merge-tickets {tickets} {out}/merged --load all")
+    run("merge-tickets {tickets} {out}/at-once --load all")
+    deliver(current_tickets(spark, f"{tmp_path}/at-once"), tmp_path / "plain")
+    run("enrich {out}/plain {out}/expected --keep-all " + CONTEXT)
+    for _ in ("before compaction", "after it"):
+        run("enrich {out}/merged {out}/got --keep-all " + CONTEXT)
+        both = (read_written_csv(spark, [f"{tmp_path}/{n}"], FEATURES) for n in ("got", "expected"))
+        assert_same_rows(*both)
+        run("compact-store {out}/merged")
+
+
+def test_a_table_with_late_rows_trains_the_same_model(spark, run, data_dir, tmp_path, capsys):
+    def losses(table: str) -> dict:
+        run("train-tags {out}/" + table + " {out}/model")
+        return json.loads(capsys.readouterr().out)
+
+    air = spark.read.parquet(f"{data_dir}/air_log.parquet")
+    deliver(air.where("year(appended_at) < 2024"), tmp_path / "early")
+    run("store-features {staged_tickets} {out}/at-once " + CONTEXT)
+    run("store-features {staged_tickets} {out}/merged " + CONTEXT + " --air-log {out}/early")
+    run("merge-late {staged_tickets} {out}/merged 2024-01-01 --load late " + CONTEXT)
+    expected = pytest.approx(losses("at-once"))
+    assert losses("merged") == expected
+    run("compact-store {out}/merged")
+    assert losses("merged") == expected
+
+
+def test_only_the_chosen_places_holidays_count(spark, run, tmp_path):
+    months = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+    festive = calendar_page(*[(f"{month} {day}", "Feast") for month in months for day in (1, 15)])
+    plain = {"place": "plain", "year": 2021, "body": calendar_page(("Jan 01", "Feast"))}
+    deliver(pages({"body": festive}, plain), tmp_path / "pages")
+    run("calendar {out}/pages {out}/calendar --failures {out}/failed")
+    enrich = "enrich {staged_tickets} {out}/features --holidays {out}/calendar " + LOGS
+    with pytest.raises(ValueError, match="several places"):
+        run(enrich)
+    for place in ("town", "plain"):
+        run(f"{enrich} --place {place}")
+        features = read_written_csv(spark, [f"{tmp_path}/features"], FEATURES)
+        assert features.where("holiday_this_week").isEmpty() == (place == "plain")
+
+
+def test_a_consumers_csv_log_feeds_the_streams(spark, run, tmp_path):
+    run("stream-context {cell_messages} {out}/run " + RECORDED)
+    run("stream-trailing-rain {out}/run/rain/log {out}/trailing")
+    run("stream-latest-air {out}/run/pm25/log {out}/latest")
+    context, means, store, latest = (
+        KeyedTable.at(spark, f"{tmp_path}/{path}").read()
+        for path in ("run/context", "trailing/means", "run/store", "latest/store")
+    )
+    rainy = context.where("n_rain_readings > 0").withColumnRenamed("n_rain_readings", "n_readings")
+    assert not means.isEmpty()
+    assert_same_rows(means, rainy.select(means.columns))
+    assert_same_rows(latest.drop("append_seq"), store.where("key LIKE 'pm25%'"))
+
+
 @pytest.mark.parametrize(
     "lines",
     [
+        ["top-up {staged_tickets} {out}/it " + CONTEXT + " " + RECORDED],
+        ["enrich-from-pages {staged_tickets} {holiday_pages} {out}/it --place nowhere " + LOGS],
         ["calendar {holiday_pages} {out}/it --failures {out}/failed --first-year 2024"],
         ["merge-tickets {tickets} {out}/it --load first"],
         ["collect {staged_tickets} {out}/it " + RECORDED],

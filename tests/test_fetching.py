@@ -9,22 +9,35 @@ from email.message import Message
 import pytest
 
 from tests.builders import (
+    air_log,
     calendar_page,
     frame,
+    holidays,
     jan,
     rain_body,
+    rain_log,
+    reading,
     responses,
     tickets,
     weather_service,
 )
 from tests.compare import assert_same_rows
-from tests.stops import Outage
+from tests.stops import Outage, stopping_service
 from ticketgrid.config import Period
-from ticketgrid.operators.feeds import rain_series
+from ticketgrid.operators.enrichment import MEASURES
+from ticketgrid.operators.feeds import RAIN, rain_series
 from ticketgrid.plans import fetching
+from ticketgrid.plans.collection import publish_cells
+from ticketgrid.plans.features import Context
 from ticketgrid.plans.holidays import build_calendar
+from ticketgrid.plans.top_up import top_up_features
+from ticketgrid.schemas import RAIN_LOG, RAIN_RESPONSES
 from ticketgrid.sources.http import Fetcher, http_get
+from ticketgrid.sources.loads import reading_store
 from ticketgrid.sources.services import LiveService, RecordedService
+from ticketgrid.sources.tables import read_table
+from ticketgrid.sources.topics import FolderTopic
+from ticketgrid.streaming.consumers import Consumer
 
 OTHER_CELL = {"lat": 13.7, "long": 100.0}
 
@@ -65,7 +78,7 @@ def test_live_answers_become_input_for_the_other_jobs(spark, tmp_path):
         "?latitude=13.75&longitude=100.5&hourly=pm2_5"
         "&start_date=2024-01-01&end_date=2024-01-02&timezone=Asia%2FBangkok"
     )
-    series = rain_series(spark.read.parquet(f"{tmp_path}/rain_responses"))
+    series = rain_series(read_table(spark, f"{tmp_path}/rain_responses", RAIN_RESPONSES))
     assert_same_rows(series.drop("response_id"), [(13.75, 100.5, jan(2), 1.5)])
     days = build_calendar(spark, f"{tmp_path}/holiday_pages", f"{tmp_path}/a", f"{tmp_path}/b").rows
     assert_same_rows(days.select("place", "year"), [("town", 2023), ("town", 2024)])
@@ -90,7 +103,7 @@ def test_a_live_service_is_asked_once_per_lookup_and_only_for_what_is_not_stored
 
     service, table = LiveService(Fetcher(1_000, transport=transport)), f"{tmp_path}/answers"
     fetching.fetch_answers(spark, tickets({}, {}), service, table)
-    stored = fetching.fetch_answers(spark, tickets({}, OTHER_CELL), service, table, waves=2).rows
+    stored = fetching.fetch_answers(spark, tickets({}, OTHER_CELL), service, table).rows
     expected = [("pm25", "ok", 1, "😀"), ("rain", "bad_status", 0, "")] * 2
     assert_same_rows(stored.select("feed", "outcome", "body_chars", "body"), expected)
     asked = calls.read_text().splitlines()
@@ -127,3 +140,64 @@ def test_backfill_reports_failed_cells_and_writes_nothing_without_data(spark, tm
     nothing = fetching.backfill_air(spark, tickets({"lat": 1.0}), weather_service(), *paths)
     assert nothing.rows.isEmpty()
     assert spark.read.csv(paths[0], header=True).count() == 2
+
+
+def consume(spark, clean, service, folder: str) -> None:
+    topic, store = FolderTopic(f"{folder}/topic"), reading_store(spark, f"{folder}/store")
+    publish_cells(spark, clean, topic, only_new=True)
+    Consumer(spark, RAIN, service, folder, store).start(topic).finish()
+
+
+def backfill(spark, clean, service, folder: str) -> None:
+    fetching.backfill_air(spark, clean, service, f"{folder}/pm25", f"{folder}/failed")
+
+
+def fetch_pages(spark, clean, service, folder: str) -> None:
+    fetching.fetch_pages(spark, service, folder, ["town"], (2020, 2025))
+
+
+@pytest.mark.parametrize(
+    "job", [fetching.fetch_answers, fetching.fetch_with_retries, fetch_pages, backfill, consume]
+)
+def test_a_stop_repeats_only_the_wave_it_fell_in(spark, tmp_path, job):
+    clean, calls = tickets(*[{"lat": float(lat)} for lat in range(6)]), tmp_path / "calls"
+    with pytest.raises(Exception, match="outage"):
+        job(spark, clean, stopping_service(calls, stop_after=5), f"{tmp_path}/job")
+    job(spark, clean, stopping_service(calls), f"{tmp_path}/job")
+    asked = calls.read_text().split()
+    assert len(set(asked)) in (6, 12) and len(asked) == len(set(asked)) + 1
+
+
+def test_by_default_a_wave_is_half_a_minute_of_requests():
+    assert (LiveService().wave_size, LiveService(Fetcher(0.01)).wave_size) == (60, 1)
+
+
+def test_a_run_during_an_outage_keeps_the_earlier_answers(spark, tmp_path):
+    clean, folder = tickets({}, OTHER_CELL), f"{tmp_path}/job"
+    for status in (200, 503):
+        service = stopping_service(tmp_path / "calls", status=status)
+        fetching.fetch_live(spark, clean, service, folder, years=(2024, 2024))
+    stored = read_table(spark, f"{folder}/rain_responses", RAIN_RESPONSES)
+    answers = stored.orderBy("response_id").collect()
+    assert [answer.status for answer in answers] == [200, 200, 503, 503]
+    assert len({a.fetched_at for a in answers}) == len({a.response_id for a in answers}) == 4
+    assert rain_series(stored).count() == 2
+
+
+def test_topping_up_fills_only_gaps_resumes_and_then_has_nothing_to_add(spark, tmp_path):
+    whole = {"lat": 5.0, "long": 5.0}
+    clean, folder = tickets({}, OTHER_CELL, whole), str(tmp_path)
+    rain = rain_log(reading(jan(9), 8.0), *[reading(jan(day), 1.0, 5.0, 5.0) for day in (9, 10)])
+    air = air_log(reading(jan(10), None), reading(jan(10), 2.0, 5.0, 5.0))
+
+    def top_up(outage: str):
+        service, context = Outage(weather_service(), outage), Context(holidays(), rain, air)
+        return top_up_features(spark, clean, context, service, folder, Period(jan(9), jan(31))).rows
+
+    with pytest.raises(Exception, match="outage"):
+        top_up("feed = 'pm25'")
+    expected = [(6.0, 15.0, "updated"), (0.0, 7.0, "inserted"), (1.0, 2.0, "unchanged")]
+    for never_asked in ["feed = 'rain' OR request LIKE '%=5.0&%'", "request NOT LIKE '%=13.7&%'"]:
+        assert_same_rows(top_up(never_asked).select(*MEASURES, "change"), expected)
+        log = read_table(spark, f"{folder}/rain/log", RAIN_LOG).exceptAll(rain).drop("appended_at")
+        assert_same_rows(log, [(4, jan(10), 100.5, 13.75, 13.75, 100.5, 4.0)])

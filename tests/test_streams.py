@@ -15,14 +15,17 @@ from tests.builders import (
     deliver,
     holidays,
     jan,
+    messages,
     rain_log,
     raw_tickets,
     reading,
     tickets,
+    weather_service,
 )
 from tests.compare import assert_same_rows
 from tests.stops import forget_last_commit
 from ticketgrid.operators import cleaning, enrichment, reports
+from ticketgrid.plans.collection import follow_context
 from ticketgrid.schemas import AIR_LOG, CELL, RAIN_LOG, STAGED_TICKETS, TICKETS, Dataset
 from ticketgrid.sources.tables import read_stream
 from ticketgrid.sources.topics import FolderTopic
@@ -131,8 +134,29 @@ def test_either_side_of_a_match_may_wait_also_on_a_crowded_day(spark, tmp_path):
         forget_last_commit(tmp_path / "job")
     crowded = [(jan(10), seq) for seq in (1, 2, 3, 4, 6)] * 8
     assert_same_rows(pairs.select("date", "append_seq"), [*crowded, (jan(1), 7), (jan(2), 5)])
-    slices = spark.read.parquet(f"{tmp_path}/job/crowded_days")
-    assert_same_rows(slices, [(13.75, 100.5, jan(10), 4, 3)])
+
+
+def test_a_day_that_gets_crowded_after_the_start_is_spread_over_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    air = deliver(air_log(reading(jan(10), 1.0)), tmp_path / "air")
+    for new_tickets in (tickets({}), tickets(*[{}] * 2_000)):
+        arrivals = deliver(new_tickets, tmp_path / "tickets")
+        pairs = start_matching_air(spark, arrivals, air, f"{tmp_path}/job", slice_size=10).finish()
+        forget_last_commit(tmp_path / "job")
+    written = [row["count"] for row in pairs.groupBy("_metadata.file_path").count().collect()]
+    assert sum(written) == 2_001 and max(written) < 700
+
+
+def test_context_follows_the_consumers_logs_across_restarts(spark, tmp_path):
+    for first_id in (1, 3):
+        sent = messages('{"lat": 13.75, "lon": 100.5}', "{bad", first_id=first_id)
+        topic = FolderTopic(deliver(sent, tmp_path / "topic"))
+        context = follow_context(spark, topic, weather_service(), f"{tmp_path}/job").rows
+        forget_last_commit(tmp_path / "job")
+    days = {9: (2, 2.0), **dict.fromkeys(range(10, 17), (4, 3.0)), 17: (2, 4.0)}
+    air = {10: 15.0, 11: None}
+    expected = [(jan(day), *rain, day in air, air.get(day)) for day, rain in days.items()]
+    assert_same_rows(context.drop(*CELL), expected)
 
 
 def test_a_job_keeps_running_when_asked_to_and_leaves_the_session_as_it_was(spark, tmp_path):

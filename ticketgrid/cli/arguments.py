@@ -95,7 +95,9 @@ LOGS = [
     arg("--air-log", "daily PM2.5", required=True),
 ]
 
-CONTEXT = [arg("--holidays", "the holiday calendar", required=True), *LOGS]
+PLACE = arg("--place", "whose holidays count, in a calendar of several places")
+CALENDAR = [arg("--holidays", "the holiday calendar", required=True), PLACE]
+CONTEXT = [*CALENDAR, *LOGS]
 
 ENRICHMENT = [
     arg(
@@ -147,7 +149,7 @@ def cleaning_of(spark: SparkSession, args: Namespace) -> tuple[Vocabulary, Clean
 
 def context_of(args: Namespace) -> Context:
     """The tables that `CONTEXT` names."""
-    return Context(args.holidays, args.rain_log, args.air_log)
+    return Context(args.holidays, args.rain_log, args.air_log, args.place)
 
 
 def enrichment_of(args: Namespace) -> EnrichmentOptions:

@@ -5,29 +5,32 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from ticketgrid.cli.arguments import (
+    CALENDAR,
     CLEAN_TICKETS,
     CLEANING,
+    CONTEXT,
     CSV_OUTPUT,
     EVERY,
     FOLDER,
     LOGS,
     PERIOD,
+    PLACE,
     RATE,
     RAW_TICKETS,
     SERVICE,
-    TABLE_OUTPUT,
     TOPIC,
     YEARS,
     Commands,
     arg,
     cleaning_of,
+    context_of,
     period_of,
     service_of,
 )
 from ticketgrid.config import CALENDAR_PLACES, COLLECTION_PERIOD
 from ticketgrid.operators.feeds import AIR, FEEDS
-from ticketgrid.plans import collection, fetching
-from ticketgrid.plans.holidays import build_calendar
+from ticketgrid.plans import collection, fetching, holidays
+from ticketgrid.plans.top_up import top_up_features
 from ticketgrid.results import JobResult
 from ticketgrid.sources.http import Fetcher
 from ticketgrid.sources.loads import reading_store
@@ -39,6 +42,8 @@ commands = Commands()
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _PLACES = arg("--places", "whose calendars to fetch", nargs="+", default=list(CALENDAR_PLACES))
+_PAGES = arg("pages", "the table of fetched year pages")
+_PER_BATCH = arg("--per-batch", "the most Kafka messages, or files, in a micro-batch", type=int)
 _FAILURES = arg("--failures", "the table to overwrite with what failed", required=True)
 
 
@@ -70,6 +75,7 @@ def decode_messages(spark: SparkSession, args: Namespace) -> None:
     arg("--store", "the keyed store, if not FOLDER/store"),
     *PERIOD,
     *SERVICE,
+    _PER_BATCH,
     EVERY,
 )
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -77,7 +83,22 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     feed, store = _FEEDS[args.feed], reading_store(spark, args.store or f"{args.folder}/store")
     service = service_of(spark, args, feed)
     consumer = Consumer(spark, feed, service, args.folder, store, period_of(args))
-    consumer.start(open_topic(args.topic), args.every).finish()
+    consumer.start(open_topic(args.topic, args.per_batch), args.every).finish()
+
+
+@commands.taking(TOPIC, FOLDER, *PERIOD, *SERVICE, _PER_BATCH, EVERY)
+def stream_context(spark: SparkSession, args: Namespace) -> JobResult:
+    """Run both consumers, and keep FOLDER/context current from their CSV logs."""
+    topic, service = open_topic(args.topic, args.per_batch), service_of(spark, args, *FEEDS)
+    period = period_of(args)
+    return collection.follow_context(spark, topic, service, args.folder, period, args.every)
+
+
+@commands.taking(CLEAN_TICKETS, FOLDER, *CONTEXT, *PERIOD, *SERVICE)
+def top_up(spark: SparkSession, args: Namespace) -> JobResult:
+    """Fetch only the readings that tickets lack, and write FOLDER/features."""
+    service, period = service_of(spark, args, *FEEDS), period_of(args) or COLLECTION_PERIOD
+    return top_up_features(spark, args.tickets, context_of(args), service, args.folder, period)
 
 
 @commands.taking(
@@ -93,7 +114,7 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 @commands.taking(
     RAW_TICKETS,
     FOLDER,
-    arg("--holidays", "the holiday calendar", required=True),
+    *CALENDAR,
     *CLEANING,
     *PERIOD,
     *SERVICE,
@@ -101,8 +122,9 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> JobResult:
     """Clean raw tickets, collect their weather and write FOLDER/features."""
     service, settings = service_of(spark, args, *FEEDS), cleaning_of(spark, args)
+    tables, period = (args.tickets, args.holidays), period_of(args)
     return collection.refresh_features(
-        spark, args.tickets, args.holidays, service, args.folder, *settings, period_of(args)
+        spark, *tables, service, args.folder, *settings, period, args.place
     )
 
 
@@ -115,17 +137,11 @@ def backfill_air(spark: SparkSession, args: Namespace) -> JobResult:
     return fetching.backfill_air(spark, args.tickets, service, args.output, args.failures, period)
 
 
-@commands.taking(
-    CLEAN_TICKETS,
-    arg("table", "the table of answers"),
-    arg("--waves", "store the answers in this many parts", type=int, default=1),
-    *PERIOD,
-    *SERVICE,
-)
+@commands.taking(CLEAN_TICKETS, arg("table", "the table of answers"), *PERIOD, *SERVICE)
 def fetch_answers(spark: SparkSession, args: Namespace) -> JobResult:
     """Store both feeds' raw answers for the ticket cells that have none yet."""
     service, period = service_of(spark, args, *FEEDS), period_of(args) or COLLECTION_PERIOD
-    return fetching.fetch_answers(spark, args.tickets, service, args.table, period, args.waves)
+    return fetching.fetch_answers(spark, args.tickets, service, args.table, period)
 
 
 @commands.taking(
@@ -142,11 +158,11 @@ def fetch_with_retries(spark: SparkSession, args: Namespace) -> JobResult:
     return fetching.fetch_with_retries(spark, args.tickets, service, args.folder, period, attempts)
 
 
-@commands.taking(TABLE_OUTPUT, _PLACES, *YEARS, RATE)
+@commands.taking(_PAGES, _PLACES, *YEARS, RATE)
 def fetch_pages(spark: SparkSession, args: Namespace) -> JobResult:
     """Record the live calendar pages, as input for the calendar command."""
     service, years = LiveService(Fetcher(args.rate)), (args.first_year, args.last_year)
-    return fetching.fetch_pages(spark, service, args.output, args.places, years)
+    return fetching.fetch_pages(spark, service, args.pages, args.places, years)
 
 
 @commands.taking(CLEAN_TICKETS, FOLDER, _PLACES, *PERIOD, *YEARS, RATE)
@@ -157,8 +173,16 @@ def fetch_live(spark: SparkSession, args: Namespace) -> JobResult:
     return fetching.fetch_live(spark, args.tickets, service, args.folder, period, places, years)
 
 
-@commands.taking(arg("pages", "the table of fetched year pages"), *CSV_OUTPUT, _FAILURES, *YEARS)
+@commands.taking(_PAGES, *CSV_OUTPUT, _FAILURES, *YEARS)
 def calendar(spark: SparkSession, args: Namespace) -> JobResult:
     """Turn fetched year pages into a holiday calendar."""
     paths, years = (args.pages, args.output, args.failures), (args.first_year, args.last_year)
-    return build_calendar(spark, *paths, *years, single_file=args.single_file)
+    return holidays.build_calendar(spark, *paths, *years, single_file=args.single_file)
+
+
+@commands.taking(CLEAN_TICKETS, _PAGES, FOLDER, *LOGS, PLACE, *YEARS)
+def enrich_from_pages(spark: SparkSession, args: Namespace) -> JobResult:
+    """Go from fetched year pages to FOLDER/features, flagged by one place's holidays."""
+    tables = args.tickets, args.pages, args.rain_log, args.air_log
+    years = args.first_year, args.last_year
+    return holidays.enrich_from_pages(spark, *tables, args.folder, args.place, years)

@@ -1,5 +1,7 @@
 """Giving clean tickets their holiday flag, trailing rainfall and same-day PM2.5."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +69,31 @@ def attach_context(
     """Join tickets to a `weather_lookup` and the calendar, giving at most one row per ticket.
 
     The date in the join key spreads a busy cell over the cluster, and adaptive execution splits
-    a single busy day further.
+    a single busy day further. Any further columns of the lookup follow the feature columns.
     """
     how = "inner" if options.require_air else "left"
     matched = lookup_join(with_cell(tickets), weather, CELL_DAY, how)
     if options.fill is not None:
         matched = matched.fillna(options.fill, MEASURES)
-    return with_holiday_flag(matched, holidays, options.week).select(*FEATURES.columns)
+    further = [column for column in weather.columns if column not in CELL_DAY + MEASURES]
+    return with_holiday_flag(matched, holidays, options.week).select(*FEATURES.columns, *further)
+
+
+def enrich_with_changes(
+    tickets: DataFrame, holidays: DataFrame, logs: Sequence[DataFrame], earlier: Sequence[DataFrame]
+) -> DataFrame:
+    """`enrich` from the rain and PM2.5 `logs`, with each row's ``change`` since `earlier` ones.
+
+    It is 'inserted' if those gave no row, 'updated' if a measure differs, and else 'unchanged'.
+    The comparison is made per cell and date, before the tickets are joined.
+    """
+    fill = DEFAULT_ENRICHMENT.fill
+    now, then = (weather_lookup(*pair).fillna(fill, MEASURES) for pair in (logs, earlier))
+    measures = F.struct(*MEASURES)
+    both = now.join(then.select(*CELL_DAY, measures.alias("was")), CELL_DAY, "left")
+    change = F.when(F.isnull("was"), "inserted").when(F.col("was") == measures, "unchanged")
+    weather = both.withColumn("change", change.otherwise("updated")).drop("was")
+    return attach_context(tickets.select(*TICKET_COLUMNS).distinct(), holidays, weather)
 
 
 def enrich_period(

@@ -1,6 +1,6 @@
 """Looking after the rain and PM2.5 logs and the keyed store of readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketgrid.config import COLLECTION_PERIOD, Period
@@ -101,17 +101,43 @@ def unlogged_rain(fetched: DataFrame, rain_log: DataFrame) -> DataFrame:
     )
 
 
-def as_rain_log_rows(readings: DataFrame, first_seq: int) -> DataFrame:
-    """Readings in the layout of the rain log, numbered from `first_seq` and stamped with now."""
-    return numbered(readings, "offset").select(
-        (F.col("offset") + first_seq).alias("append_seq"),
-        "date",
-        F.col("rounded_lon").alias("lat"),
-        F.col("rounded_lat").alias("long"),
-        *CELL,
-        "precipitation_mm",
-        F.localtimestamp().alias("appended_at"),
-    )
+def _valued_days(feed: Feed, log: DataFrame) -> DataFrame:
+    readings = rain_readings(log) if feed is RAIN else air_readings(log)
+    return readings.where(F.isnotnull(feed.measure)).select(*CELL_DAY, F.lit(1).alias("logged"))
+
+
+def cells_with_gaps(
+    tickets: DataFrame, feed: Feed, log: DataFrame, period: Period, lookback_days: int
+) -> DataFrame:
+    """The cells whose log has no value for a date of the period within some ticket's lookback."""
+    first, last = F.date_sub("date", lookback_days), F.col("date")
+    logged = _valued_days(feed, log).where(last.between(period.first, period.last))
+    both = union_all([located(tickets).select(*CELL_DAY, F.lit(1).alias("wanted")), logged])
+    days = both.groupBy(*CELL_DAY).agg(*[F.max(flag).alias(flag) for flag in ("wanted", "logged")])
+    by_date = Window.partitionBy(*CELL).orderBy(F.unix_date("date"))
+    lookback = by_date.rangeBetween(-lookback_days, 0)
+    first, last = F.greatest(first, F.lit(period.first)), F.least(last, F.lit(period.last))
+    needed = F.datediff(last, first) + 1
+    counted = days.withColumn("lacking", needed - F.count("logged").over(lookback))
+    return counted.where("wanted = 1 AND lacking > 0").select(*CELL).distinct()
+
+
+def gap_fills(days: DataFrame, feed: Feed, log: DataFrame) -> DataFrame:
+    """The values of `Feed.daily` for cells and dates that have none in the log, as readings."""
+    answered = days.select(*CELL_DAY, F.col("value").alias(feed.measure))
+    valued = answered.where(F.isnotnull("date") & F.isnotnull(feed.measure))
+    return valued.join(_valued_days(feed, log).distinct(), CELL_DAY, "left_anti")
+
+
+def as_log_rows(feed: Feed, readings: DataFrame, first_seq: int) -> DataFrame:
+    """Readings in the layout of a feed's log, numbered from `first_seq` and stamped with now."""
+    added = {
+        "append_seq": F.col("offset") + first_seq,
+        "lat": F.col("rounded_lon"),
+        "long": F.col("rounded_lat"),
+        "appended_at": F.localtimestamp(),
+    }
+    return numbered(readings, "offset").withColumns(added).select(*feed.log.columns)
 
 
 def keyed_writes(feed: Feed, readings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketgrid.config import DEFAULT_RULES, DEFAULT_TAGS, CleaningRules, Period
 from ticketgrid.operators import cleaning, logs
@@ -14,12 +14,13 @@ from ticketgrid.results import JobResult
 from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import AIR_LOG, CELL, FEATURES, RAIN_LOG, STAGED_TICKETS, TICKETS
 from ticketgrid.sources.csv_files import read_written_csv
-from ticketgrid.sources.files import is_complete
+from ticketgrid.sources.files import is_complete, make_folder
 from ticketgrid.sources.loads import KeyedTable, reading_store
 from ticketgrid.sources.services import Service
-from ticketgrid.sources.tables import Source, read_table, write_table
+from ticketgrid.sources.tables import Source, read_stream, read_table, write_table
 from ticketgrid.sources.topics import FolderTopic, Topic
 from ticketgrid.streaming.consumers import Consumer
+from ticketgrid.streaming.readings import start_context
 
 
 @dataclass(frozen=True)
@@ -64,17 +65,58 @@ def consume_both(
     They work in ``FOLDER/rain`` and ``FOLDER/pm25`` and share ``FOLDER/store``. If one fails, the
     other still runs to its end before the error is raised.
     """
-    store = reading_store(spark, f"{folder}/store")
-    rain = Consumer(spark, RAIN, service, f"{folder}/{RAIN.name}", store, period)
-    air = Consumer(spark, AIR, service, f"{folder}/{AIR.name}", store, period)
-    air_job = air.start(topic)
+    run = _consumers(spark, service, folder, period)
+    air_job = run.air.start(topic)
     try:
-        rain.start(topic).query.awaitTermination()
+        run.rain.start(topic).query.awaitTermination()
     finally:
         air_job.query.awaitTermination()
+    return run
+
+
+def follow_context(
+    spark: SparkSession,
+    topic: Topic,
+    service: Service,
+    folder: str,
+    period: Period | None = None,
+    every: str | None = None,
+) -> JobResult:
+    """Keep ``FOLDER/context`` current by following the CSV logs of `consume_both` as streams.
+
+    It ends when the table has caught up with the topic. With `every`, the consumers and the table's
+    stream all keep running side by side, until one of them fails or is stopped.
+    """
+    if every is None:
+        run, jobs = consume_both(spark, topic, service, folder, period), []
+    else:
+        run = _consumers(spark, service, folder, period)
+        jobs = [run.rain.start(topic, every), run.air.start(topic, every)]
+    try:
+        jobs.append(start_context(_followed(run.rain), _followed(run.air), folder, every=every))
+        while not any(job.query.awaitTermination(timeout=1) for job in jobs):
+            continue
+    finally:
+        for job in jobs:
+            job.query.stop()
+    return JobResult(jobs[-1].read())
+
+
+def _consumers(
+    spark: SparkSession, service: Service, folder: str, period: Period | None
+) -> Collection:
+    store = reading_store(spark, f"{folder}/store")
+    rain = Consumer(spark, RAIN, service, f"{folder}/{RAIN.name}", store, period)
+    air = Consumer(spark, AIR, service, f"{folder}/{AIR.name}", store, period)
     return Collection(rain, air, store)
 
 
+def _followed(consumer: Consumer) -> DataFrame:
+    log = consumer.log
+    make_folder(log.spark, log.path)
+    return read_stream(log.spark, log.path, log.layout, csv=True)
+
+
 def collect_context(
     spark: SparkSession,
     tickets: Source,
@@ -101,6 +143,7 @@ def refresh_features(
     vocabulary: Vocabulary = DEFAULT_TAGS,
     rules: CleaningRules = DEFAULT_RULES,
     period: Period | None = None,
+    place: str | None = None,
 ) -> JobResult:
     """From raw tickets alone to ``FOLDER/clean``, both logs and ``FOLDER/features``.
 
@@ -114,5 +157,5 @@ def refresh_features(
         write_table(cleaning.clean(raw, vocabulary, rules), clean_path)
     clean = spark.read.schema(STAGED_TICKETS.ddl).parquet(clean_path)
     collected = collect_context(spark, clean, service, folder, period=period)
-    context = Context(holidays, collected.rain.log.read(), collected.air.log.read())
+    context = Context(holidays, collected.rain.readings(), collected.air.readings(), place)
     return enrich_tickets(spark, clean, context, features_path)

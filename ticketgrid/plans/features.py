@@ -36,17 +36,27 @@ from ticketgrid.sources.tables import Source, read_table, read_tables, require_c
 
 @dataclass(frozen=True)
 class Context:
-    """The calendar and the two logs that tickets are enriched from."""
+    """The calendar and the two logs that tickets are enriched from.
+
+    Of a calendar that covers several places, the one `place` whose holidays count must be named.
+    """
 
     holidays: Source
     rain_log: Source
     air_log: Source
+    place: str | None = None
 
     def read(self, spark: SparkSession) -> list[DataFrame]:
         """The three tables, in the order in which the enrichment operators take them."""
-        return read_tables(
+        holidays, *logs = read_tables(
             spark, (self.holidays, HOLIDAYS), (self.rain_log, RAIN_LOG), (self.air_log, AIR_LOG)
         )
+        if self.place is not None:
+            require_columns(holidays, ["place"], HOLIDAYS.name)
+            holidays = holidays.where(F.col("place") == self.place)
+        elif "place" in holidays.columns and len(holidays[["place"]].distinct().take(2)) > 1:
+            raise ValueError("the calendar covers several places; choose the one that applies")
+        return [holidays, *logs]
 
     def read_stamped(self, spark: SparkSession) -> list[DataFrame]:
         """`read`, for a job that must know when each log row was appended."""

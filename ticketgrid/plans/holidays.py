@@ -1,13 +1,15 @@
-"""The calendar job: from fetched year pages to a holiday calendar for each place."""
+"""The calendar job: from fetched year pages to each place's holidays, and on to the features."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ticketgrid.config import CALENDAR_YEARS
+from ticketgrid.operators.enrichment import enrich
 from ticketgrid.operators.holidays import calendar_entries, read_year_pages
+from ticketgrid.plans.features import Context
 from ticketgrid.results import JobResult, RowCounter, finished
 from ticketgrid.runtime import checkpoint, concurrently
-from ticketgrid.schemas import HOLIDAY_PAGES
+from ticketgrid.schemas import HOLIDAY_PAGES, STAGED_TICKETS
 from ticketgrid.sources.csv_files import write_csv
 from ticketgrid.sources.tables import Source, read_table, write_table
 
@@ -36,3 +38,29 @@ def build_calendar(
         lambda: write_table(failed, failures),
     )
     return finished("build calendar", written, **counter.counts())
+
+
+def enrich_from_pages(
+    spark: SparkSession,
+    tickets: Source,
+    pages: Source,
+    rain_log: Source,
+    air_log: Source,
+    folder: str,
+    place: str | None = None,
+    years: tuple[int, int] = CALENDAR_YEARS,
+) -> JobResult:
+    """Write ``FOLDER/calendar`` for all places, and from one place's holidays ``FOLDER/features``.
+
+    That is the given `place`, or else the first by code point that has a dated holiday. Each row
+    names it as ``calendar_place``. Without any, no week has a holiday. Pages that give no calendar
+    are listed in ``FOLDER/failed_pages``.
+    """
+    calendar = build_calendar(spark, pages, f"{folder}/calendar", f"{folder}/failed_pages", *years)
+    dated = calendar.rows.where(F.isnotnull("holiday_date"))
+    if place is None:
+        (place,) = dated.agg(F.min("place")).first()
+    context = Context(dated, rain_log, air_log, place).read(spark)
+    features = enrich(read_table(spark, tickets, STAGED_TICKETS), *context)
+    named = features.withColumn("calendar_place", F.lit(place).cast("string"))
+    return JobResult(write_csv(named, f"{folder}/features"), calendar.figures)

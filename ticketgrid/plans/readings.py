@@ -62,7 +62,7 @@ def append_new_rain(spark: SparkSession, responses: Source, log_folder: str) ->
     unlogged = checkpoint(logs.unlogged_rain(fetched, log))
     if not unlogged.isEmpty():
         last_seq = log.agg(F.max("append_seq")).first()[0] or 0
-        logs.as_rain_log_rows(unlogged, last_seq + 1).write.parquet(log_folder, mode="append")
+        logs.as_log_rows(RAIN, unlogged, last_seq + 1).write.parquet(log_folder, mode="append")
     return JobResult(unlogged)
 
 

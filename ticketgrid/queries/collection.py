@@ -12,11 +12,12 @@ from ticketgrid.operators.feeds import AIR, RAIN, Feed
 from ticketgrid.operators.holidays import first_table_rows, missing_pages
 from ticketgrid.operators.relational import union_all
 from ticketgrid.plans import collection as jobs
-from ticketgrid.plans import fetching
-from ticketgrid.plans.holidays import build_calendar
+from ticketgrid.plans import fetching, top_up
+from ticketgrid.plans.holidays import build_calendar, enrich_from_pages
 from ticketgrid.queries.inputs import (
     allowed_tags,
     cell_topic,
+    context,
     load,
     load_all,
     load_to_parse,
@@ -34,6 +35,7 @@ from ticketgrid.schemas import (
     TICKETS,
 )
 from ticketgrid.sources.loads import reading_store
+from ticketgrid.sources.services import CALENDAR, RecordedService
 from ticketgrid.sources.topics import FolderTopic
 from ticketgrid.streaming.consumers import Consumer, start_decoding
 
@@ -102,6 +104,19 @@ def refresh_features_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame
     ).rows
 
 
+def top_up_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch only the cells whose tickets lack readings, then write the features and changes."""
+    tickets, service = load(spark, data_dir, STAGED_TICKETS), recorded(spark, data_dir, RAIN, AIR)
+    folder = scratch_path(spark, "top-up")
+    return top_up.top_up_features(spark, tickets, context(data_dir), service, folder).rows
+
+
+def stream_context_from_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each cell-day's rain and PM2.5 current by following both consumers' CSV logs."""
+    service, folder = recorded(spark, data_dir, RAIN, AIR), scratch_path(spark, "context")
+    return jobs.follow_context(spark, cell_topic(data_dir), service, folder).rows
+
+
 def fetch_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests that a collection run must make, with the tickets waiting on each."""
     plan = feeds.request_plan(cells.ticket_cells(load(spark, data_dir, STAGED_TICKETS)))
@@ -129,6 +144,20 @@ def air_quality_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.backfill_air(spark, tickets, service, f"{folder}/pm25", f"{folder}/failed").rows
 
 
+def fetch_calendar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a calendar page for each recorded place and year, and show how each request went."""
+    pages = load(spark, data_dir, HOLIDAY_PAGES)
+    service, table = RecordedService({CALENDAR: pages}), scratch_path(spark, "pages")
+    stored = fetching.fetch_pages(spark, service, table, pages).rows
+    return stored.select("place", "year", "status", "body_chars", "outcome")
+
+
+def enrich_from_scraped_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the fetched year pages to a feature table flagged by one place's holidays."""
+    paths = (table_path(data_dir, t) for t in (STAGED_TICKETS, HOLIDAY_PAGES, RAIN_LOG, AIR_LOG))
+    return enrich_from_pages(spark, *paths, scratch_path(spark, "scraped")).rows
+
+
 def scrape_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the fetched year pages into a holiday calendar for each place, written as CSV."""
     pages, folder = table_path(data_dir, HOLIDAY_PAGES), scratch_path(spark, "calendar")

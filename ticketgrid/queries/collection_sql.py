@@ -8,9 +8,12 @@ from ticketgrid.queries.shared_sql import (
     CLEAN_ROWS,
     READING_KEY,
     TICKET_CELLS,
+    TICKET_DAYS,
+    decimal_mean,
     features,
     rounded,
     tags_as_text,
+    with_change,
 )
 
 _RESPONSES = """(
@@ -152,3 +155,52 @@ SCRAPE_HOLIDAY_CALENDAR = rf"""
     FROM newest
     JOIN (SELECT *, string_split(cells[2], ' ') AS words FROM ({HTML_TABLE_ROWS})) USING (page_id)
     WHERE status = 200 AND row_no > 0 AND len(cells) >= 4"""
+
+FETCH_CALENDAR_PAGES = """
+    SELECT place, year, status, length(body)::INT AS body_chars,
+        CASE WHEN status IS NULL THEN 'no_answer' WHEN status = 200 THEN 'ok' ELSE 'bad_status' END
+            AS outcome
+    FROM (SELECT DISTINCT place, unnest(range(2021, 2026))::INT AS year FROM holiday_pages)
+    LEFT JOIN (FROM holiday_pages QUALIFY page_id = max(page_id) OVER (PARTITION BY place, year))
+        USING (place, year)"""
+
+ENRICH_FROM_SCRAPED_CALENDAR = tags_as_text(f"""
+    WITH chosen AS (
+        FROM ({SCRAPE_HOLIDAY_CALENDAR}) WHERE holiday_date IS NOT NULL
+        QUALIFY place = min(place) OVER ()
+    )
+    SELECT *, (SELECT min(place) FROM chosen) AS calendar_place
+    FROM ({features(calendar="chosen")})""")
+
+STREAM_CONTEXT_FROM_CSV_LOGS = f"""
+    WITH rain AS (
+        SELECT rounded_lat, rounded_lon, r.date + ahead::INT AS date, count(*) AS n,
+            {decimal_mean("precipitation_mm")} AS avg_precipitation_7days
+        FROM (SELECT *, unnest(range(8)) AS ahead FROM ({RAINFALL_CONSUMER})) r GROUP BY ALL
+    ), air AS (
+        SELECT DISTINCT * EXCLUDE (message_id), true AS logged FROM ({AIR_QUALITY_CONSUMER})
+    )
+    SELECT rounded_lat, rounded_lon, date, coalesce(n, 0) AS n_rain_readings,
+        avg_precipitation_7days, logged IS NOT NULL AS has_air, pm2_5
+    FROM rain FULL JOIN air USING (rounded_lat, rounded_lon, date)"""
+
+_TOPPED_UP = features(
+    rain="(FROM extended WHERE metric = 'rain')", air="(FROM extended WHERE metric = 'pm25')"
+)
+TOP_UP_FEATURES = tags_as_text(f"""
+    WITH valued AS (
+        FROM {BOTH_LOGS} WHERE value IS NOT NULL
+    ), needed AS (
+        SELECT 'pm25' AS metric, * FROM {TICKET_DAYS}
+        UNION SELECT 'rain', * REPLACE (date - unnest(range(8))::INT AS date) FROM {TICKET_DAYS}
+    ), asked AS (
+        FROM needed ANTI JOIN valued USING (metric, rounded_lat, rounded_lon, date)
+        WHERE date BETWEEN '2022-09-02' AND '2025-01-16'
+    ), extended AS (
+        FROM {BOTH_LOGS} UNION ALL BY NAME
+        SELECT *, 1::BIGINT << 62 AS append_seq FROM {ANSWERED}
+        SEMI JOIN asked USING (metric, rounded_lat, rounded_lon)
+        ANTI JOIN valued USING (metric, rounded_lat, rounded_lon, date)
+        WHERE value IS NOT NULL
+    )
+    {with_change(_TOPPED_UP, features())}""")

@@ -16,6 +16,7 @@ from ticketgrid.queries.shared_sql import (
     trailing_mean,
     week_sunday,
     with_cell,
+    with_change,
 )
 
 _CURRENT_AIR = last_appended(AIR_ROWS)
@@ -104,15 +105,7 @@ CELL_DAY_PANEL = f"""
     LEFT JOIN (SELECT rounded_lat, rounded_lon, date, count(*) AS n FROM {LOCATED} GROUP BY ALL)
         USING (rounded_lat, rounded_lon, date)"""
 
-MERGE_LATE_CONTEXT = tags_as_text(f"""
-    SELECT now.*,
-        CASE WHEN was.pm2_5 IS NULL THEN 'inserted'
-             WHEN was.pm2_5 = now.pm2_5
-                 AND was.avg_precipitation_7days = now.avg_precipitation_7days THEN 'unchanged'
-             ELSE 'updated'
-        END AS change
-    FROM ({features()}) now
-    LEFT JOIN ({_features_before("2024-01-01")}) was USING ({NINE_COLUMNS})""")
+MERGE_LATE_CONTEXT = tags_as_text(with_change(features(), _features_before("2024-01-01")))
 
 REBUILD_FEATURE_MONTH = tags_as_text(f"""
     SELECT *, strftime(date, '%Y-%m') AS month FROM ({features()}) WHERE month = '2024-12'

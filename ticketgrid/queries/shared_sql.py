@@ -36,9 +36,9 @@ def week_sunday(day: str) -> str:
     return f"({day} - dayofweek({day})::INT)"
 
 
-def in_holiday_week(day: str) -> str:
+def in_holiday_week(day: str, calendar: str = "holidays") -> str:
     """Whether a holiday falls in a date's Sunday-to-Saturday week."""
-    return f"EXISTS (FROM holidays WHERE holiday_date - {week_sunday(day)} BETWEEN 0 AND 6)"
+    return f"EXISTS (FROM {calendar} WHERE holiday_date - {week_sunday(day)} BETWEEN 0 AND 6)"
 
 
 def tags_as_text(rows: str) -> str:
@@ -51,7 +51,8 @@ def tags_as_text(rows: str) -> str:
 def _coordinate(piece: int) -> str:
     text = f"string_split(coords, ',')[{piece}]"
     number = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{number}') THEN trim({text})::DOUBLE END"
+    value = f"try_cast(trim({text}) AS DOUBLE)"
+    return f"if(regexp_full_match({text}, '{number}') AND isfinite({value}), {value}, NULL)"
 
 
 NINE_COLUMNS = "year, week, date, lat, long, subdistrict, district, province, type_array"
@@ -130,16 +131,33 @@ def trailing_mean(row: str, rain: str = RAIN_ROWS) -> str:
             AND r.date BETWEEN {row}.date - 7 AND {row}.date)"""
 
 
-def features(tickets: str = "staged_tickets", rain: str = RAIN_ROWS, air: str = AIR_ROWS) -> str:
+def features(
+    tickets: str = "staged_tickets",
+    rain: str = RAIN_ROWS,
+    air: str = AIR_ROWS,
+    calendar: str = "holidays",
+) -> str:
     """The feature rows of clean tickets, with tags as lists."""
     return f"""
-        SELECT {NINE_COLUMNS}, {in_holiday_week("t.date")} AS holiday_this_week,
+        SELECT {NINE_COLUMNS}, {in_holiday_week("t.date", calendar)} AS holiday_this_week,
             coalesce({rounded(trailing_mean("t", rain))}, 0) AS avg_precipitation_7days,
             coalesce({rounded("a.value")}, 0) AS pm2_5
         FROM {with_cell(f"(SELECT DISTINCT * FROM {tickets})")} t
         JOIN {last_appended(air)} a USING (rounded_lat, rounded_lon, date)"""
 
 
+def with_change(now: str, was: str) -> str:
+    """Feature rows, each with how it differs from an earlier feature table."""
+    return f"""
+        SELECT now.*,
+            CASE WHEN was.pm2_5 IS NULL THEN 'inserted'
+                 WHEN was.pm2_5 = now.pm2_5
+                     AND was.avg_precipitation_7days = now.avg_precipitation_7days THEN 'unchanged'
+                 ELSE 'updated'
+            END AS change
+        FROM ({now}) now LEFT JOIN ({was}) was USING ({NINE_COLUMNS})"""
+
+
 def _parsed(responses: str, series: str, misshapen: str, real: str) -> str:
     return f"""(
         SELECT *, lat AS rounded_lat, lon AS rounded_lon,

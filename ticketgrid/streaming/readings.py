@@ -8,6 +8,7 @@ from ticketgrid.functions.numbers import exact_mean
 from ticketgrid.operators.context import air_readings, rain_readings
 from ticketgrid.operators.feeds import AIR
 from ticketgrid.operators.logs import keyed_writes
+from ticketgrid.operators.relational import union_all
 from ticketgrid.schemas import CELL_COLUMNS, CELL_DAY, READING_CACHE, Dataset
 from ticketgrid.sources.loads import KeyedTable
 from ticketgrid.streaming.runner import RunningJob, start_batches
@@ -17,6 +18,17 @@ _MEANS = Dataset(
     "means",
     {**CELL_COLUMNS, "date": "date", "avg_precipitation_7days": "double", "n_readings": "bigint"},
 )
+_CONTEXT = Dataset(
+    "context",
+    {
+        **CELL_COLUMNS,
+        "date": "date",
+        "n_rain_readings": "bigint",
+        "avg_precipitation_7days": "double",
+        "has_air": "boolean",
+        "pm2_5": "double",
+    },
+)
 
 
 def latest_air_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -55,9 +67,37 @@ def start_trailing_rain(
     table = trailing_rain_table(rain_log.sparkSession, folder)
     value = "precipitation_mm"
     means = (
-        rain_readings(rain_log.where(F.isnotnull(value)))
-        .withColumn("date", F.explode(F.sequence("date", F.date_add("date", lookback_days))))
+        _on_dates_reached(rain_readings(rain_log), lookback_days)
         .groupBy(*CELL_DAY)
         .agg(exact_mean(value).alias("avg_precipitation_7days"), F.count(value).alias("n_readings"))
     )
     return RunningJob(start_batches(means, table.upsert, folder, every), table.read)
+
+
+def start_context(
+    rain_log: DataFrame,
+    air_log: DataFrame,
+    folder: str,
+    lookback_days: int = DEFAULT_ENRICHMENT.lookback_days,
+    every: str | None = None,
+) -> RunningJob:
+    """Keep ``FOLDER/context`` current with each cell-day's trailing rain and last appended PM2.5.
+
+    Both logs must name their cells. They feed one aggregate, so either may run ahead of the other.
+    """
+    table = KeyedTable(rain_log.sparkSession, f"{folder}/context", _CONTEXT, CELL_DAY)
+    rain = _on_dates_reached(rain_log.select(*CELL_DAY, "precipitation_mm"), lookback_days)
+    days = union_all([rain, air_log.select(*CELL_DAY, "append_seq", "pm2_5")]).groupBy(*CELL_DAY)
+    context = days.agg(
+        F.count("precipitation_mm").alias("n_rain_readings"),
+        exact_mean("precipitation_mm").alias("avg_precipitation_7days"),
+        (F.count("append_seq") > 0).alias("has_air"),
+        F.max_by("pm2_5", "append_seq").alias("pm2_5"),
+    )
+    return RunningJob(start_batches(context, table.upsert, folder, every), table.read)
+
+
+def _on_dates_reached(rain: DataFrame, lookback_days: int) -> DataFrame:
+    """Each reading once for every date whose lookback holds it."""
+    reached = F.explode(F.sequence("date", F.date_add("date", lookback_days)))
+    return rain.where(F.isnotnull("precipitation_mm")).withColumn("date", reached)
