@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import AWKWARD_TEXTS, documents, long_text, prose, table, with_clashes
+from ticketgrid.llm import jaccard_join
 from ticketgrid.llm.components import connected_components
 from ticketgrid.llm.jaccard_join import JaccardJoin, JoinOptions
 from ticketgrid.llm.lsh_forest import Forest
@@ -63,6 +64,18 @@ def test_splitting_a_crowd_into_small_blocks_loses_and_repeats_no_link(spark, te
     assert_same_rows(join.classes(), brute_force(texts))
 
 
+def test_a_tight_crowd_is_linked_without_comparing_it_with_itself(spark, monkeypatch):
+    tiles, visits = [], jaccard_join._visits
+    monkeypatch.setattr(jaccard_join, "_visits", lambda *a: tiles.append(visits(*a)) or tiles[-1])
+    template = prose(1, 100)
+    crowd = [f"{template} visitor{number}" for number in range(3_000)]
+    texts = [*crowd, f"{template} {prose(2, 20)}", f"{template} {prose(3, 30)}"]
+    join = JaccardJoin.run(documents(spark, texts), JoinOptions(block_texts=50))
+    expected = [(doc_id, 0, 3_000) for doc_id in range(3_001)]
+    assert_same_rows(join.classes(), [*expected, (3_001, 3_001, 0)])
+    assert tiles[0].count() < 2 * len(texts)
+
+
 def test_the_prefix_is_shortened_until_the_recall_is_promised_and_observed(spark, texts):
     assert [JoinOptions(threshold=t).prefixes()[0] for t in (0.9, 0.8, 0.5)] == [8, 7, 2]
     with pytest.raises(ValueError, match="too few trees"):

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
 from ticketgrid.llm.kernels import apply_kernel, whole_text
-from ticketgrid.llm.pieces import NOT_SPACE, as_list, bounds_of, raw_bytes, split_words
+from ticketgrid.llm.pieces import NOT_SPACE, as_list, bounds_of, split_words
 
 SHINGLE_WORDS = 5
 
@@ -46,15 +46,15 @@ def smallest_shingle(text: Column | str) -> Column:
 
 
 def shingle_set(text: Column | str, size: int) -> Column:
-    """The text's distinct shingle hashes, packed as bytes."""
+    """The text's distinct shingle hashes, as an array."""
 
     def kernel(texts: pa.Array) -> pa.Array:
         hashes, bounds = shingle_hashes(texts, size)
         ordered = map(np.sort, np.split(hashes, bounds[1:-1]))
-        sets = [own[np.append(True, own[1:] != own[:-1])].tobytes() for own in ordered]
-        return pa.array(sets, pa.binary())
+        sets = [own[np.append(True, own[1:] != own[:-1])].view(np.int64) for own in ordered]
+        return pa.array(sets, pa.list_(pa.int64()))
 
-    return apply_kernel(whole_text(text), lambda: kernel, "binary")
+    return apply_kernel(whole_text(text), lambda: kernel, "array<bigint>")
 
 
 def jaccard_matrix(sets: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -63,8 +63,7 @@ def jaccard_matrix(sets: pa.Array, left: np.ndarray, right: np.ndarray) -> np.nd
     The overlaps are a product of membership matrices. Shingles that belong to the same sets, as
     those of a shared passage do, make one weighted column, and unshared ones make none.
     """
-    data, bounds = raw_bytes(sets)
-    hashes, sizes = data.view(np.uint64), np.diff(bounds) // 8
+    hashes, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
     order = np.argsort(hashes)
     hashes, owners = hashes[order], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
     starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
