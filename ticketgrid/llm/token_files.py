@@ -14,6 +14,7 @@ import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import batched, pairwise
 from typing import Self
 
 import numpy as np
@@ -44,7 +45,7 @@ _WRITE_OPTIONS = {
 }
 # Positions find their segment by an equi-join on stretches of 2 ** 18 tokens.
 _STRETCH_BITS = 18
-_PIECES_PER_CALL = 2000
+_PIECES_PER_CALL = 128
 
 
 class _LibraryEncoder:
@@ -54,16 +55,20 @@ class _LibraryEncoder:
         self._tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.find_cuts = word_cuts(tokenizer_json)
+        self._find_cuts = word_cuts(tokenizer_json)
+        self._memo = Memo(self._encode_pieces)
 
-    def encode(self, pieces: list[str]) -> Iterator[bytes]:
-        """Each piece's ids, as little-endian 32-bit integers."""
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, as little-endian 32-bit integers."""
+        pieces = cut(texts, self._find_cuts)
+        return pieces.concatenate(self._memo(pieces.distinct))
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        for some in batched(pieces, _PIECES_PER_CALL):
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = struct.pack(f"<{len(found)}I", *found.ids)
             edges = (4 * np.searchsorted(found.word_ids, np.arange(len(some) + 1))).tolist()
-            yield from (ids[start:end] for start, end in zip(edges, edges[1:]))
+            yield from (ids[start:end] for start, end in pairwise(edges))
 
 
 @lru_cache(maxsize=1)
@@ -74,11 +79,9 @@ def _encoder(tokenizer_json: bytes) -> _LibraryEncoder:
 def _write_segments(
     slices: Iterator[pa.RecordBatch], tokenizer_json: bytes, end_id: int, chunk_bits: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(tokenizer_json)
-    memo, offset = Memo(encoder.encode), 0
+    encoder, offset = _encoder(tokenizer_json), 0
     for docs in slices:
-        pieces = cut(docs["text"], encoder.find_cuts)
-        data, bounds = raw_bytes(pieces.concatenate(memo(pieces.distinct)))
+        data, bounds = raw_bytes(encoder.encode(docs["text"]))
         ids = np.insert(data.view("<u4"), bounds[1:] // 4, end_id)
         yield pa.record_batch(
             {
