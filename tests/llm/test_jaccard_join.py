@@ -7,7 +7,8 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import AWKWARD_TEXTS, documents, long_text, prose, table, with_clashes
-from ticketgrid.llm import jaccard_join
+from tests.test_scale import plan_of
+from ticketgrid.llm import jaccard_join, tables
 from ticketgrid.llm.components import connected_components
 from ticketgrid.llm.jaccard_join import JaccardJoin, JoinOptions
 from ticketgrid.llm.lsh_forest import Forest
@@ -103,6 +104,24 @@ def test_one_whole_row_of_each_class_survives_whatever_the_ids(spark):
     assert_same_rows(join.classes(), [*linked, (9, 9, 0), (None, None, 0)])
 
 
+def test_without_broadcasts_the_rows_are_shuffled_once_and_a_crowd_is_split(
+    spark, configure, monkeypatch
+):
+    texts = [prose(seed if seed % 3 else 0, 20) for seed in range(6_000)]
+    docs = documents(spark, texts).selectExpr("*", "sha2(string(doc_id), 512) AS filler")
+    join = JaccardJoin.run(docs.repartition(8).checkpoint())
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.shuffle.partitions", "64")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    plan = plan_of(join.survivors(), run=True)
+    assert plan.count("skew=true") == 2 and "ReusedExchange [row" in plan
+    assert join.survivors().count() == 4_001
+
+
 def test_an_empty_table_has_no_classes(spark):
     join = JaccardJoin.run(documents(spark, []))
     assert join.classes().collect() == join.survivors().collect() == []

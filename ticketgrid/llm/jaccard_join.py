@@ -55,7 +55,9 @@ class JoinOptions:
 
 
 def _digest(text: Column | str) -> Column:
-    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("digest")
+    # Known never to be null, the digest isn't computed a second time to filter a join's input.
+    digest = F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+    return F.coalesce(digest, F.lit(b"")).alias("digest")
 
 
 def _distinct_texts(docs: DataFrame, options: JoinOptions) -> DataFrame:
@@ -251,6 +253,10 @@ class JaccardJoin:
         fates = broadcast_if_small(fates)
         rows = self.docs.select(F.struct("*").alias("row"), _digest("text"))
         alone = rows.join(fates, "digest", "anti").select("row")
-        firsts = rows.join(fates, "digest").where("is_first and row.doc_id <=> class_id")
+        # With the id hidden from the planner as a join key, both joins share one shuffle.
+        is_kept = F.least("is_first", F.col("row.doc_id").eqNullSafe(F.col("class_id")))
+        firsts = rows.join(fates, "digest").where(is_kept)
         one = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-        return alone.union(firsts.groupBy("digest").agg(one).select("row")).select("row.*")
+        # Grouping by the join key itself would keep a crowded digest from being split.
+        chosen = firsts.groupBy(F.hex("digest")).agg(one).select("row")
+        return alone.union(chosen).select("row.*")

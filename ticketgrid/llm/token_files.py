@@ -155,7 +155,8 @@ class TokenFiles:
         segments.write.options(**_WRITE_OPTIONS).parquet(f"{folder}/segments")
 
         files = cls(docs.sparkSession, folder)
-        sizes = files._table("segments", _SEGMENTS).groupBy("part").agg(F.sum("n_tokens").alias("n"))
+        written = files._table("segments", _SEGMENTS)
+        sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n"))
         # One row per task: small enough for a single window, and for a broadcast when reading.
         before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
         sizes.select("part", before.alias("part_start")).write.parquet(f"{folder}/parts")
@@ -187,7 +188,8 @@ class TokenFiles:
         segments, position = self._segments(), F.col("position")
         last = F.col("start") + F.col("n_tokens") - 1
         covered = F.sequence(*[F.shiftright(end, _STRETCH_BITS) for end in (F.col("start"), last)])
-        directory = segments.select("start", last.alias("last"), F.explode(covered).alias("stretch"))
+        stretches = segments.withColumn("stretch", F.explode(covered))
+        directory = stretches.select("stretch", "start", last.alias("last"))
         located = (
             positions.select(position.cast("long"))
             .distinct()
