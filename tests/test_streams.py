@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -27,6 +28,7 @@ from tests.stops import forget_last_commit
 from ticketgrid.operators import cleaning, enrichment, reports
 from ticketgrid.plans.collection import follow_context
 from ticketgrid.schemas import AIR_LOG, CELL, RAIN_LOG, STAGED_TICKETS, TICKETS, Dataset
+from ticketgrid.sources import shelves
 from ticketgrid.sources.tables import read_stream
 from ticketgrid.sources.topics import FolderTopic
 from ticketgrid.streaming import readings
@@ -147,6 +149,29 @@ def test_a_day_that_gets_crowded_after_the_start_is_spread_over_tasks(spark, tmp
     assert sum(written) == 2_001 and max(written) < 700
 
 
+def test_merging_the_waiting_rows_loses_and_repeats_no_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shelves, "MERGE_WIDTH", 2)
+    for seq in range(4):
+        arrivals = deliver(tickets({}), tmp_path / "tickets")
+        air = deliver(air_log(reading(jan(10), 1.0), first_seq=seq), tmp_path / "air")
+    pairs = start_matching_air(spark, arrivals, air, f"{tmp_path}/job", files_per_batch=1).finish()
+    assert any((tmp_path / "job").rglob("load=*merged*"))
+    assert_same_rows(pairs.select("append_seq"), list(zip(range(4))) * 4)
+
+
+def test_the_context_chain_keeps_running_until_one_of_its_streams_stops(spark, tmp_path):
+    topic = FolderTopic(deliver(messages('{"lat": 13.75, "lon": 100.5}'), tmp_path / "topic"))
+    arguments = spark, topic, weather_service(), f"{tmp_path}/job"
+    with ThreadPoolExecutor() as pool:
+        chain = pool.submit(follow_context, *arguments, every="200 milliseconds")
+        deadline = time.monotonic() + 120
+        while not any(tmp_path.glob("job/context/*/*/_SUCCESS")) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        spark.streams.active[0].stop()
+        assert not chain.result().rows.isEmpty()
+    assert not spark.streams.active
+
+
 def test_context_follows_the_consumers_logs_across_restarts(spark, tmp_path):
     for first_id in (1, 3):
         sent = messages('{"lat": 13.75, "lon": 100.5}', "{bad", first_id=first_id)
