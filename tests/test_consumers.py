@@ -66,7 +66,7 @@ def test_rain_consumer_logs_stores_and_sets_aside(spark, tmp_path):
     assert_same_rows(log.where("appended_at IS NOT NULL").drop("appended_at"), expected)
     assert_same_rows(consumer.store.read(), STORE[:2])
     assert_same_rows(
-        consumer.set_aside.read(),
+        consumer.set_aside(),
         [(2, "{bad", "bad_message", 0, None, None), (3, FAILING, "no_data", 0, 500, "bad_status")],
     )
     headers = {file.read_text().partition("\n")[0] for file in data_files(consumer.log.path)}

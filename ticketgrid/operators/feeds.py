@@ -176,7 +176,9 @@ class AirFeed(Feed):
 
     def _days(self, answers: DataFrame) -> DataFrame:
         # An answer's hours all lie in one task, so they are averaged before anything is shuffled.
-        days = self.entries(answers).groupBy(*CELL, "status", "failure", "date")
+        # Answers that come partitioned by their cell and id then need no shuffle at all.
+        answer = [column for column in (*CELL, "response_id") if column in answers.columns]
+        days = self.entries(answers).groupBy(*answer, "status", "failure", "date")
         return days.agg(exact_mean("value").alias("value"))
 
 

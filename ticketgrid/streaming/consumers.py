@@ -82,15 +82,14 @@ class Consumer:
         """One row per message: 'stored', 'no_data' or 'bad_message', and the rows it gave."""
         return AppendTable(self.spark, f"{self.folder}/outcomes", _OUTCOMES)
 
-    @cached_property
-    def set_aside(self) -> AppendTable:
-        """The bad messages and those whose fetch failed, with the reason."""
-        return AppendTable(self.spark, f"{self.folder}/set_aside", _OUTCOMES)
-
     @cached_property
     def _fetched(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/fetched", _FETCHED)
 
+    def set_aside(self) -> DataFrame:
+        """The bad messages and those whose fetch failed, as they were sent and with the reason."""
+        return self.outcomes.read().where("outcome != 'stored'")
+
     def readings(self) -> DataFrame:
         """The log with one row per batch, cell and date, read from Parquet and not from its CSV."""
         days = self._fetched.read().where(F.isnotnull("date"))
@@ -114,13 +113,13 @@ class Consumer:
 
         def write_readings() -> None:
             if not readings.isEmpty():
+                keyed = readings.withColumn("key", reading_key(self.feed.name))
                 concurrently(
                     self.spark,
                     lambda: self._append_to_log(name, per_message(readings)),
-                    lambda: self.store.upsert(name, readings.withColumn("key", key)),
+                    lambda: self.store.upsert(name, keyed),
                 )
 
-        key = reading_key(self.feed.name)
         concurrently(self.spark, write_readings, partial(self._account, name, messages, fetched))
         return True
 
@@ -145,7 +144,6 @@ class Consumer:
         outcome = F.when(n_rows > 0, "stored").when(F.col("ok"), "no_data").otherwise("bad_message")
         answered = lookup_join(messages, cell_outcomes(fetched), CELL, "left")
         self.outcomes.append(name, answered.withColumns({"outcome": outcome, "n_rows": n_rows}))
-        self.set_aside.append(name, self.outcomes.read(name).where("outcome != 'stored'"))
 
 
 def dead_letters(spark: SparkSession, folder: str) -> AppendTable:
