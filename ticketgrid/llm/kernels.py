@@ -10,10 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketgrid.runtime import set_where_unset
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 # Kernels need some tens of bytes per byte of text, so this keeps a worker under 100 MB.
 SLICE_BYTES = 2 * 2**20
+# A batch is held several times over, in the JVM and in the worker. This one gives two slices.
+_BATCH_BYTES = 4_000_000
 
 
 def whole_text(text: Column | str) -> Column:
@@ -21,13 +25,15 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def expose_package() -> None:
-    """Let workers import the package from where this process did, if they can see that folder.
+def prepare_workers() -> None:
+    """Keep Arrow batches small, unless the session has sized them, and make the package importable.
 
-    That serves a checkout on one machine. On a cluster, install it or use ``--py-files``.
+    Workers look for it where this process found it, which serves a checkout on one machine. On a
+    cluster, install it or use ``--py-files``.
     """
-    root = str(Path(__file__).resolve().parents[2])
-    environment = SparkSession.active().sparkContext.environment
+    spark = SparkSession.active()
+    set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
+    root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in known:
         environment["PYTHONPATH"] = os.pathsep.join([*known, root])
@@ -55,8 +61,9 @@ def apply_kernel(
         for batch in batches:
             for rows in bounded_slices(batch, limit):
                 yield kernel(batch[rows])
+            pa.default_memory_pool().release_unused()
 
-    expose_package()
+    prepare_workers()
     return F.arrow_udf(run, returns)(values)
 
 
@@ -71,5 +78,5 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return work(batch[part] for batch in batches for part in bounded_slices(batch[text]))
 
-    expose_package()
+    prepare_workers()
     return rows.mapInArrow(run, schema)

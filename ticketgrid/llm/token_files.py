@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ticketgrid.llm import addressable_codes as codes
-from ticketgrid.llm.kernels import expose_package, map_slices, whole_text
+from ticketgrid.llm.kernels import map_slices, prepare_workers, whole_text
 from ticketgrid.llm.pieces import Memo, bounds_of, cut, from_raw_bytes, raw_bytes
 from ticketgrid.llm.vocabularies import word_cuts
 
@@ -166,7 +166,7 @@ class TokenFiles:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
     def _segments(self) -> DataFrame:
-        expose_package()
+        prepare_workers()
         parts = F.broadcast(self._table("parts", _PARTS))
         placed = self._table("segments", _SEGMENTS).join(parts, "part")
         return placed.withColumn("start", F.col("part_start") + F.col("offset"))
