@@ -1,9 +1,14 @@
 """Subtracting and peeling sketches, against set differences of the paragraphs."""
 
+import re
+
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
+
+from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, table, values, with_clashes
+from ticketgrid.llm.fingerprints import diff_corpora, diff_fingerprints, diff_texts, fingerprint
 
-from tests.llm.corpus import AWKWARD_TEXTS, documents, table, values
-from ticketgrid.llm.fingerprints import diff_fingerprints, diff_texts, fingerprint
+SPARK_HASH_SEED = 42
 
 
 def lines(first: int, last: int) -> str:
@@ -14,6 +19,23 @@ def paragraphs(text: str | None) -> set[str]:
     return {line.strip(" \t\r") for line in (text or "").split("\n")} - {""}
 
 
+def marks(some: set[str]) -> set[int]:
+    """The two least sentence hashes of each of the paragraphs."""
+    found = set()
+    for paragraph in some:
+        sentences = set(re.split(r"[.!?](?: |\Z)", paragraph)) - {""}
+        hashes = {xxh64_intdigest(each.encode(), SPARK_HASH_SEED) >> 32 for each in sentences}
+        found.update(sorted(hashes)[:2])
+    return found
+
+
+def likeness(*texts: str | None) -> float:
+    """The likeness of two texts, from plain sets."""
+    old, new = map(paragraphs, texts)
+    revised = len(marks(old - new) & marks(new - old)) / 3
+    return (len(old & new) + revised) / (len(old | new) - revised) if old | new else 1.0
+
+
 def versions(spark, pairs):
     """The pairs, with the digests that plain sets say were removed and added."""
     rows = [
@@ -29,9 +51,38 @@ def test_peeling_recovers_every_differing_paragraph_however_many_retries_it_take
     pairs = [(lines(0, size), lines(size // 3, size + size // 4)) for size in range(0, 200, 7)]
     pairs += [(lines(0, 20_000), lines(5_000, 21_000)), *zip(AWKWARD_TEXTS, AWKWARD_TEXTS[1:])]
     for row in versions(spark, pairs).withColumn("diff", diff_texts("old", "new")).collect():
-        old, new = paragraphs(row.old), paragraphs(row.new)
-        likeness = len(old & new) / len(old | new) if old | new else 1.0
-        assert tuple(row.diff) == (row.gone, row.come, True, likeness)
+        assert tuple(row.diff) == (row.gone, row.come, True, likeness(row.old, row.new))
+
+
+def test_a_revised_paragraph_is_partly_alike_and_a_replaced_one_is_not(spark):
+    def paragraph(*seeds: int) -> str:
+        return " ".join(f"{prose(seed, 9)}." for seed in seeds)
+
+    revisions = [paragraph(*[9 if at == edited else at for at in range(5)]) for edited in range(5)]
+    pairs = [(paragraph(*range(5)), new) for new in [*revisions, paragraph(*range(10, 15))]]
+    sketched = versions(spark, pairs).withColumns({c: fingerprint(c) for c in ("old", "new")})
+    diffs = sketched.checkpoint().select(diff_fingerprints("old", "new")["likeness"]).collect()
+    found = sorted(value for (value,) in diffs)
+    assert found == sorted(likeness(*pair) for pair in pairs)
+    assert found[0] == 0 and all(0 < value < 1 for value in found[1:])
+
+
+def test_two_corpora_are_compared_by_id_and_only_failures_are_sketched_wider(spark):
+    old = [(1, lines(0, 900)), (2, lines(0, 99)), (3, "gone"), (5, None), (6, "a"), (6, "a")]
+    new = [(1, lines(1, 900)), (2, lines(50, 150)), (4, "new"), (5, ""), (6, "b"), (None, "x")]
+    before, after = (with_clashes(table(spark, v, "doc_id long, text string")) for v in (old, new))
+    rows = diff_corpora(before, after).orderBy("doc_id").collect()
+    assert [(row.doc_id, len(row.removed), len(row.added), row.width) for row in rows] == [
+        (1, 1, 0, 16),
+        (2, 50, 51, 256),
+        (3, 1, 0, 16),
+        (4, 0, 1, 16),
+        (5, 0, 0, 16),
+        (6, 1, 1, 16),
+    ]
+    for row in rows:
+        assert row.likeness == likeness(dict(old).get(row.doc_id), dict(new).get(row.doc_id))
+    assert diff_corpora(before.limit(0), after.limit(0)).collect() == []
 
 
 def test_stored_fingerprints_show_small_edits_and_admit_to_large_ones(spark):

@@ -5,16 +5,23 @@ cancels the shared paragraphs, however many they are. A cell left with one diges
 away, and taking it out of its other cells frees more: that is peeling (Goodrich and Mitzenmacher,
 2011). It works while the versions differ in fewer paragraphs than about twice the tables' width.
 
+The value stored under a digest is the paragraph's *marks*: the two least hashes of its sentences.
+Peeling recovers them too, which tells a paragraph that was revised from one that was replaced.
+
 A paragraph is a line without its surrounding blanks. Blank lines don't count, and neither do the
 order and repeats of paragraphs. A null text is an empty one. Everything here is a built-in Spark
 expression. Only occupied cells are kept, so the work follows the text's length and not the width.
 """
 
 from collections.abc import Callable
+from itertools import accumulate
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketgrid.llm.tables import broadcast_if_small, stored
+from ticketgrid.operators.relational import union_all
+
 WIDTH = 16
 
 _TABLES = 3
@@ -23,6 +30,9 @@ _GROWTH = 4
 _RETRIES = 16
 # A sketch that peels more slowly than this is nearly overfull, and is retried like one that is.
 _PEELING_STEPS = 24
+_SENTENCE_END = r"[.!?](?: |\z)"
+# Beside its load, a cell has the XOR of these fields of its paragraphs, of so many hex digits each.
+_XORED = {"keys": 16, "checks": 8, "marks": 16}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,37 +44,58 @@ def _record(**fields: Column) -> Column:
     return F.named_struct(*[part for name in fields for part in (F.lit(name), fields[name])])
 
 
-def paragraph_digests(text: Column | str) -> Column:
-    """The distinct ``xxhash64`` values of a text's paragraphs."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    paragraphs = F.array_remove(F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r"))), "")
-    return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
+def _short_hash(value: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(value), 32)
+
+
+def _marks(paragraph: Column) -> Column:
+    """The two least hashes of the sentences as the halves of one number, with 0 for none."""
 
+    def packed(hashes: Column) -> Column:
+        least, second = (F.coalesce(F.get(hashes, at), F.lit(0)) for at in range(2))
+        return F.shiftleft(second, 32).bitwiseOR(least)
 
-def _check(digest: Column) -> Column:
-    """A second hash, which tells a lone digest from the XOR of several."""
-    return F.shiftrightunsigned(F.xxhash64(digest), 32)
+    sentences = F.array_remove(F.split(paragraph, _SENTENCE_END), "")
+    return _let(F.sort_array(F.array_distinct(F.transform(sentences, _short_hash))), packed)
 
 
-def _entries(digests: Column, sign: int, width: Column) -> Column:
-    """What adding (1) or removing (-1) the digests contributes to their cells."""
+def _unpacked_marks(paragraphs: Column) -> Column:
+    def halves(marks: Column) -> Column:
+        return F.array(marks.bitwiseAND(2**32 - 1), F.shiftrightunsigned(marks, 32))
 
-    def contribution(digest: Column, table: int) -> Column:
-        cell = width * table + F.pmod(F.xxhash64(digest, F.lit(table)), width)
-        return _record(cell=cell, load=F.lit(sign).cast("long"), keys=digest, checks=_check(digest))
+    return F.array_remove(F.flatten(F.transform(paragraphs["marks"], halves)), 0)
+
+
+def _paragraphs(text: Column | str) -> Column:
+    """The ``digest`` and ``marks`` of each distinct paragraph."""
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    trimmed = F.array_remove(F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r"))), "")
+    return F.transform(
+        F.array_distinct(trimmed), lambda line: _record(digest=F.xxhash64(line), marks=_marks(line))
+    )
+
+
+def _entries(paragraphs: Column, sign: int, width: Column) -> Column:
+    """What adding (1) or removing (-1) the paragraphs contributes to their cells."""
+
+    def contribution(paragraph: Column, table: int) -> Column:
+        digest = paragraph["digest"]
+        return _record(
+            cell=width * table + F.pmod(F.xxhash64(digest, F.lit(table)), width),
+            load=F.lit(sign).cast("long"),
+            keys=digest,
+            checks=_short_hash(digest),
+            marks=paragraph["marks"],
+        )
 
     return F.flatten(
-        F.transform(digests, lambda key: F.array(*[contribution(key, t) for t in range(_TABLES)]))
+        F.transform(paragraphs, lambda p: F.array(*[contribution(p, t) for t in range(_TABLES)]))
     )
 
 
 def _add(total: Column, entry: Column) -> Column:
-    return _record(
-        cell=entry["cell"],
-        load=total["load"] + entry["load"],
-        keys=total["keys"].bitwiseXOR(entry["keys"]),
-        checks=total["checks"].bitwiseXOR(entry["checks"]),
-    )
+    xored = {field: total[field].bitwiseXOR(entry[field]) for field in _XORED}
+    return _record(cell=entry["cell"], load=total["load"] + entry["load"], **xored)
 
 
 def _summed(entries: Column) -> Column:
@@ -88,28 +119,35 @@ def _summed(entries: Column) -> Column:
     return F.filter(cells, lambda c: (c["load"] != 0) | (c["keys"] != 0) | (c["checks"] != 0))
 
 
-def _sketch(digests: Column, width: Column) -> Column:
-    return _summed(_entries(digests, 1, width))
+def _sketch(paragraphs: Column, width: Column) -> Column:
+    return _summed(_entries(paragraphs, 1, width))
 
 
 def _subtract(old: Column, new: Column) -> Column:
-    negated = F.transform(
-        new, lambda c: _record(cell=c["cell"], load=-c["load"], keys=c["keys"], checks=c["checks"])
-    )
-    return _summed(F.concat(old, negated))
+    def negated(cell: Column) -> Column:
+        return _record(cell=cell["cell"], load=-cell["load"], **{f: cell[f] for f in _XORED})
+
+    return _summed(F.concat(old, F.transform(new, negated)))
 
 
-def _no_digests() -> Column:
-    return F.array().cast("array<bigint>")
+def _no_paragraphs() -> Column:
+    return F.array().cast("array<struct<digest: bigint, marks: bigint>>")
 
 
-def _lone_digests(cells: Column, sign: int) -> Column:
-    lone = F.filter(cells, lambda c: (c["load"] == sign) & (c["checks"] == _check(c["keys"])))
-    return F.array_distinct(lone["keys"])
+def _lone_paragraphs(cells: Column, sign: int) -> Column:
+    """Each paragraph that is alone in a cell. A second hash tells it from the XOR of several."""
+
+    def without_repeats(ordered: Column) -> Column:
+        # On structs, array_distinct would compare every pair.
+        return F.filter(ordered, lambda p, at: ~p.eqNullSafe(F.get(ordered, at - 1)))
+
+    lone = F.filter(cells, lambda c: (c["load"] == sign) & (c["checks"] == _short_hash(c["keys"])))
+    found = F.transform(lone, lambda c: _record(digest=c["keys"], marks=c["marks"]))
+    return _let(F.sort_array(found), without_repeats)
 
 
 def _peel(difference: Column, width: Column) -> Column:
-    """The ``removed`` and ``added`` digests of a difference, and whether they are ``complete``."""
+    """A difference's ``removed`` and ``added`` paragraphs, and whether they are ``complete``."""
 
     def step(state: Column, _: Column) -> Column:
         cells = state["cells"]
@@ -124,51 +162,58 @@ def _peel(difference: Column, width: Column) -> Column:
             )
             return F.when(F.size(removed) + F.size(added) > 0, peeled).otherwise(state)
 
-        lone = _record(removed=_lone_digests(cells, 1), added=_lone_digests(cells, -1))
+        lone = _record(removed=_lone_paragraphs(cells, 1), added=_lone_paragraphs(cells, -1))
         return F.when(F.size(cells) > 0, _let(lone, take_out)).otherwise(state)
 
     def outcome(state: Column) -> Column:
         done = F.size(state["cells"]) == 0
         return _record(removed=state["removed"], added=state["added"], complete=done)
 
-    start = _record(cells=difference, removed=_no_digests(), added=_no_digests())
+    start = _record(cells=difference, removed=_no_paragraphs(), added=_no_paragraphs())
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_STEPS)), start, step, outcome)
 
 
 def _report(peeled: Column, old_paragraphs: Column) -> Column:
-    shared = old_paragraphs - F.size(peeled["removed"])
-    either = old_paragraphs + F.size(peeled["added"])
-    likeness = F.when(either > 0, shared / either).otherwise(1.0)
+    removed, added = peeled["removed"], peeled["added"]
+    # A paragraph is known by three hashes, its digest and two marks, so a mark is a third of it.
+    revised = F.size(F.array_intersect(_unpacked_marks(removed), _unpacked_marks(added))) / 3
+    shared = old_paragraphs - F.size(removed) + revised
+    either = old_paragraphs + F.size(added) - revised
     return _record(
-        removed=F.sort_array(peeled["removed"]),
-        added=F.sort_array(peeled["added"]),
+        removed=F.sort_array(removed["digest"]),
+        added=F.sort_array(added["digest"]),
         complete=peeled["complete"],
-        likeness=F.when(peeled["complete"], likeness),
+        likeness=F.when(peeled["complete"], F.coalesce(F.try_divide(shared, either), F.lit(1.0))),
     )
 
 
-_FIELDS = ("cell", "load", "keys", "checks")
+def _cell_text(cell: Column) -> Column:
+    """A cell's number and load in hexadecimal, then its other fields together in Base64."""
+    digits = F.concat(*[F.lpad(F.hex(cell[field]), size, "0") for field, size in _XORED.items()])
+    packed = F.rtrim(F.base64(F.unhex(digits)), F.lit("="))
+    return F.concat_ws(".", F.hex(cell["cell"]), F.hex(cell["load"]), packed)
 
 
-def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
-    """A text's sketch as a string: the width, then up to ``3 * width`` cells in hexadecimal."""
-    cells = F.transform(
-        _sketch(paragraph_digests(text), F.lit(width)),
-        lambda cell: F.concat_ws(".", *[F.hex(cell[field]) for field in _FIELDS]),
-    )
-    return F.concat_ws("/", F.lit(str(width)), cells)
+def _parse_cell(text: Column) -> Column:
+    def cell(parts: Column) -> Column:
+        digits, starts = F.hex(F.unbase64(parts[2])), accumulate(_XORED.values(), initial=1)
+        fields = {"cell": parts[0], "load": parts[1]}
+        fields |= {name: digits.substr(at, _XORED[name]) for name, at in zip(_XORED, starts)}
+        return _record(**{name: F.conv(fields[name], 16, -10).cast("long") for name in fields})
 
+    return _let(F.split(text, r"\."), cell)
 
-def _parse(stored: Column | str) -> tuple[Column, Column]:
-    """A fingerprint's width and cells."""
 
-    def cell(parts: Column) -> Column:
-        numbers = [F.conv(parts[at], 16, -10).cast("long") for at in range(len(_FIELDS))]
-        return _record(**dict(zip(_FIELDS, numbers)))
+def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
+    """A text's sketch as a string: the width, then up to ``3 * width`` cells."""
+    cells = F.transform(_sketch(_paragraphs(text), F.lit(width)), _cell_text)
+    return F.concat_ws(";", F.lit(str(width)), cells)
 
-    cells = F.regexp_extract_all(stored, F.lit("/([^/]+)"))
-    width = F.substring_index(stored, "/", 1).cast("long")
-    return width, F.transform(cells, lambda text: _let(F.split(text, r"\."), cell))
+
+def _parse(sketch: Column | str) -> tuple[Column, Column]:
+    """A fingerprint's width and cells."""
+    cells = F.regexp_extract_all(sketch, F.lit(";([^;]+)"))
+    return F.substring_index(sketch, ";", 1).cast("long"), F.transform(cells, _parse_cell)
 
 
 def diff_fingerprints(old: Column | str, new: Column | str) -> Column:
@@ -186,20 +231,54 @@ def diff_fingerprints(old: Column | str, new: Column | str) -> Column:
 def diff_texts(old: Column | str, new: Column | str, width: int = WIDTH) -> Column:
     """Subtract and peel the fingerprints of two versions, with wider ones until that succeeds.
 
-    The result has the sorted `paragraph_digests` that were ``removed`` and ``added``, whether
-    these are ``complete``, and ``likeness``: the share of either version's paragraphs that both
-    have, or 1 if neither has any.
+    The result has the sorted ``xxhash64`` digests of the paragraphs that were ``removed`` and
+    ``added``, whether these are ``complete``, and ``likeness``: the share of either version's
+    paragraphs that both have, or 1 if neither has any. Each mark that passed from a removed
+    paragraph to an added one counts as a third of a shared paragraph.
     """
 
-    def compare(digests: Column) -> Column:
+    def compare(versions: Column) -> Column:
         def attempt(last: Column, size: Column) -> Column:
-            difference = _subtract(_sketch(digests["old"], size), _sketch(digests["new"], size))
+            difference = _subtract(_sketch(versions["old"], size), _sketch(versions["new"], size))
             return F.when(last["complete"], last).otherwise(_peel(difference, size))
 
         sizes = F.array(*[F.lit(width * _GROWTH**n).cast("long") for n in range(_RETRIES + 1)])
-        untried = _record(removed=_no_digests(), added=_no_digests(), complete=F.lit(False))
+        untried = _record(removed=_no_paragraphs(), added=_no_paragraphs(), complete=F.lit(False))
         return F.aggregate(
-            sizes, untried, attempt, lambda found: _report(found, F.size(digests["old"]))
+            sizes, untried, attempt, lambda found: _report(found, F.size(versions["old"]))
         )
 
-    return _let(_record(old=paragraph_digests(old), new=paragraph_digests(new)), compare)
+    return _let(_record(old=_paragraphs(old), new=_paragraphs(new)), compare)
+
+
+def _fingerprints_by_id(docs: DataFrame, width: int, name: str) -> DataFrame:
+    named = docs.where(F.isnotnull("doc_id"))
+    choice = F.xxhash64("text").alias("choice")
+    sketched = named.select("doc_id", fingerprint("text", width).alias(name), choice)
+    return sketched.groupBy("doc_id").agg(F.max_by(name, "choice").alias(name))
+
+
+def diff_corpora(old: DataFrame, new: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Each ``doc_id`` of two versions of a corpus, with the fields of `diff_texts`.
+
+    The versions meet as fingerprints, whose size is bounded however long the texts are. Only the
+    documents that fail to peel are sketched again, wider; ``width`` is the one that succeeded.
+
+    A document that one version lacks is empty there. Rows with a null id are left out, and of rows
+    that share an id, the one whose text has the greatest hash counts. Other columns are ignored.
+    """
+    settled = []
+    while True:
+        before, after = _fingerprints_by_id(old, width, "a"), _fingerprints_by_id(new, width, "b")
+        empty = fingerprint(F.lit(""), width)
+        diff = diff_fingerprints(F.coalesce("a", empty), F.coalesce("b", empty))
+        compared = before.join(after, "doc_id", "full").select("doc_id", F.inline(F.array(diff)))
+        compared = stored(compared, "corpus-differences")
+        settled.append(compared.where("complete").withColumn("width", F.lit(width).cast("long")))
+        failed = compared.where("NOT complete").select("doc_id")
+        if failed.isEmpty():
+            return union_all(settled)
+        failed = broadcast_if_small(failed)
+        old, new = old.join(failed, "doc_id", "semi"), new.join(failed, "doc_id", "semi")
+        # Each retry scans both versions again, so it takes a larger step than one within a row.
+        width *= _GROWTH**2
