@@ -2,8 +2,10 @@
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, table
 from ticketgrid.llm.cli import main
+from ticketgrid.llm.inputs import BYTE_TOKENIZER
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,7 @@ def folder(spark, tmp_path_factory) -> str:
         ("find-leaks --benchmark {}/items --drop", "text", 3),
         ("redact", "text", 4),
         ("fingerprint", "fingerprint", 4),
+        ("compare-versions {}/docs", "likeness", 4),
         ("count-tokens", "n_tokens", 4),
         ("encode", "token_ids", 4),
         ("write-tokens", "levels", 1),
@@ -37,3 +40,22 @@ def test_command_writes_its_table(spark, folder, tmp_path, line, column, rows):
     main([*line.format(folder).split(), f"{folder}/docs", f"{tmp_path}/out"])
     written = spark.read.parquet(f"{tmp_path}/out" + "/segments" * (line == "write-tokens"))
     assert written.select(column).count() == rows
+
+
+def test_encoded_and_stored_tokens_can_be_read_back(spark, folder, tmp_path):
+    def run(command: str, source: str, output: str, *options: str) -> str:
+        main([command, source, f"{tmp_path}/{output}", *options])
+        return f"{tmp_path}/{output}"
+
+    encoded = run("encode", f"{folder}/docs", "encoded", "--tokenizer", BYTE_TOKENIZER)
+    decoded = run("decode", encoded, "decoded", "--tokenizer", BYTE_TOKENIZER)
+    rows = spark.read.parquet(decoded).orderBy("doc_id").collect()
+    assert [row.decoded for row in rows] == [row.text or "" for row in rows]
+
+    files = run("write-tokens", f"{folder}/docs", "files")
+    lengths = spark.read.parquet(run("read-tokens", files, "whole")).select("doc_id", "n_tokens")
+    assert_same_rows(lengths, [(row.doc_id, len(row.token_ids) + 1) for row in rows])
+    spark.range(1, 100, 2).toDF("position").write.parquet(f"{tmp_path}/odd")
+    picked = run("read-tokens", files, "picked", "--positions", f"{tmp_path}/odd")
+    stream = [token for row in rows for token in [*row.token_ids, 0]]
+    assert_same_rows(spark.read.parquet(picked), list(enumerate(stream))[1::2])

@@ -91,6 +91,13 @@ def fingerprint(spark: SparkSession, args: Namespace) -> None:
     _write_with(spark, args, "fingerprint", fingerprints.fingerprint("text"))
 
 
+@commands.taking(arg("old", "an earlier version of the documents"), *_DOCUMENTS)
+def compare_versions(spark: SparkSession, args: Namespace) -> None:
+    """List the digests of the paragraphs that each document has lost and gained."""
+    versions = spark.read.parquet(args.old), spark.read.parquet(args.input)
+    fingerprints.diff_corpora(*versions).write.parquet(args.output)
+
+
 @commands.taking(*_DOCUMENTS, _tokenizer(PIECE_TOKENIZER))
 def count_tokens(spark: SparkSession, args: Namespace) -> None:
     """Add each document's number of tokens."""
@@ -105,6 +112,13 @@ def encode(spark: SparkSession, args: Namespace) -> None:
     _write_with(spark, args, "token_ids", codec.encode("text"))
 
 
+@commands.taking(arg("input", "rows with token_ids"), _OUTPUT, _tokenizer(WORD_TOKENIZER))
+def decode(spark: SparkSession, args: Namespace) -> None:
+    """Add the text that each row's token ids spell."""
+    codec = BytePairCodec(read_tokenizer_file(args.tokenizer))
+    _write_with(spark, args, "decoded", codec.decode("token_ids"))
+
+
 @commands.taking(
     *_DOCUMENTS,
     _tokenizer(BYTE_TOKENIZER),
@@ -116,6 +130,20 @@ def write_tokens(spark: SparkSession, args: Namespace) -> None:
     TokenFiles.write(spark.read.parquet(args.input), args.output, tokenizer, args.end_id)
 
 
+@commands.taking(
+    arg("input", "a folder made by write-tokens"),
+    _OUTPUT,
+    arg("--positions", "a table with a position column, to read only those tokens"),
+)
+def read_tokens(spark: SparkSession, args: Namespace) -> None:
+    """Read token files back, document by document or at given positions of the stream."""
+    files = TokenFiles(spark, args.input)
+    if args.positions:
+        files.tokens_at(spark.read.parquet(args.positions)).write.parquet(args.output)
+    else:
+        files.documents().write.parquet(args.output)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = ArgumentParser(prog="ticketgrid.llm", description=__doc__)
