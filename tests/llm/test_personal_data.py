@@ -51,6 +51,15 @@ def test_base_spans_equal_those_of_leftmost_regular_expressions(text):
         ("see HTTPS://example.org/users/jo.", "url", "HTTPS://example.org/users/jo"),
         ("IBAN: GB82 WEST 1234 5698 7654 32 EUR", "iban", "GB82 WEST 1234 5698 7654 32"),
         ("my Account no. 1234-5678, please", "account", "1234-5678"),
+        ("Phone: (988) 555-0100.", "local_phone", "(988) 555-0100"),
+        ("unter Tel. 030/5550100 erreichbar", "local_phone", "030/5550100"),
+        ("lives at 221B Old Mill Road, alone", "address", "221B Old Mill Road"),
+        ("to 9 Lane Street, Apt. 4B today", "address", "9 Lane Street, Apt. 4B"),
+        ("AT 350 W. 5TH AVE. SINCE MAY", "address", "350 W. 5TH AVE."),
+        ("wohnt in der Karl-Muster-Straße 12a, oben", "address", "Karl-Muster-Straße 12a"),
+        ("Post an Musterer Str. 7.", "address", "Musterer Str. 7"),
+        ("habite 14 bis, rue de l'Étang depuis", "address", "14 bis, rue de l'Étang"),
+        ("vive en Calle de los Ejemplos, 23 desde", "address", "Calle de los Ejemplos, 23"),
     ],
 )
 def test_cues_and_schemes_add_spans(text, kind, value):
@@ -62,6 +71,9 @@ def test_cues_and_schemes_add_spans(text, kind, value):
     [
         "at 12:30:45 see https://example.org/about and std::abc in CC BY-NC 4.0.",
         "IBAN GB00 WEST 1234 5698 7654 32, an account of 1999, a myaccount 12345678, 1.2.3.256",
+        "Main Street is 12 km of road, the 3 best Road Movies, 2 Fast Drivers, 5 Wide road maps",
+        "die Hauptstraße entlang, 3 rue barrée, la calle es 5, a hotel 12345678, phone 911",
+        *[unit * 20_000 for unit in (" Road", "Calle ", "Astr. ", "tel ")],
         *[unit * 50_000 for unit in ("a", "@", "a@", "9", "999.", "+", "+1", ":", "iban ", "0 ")],
     ],
     ids=lambda text: text[:12],
@@ -70,6 +82,12 @@ def test_look_alikes_and_long_runs_of_anchors_are_not_personal(text):
     assert scan(text) == []
 
 
+def test_addresses_side_by_side_are_found_once_each():
+    text = "1 Elm Avenue or 2 Oak Avenue, 3 avenue Foch"
+    found = [text[span.start : span.end] for span in scan(text)]
+    assert found == ["1 Elm Avenue", "2 Oak Avenue", "3 avenue Foch"]
+
+
 def test_spans_count_code_points_to_the_end_of_a_long_text(spark):
     text = long_text() + " \U0001f600 jo@example.org"
     spans = values(spark, [*AWKWARD_TEXTS, text], find_personal_data("text"))

@@ -1,9 +1,9 @@
 """Finding and redacting personal data by anchor expansion.
 
-One Aho-Corasick pass finds the anchors: at-signs, plus signs, digits, URL schemes and cue words.
-From each, a small parser that never backtracks expands to the value's boundaries and validates it.
-A parser goes on after the stretch it last read, whether or not that was valid, so the time is
-linear in the text, and text without anchors never reaches Python code.
+One Aho-Corasick pass finds the anchors: at-signs, plus signs, digits, URL schemes, street words and
+identifier cues. From each, a small local parser expands to the value's boundaries and validates it.
+A parser either reads a bounded stretch or goes on after the one it last read, whether or not that
+was valid. So the time is linear in the text, and text without anchors never reaches Python code.
 """
 
 import ipaddress
@@ -23,7 +23,11 @@ from ticketgrid.llm.pieces import as_list
 
 # The kinds that are recognised by their form alone, and those that need a cue or a second look.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "masked_email", "ipv6", "inner_card", "inner_phone", "url", "iban", "account")
+KINDS = (
+    *BASE_KINDS,
+    *("masked_email", "ipv6", "inner_card", "inner_phone", "local_phone"),
+    *("url", "iban", "account", "address"),
+)
 
 
 class Span(NamedTuple):
@@ -55,6 +59,35 @@ _PERSONAL_URL = re.compile(
 _AFTER_CUE = r"(?![a-z])(?: ?(?:number|no\.?|id))?[ :#=]{1,4}+"
 _IBAN = re.compile(_AFTER_CUE + r"(?-i:([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))", re.I | re.A)
 _ACCOUNT = re.compile(_AFTER_CUE + r"([a-z]{0,3}[0-9](?:-?[0-9]){5,19}+)(?!\w)", re.I | re.A)
+_LOCAL_PHONE = re.compile(
+    r"\.?" + _AFTER_CUE + r"(\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,14}+)(?!\w)", re.I | re.A
+)
+
+# Words for a street in English, German, French and Spanish, by where they stand in an address.
+_AFTER_NAME = ("Street", "St.", "Avenue", "Ave.", "Road", "Rd.", "Lane", "Drive", "Boulevard")
+_BEFORE_NUMBER = ("straße", "strasse", "str.", "gasse", "allee")
+_AFTER_NUMBER = ("rue", "avenue", "boulevard", "impasse")
+_BEFORE_NAME = ("calle", "avenida", "paseo")
+# No address reaches further from its street word than so many characters.
+_ADDRESS_REACH = 80
+_HOUSE = r"[1-9][0-9]{0,4}+[A-Za-z]?+"
+_PROPER = r"[A-ZÀ-ÖØ-Þ][^\W\d_]++(?:['’-][^\W\d_]++)*+"
+_ORDINAL = r"[1-9][0-9]{0,2}(?i:st|nd|rd|th)"
+_ROMANCE_NAME = rf"(?: (?:(?:de|del|des|du|la|las|le|los) ){{0,2}}(?:[dl]['’])?{_PROPER}){{1,3}}"
+
+
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?i:{'|'.join(map(re.escape, words))})"
+
+
+_ADDRESS_LAYOUTS = (
+    rf"{_HOUSE}(?: (?:{_PROPER}|{_ORDINAL}|[NSEW]\.?)){{1,3}} (?=[A-Z]){_any_of(_AFTER_NAME)}",
+    rf"[A-ZÄÖÜ](?:[\w-]{{1,40}}|\w{{2,40}}er (?=[A-Z])){_any_of(_BEFORE_NUMBER)} {_HOUSE}",
+    rf"{_HOUSE}(?: bis| ter)?,? {_any_of(_AFTER_NUMBER)}{_ROMANCE_NAME}",
+    rf"{_any_of(_BEFORE_NAME)}{_ROMANCE_NAME},? {_HOUSE}",
+)
+_FLAT = r"(?:,? (?:Apt\.?|Flat|Suite|Unit) #?[0-9]{1,4}[A-Z]?)?"
+_ADDRESS = re.compile(rf"(?<!\w)(?:{'|'.join(_ADDRESS_LAYOUTS)}){_FLAT}(?!\w)")
 
 
 def _run_start(text: str, end: int, floor: int, characters: frozenset[str]) -> int:
@@ -157,6 +190,21 @@ def _account(text: str, at: int, after: int, floor: int) -> tuple[int, list[Span
     return after, [Span("account", *found.span(1))] if found else []
 
 
+def _local_phone(text: str, at: int, after: int, floor: int) -> tuple[int, list[Span]]:
+    """Without a country code, only a cue tells a telephone number from any other."""
+    found = not _inside_word(text, at) and _LOCAL_PHONE.match(text, after)
+    return after, [Span("local_phone", *found.span(1))] if found else []
+
+
+def _address(text: str, at: int, after: int, floor: int) -> tuple[int, list[Span]]:
+    """A street word is part of an address if it has both a proper name and a house number."""
+    nearby = _ADDRESS.finditer(text, max(at - _ADDRESS_REACH, floor), after + _ADDRESS_REACH)
+    for found in nearby:
+        if found.start() <= at < found.end():
+            return found.end(), [Span("address", *found.span())]
+    return floor, []
+
+
 _ANCHORS: dict[Parser, Iterable[str]] = {
     _email: ["@"],
     _masked_email: ["[at]", "(at)"],
@@ -164,9 +212,15 @@ _ANCHORS: dict[Parser, Iterable[str]] = {
     _ipv6: [":"],
     _card: string.digits,
     _phone: ["+"],
+    _local_phone: ["phone", "telephone", "telefon", "teléfono", "téléphone", "tel", "tél", "fax"],
     _url: ["http://", "https://", "ftp://", "ssh://"],
     _iban: ["iban"],
     _account: ["account", "acct", "customer", "passport", "ssn"],
+    _address: [
+        *[f" {word}" for word in _AFTER_NAME],
+        *[f"{word} " for word in (*_BEFORE_NUMBER, *_BEFORE_NAME)],
+        *[f" {word} " for word in _AFTER_NUMBER],
+    ],
 }
 
 
