@@ -95,6 +95,16 @@ def test_examples_are_bounded_and_skip_unusable_labels(spark):
     assert 30 <= labelled_examples(docs, many, "mark", 50).count() <= 50
 
 
+@pytest.mark.parametrize("model", [QualityModel, ToxicityModel])
+def test_the_bound_holds_when_one_labelled_id_names_many_texts(spark, monkeypatch, model):
+    seen = []
+    monkeypatch.setattr(Calibration, "fit", lambda rows, *_, **__: seen.append(rows.count()))
+    rows = [(seed % 2, prose(seed, 30)) for seed in range(600)]
+    docs, labels = table(spark, rows, "doc_id bigint, text string"), [(0, 0), (1, 1)]
+    model.fit(docs, table(spark, labels, LABELS), "mark", max_examples=40)
+    assert 0 < seen[0] <= 40
+
+
 def test_calibration_recovers_the_curve_that_made_the_labels(spark):
     random = np.random.default_rng(0)
     margins = random.normal(size=20_000)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ticketgrid.llm.kernels import Kernel, apply_kernel, whole_text
 from ticketgrid.llm.pieces import as_list
-from ticketgrid.llm.tables import bounded_sample, stored
-from ticketgrid.llm.training import Calibration, labelled_examples
+from ticketgrid.llm.tables import bounded_sample
+from ticketgrid.llm.training import Calibration, labelled_examples, stored_examples
 from ticketgrid.runtime import concurrently
 
 # Texts are compressed in blocks. Left whole, a long text would soon be its own best dictionary,
@@ -95,7 +95,8 @@ class QualityModel:
         examples of both labels every text gets the same score, 0.5 if there are none at all.
         """
         chosen = labelled_examples(docs, labels, label, max_examples)
-        examples = building = calibrating = stored(chosen.distinct(), "quality-examples")
+        examples = stored_examples(chosen.distinct(), "quality-examples", max_examples)
+        building = calibrating = examples
         kept_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
         if examples.select(kept_out, "label").distinct().count() == 4:
             building, calibrating = examples.where(~kept_out), examples.where(kept_out)

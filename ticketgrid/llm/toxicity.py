@@ -22,7 +22,7 @@ from ticketgrid.llm.kneser_ney import ClassModels
 from ticketgrid.llm.pieces import WORD_BYTES, Pieces, split_words
 from ticketgrid.llm.shingles import smallest_shingle
 from ticketgrid.llm.tables import stored
-from ticketgrid.llm.training import Calibration, labelled_examples
+from ticketgrid.llm.training import Calibration, labelled_examples, stored_examples
 
 _START, _OTHER, _FIRST_TERM = 0, 1, 2
 _STEM_LENGTHS = (6, 5, 4, 3)
@@ -160,7 +160,8 @@ class ToxicityModel:
         """
         chosen = labelled_examples(docs, labels, label, max_examples)
         families = chosen.withColumn("family", smallest_shingle("text")).groupBy("family", "label")
-        examples = stored(families.agg(F.min("text").alias("text")), "toxicity-examples")
+        distinct = families.agg(F.min("text").alias("text"))
+        examples = stored_examples(distinct, "toxicity-examples", max_examples)
         lexicon = Lexicon.fit(examples, max_terms)
         columns = "previous bigint, symbol bigint, n0 bigint, n1 bigint"
         tallies = map_slices(examples, lexicon.tally_bigrams, columns)

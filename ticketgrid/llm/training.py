@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketgrid.llm.kernels import whole_text
-from ticketgrid.llm.tables import bounded_sample
+from ticketgrid.llm.tables import bounded_sample, stored
 
 # A slight pull towards zero, which keeps the slopes finite when the labels don't overlap.
 _RIDGE = 0.01
@@ -30,6 +30,15 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_rows:
     return examples.select(whole_text("text").alias("text"), "label")
 
 
+def stored_examples(examples: DataFrame, name: str, max_rows: int) -> DataFrame:
+    """Store distinct examples and keep at most `max_rows`, as one id may name any number."""
+    examples = stored(examples, name)
+    sample = bounded_sample(examples, F.xxhash64("text", "label"), max_rows)
+    if sample is examples:
+        return examples
+    return stored(sample.repartition(examples.sparkSession.sparkContext.defaultParallelism), name)
+
+
 @dataclass(frozen=True)
 class Calibration:
     """A logistic curve from a classifier's raw measures to the probability of label 1."""
