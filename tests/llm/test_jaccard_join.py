@@ -4,11 +4,12 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import AWKWARD_TEXTS, documents, long_text, prose, table, with_clashes
 from tests.test_scale import plan_of
-from ticketgrid.llm import jaccard_join, tables
+from ticketgrid.llm import crowds, jaccard_join, tables
 from ticketgrid.llm.components import connected_components
 from ticketgrid.llm.jaccard_join import JaccardJoin, JoinOptions
 from ticketgrid.llm.lsh_forest import Forest
@@ -65,9 +66,15 @@ def test_splitting_a_crowd_into_small_blocks_loses_and_repeats_no_link(spark, te
     assert_same_rows(join.classes(), brute_force(texts))
 
 
-def test_a_tight_crowd_is_linked_without_comparing_it_with_itself(spark, monkeypatch):
-    tiles, visits = [], jaccard_join._visits
-    monkeypatch.setattr(jaccard_join, "_visits", lambda *a: tiles.append(visits(*a)) or tiles[-1])
+@pytest.fixture
+def tiles(monkeypatch) -> list:
+    """Gathers each pass's table of the nodes that are sent to tiles."""
+    seen, visits = [], jaccard_join._visits
+    monkeypatch.setattr(jaccard_join, "_visits", lambda *a: seen.append(visits(*a)) or seen[-1])
+    return seen
+
+
+def test_a_tight_crowd_is_linked_without_comparing_it_with_itself(spark, tiles):
     template = prose(1, 100)
     crowd = [f"{template} visitor{number}" for number in range(3_000)]
     texts = [*crowd, f"{template} {prose(2, 20)}", f"{template} {prose(3, 30)}"]
@@ -77,6 +84,52 @@ def test_a_tight_crowd_is_linked_without_comparing_it_with_itself(spark, monkeyp
     assert tiles[0].count() < 2 * len(texts)
 
 
+def test_texts_that_only_share_a_passage_are_kept_apart_without_comparing_them(spark, tiles):
+    passage = prose(1, 100)
+    own_words = [[f"own{n}.{at}" for at in range(14 + n % 30)] for n in range(3_000)]
+    texts = [" ".join([passage, *words]) for words in own_words]
+    texts += [f"{texts[0]} more", f"{texts[29]} more"]
+    join = JaccardJoin.run(documents(spark, texts), JoinOptions(block_texts=20))
+    linked = [(0, 0, 1), (3_000, 0, 1), (29, 29, 1), (3_001, 29, 1)]
+    alone = [(doc_id, doc_id, 0) for doc_id in range(3_000) if doc_id not in (0, 29)]
+    assert_same_rows(join.classes(), [*linked, *alone])
+    # Comparing them all would send each text to 150 tiles.
+    assert tiles[0].count() < 10 * len(texts)
+
+
+def test_the_rings_decide_no_pair_wrongly(spark):
+    chance, rows = random.Random(7), []
+    for node in range(400):
+        # The centres of the first three families overlap, and the fourth has none.
+        family = node % 4
+        centre = range(3 * family, 3 * family + 60) if family < 3 else range(node, node + 12)
+        kept = chance.sample(centre, len(centre) - chance.randrange(4))
+        added = {chance.randrange(60, 9_000) for _ in range(chance.randrange(30))}
+        rows.append((node, family, 100, list(added.union(kept))))
+    crowded = table(spark, rows, "node bigint, family bigint, size bigint, shingles array<bigint>")
+    ring_of = dict(crowds.rings(crowded, 0.8).collect())
+    assert set(ring_of.values()) == {crowds.CORE, crowds.MIDDLE, crowds.FRINGE, crowds.APART}
+
+    outcomes = set()
+    for (a, family_a, _, left), (b, family_b, _, right) in combinations(rows, 2):
+        linked = 5 * len(set(left) & set(right)) >= 4 * len({*left, *right})
+        outcomes.add((family_a, ring_of[a], family_b, ring_of[b], linked))
+    pairs = table(spark, outcomes, "f int, r int, g int, s int, linked boolean")
+    one, other = F.expr("(f AS family, r AS ring)"), F.expr("(g AS family, s AS ring)")
+    decided = pairs.where(~crowds.undecided(one, other)).collect()
+    assert {pair.linked for pair in decided} == {True, False}
+    assert all(pair.linked == (pair.r == pair.s == crowds.CORE) for pair in decided)
+
+
+def test_a_shingle_of_another_crowds_centre_is_not_private(spark):
+    first, second = list(range(50)), list(range(50, 100))
+    sets = [first, first, first, second, second, first]
+    rows = [(node, node // 3, 3, own) for node, own in enumerate(sets)]
+    crowded = table(spark, rows, "node bigint, family bigint, size bigint, shingles array<bigint>")
+    expected = [*[(node, crowds.CORE) for node in range(5)], (5, crowds.MIDDLE)]
+    assert_same_rows(crowds.rings(crowded, 0.8), expected)
+
+
 def test_the_prefix_is_shortened_until_the_recall_is_promised_and_observed(spark, texts):
     assert [JoinOptions(threshold=t).prefixes()[0] for t in (0.9, 0.8, 0.5)] == [8, 7, 2]
     with pytest.raises(ValueError, match="too few trees"):

@@ -2,10 +2,10 @@
 
 1. Copies of a text collapse into one *node*, which is signed and filed in the forest.
 2. Each node joins the *family* of the least node that it shares a branch with, so that near copies
-   stay together. Families are dealt into *blocks* of bounded size. A large family's *core* is so
-   close to its centre that all of it is linked for certain, and needs no comparing with itself.
-3. Two blocks meet in a *tile*, with those nodes that share a branch with the other's family. Every
-   candidate pair thus meets in exactly one tile, however many trees it matches in.
+   stay together. Large families are parted into *rings* (see `crowds`), between most of which the
+   outcome is certain without comparing. Each ring is dealt into *blocks* of bounded size.
+3. Two blocks meet in a *tile*, with those nodes that share a branch with the other's ring. Every
+   undecided candidate pair thus meets in exactly one tile, however many trees it matches in.
 4. A tile works out exact similarities, and returns only each node's link count and a spanning
    tree. Pairs are never rows, and no branch or family is capped.
 
@@ -21,15 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketgrid.llm import crowds
 from ticketgrid.llm.components import connected_components, local_roots
 from ticketgrid.llm.lsh_forest import Forest
 from ticketgrid.llm.shingles import SHINGLE_WORDS, jaccard_matrix, shingle_set
 from ticketgrid.llm.tables import broadcast_if_small, stored
 from ticketgrid.operators.relational import lookup_join, union_all
 
-# About so many of a large family's members vote on its centre. Any centre gives the same links.
-_VOTERS = 64
-
 
 @dataclass(frozen=True)
 class JoinOptions:
@@ -80,54 +78,37 @@ def _families(branches: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(led.join(above, "leader").drop("leader").join(texts, "node"), "join-families")
 
 
-def _family_sizes(members: DataFrame, options: JoinOptions) -> DataFrame:
+def _sizes(members: DataFrame, groups: list[str], options: JoinOptions) -> DataFrame:
     by_shingles = F.sum("n_shingles") / options.block_shingles
     load = F.greatest(F.count("*") / options.block_texts, by_shingles)
-    return members.groupBy("family").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
-
+    return members.groupBy(*groups).agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
 
-def _with_cores(members: DataFrame, sets: DataFrame, options: JoinOptions) -> DataFrame:
-    """Make each large family's core a ``family`` of its own, marked by a negative number.
 
-    Two sets that lack ``m`` and ``n`` of a centre's ``p`` shingles and add ``e`` and ``f`` have a
-    similarity of at least ``(p - m - n) / (p + e + f)``. A core member uses at most half the slack
-    that this leaves above the threshold.
-    """
-    large = _family_sizes(members, options).where("blocks > 1")
+def _with_rings(members: DataFrame, sets: DataFrame, options: JoinOptions) -> DataFrame:
+    """Give each member its ``ring``. A family that fills more than one block is a crowd."""
+    members = members.select("node", "family", "n_shingles", "copies")
+    large = _sizes(members, ["family"], options).where("blocks > 1")
     if large.isEmpty():
-        return members
-    crowd = lookup_join(sets.select("node", "family", "shingles"), large, ["family"], "inner")
-    voters = crowd.where(F.pmod(F.xxhash64("node"), F.col("size")) < _VOTERS)
-    votes = voters.select("family", "size", F.explode("shingles").alias("shingle"))
-    common = votes.groupBy(*votes.columns).count().where(f"2 * count > least(size, {_VOTERS})")
-    centres = common.groupBy("family").agg(F.collect_list("shingle").alias("centre"))
-    threshold, shared = options.threshold, F.size(F.array_intersect("shingles", "centre"))
-    needed = F.size("centre") / 2 + F.size("shingles") * threshold / (1 + threshold)
-    core = lookup_join(sets, centres, ["family"], "inner").where(shared > needed + 1e-6)
-    marked = members.join(core.selectExpr("node", "~family AS core"), "node", "left")
-    family = F.coalesce("core", "family").alias("family")
-    return stored(marked.select("node", family, "n_shingles", "copies"), "join-cores")
-
-
-def _core_links(members: DataFrame) -> DataFrame:
-    cores = members.where("family < 0")
-    totals = cores.groupBy("family").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
-    linked = lookup_join(cores, totals, ["family"], "inner")
-    return linked.selectExpr("node", "root", "rows - copies AS linked_rows")
+        return members.withColumn("ring", F.lit(crowds.UNCROWDED))
+    rings = crowds.rings(lookup_join(sets, large, ["family"], "inner"), options.threshold)
+    marked = members.join(rings, "node", "left").fillna(crowds.UNCROWDED, "ring")
+    return stored(marked, "join-rings")
 
 
 def _visits(branches: DataFrame, members: DataFrame, options: JoinOptions) -> DataFrame:
     """Each ``node`` with its own ``block``, once for every ``other`` block that it must meet."""
-    sizes = _family_sizes(members, options).drop("size")
-    homes = lookup_join(members.select("node", "family"), sizes, ["family"], "inner")
+    group = ["family", "ring"]
+    sizes = _sizes(members, group, options).drop("size")
+    homes = lookup_join(members.select("node", *group), sizes, group, "inner")
+    homes = homes.select("node", F.struct(*group).alias("home"), "blocks")
     placed = stored(branches.join(homes, "node"), "join-branches")
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block")
-    present = placed.select("branch", "family", "blocks").distinct()
-    visitors = placed.select("branch", "node", block, F.col("family").alias("home"))
-    meetings = visitors.join(present, "branch").where("home >= 0 OR home != family").drop("branch")
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block")
+    present = placed.select("branch", F.col("home").alias("host"), "blocks").distinct()
+    meetings = placed.select("branch", "node", block, "home").join(present, "branch")
+    meetings = meetings.where(crowds.undecided(F.col("home"), F.col("host"))).drop("branch", "home")
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     numbered = meetings.distinct().withColumn("number", each)
-    return numbered.select("node", "block", F.xxhash64("family", "number").alias("other"))
+    return numbered.select("node", "block", F.xxhash64("host", "number").alias("other"))
 
 
 def _shingle_sets(docs: DataFrame, members: DataFrame, options: JoinOptions) -> DataFrame:
@@ -176,13 +157,13 @@ def _verified_links(
     branches = options.forest.branches(leaves, prefix)
     members = _families(branches, texts)
     sets = _shingle_sets(docs, members, options)
-    members = _with_cores(members, sets, options)
+    members = _with_rings(members, sets, options)
     visits = _visits(branches, members, options).join(sets.drop("family"), "node")
     tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     columns = "node long, root long, linked_rows long, linked_texts long, matched_texts long"
     tiles = visits.withColumns(tile).groupBy(*tile)
     links = tiles.applyInArrow(lambda rows: _verify_tile(options, prefix, rows), columns)
-    return stored(union_all([links, _core_links(members)]), "join-links")
+    return stored(union_all([links, crowds.core_links(members)]), "join-links")
 
 
 def _duplicates(texts: DataFrame, links: DataFrame) -> DataFrame:
