@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import holidays
+from tests.builders import data_files, deliver, holidays, raw_tickets
 from tests.compare import assert_same_rows
 from ticketgrid.config import KEEP_EVERY_TICKET, Period
 from ticketgrid.models import volume
@@ -18,6 +18,7 @@ from ticketgrid.operators.cells import ticket_cells
 from ticketgrid.queries import inputs
 from ticketgrid.queries.inputs import load
 from ticketgrid.schemas import AIR_RESPONSES, STAGED_TICKETS, TICKETS
+from ticketgrid.sources.tables import read_table
 
 ROWS = 60_000
 
@@ -62,6 +63,20 @@ def test_cleaning_neither_shuffles_nor_reads_free_text(spark, data_dir):
     assert "Not(EqualTo(type,{}))" in plan
 
 
+@pytest.mark.parametrize("pattern", ["", "/*.parquet"])
+def test_a_spread_table_gets_more_tasks_instead_of_larger_ones(
+    spark, tmp_path, monkeypatch, pattern
+):
+    shares = 4 * spark.sparkContext.defaultParallelism
+    raw = raw_tickets(*[{}] * 50 * shares)
+    (file,) = data_files(deliver(raw, tmp_path))
+    share = file.stat().st_size // shares
+    monkeypatch.setattr("ticketgrid.sources.tables.SPREAD_BYTES_PER_TASK", share)
+    spread = read_table(spark, f"{tmp_path}{pattern}", TICKETS, spread=True)
+    assert spread.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 50
+    assert_same_rows(spread, raw)
+
+
 def test_enrichment_has_only_equi_joins_and_scans_each_table_once(spark, data_dir):
     plan = plan_of(inputs.features(spark, data_dir))
     assert not re.search("NestedLoop|Cartesian|SinglePartition|SortAggregate|Python", plan)
