@@ -3,7 +3,7 @@
 import csv
 import io
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given
@@ -26,7 +26,7 @@ from ticketgrid.schemas import (
     TICKET_EXPORTS,
     TICKETS,
 )
-from ticketgrid.sources import csv_records
+from ticketgrid.sources import csv_files, csv_records
 from ticketgrid.sources.csv_files import read_undeclared_csv, write_csv
 from ticketgrid.sources.tables import read_table
 
@@ -63,6 +63,34 @@ def test_a_second_write_leaves_one_file_and_nothing_of_the_first(spark, tmp_path
     assert_same_rows(read_table(spark, str(tmp_path), STAGED_TICKETS), second)
 
 
+def test_one_task_writes_much_text_as_several_files(spark, tmp_path):
+    rows = spark.range(250_000, numPartitions=1).selectExpr("id", "string(id) AS text")
+    assert write_csv(rows, str(tmp_path)).count() == 250_000
+    assert len(data_files(tmp_path)) == 3
+
+
+def test_a_large_written_file_is_read_back_in_splits(spark, tmp_path, monkeypatch, configure):
+    layout = "id bigint, a string, b string, number double, day date, time timestamp_ntz"
+    numbers = [None, -1.5e-300, 13.75, float("inf"), float("-inf")]
+    time = datetime(2024, 3, 10, 2, 30, 0, 123456)
+    rows = [(*record[:3], numbers[record[0] % 5], jan(5), time) for record in random_records(300)]
+    rows.append((300, "", "spans\n\nsplits " * 300, None, None, None))
+    write_csv(frame(layout, rows[1:]), str(tmp_path), single_file=True)
+    csv_files.save_csv(frame(layout, rows[:1]), str(tmp_path), mode="append")
+    as_text = read_undeclared_csv(spark, str(tmp_path)).collect()
+
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 2_000)
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for read, expected in [
+        (read_undeclared_csv(spark, f"{tmp_path}/*.csv"), as_text),
+        (write_csv(frame(layout, rows), f"{tmp_path}/typed", single_file=True), rows),
+    ]:
+        assert_same_rows(read, expected)
+        per_task = read.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert per_task.agg(F.max("count")).first()[0] < 0.9 * len(rows)
+
+
 def test_columns_are_matched_by_heading(spark, tmp_path):
     file = tmp_path / "rain.csv"
     file.write_text("\ufeffPrecipitation (mm),long,note,lat,date\n1.5,13.75,x,oops,2024-01-05\n")
