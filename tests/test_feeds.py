@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     air_body,
@@ -101,6 +102,26 @@ def test_each_hour_takes_its_newest_value(older, newer):
     assert_same_rows(daily, [(jan(10), 20.0, 3), (jan(11), None, 0)])
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_more_answers_give_more_tasks_instead_of_larger_ones(spark, monkeypatch, crowded):
+    count = 40 * spark.sparkContext.defaultParallelism
+    lats = [None if crowded and at % 2 else float(at) for at in range(count)]
+    answers = [{"lat": lat, "body": air_body([HOUR], [at])} for at, lat in enumerate(lats)]
+    hourly_air, most = feeds.hourly_air, []
+
+    def counted(dealt):
+        per_task = dealt.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        most.append(per_task.agg(F.max("count")).first()[0])
+        return hourly_air(dealt)
+
+    monkeypatch.setattr(feeds, "hourly_air", counted)
+    monkeypatch.setattr(feeds, "BODY_BYTES_PER_TASK", 5 * len(answers[0]["body"]))
+    daily = feeds.daily_air_series(responses(*answers).coalesce(1))
+    newest = {lat: float(at) for at, lat in enumerate(lats)}
+    assert_same_rows(daily, [(lat, 100.5, jan(10), value, 1) for lat, value in newest.items()])
+    assert max(most) < 40
+
+
 def test_missing_ranges_reach_both_ends_of_the_period():
     days = [(1, 1.0), (4, 1.0), (4, None), (5, 1.0), (6, None), (8, 1.0)]
     rain = rain_log(*[reading(jan(day), value) for day, value in days])

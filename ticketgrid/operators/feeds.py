@@ -20,6 +20,7 @@ from ticketgrid.functions.grid import coordinate_text
 from ticketgrid.functions.json_text import is_object, parse_object
 from ticketgrid.functions.numbers import exact_mean
 from ticketgrid.operators.relational import computed_once, latest_per_key, union_all
+from ticketgrid.runtime import checkpoint
 from ticketgrid.schemas import (
     AIR_LOG,
     AIR_RESPONSES,
@@ -33,6 +34,13 @@ from ticketgrid.schemas import (
 # What the rainfall service sends for a day without data.
 NO_RAIN_DATA = -999.0
 
+# How much of the answers' bodies one task turns into days, which take about as much memory.
+BODY_BYTES_PER_TASK = 32 * 2**20
+
+# Spark streams a shuffle into at most this many partitions to disk, and buffers a wider one. So a
+# task's share may grow by the given factor before there are more tasks than that.
+_UNBUFFERED_TASKS, _SHARE_GROWTH = 200, 8
+
 
 class Feed(ABC):
     """One kind of weather that is collected per cell."""
@@ -226,13 +234,34 @@ def hourly_air(responses: DataFrame) -> DataFrame:
 def daily_air_series(responses: DataFrame) -> DataFrame:
     """Daily mean PM2.5 over each hour's newest non-null value, with their number, ``n_hours``.
 
-    A day's hours are held side by side, so the shuffle carries a row per day and not per hour.
+    A task holds the days of all its answers, and bodies compress too well for file splits to bound
+    those. So whole cells are dealt out by the size of their bodies, and need no further shuffle.
+    A cell too large for one task is dealt out answer by answer, and its days are merged afterwards.
     """
+    answers, newness, cell = _by_cell(responses), _newness(responses), F.struct(*CELL)
+    sizes = answers.groupBy(*CELL).agg(F.sum(F.octet_length("body")).alias("size"))
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    shares = total // BODY_BYTES_PER_TASK + 1
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(shares, _UNBUFFERED_TASKS), shares // _SHARE_GROWTH)
+    if largest <= BODY_BYTES_PER_TASK:
+        return _daily_air(answers.repartition(tasks, *CELL), newness)
+
+    large = checkpoint(sizes.where(F.col("size") > BODY_BYTES_PER_TASK).select(cell.alias("_cell")))
+    usual, crowded = (
+        answers.join(F.broadcast(large), cell == F.col("_cell"), how) for how in ("anti", "semi")
+    )
+    dealt = usual.repartition(tasks, *CELL), crowded.repartition(tasks, *CELL, "response_id")
+    return union_all(_daily_air(part, newness) for part in dealt)
+
+
+def _daily_air(responses: DataFrame, newness: Column) -> DataFrame:
+    """A day's hours are held side by side, so a task keeps a row per day and not per hour."""
     hours = hourly_air(responses).withColumns(
         {
             "hour": F.hour("local_time"),
             "minute": F.minute("local_time"),
-            "newness": F.when(F.isnotnull("pm2_5"), _newness(responses)),
+            "newness": F.when(F.isnotnull("pm2_5"), newness),
         }
     )
     newest = ", ".join(f"max_by(pm2_5, if(hour = {hour}, newness, NULL))" for hour in range(24))

@@ -33,7 +33,7 @@ def rebuild_rain(spark: SparkSession, responses: Source, output: str) -> JobResu
 
 def rebuild_air(spark: SparkSession, responses: Source, output: str) -> JobResult:
     """Overwrite the table at `output` with daily mean PM2.5 from all recorded answers."""
-    recorded = read_table(spark, responses, AIR.responses, spread=True)
+    recorded = read_table(spark, responses, AIR.responses)
     return JobResult(write_table(feeds.daily_air_series(recorded), output))
 
 
