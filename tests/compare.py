@@ -30,7 +30,8 @@ def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
 def _order(row: tuple) -> tuple:
     # Floats come last, so that a difference in their last digits cannot change the order.
     exact = repr([0.0 if isinstance(value, float) else value for value in row])
-    return exact, [round(value, 7) for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [round(value, 7) for value in floats], floats
 
 
 def _same(left: object, right: object) -> bool:
